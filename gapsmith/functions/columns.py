@@ -24,8 +24,8 @@ def quote_all(names: Iterable[str]) -> list[str]:
 
 
 def text_literal(text: str) -> str:
-    """`text` as a string constant for a formula."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a string constant for a formula, safe also from Spark's substitution of `${variables}`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def number_literal(value: float | None) -> str:

@@ -12,6 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import ROW_ID, quote, quote_all, text_literal
 from gapsmith.operators.imputation.rules import Rule, flags_of, impute_plan
@@ -36,13 +37,17 @@ def publish_artifacts(observed: DataFrame, rules: Sequence[Rule], labels: Sequen
     return Publication(**run_together(output.spark, {name: partial(output.write_csv, name, df) for name, df in tables.items()}))
 
 
-def republish(published: Publication, rules: Sequence[Rule], labels: Sequence[str], output: OutputFolder) -> Publication:
-    """Refit changed `rules` on the published observed table, and replace the two outputs that depend on them.
+def republish(
+    published: Publication, changed: Sequence[Rule], flags: Mapping[str, str], labels: Sequence[str], output: OutputFolder
+) -> Publication:
+    """Refit the `changed` rules on the published observed table, and replace the two outputs that depend on them.
 
-    Before the filled table is rebuilt, the cells in which it has gone stale are written as "stale_cells".
+    The predictions of all other rules stay as they are. `flags` names the flag column of every filled
+    column. Before the filled table is rebuilt, the cells in which it has gone stale go to "stale_cells".
     """
-    flags = flags_of(rules)
-    predictions = output.write_csv("predictions", impute_plan(published.observed, rules).ledger(labels))
+    kept = published.predictions.where(~F.col("field_name").isin(*flags_of(changed)))
+    refitted = impute_plan(published.observed, changed).ledger(labels)
+    predictions = output.write_csv("predictions", materialize(kept.unionByName(refitted)))
     rebuilt = materialize(patch_cells(published.observed, predictions, flags, "imputed_value"))
     output.write("stale_cells", stale_cells(published.filled, rebuilt, flags))
     return Publication(published.observed, predictions, output.write_csv("filled", rebuilt))

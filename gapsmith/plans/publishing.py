@@ -37,7 +37,8 @@ def republish_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     earlier = publish_artifacts(people.respondents(spark, data_dir), people.RULES, people.LABELS, output)
     old_values = materialize(predicted_net_worth(earlier, "old_value"))
 
-    curved = [replace(rule, degree=2) if rule.target == "net_worth" else rule for rule in people.RULES]
-    current = republish(earlier, curved, people.LABELS, output)
-    filled_values = current.filled.where(flags_of(curved)["net_worth"]).selectExpr(ROW_ID, "net_worth AS filled_value")
+    flags = flags_of(people.RULES)
+    curved = [replace(rule, degree=2) for rule in people.RULES if rule.target == "net_worth"]
+    current = republish(earlier, curved, flags, people.LABELS, output)
+    filled_values = current.filled.where(flags["net_worth"]).selectExpr(ROW_ID, "net_worth AS filled_value")
     return old_values.join(predicted_net_worth(current, "new_value"), ROW_ID).join(filled_values, ROW_ID)

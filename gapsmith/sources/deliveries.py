@@ -22,6 +22,7 @@ from gapsmith.functions.numbers import whole_number
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import materialize
+from gapsmith.sources.typed_csv import DOUBLED_QUOTES
 
 # What spreadsheets, databases and statistics packages write for a missing value.
 NULL_TOKENS = (
@@ -85,7 +86,7 @@ def csv_scan(
     as_text = ", ".join(f"{quote(name)} string" for name in fields.names)
     records = (
         lines.where("_is_record")
-        .withColumn("_fields", F.from_csv("line_text", as_text, {"escape": '"'}))
+        .withColumn("_fields", F.from_csv("line_text", as_text, DOUBLED_QUOTES))
         .select(ROW_ID, "file_name", "record_no", *(_typed_field(field, null_tokens) for field in fields))
     )
     reason = F.when(_has_fields(at_most=None), "too many fields").otherwise("broken quoting")

@@ -7,6 +7,7 @@ import pytest
 from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS
 from gapsmith.scaling.workspace import CHECKPOINT_DIR
 from gapsmith.session import build_session
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import session_settings
 
 
@@ -32,3 +33,8 @@ def any_limits(request, spark):
     limits = {GROUP_ROWS: "12", BROADCAST_BYTES: "0"} if request.param == "tiny limits" else {}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,3 +96,9 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
     expected = run_sql(data_dir, expected_sql(job))
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def from_array(spark: SparkSession, values: np.ndarray, names: Sequence[str]) -> DataFrame:
+    """A numbered table of doubles in which NaN is null."""
+    rows = [[None if math.isnan(cell) else cell for cell in row] for row in values.tolist()]
+    return numbered(spark, ", ".join(f"`{name}` double" for name in names), rows)
