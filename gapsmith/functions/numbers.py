@@ -37,6 +37,7 @@ THOUSAND_WORD = "thousand"
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 # Stricter than Spark's cast, which also accepts `1d`, `5f`, `0x1p3`, `nan` and `inf`.
 _DECIMAL_LITERAL = rf"\A[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
+_EVERYDAY_NUMBER = r"\A-?[0-9][0-9,]{0,24}+(?:\.[0-9]*+)?\z"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 
 
@@ -74,12 +75,13 @@ def parse_number(text: Column, vocabulary: Mapping[str, int] = NUMBER_WORDS) ->
     """A finite double from a decimal literal or, failing that, from number words; otherwise null.
 
     Commas and surrounding white space are ignored. The cheapest reading is tried first, so
-    a cell of plain digits costs a single match.
+    an everyday number costs a single match.
     """
-    bare = trim_white_space(F.replace(text, F.lit(",")))
+    without_commas = F.replace(text, F.lit(","))
+    bare = trim_white_space(without_commas)
     literal = F.replace(bare, F.lit("_")).try_cast("double")
     return (
-        F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("double"))
+        F.when(text.rlike(_EVERYDAY_NUMBER), without_commas.try_cast("double"))
         .when(bare.rlike(_DECIMAL_LITERAL), F.when(F.abs(literal) < float("inf"), literal))
         .otherwise(number_from_words(bare, vocabulary).cast("double"))
     )

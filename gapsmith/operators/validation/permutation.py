@@ -4,7 +4,8 @@ Shuffling the target changes neither the baseline nor any leverage, so the leave
 shuffle follows from a few sums over the rows. A large group is dealt into blocks twice, once for its
 predictor values and independently for its targets, and each block is then shuffled in place as often as
 needed. Every resulting shuffle is uniform over all of the group's rows, yet the rows cross the network
-a fixed number of times, and the blocks' sums simply add up.
+only once, and the blocks' sums simply add up. The shuffles do share that one deal, which accounts for
+about one part in `block_rows` of their variance.
 """
 
 from __future__ import annotations
@@ -25,10 +26,16 @@ from gapsmith.scaling.workspace import materialize
 
 BLOCK_ROWS = 8192
 _FIT = ["n", "_size", "_sxx", "_syy"]
+_HANDS = ("_points", "_targets")
 
 
 def shuffled_gains(
-    df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), shuffles: int = 2000, seed: int = 0, block_rows: int = BLOCK_ROWS
+    df: DataFrame,
+    pairs: Sequence[Pair],
+    by: Sequence[str] = (),
+    shuffles: int = 2000,
+    seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per pair and group: `n`, the `real_gain` of the data, and the array `null_gains` of the shuffles.
 
@@ -36,16 +43,18 @@ def shuffled_gains(
     """
     keys = model_keys(by)
     group = [*keys, *_FIT]
-    points = materialize(_weighted_points(df, pairs, by))
+    cards = derive(_cards(df, pairs, by, seed), _block=f"pmod(_card.draw, ceil(n / {block_rows}))")
+    piles = materialize(_gather(cards, group))
     shuffler = Shuffler(shuffles, seed)
 
     def schema(columns: Sequence[str], array: str) -> StructType:
-        return StructType([*(StructField(name, points.schema[name].dataType) for name in columns), StructField(array, ArrayType(DoubleType()))])
+        return StructType([*(piles.schema[name] for name in columns), StructField(array, ArrayType(DoubleType()))])
 
-    whole_groups = _gather_blocks(derive(points.where(f"n <= {block_rows}"), _block="0L"), group)
+    whole_groups = _paired(piles.where(f"n <= {block_rows}"), group)
     small = whole_groups.mapInArrow(shuffler.gains_of_whole_groups, schema([*keys, "n"], "_gains"))
 
-    blocks = _gather_blocks(_deal_into_blocks(points.where(f"n > {block_rows}"), keys, block_rows, seed), group)
+    split = piles.where(f"n > {block_rows}")
+    blocks = _paired(split.unionByName(_deal_surplus(split, group, block_rows)), group)
     sums = _add_arrays(blocks.mapInArrow(shuffler.sum_blocks, schema(group, "_sums")), group, "_sums")
     large = sums.mapInArrow(shuffler.gains_from_sums, schema([*keys, "n"], "_gains"))
 
@@ -67,43 +76,59 @@ def judge_gains(gains: DataFrame, alpha: float = 0.05) -> DataFrame:
     return derive(tests, significant=f"p_value < {number_literal(alpha)}").drop("null_gains", "_threshold")
 
 
-def permutation_test(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), shuffles: int = 2000, seed: int = 0) -> DataFrame:
+def permutation_test(
+    df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), shuffles: int = 2000, seed: int = 0
+) -> DataFrame:
     """Per pair and group: the real gain, the shuffles' mean gain, the `p_value`, and whether it is `significant`."""
     return judge_gains(shuffled_gains(df, pairs, by, shuffles, seed))
 
 
-def _weighted_points(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
-    """Centred points, with what turns their residuals into leave-one-out errors under any shuffle.
+def _cards(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], seed: int) -> DataFrame:
+    """Two cards per training row, each with its own random draw: the point (hand 0) and its target (hand 1).
 
-    A point's squared error is its squared residual times its weight. A pivotal point has no weight;
-    its error is the sum over all points of pull times target.
+    A point carries what turns its residual into a leave-one-out error under any shuffle. Its squared
+    error is its squared residual times its weight. A pivotal point has no weight; its error is the
+    sum, over all points, of pull times target.
     """
     weight = "if(x <=> pivot_x, 0D, pow(1 - leverage, -2))"
-    pull = "if(x <=> pivot_x, n / (n - 1), coalesce(try_divide((rest_x_mean - pivot_x) * (x - rest_x_mean), rest_sxx), 0D))"
-    return points_on_lines(df, pairs, by, [ROW_ID], MIN_TRAINING_ROWS).select(
-        *quote_all(model_keys(by)),
-        ROW_ID,
-        "n",
-        *named(_size="n", _sxx="sxx", _syy="syy", _point=f"array(x - x_mean, y - y_mean, {weight}, {pull})", _target="y - y_mean"),
-    )
+    pull_on_pivot = "coalesce(try_divide((rest_x_mean - pivot_x) * (x - rest_x_mean), rest_sxx), 0D)"
+    faces = [f"x - x_mean, y - y_mean, {weight}, if(x <=> pivot_x, n / (n - 1), {pull_on_pivot})", "y - y_mean"]
+    hands = [
+        {"_hand": str(hand), "_card": f"struct(xxhash64({seed}L, {hand}, {ROW_ID}) AS draw, array({face}) AS face)"}
+        for hand, face in enumerate(faces)
+    ]
+    points = derive(points_on_lines(df, pairs, by, [ROW_ID], MIN_TRAINING_ROWS), _size="n", _sxx="sxx", _syy="syy")
+    return unfold(points, hands, [*model_keys(by), *_FIT])
+
+
+def _gather(cards: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per block, with the cards of each hand in the order of their draws."""
+    block = quote_all(["_block", *group])
+    hands = {name: f"sort_array(collect_list(if(_hand = {hand}, _card, NULL)))" for hand, name in enumerate(_HANDS)}
+    return cards.repartition(compute_partitions(cards.sparkSession), *block).groupBy(*block).agg(*named(**hands))
 
 
-def _deal_into_blocks(points: DataFrame, keys: Sequence[str], block_rows: int, seed: int) -> DataFrame:
-    """Part points from their targets and deal each kind, in its own random order, into equally many blocks."""
-    hands = [{"_hand": "0", "_point": "_point", "_target": "NULL"}, {"_hand": "1", "_point": "NULL", "_target": "_target"}]
-    cards = derive(unfold(points, hands, [*keys, *_FIT, ROW_ID]), _draw=f"xxhash64({seed}L, _hand, {ROW_ID})")
-    cards = number_rows_by(cards, [*keys, "_hand"], ["_draw", ROW_ID], "_turn")
-    return derive(cards, _block=f"_turn % ceil(n / {block_rows})")
+def _paired(piles: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each block cut down to equally many points and targets, as flat arrays."""
+    piles = derive(piles, _pairs="least(size(_points), size(_targets))").where("_pairs > 0")
+    hands = {name: f"flatten(slice({name}.face, 1, _pairs))" for name in _HANDS}
+    return piles.select(*quote_all(group), "_block", *named(**hands))
 
 
-def _gather_blocks(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    block = quote_all([*group, "_block"])
-    blocks = rows.repartition(compute_partitions(rows.sparkSession), *block).groupBy(*block)
-    return blocks.agg(*named(_points="flatten(collect_list(_point))", _targets="collect_list(_target)"))
+def _deal_surplus(piles: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
+    """Count the cards that `_paired` cuts off, about one in a hundred, into further blocks that come out even."""
+    surplus = [
+        {"_hand": str(hand), "_cards": f"slice({name}, size({other}) + 1, size({name}))"}
+        for hand, (name, other) in enumerate([_HANDS, reversed(_HANDS)])
+    ]
+    cards = unfold(piles, surplus, group).selectExpr(*quote_all(group), "_hand", "explode(_cards) AS _card")
+    cards = number_rows_by(cards, [*group, "_hand"], ["_card"], "_turn", size_name="_surplus")
+    return _gather(derive(cards, _block=f"ceil(n / {block_rows}) + _turn % ceil(_surplus / {block_rows})"), group)
 
 
 def _add_arrays(df: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
     """The element-wise sum of an array of fixed length within each group."""
     elements = df.selectExpr(*quote_all(keys), f"posexplode({array}) AS (_index, _term)")
     totals = elements.groupBy(*quote_all(keys), "_index").agg(*named(_total="sum(_term)"))
-    return totals.groupBy(*quote_all(keys)).agg(*named(**{array: "sort_array(collect_list(struct(_index, _total)))._total"}))
+    in_order = "sort_array(collect_list(struct(_index, _total)))._total"
+    return totals.groupBy(*quote_all(keys)).agg(*named(**{array: in_order}))
