@@ -11,9 +11,9 @@ from gapsmith.functions.columns import ROW_ID, derive, named, quote, quote_all,
 from gapsmith.functions.formulas import RELATIVE_TIE, clearly_below, round_half_even, steady_mean
 from gapsmith.operators.imputation.rules import DECIMALS
 from gapsmith.operators.joins import fill_gaps
-from gapsmith.operators.regression.lines import fit_linear
+from gapsmith.operators.regression.lines import fit_points
 from gapsmith.operators.regression.models import MODEL_COLUMNS, Model, ModelSet, train_models
-from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair
+from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair, fit_keys, name_pairs, training_points
 from gapsmith.operators.regression.polynomials import evaluate_fit
 from gapsmith.operators.relational import filter_rows, unfold
 from gapsmith.scaling.skew import lookup, with_table_totals
@@ -34,12 +34,11 @@ def impute_by_group(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) ->
     """
     overall = ModelSet(train_models(df, pairs, [1]))
     rows = []
-    for target, predictor in pairs:
+    for number, (target, predictor) in enumerate(pairs):
         model = overall.get(target, predictor, 1)
         rows.append(
             {
-                "target": text_literal(target),
-                "predictor": text_literal(predictor),
+                "_pair": str(number),
                 "x": f"if({quote(target)} IS NULL, double({quote(predictor)}), NULL)",
                 "_overall_n": f"{model.n}L",
                 "_overall_value": model.formula(MIN_TRAINING_ROWS),
@@ -47,10 +46,10 @@ def impute_by_group(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) ->
         )
     gaps = unfold(df, rows, [ROW_ID, *by]).where("x IS NOT NULL AND _overall_value IS NOT NULL")
 
-    keys = [*by, "target", "predictor"]
-    lines = fit_linear(filter_rows(df, present=by), pairs, by).where(f"n >= {MIN_TRAINING_ROWS}")
+    keys = fit_keys(by)
+    lines = fit_points(training_points(filter_rows(df, present=by), pairs, by), keys).where(f"n >= {MIN_TRAINING_ROWS}")
     lines = materialize(lines.select(*quote_all(keys), "n", "x_mean", "y_mean", "slope"))
-    return lookup(gaps, lines, keys).select(
+    return name_pairs(lookup(gaps, lines, keys), pairs).select(
         ROW_ID,
         *named(
             field_name="target",

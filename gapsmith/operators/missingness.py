@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gapsmith.functions.columns import ROW_ID, derive, named, over, quote, quote_all, text_literal
 from gapsmith.functions.formulas import percent
 from gapsmith.operators.relational import aggregate_long, count_missing, data_columns, melt
+from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import with_table_totals
 from gapsmith.scaling.workspace import materialize
 
@@ -114,9 +115,8 @@ def missing_pattern_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missing_pattern_examples(df: DataFrame, columns: Sequence[str], per_pattern: int) -> DataFrame:
-    """The first `per_pattern` rows of each pattern, numbered by `example_no`. Each task keeps only that many."""
-    numbered = derive(missing_patterns(df, columns), example_no=f"row_number() {over(['missing_fields'], ROW_ID)}")
-    return numbered.where(f"example_no <= {per_pattern}")
+    """The first `per_pattern` rows of each pattern, numbered by `example_no`."""
+    return first_per_group(missing_patterns(df, columns), ["missing_fields"], ROW_ID, per_pattern, "example_no")
 
 
 def missingness_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:

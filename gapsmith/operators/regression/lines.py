@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from gapsmith.functions.columns import ROW_ID, derive, named, over, quote_all
 from gapsmith.functions.formulas import clearly_below, squared_deviations, steady_mean
-from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, PIVOTAL_LEVERAGE, Pair, model_keys, training_points
+from gapsmith.operators.regression.points import (
+    MIN_TRAINING_ROWS,
+    PIVOTAL_LEVERAGE,
+    Pair,
+    fit_keys,
+    model_keys,
+    name_pairs,
+    training_points,
+)
+from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import join_on, lookup
 from gapsmith.scaling.workspace import materialize
 
 # Errors that differ by less than this are equal but for floating-point rounding.
 _NOISE = "(1e-12 * (abs(y) + abs(y_mean)))"
-_REST_OF_FIT = {"pivot_x": "pivot_x", "rest_x_mean": "x_mean", "rest_y_mean": "y_mean", "rest_sxx": "sxx", "rest_slope": "slope"}
+_REST_OF_FIT = {"pivot_x": "pivot_x", **{f"rest_{name}": name for name in ("x_mean", "y_mean", "sxx", "slope")}}
 
 
 def fit_linear(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
@@ -23,10 +32,11 @@ def fit_linear(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) ->
     Returns `n`, `intercept`, `slope`, the two means, the range of x, and the sums of squares `sxx`
     and `syy`. Being a single aggregate, it also works on a stream.
     """
-    return _fit_points(training_points(df, pairs, by), model_keys(by))
+    return name_pairs(fit_points(training_points(df, pairs, by), fit_keys(by)), pairs)
 
 
-def _fit_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The line of `y` on `x` within each group of `keys`."""
     lines = points.groupBy(*quote_all(keys)).agg(
         *named(
             n="count(*)",
@@ -46,34 +56,27 @@ def _leverage(x: str) -> str:
     return f"(1D / n + coalesce(try_divide(({x} - x_mean) * ({x} - x_mean), sxx), 0D))"
 
 
-def points_on_lines(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], keep: Sequence[str], min_rows: int) -> DataFrame:
-    """The training points of every fit with at least `min_rows`, each with its line and its `leverage`.
+def points_on_lines(points: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The points of every fit with at least `min_rows`, each with its line and its `leverage`.
 
     At most one point of a fit is pivotal, namely the one farthest from the mean. If there is one, its
     x is `pivot_x`, and the `rest_` columns describe the line through all the other points.
     """
-    keys = model_keys(by)
-    points = training_points(df, pairs, [*by, *keep])
-    lines = materialize(_fit_points(points, keys).where(f"n >= {min_rows}"))
-
+    lines = materialize(fit_points(points, keys).where(f"n >= {min_rows}"))
     farthest = derive(lines, pivot_x="if(x_max - x_mean > x_mean - x_min, x_max, x_min)")
-    pivots = farthest.where(f"n > 2 AND {_leverage('pivot_x')} > {PIVOTAL_LEVERAGE}").select(*quote_all(keys), "pivot_x")
+    pivots = farthest.where(f"n > 2 AND {_leverage('pivot_x')} > {PIVOTAL_LEVERAGE}")
     if pivots.isEmpty():
         lines = derive(lines, **dict.fromkeys(_REST_OF_FIT, "double(NULL)"))
     else:
-        rest = _fit_points(lookup(points, pivots, keys, "inner").where("x != pivot_x"), [*keys, "pivot_x"])
-        lines = materialize(join_on(lines, rest.select(*quote_all(keys), *named(**_REST_OF_FIT)), keys, "left"))
+        others = lookup(points, pivots.select(*quote_all(keys), "pivot_x"), keys, "inner").where("x != pivot_x")
+        rest = fit_points(others, [*keys, "pivot_x"]).select(*quote_all(keys), *named(**_REST_OF_FIT))
+        lines = materialize(join_on(lines, rest, keys, "left"))
     return derive(lookup(points, lines, keys, "inner"), leverage=_leverage("x"))
 
 
-def leave_one_out(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), keep: Sequence[str] = (), min_rows: int = 2) -> DataFrame:
-    """Predict each training point from all the others.
-
-    Adds to `points_on_lines` the others' line (`predicted`) and mean (`mean_only`) at the point,
-    the line's `signed_error`, and whether it is strictly closer than the mean (`model_wins`).
-    """
-    points = derive(
-        points_on_lines(df, pairs, by, keep, min_rows),
+def _predict_from_others(points: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    fitted = derive(
+        points_on_lines(points, keys, min_rows),
         residual="y - y_mean - slope * (x - x_mean)",
         mean_only="y_mean - try_divide(y - y_mean, n - 1)",
     )
@@ -83,31 +86,37 @@ def leave_one_out(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (),
         ELSE y_mean + slope * (x - x_mean) - residual * leverage / (1 - leverage)
     END"""
     return derive(
-        derive(points, predicted=predicted),
+        derive(fitted, predicted=predicted),
         signed_error=f"if(abs(predicted - y) > {_NOISE}, predicted - y, 0D)",
         model_wins=f"abs(predicted - y) + {_NOISE} < abs(mean_only - y)",
     )
 
 
+def leave_one_out(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Predict each training point (`x`, `y`) from all the others of its fit.
+
+    Gives the others' line (`predicted`) and mean (`mean_only`) at the point, the line's `signed_error`,
+    and whether the line is strictly closer than the mean (`model_wins`).
+    """
+    return name_pairs(_predict_from_others(training_points(df, pairs, [*by, *keep]), fit_keys(by), min_rows=2), pairs)
+
+
 def evaluate_lines(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
     """Each line with its training fit, its leave-one-out error, and how that compares with guessing the mean."""
-    scores = (
-        leave_one_out(df, pairs, by, min_rows=min_rows)
-        .groupBy(*quote_all(model_keys(by)))
-        .agg(
-            *named(
-                n="count(*)",
-                intercept="max(intercept)",
-                slope="max(slope)",
-                r2="1 - try_divide(sum(residual * residual), sum((y - y_mean) * (y - y_mean)))",
-                rmse="sqrt(avg(residual * residual))",
-                loocv_rmse="if(count(*) > 1, sqrt(avg(signed_error * signed_error)), NULL)",
-                baseline_rmse="sqrt(avg((mean_only - y) * (mean_only - y)))",
-                wins="count_if(model_wins)",
-            )
+    points = _predict_from_others(training_points(df, pairs, by), fit_keys(by), min_rows)
+    scores = points.groupBy(*quote_all(fit_keys(by))).agg(
+        *named(
+            n="count(*)",
+            intercept="max(intercept)",
+            slope="max(slope)",
+            r2="1 - try_divide(sum(residual * residual), sum((y - y_mean) * (y - y_mean)))",
+            rmse="sqrt(avg(residual * residual))",
+            loocv_rmse="if(count(*) > 1, sqrt(avg(signed_error * signed_error)), NULL)",
+            baseline_rmse="sqrt(avg((mean_only - y) * (mean_only - y)))",
+            wins="count_if(model_wins)",
         )
     )
-    return derive(scores, beats_baseline=clearly_below("loocv_rmse", "baseline_rmse"))
+    return name_pairs(derive(scores, beats_baseline=clearly_below("loocv_rmse", "baseline_rmse")), pairs)
 
 
 def loocv_baseline(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
@@ -125,10 +134,9 @@ def rank_predictors(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()
 
 
 def influential_rows(df: DataFrame, pairs: Sequence[Pair], top: int, by: Sequence[str] = ()) -> DataFrame:
-    """The `top` rows of each fit whose removal would change its slope most. Each task keeps only that many."""
-    keys = model_keys(by)
-    points = leave_one_out(df, pairs, by, [ROW_ID], MIN_TRAINING_ROWS).where("sxx > 0")
-    change = named(slope_change="try_divide((x_mean - x) * signed_error, sxx) + 0D")
-    changes = points.select(*quote_all(keys), ROW_ID, "x", "y", "leverage", *change)
-    ranked = derive(changes, influence_rank=f"row_number() {over(keys, f'abs(slope_change) DESC, {ROW_ID}')}")
-    return ranked.where(f"influence_rank <= {top}")
+    """The `top` rows of each fit whose removal would change its slope most, numbered by `influence_rank`."""
+    keys = fit_keys(by)
+    points = _predict_from_others(training_points(df, pairs, [*by, ROW_ID]), keys, MIN_TRAINING_ROWS)
+    change = named(slope_change="try_divide((x_mean - x) * signed_error, sxx)")
+    changes = points.where("sxx > 0").select(*quote_all(keys), ROW_ID, "x", "y", "leverage", *change)
+    return name_pairs(first_per_group(changes, keys, f"abs(slope_change) DESC, {ROW_ID}", top, "influence_rank"), pairs)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import quote, text_literal
+from gapsmith.functions.columns import quote, quote_all, text_literal
 from gapsmith.operators.relational import unfold
 
 Pair = tuple[str, str]
@@ -20,23 +20,33 @@ PIVOTAL_LEVERAGE = 0.99
 
 
 def model_keys(by: Sequence[str] = ()) -> list[str]:
-    """The columns that identify one fit."""
+    """The columns that identify one fit in a result."""
     return [*by, "target", "predictor"]
 
 
+def fit_keys(by: Sequence[str] = ()) -> list[str]:
+    """The columns that identify one fit while it is computed. A pair's number is cheaper to hash than its names."""
+    return [*by, "_pair"]
+
+
 def model_name(degree: int) -> str:
     return {0: "mean", 1: "linear", 2: "quadratic", 3: "cubic"}.get(degree, f"degree {degree}")
 
 
 def training_points(df: DataFrame, pairs: Sequence[Pair], keep: Sequence[str] = ()) -> DataFrame:
-    """For each pair, the rows that have both values: `keep`, `target`, `predictor`, and the values `x` and `y`."""
+    """For each pair, the rows that have both values: `keep`, the number `_pair`, and the values `x` and `y`."""
     rows = [
-        {
-            "target": text_literal(target),
-            "predictor": text_literal(predictor),
-            "x": f"double({quote(predictor)})",
-            "y": f"double({quote(target)})",
-        }
-        for target, predictor in dict.fromkeys(pairs)
+        {"_pair": str(number), "x": f"double({quote(predictor)})", "y": f"double({quote(target)})"}
+        for number, (target, predictor) in enumerate(pairs)
     ]
     return unfold(df, rows, list(dict.fromkeys(keep))).where("x IS NOT NULL AND y IS NOT NULL")
+
+
+def name_pairs(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Replace the number `_pair` with the columns `target` and `predictor`."""
+    names = [
+        f"array({', '.join(map(text_literal, columns))})[_pair] AS {role}"
+        for role, columns in zip(model_keys(), zip(*pairs))
+    ]
+    position, columns = df.columns.index("_pair"), quote_all(df.columns)
+    return df.selectExpr(*columns[:position], *names, *columns[position + 1 :])

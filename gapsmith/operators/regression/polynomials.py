@@ -20,8 +20,10 @@ from gapsmith.operators.regression.points import (
     MIN_TRAINING_ROWS,
     PIVOTAL_LEVERAGE,
     Pair,
+    fit_keys,
     model_keys,
     model_name,
+    name_pairs,
     training_points,
 )
 from gapsmith.operators.relational import unfold
@@ -37,20 +39,20 @@ def fit_polynomial(df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Se
 
     The model is `coefficients` in rising powers of (x - `centre`) / `scale`.
     """
-    keys = model_keys(by)
-    return _one_row_per_degree(_score(_levels(df, pairs, by), keys, degree), keys, degree)
+    keys = fit_keys(by)
+    return name_pairs(_one_row_per_degree(_score(_levels(df, pairs, by), keys, degree), keys, degree), pairs)
 
 
 def evaluate_fit(df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
     """`fit_polynomial`, with each model's `loocv_rmse` and that of the mean as `baseline_rmse`."""
-    keys = model_keys(by)
+    keys = fit_keys(by)
     levels = _levels(df, pairs, by)
     scores = materialize(_score(levels, keys, degree).where(f"n >= {min_rows}"))
     pivots = scores.selectExpr(*quote_all(keys), "explode(_pivots) AS _left_out")
     if not pivots.isEmpty():
         scores = join_on(scores, _pivot_errors(levels, pivots, keys, degree), keys, "left")
         scores = derive(scores, **{f"_press{k}": f"_press{k} + coalesce(_pivot_press{k}, 0D)" for k in range(degree + 1)})
-    return _one_row_per_degree(scores, keys, degree, validated=True)
+    return name_pairs(_one_row_per_degree(scores, keys, degree, validated=True), pairs)
 
 
 def loocv_rmse(df: DataFrame, pairs: Sequence[Pair], degree: int, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +90,7 @@ def with_plain_coefficients(models: DataFrame, degree: int = 2) -> DataFrame:
 
 def _levels(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
     """Per fit and distinct x: the number of rows `_w`, their mean `_y`, and their `_scatter` about it."""
-    levels = training_points(df, pairs, by).groupBy(*quote_all(model_keys(by)), "x")
+    levels = training_points(df, pairs, by).groupBy(*quote_all(fit_keys(by)), "x")
     return materialize(levels.agg(*named(_w="count(*)", _y=steady_mean("y"), _scatter=squared_deviations("y"))))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gapsmith.functions.columns import ROW_ID, derive, named, number_literal, quote_all
 from gapsmith.operators.regression.lines import points_on_lines
-from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair, model_keys
+from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair, fit_keys, name_pairs, training_points
 from gapsmith.operators.relational import unfold
 from gapsmith.operators.validation.shuffles import Shuffler
 from gapsmith.scaling.numbering import number_rows_by
@@ -41,7 +41,7 @@ def shuffled_gains(
 
     Gain is the leave-one-out RMSE of the mean minus that of the line. Equal input gives equal shuffles.
     """
-    keys = model_keys(by)
+    keys = fit_keys(by)
     group = [*keys, *_FIT]
     cards = derive(_cards(df, pairs, by, seed), _block=f"pmod(_card.draw, ceil(n / {block_rows}))")
     piles = materialize(_gather(cards, group))
@@ -59,7 +59,7 @@ def shuffled_gains(
     large = sums.mapInArrow(shuffler.gains_from_sums, schema([*keys, "n"], "_gains"))
 
     gains = named(real_gain="_gains[0]", null_gains=f"slice(_gains, 2, {shuffles})")
-    return small.unionByName(large).select(*quote_all(keys), "n", *gains)
+    return name_pairs(small.unionByName(large).select(*quote_all(keys), "n", *gains), pairs)
 
 
 def judge_gains(gains: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -97,8 +97,8 @@ def _cards(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], seed: int) -
         {"_hand": str(hand), "_card": f"struct(xxhash64({seed}L, {hand}, {ROW_ID}) AS draw, array({face}) AS face)"}
         for hand, face in enumerate(faces)
     ]
-    points = derive(points_on_lines(df, pairs, by, [ROW_ID], MIN_TRAINING_ROWS), _size="n", _sxx="sxx", _syy="syy")
-    return unfold(points, hands, [*model_keys(by), *_FIT])
+    points = points_on_lines(training_points(df, pairs, [*by, ROW_ID]), fit_keys(by), MIN_TRAINING_ROWS)
+    return unfold(derive(points, _size="n", _sxx="sxx", _syy="syy"), hands, [*fit_keys(by), *_FIT])
 
 
 def _gather(cards: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import ColumnOrName, array_literal, derive, named, quote, quote_all
+from gapsmith.functions.columns import ColumnOrName, array_literal, derive, named, over, quote, quote_all
 from gapsmith.scaling.skew import route_by_group_size, totals_by_broadcast, totals_by_window
 from gapsmith.scaling.workspace import materialize
 
+_LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 by `order`, which must leave no ties.
@@ -47,3 +49,14 @@ def number_rows_by(
 
     numbered = route_by_group_size(df, keys, ordinary, heavy)
     return numbered.withColumnRenamed("_group_size", size_name) if size_name else numbered.drop("_group_size")
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], order: str, count: int, name: str) -> DataFrame:
+    """The first `count` rows of each group by the formula `order`, numbered from 1.
+
+    Spark applies so small a limit within every task before the shuffle, so a large group is never gathered.
+    """
+    most = int(df.sparkSession.conf.get(_LIMIT_BEFORE_SHUFFLE))
+    if not 1 <= count <= most:
+        raise ValueError(f"the number of rows per group must lie between 1 and {most}; see {_LIMIT_BEFORE_SHUFFLE}")
+    return derive(df, **{name: f"row_number() {over(keys, order)}"}).where(f"{quote(name)} <= {count}")

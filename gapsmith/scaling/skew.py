@@ -59,7 +59,8 @@ def route_by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Route, hea
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null matches null, as it does in a grouping."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
+    equals = {key: "<=>" if left.schema[key].nullable and right.schema[key].nullable else "=" for key in keys}
+    condition = " AND ".join(f"{quote(key)} {equals[key]} {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 

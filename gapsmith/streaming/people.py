@@ -22,7 +22,8 @@ from gapsmith.plans import people
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.storage import is_complete
 from gapsmith.sources.tables import read_table
-from gapsmith.streaming.runs import append_to_table, keep_table_current, replay_as_stream
+from gapsmith.streaming.arrivals import first_arrivals, replay_as_stream
+from gapsmith.streaming.runs import append_to_table, keep_table_current
 
 
 def _feed(data_dir: str, output: OutputFolder) -> DataFrame:
@@ -32,14 +33,15 @@ def _feed(data_dir: str, output: OutputFolder) -> DataFrame:
 def stream_clean_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean person records as they arrive and append each to a typed table exactly once."""
     output = OutputFolder(spark, "stream_clean_people", output_dir)
-    cleaned = clean_cells(_feed(data_dir, output).dropDuplicates([ROW_ID]), people.CLEANING)
+    cleaned = clean_cells(first_arrivals(_feed(data_dir, output), [ROW_ID]), people.CLEANING)
     return append_to_table(cleaned, output, "cleaned")
 
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on only the first arrival of each raw record."""
     output = OutputFolder(spark, "stream_drop_duplicates", output_dir)
-    return append_to_table(_feed(data_dir, output).select(*people.FIELDS).dropDuplicates(), output, "records")
+    records = _feed(data_dir, output).select(*people.FIELDS)
+    return append_to_table(first_arrivals(records, people.FIELDS), output, "records")
 
 
 def stream_merge_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def stream_quality_by_day(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep a report of missing, unreadable and impossible values per UTC day of entry and measure."""
     output = OutputFolder(spark, "stream_quality_by_day", output_dir)
     records = _feed(data_dir, output).select(ROW_ID, utc_date("entered_at").alias("entry_day"), *people.MEASURES)
-    records = derive(records.dropDuplicates([ROW_ID]), **{f"raw_{measure}": measure for measure in people.MEASURES})
+    records = derive(first_arrivals(records, [ROW_ID]), **{f"raw_{measure}": measure for measure in people.MEASURES})
     counts = [
         {
             "measure": text_literal(measure),
@@ -86,7 +88,7 @@ def stream_impute_people(spark: SparkSession, data_dir: str, output_dir: str | N
     records = clean_numbers(_feed(data_dir, output), people.MEASURES)
     cells = impute_plan(records, people.AGE_RULES, models).ledger([people.KEY, "age"])
     # Dropping redeliveries last keeps state for the filled cells only.
-    predictions = append_to_table(cells.dropDuplicates([ROW_ID, "field_name"]), output, "predictions")
+    predictions = append_to_table(first_arrivals(cells, [ROW_ID, "field_name"]), output, "predictions")
     return predictions.drop("model", "confidence")
 
 
@@ -94,6 +96,6 @@ def stream_refit_linear(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep each country's line of salary on age current. Its state is a few running moments."""
     output = OutputFolder(spark, "stream_refit_linear", output_dir)
     records = clean_cells(_feed(data_dir, output), people.CLEANING).select(ROW_ID, "country", "age", "salary")
-    lines = fit_linear(records.dropDuplicates([ROW_ID]).where("country IS NOT NULL"), [("salary", "age")], ["country"])
+    lines = fit_linear(first_arrivals(records, [ROW_ID]).where("country IS NOT NULL"), [("salary", "age")], ["country"])
     models = lines.where(f"n >= {MIN_TRAINING_ROWS}").selectExpr("country", "n", "x_mean AS mean_age", "y_mean AS mean_salary", "intercept", "slope")
     return keep_table_current(models, output, "models", ["country"])

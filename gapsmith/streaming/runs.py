@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -11,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gapsmith.sources.keyed_table import KeyedTable
 from gapsmith.sources.outputs import OutputFolder
-from gapsmith.sources.storage import is_complete
 
 # No record is ever too late for these jobs, so their state only grows and has to live on disk.
 _STATE_ON_DISK = {
@@ -21,19 +19,6 @@ _STATE_ON_DISK = {
 _BATCHES_PER_SNAPSHOT = 20
 
 
-def replay_as_stream(table: DataFrame, output: OutputFolder, batches: int = 3) -> DataFrame:
-    """A stream that delivers a stored table in several batches.
-
-    The table is laid out once as the files of "arrivals". A resumed run finds them there, and also
-    picks up any files that have been added since.
-    """
-    spark, folder = table.sparkSession, output.path_of("arrivals")
-    if not is_complete(spark, folder):
-        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches))).parquet(folder)
-
-
 def append_to_table(stream: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Append the stream's rows to a Parquet table exactly once, and return that table."""
     _catch_up(stream.writeStream.format("parquet").option("path", output.path_of(name)), output, name)
