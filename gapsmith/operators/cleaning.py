@@ -33,7 +33,9 @@ def _text(name: str) -> Column:
     return F.expr(f"string({quote(name)})")
 
 
-def parse_number_words(df: DataFrame, columns: Sequence[str], vocabulary: Mapping[str, int] = NUMBER_WORDS) -> DataFrame:
+def parse_number_words(
+    df: DataFrame, columns: Sequence[str], vocabulary: Mapping[str, int] = NUMBER_WORDS
+) -> DataFrame:
     """One row per cell that spells a number in words, with its `raw_text` and the `parsed` total."""
     cells = melt(df, columns, [ROW_ID], "string").where(F.col("value").rlike(r"\p{L}"))
     parsed = number_from_words(F.col("value"), vocabulary).alias("parsed")
@@ -93,8 +95,9 @@ def cleaning_outcomes(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     Texts are counted first, so each distinct one is parsed only once.
     """
     value = F.col("value")
-    cleaned = F.when(F.col("column_name").isin(*spec.dates), F.unix_date(parse_day_month_year(value)))
-    texts = value_frequencies(df, [*spec.numbers, *spec.dates]).withColumn("_cleaned", cleaned.otherwise(parse_number(value)))
+    is_date = F.col("column_name").isin(*spec.dates)
+    cleaned = F.when(is_date, F.unix_date(parse_day_month_year(value))).otherwise(parse_number(value))
+    texts = value_frequencies(df, [*spec.numbers, *spec.dates]).withColumn("_cleaned", cleaned)
     outcomes = texts.groupBy("column_name", *named(outcome=outcome("value", "_cleaned"))).agg(
         *named(
             n_cells="sum(n_rows)",

@@ -54,8 +54,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFram
     The last bin includes the maximum. A constant column gets a range of one around its value.
     """
     padding = "if(min_value = max_value, 0.5D, 0D)"
-    ranges = moments(df, columns).where("n > 0")
-    ranges = materialize(ranges.select("column_name", *named(_low=f"min_value - {padding}", _high=f"max_value + {padding}")))
+    ends = named(_low=f"min_value - {padding}", _high=f"max_value + {padding}")
+    ranges = materialize(moments(df, columns).where("n > 0").select("column_name", *ends))
     # `ranges` has one row per column.
     counted = melt(df, columns).where("value IS NOT NULL").join(F.broadcast(ranges), "column_name")
     counted = derive(counted, bin_no=equal_width_bin("value", "_low", "_high", bins))
@@ -65,7 +65,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFram
         .groupBy("column_name", "bin_no", "_low", "_high")
         .agg(*named(n_values="count(value)"))
     )
-    edges = named(bin_low=f"_low + bin_no * (_high - _low) / {bins}", bin_high=f"_low + (bin_no + 1) * (_high - _low) / {bins}")
+    edges = named(
+        bin_low=f"_low + bin_no * (_high - _low) / {bins}", bin_high=f"_low + (bin_no + 1) * (_high - _low) / {bins}"
+    )
     return counts.select("column_name", "bin_no", *edges, "n_values")
 
 
@@ -73,16 +75,16 @@ def pair_grid(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bin
     """A scatter plot of every pair of columns as counts on a grid that all groups share."""
     rows = materialize(filter_rows(df, present=by).select(*quote_all([*by, *columns])))
     ranges = moments(rows, columns).select("column_name", "min_value", "max_value").collect()
-    binned = derive(
-        rows,
-        **{name: equal_width_bin(quote(name), number_literal(low), number_literal(high), bins) for name, low, high in ranges},
-    )
+    bin_of = {
+        name: equal_width_bin(quote(name), number_literal(low), number_literal(high), bins)
+        for name, low, high in ranges
+    }
     pairs = [
         {"feature_x": text_literal(x), "feature_y": text_literal(y), "bin_x": quote(x), "bin_y": quote(y)}
         for x, y in combinations(columns, 2)
     ]
     return (
-        unfold(binned, pairs, by)
+        unfold(derive(rows, **bin_of), pairs, by)
         .where("bin_x IS NOT NULL AND bin_y IS NOT NULL")
         .groupBy("feature_x", "feature_y", *quote_all(by), "bin_x", "bin_y")
         .agg(*named(n_rows="count(*)"))
@@ -101,7 +103,9 @@ def class_density(df: DataFrame, columns: Sequence[str], label: str, points: int
     values = materialize(cells.groupBy(*quote_all(keys), "value").agg(*named(_weight="count(*)")))
 
     def with_class_moments(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
-        rows = add_totals(rows, keys, _n="sum(_weight)", _sum="sum(_weight * value)", _min="min(value)", _max="max(value)")
+        rows = add_totals(
+            rows, keys, _n="sum(_weight)", _sum="sum(_weight * value)", _min="min(value)", _max="max(value)"
+        )
         return add_totals(rows, keys, _squares="sum(_weight * pow(value - _sum / _n, 2))")
 
     kernels = per_group(values, keys, with_class_moments)
@@ -115,10 +119,11 @@ def class_density(df: DataFrame, columns: Sequence[str], label: str, points: int
     first = f"int(greatest(floor({point_at(-_KERNEL_REACH)}), 0))"
     last = f"if(value = _min, {points - 1}, int(least(ceil({point_at(_KERNEL_REACH)}), {points - 1})))"
     reached = kernels.selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
+    mass = "sum(_weight * exp(-0.5D * pow((x - value) / bandwidth, 2)))"
     curves = (
         derive(reached, x=evenly_spaced("point_no", "_low", "_high", points))
         .groupBy(*quote_all(keys), "point_no")
-        .agg(*named(x="max(x)", bandwidth="max(bandwidth)", _mass="sum(_weight * exp(-0.5D * pow((x - value) / bandwidth, 2)))"))
+        .agg(*named(x="max(x)", bandwidth="max(bandwidth)", _mass=mass))
     )
     # `column_sizes` has one row per column.
     column_sizes = values.groupBy("column_name").agg(*named(_column_size="sum(_weight)"))

@@ -102,7 +102,9 @@ def coalesce_records(
         raise ValueError("on_conflict must be 'first' or 'error'")
     columns = [name for name in data_columns(df) if name not in (key, keyless_by)]
     firsts = {name: f"min_by({quote(name)}, if({quote(name)} IS NULL, NULL, {ROW_ID}))" for name in columns}
-    disputed = ", ".join(f"if(min({quote(name)}) != max({quote(name)}), {text_literal(name)}, NULL)" for name in columns)
+    disputed = ", ".join(
+        f"if(min({quote(name)}) != max({quote(name)}), {text_literal(name)}, NULL)" for name in columns
+    )
     checks = {"_conflicts": f"array_compact(array({disputed}))"} if conflicts_as or on_conflict == "error" else {}
 
     entity = named(_keyless=f"if({quote(key)} IS NULL, {quote(keyless_by)}, NULL)")

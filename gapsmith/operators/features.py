@@ -40,10 +40,10 @@ class OneHotEncoding:
 
     @property
     def indicator_columns(self) -> list[str]:
-        """`<column>_<category>`. Spark ignores case in column names, so a clash gets trailing underscores."""
+        """`<column>_<category>`, with added underscores where Spark would confuse two names or see a variable."""
         names: dict[str, str] = {}
         for category in self.encoded:
-            name = f"{self.column}_{category}"
+            name = f"{self.column}_{category}".replace("${", "$_{")
             while name.casefold() in names:
                 name += "_"
             names[name.casefold()] = name

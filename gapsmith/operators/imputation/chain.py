@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import array_literal, named, number_literal, quote
 from gapsmith.functions.formulas import steady_mean
-from gapsmith.operators.imputation.patterns import has_column, pattern_of
+from gapsmith.operators.imputation.patterns import pattern_of
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class PatternMoments:
     """
 
     columns: Sequence[str]
-    patterns: Sequence[int]
+    patterns: np.ndarray
     observed: np.ndarray
     counts: np.ndarray
     column_means: np.ndarray
@@ -54,8 +54,11 @@ class PatternMoments:
         )
 
         width = len(columns)
-        means, lows, highs = (np.array([row[name] for row in rows]).reshape(-1, width) for name in ("means", "lows", "highs"))
-        observed = np.array([[has_column(row.pattern, i) for i in range(width)] for row in rows], bool).reshape(-1, width)
+        means, lows, highs = (
+            np.array([row[name] for row in rows]).reshape(-1, width) for name in ("means", "lows", "highs")
+        )
+        patterns = np.array([row.pattern for row in rows], int)
+        observed = (patterns[:, None] >> np.arange(width) & 1).astype(bool)
         counts = np.array([row.n for row in rows], np.int64)
         varies = lows < highs
         covariances = np.array([row.covariances for row in rows]).reshape(-1, width, width)
@@ -64,7 +67,7 @@ class PatternMoments:
         column_means = anchor + counts @ ((means - anchor) * observed) / np.maximum(counts @ observed, 1)
         return cls(
             columns=columns,
-            patterns=[row.pattern for row in rows],
+            patterns=patterns,
             observed=observed,
             counts=counts,
             column_means=column_means,
@@ -87,9 +90,11 @@ class PatternMoments:
     def linear_function(self, weights: np.ndarray, terms: Sequence[str]) -> Column:
         """The sum of the formulas `terms`, weighted by the entry of `weights` for the row's pattern."""
         by_pattern = np.zeros((len(terms), 1 << len(self.columns)))
-        by_pattern[:, list(self.patterns)] = weights.T
+        by_pattern[:, self.patterns] = weights.T
         pattern = F.expr(pattern_of(self.columns))
-        products = (F.get(array_literal(row.tolist(), "double"), pattern) * F.expr(term) for row, term in zip(by_pattern, terms))
+        products = (
+            F.get(array_literal(row.tolist(), "double"), pattern) * F.expr(term) for row, term in zip(by_pattern, terms)
+        )
         return sum(products, F.lit(0.0))
 
     @property
@@ -142,10 +147,19 @@ class Chain:
         sums = np.einsum("p,pij->ij", counts, covariances + between)
         others = sorted(set(self.table.visiting_order) - {column})
         return Regression(
-            column, others, int(counts.sum()), mean[others], mean[column], sums[np.ix_(others, others)], sums[others, column], sums[column, column]
+            column=column,
+            predictors=others,
+            n=int(counts.sum()),
+            x_means=mean[others],
+            y_mean=mean[column],
+            xx=sums[np.ix_(others, others)],
+            xy=sums[others, column],
+            yy=sums[column, column],
         )
 
-    def overwrite(self, fit: Regression, slopes: np.ndarray, shift: float = 0.0, residual_variance: float = 0.0) -> Chain:
+    def overwrite(
+        self, fit: Regression, slopes: np.ndarray, shift: float = 0.0, residual_variance: float = 0.0
+    ) -> Chain:
         """Replace the column's gaps with the line of `slopes` through the means, moved by `shift`, plus noise."""
         step = np.eye(len(self.table.columns))
         step[fit.column] = 0
@@ -163,4 +177,5 @@ class Chain:
         """The column's completed value for each row, without noise; null if the column has no values at all."""
         if column not in self.table.visiting_order:
             return F.expr("double(NULL)")
-        return self.table.linear_function(self.maps[:, column], self.table.row_terms) + float(self.table.column_means[column])
+        deviation = self.table.linear_function(self.maps[:, column], self.table.row_terms)
+        return deviation + float(self.table.column_means[column])

@@ -31,7 +31,9 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], max_rounds: int = 50
     return df.withColumns({**completed, "n_filled": n_filled, "n_rounds": F.lit(n_rounds)})
 
 
-def settle_chain(df: DataFrame, columns: Sequence[str], max_rounds: int = 50, tolerance: float = 1e-3) -> tuple[Chain, int]:
+def settle_chain(
+    df: DataFrame, columns: Sequence[str], max_rounds: int = 50, tolerance: float = 1e-3
+) -> tuple[Chain, int]:
     """The chain at which `impute_iterative` stops, and how often it went through the columns."""
     chain = Chain.from_means(PatternMoments.measure(df, columns))
     if not chain.table.visiting_order:

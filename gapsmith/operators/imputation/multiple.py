@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import ROW_ID, array_literal, derive, named, number_literal, quote, text_literal
@@ -16,7 +16,9 @@ from gapsmith.operators.regression.points import MIN_TRAINING_ROWS
 from gapsmith.operators.relational import aggregate_long, incomplete_rows, unfold
 
 
-def draw_completions(df: DataFrame, columns: Sequence[str], completions: int = 20, sweeps: int = 30, seed: int = 0) -> DataFrame:
+def draw_completions(
+    df: DataFrame, columns: Sequence[str], completions: int = 20, sweeps: int = 30, seed: int = 0
+) -> DataFrame:
     """A `drawn_value` for every gap (`row_id`, `field_name`) in each `completion`, numbered from 1.
 
     Each completion is its own chain of linear regressions with residual noise, whose parameters are
@@ -24,35 +26,35 @@ def draw_completions(df: DataFrame, columns: Sequence[str], completions: int = 2
     the row, so it does not depend on partitioning. With too few complete rows nothing is drawn.
     """
     table = PatternMoments.measure(df, columns)
-    width = len(columns)
-    drawable = table.counts[table.observed.all(axis=1)].sum() >= MIN_TRAINING_ROWS
-    chains = [
-        _random_chain(table, sweeps if drawable else 0, np.random.default_rng([seed, completion]))
-        for completion in range(completions)
-    ]
-    # Per pattern and completion: each column's weights for the row's terms and for its normal draws.
-    recipes = [
-        {"_pattern": pattern, "completion": completion, "_weights": np.hstack([maps, _square_root(noise)]).tolist()}
-        for completion, chain in enumerate(chains, 1)
-        for pattern, maps, noise in zip(table.patterns, chain.maps, chain.noise)
-        if drawable
-    ]
-    recipes = array_literal(recipes, "struct<_pattern: int, completion: int, _weights: array<array<double>>>")
+    chains = []
+    if table.counts[table.observed.all(axis=1)].sum() >= MIN_TRAINING_ROWS:
+        chains = [_random_chain(table, sweeps, np.random.default_rng([seed, i])) for i in range(completions)]
     rows = derive(incomplete_rows(df, columns), _pattern=pattern_of(columns))
-    rows = rows.join(F.broadcast(df.sparkSession.range(0, 1, 1, 1).select(F.inline(recipes))), "_pattern")
+    rows = rows.join(F.broadcast(_recipes(df.sparkSession, chains)), "_pattern")
 
     draws = {
         f"_draw_{i}": f"if({quote(name)} IS NULL, {standard_normal(f'{seed}L', 'completion', ROW_ID, str(i))}, 0D)"
         for i, name in enumerate(columns)
     }
     cells = []
-    for i in range(width):
-        value = " + ".join(f"_weights[{i}][{j}] * {term}" for j, term in enumerate([*table.row_terms, *draws]))
-        drawn = f"if({quote(columns[i])} IS NULL, {number_literal(table.column_means[i])} + ({value}), NULL)"
-        cells.append({"field_name": text_literal(columns[i]), "drawn_value": drawn})
+    for i, name in enumerate(columns):
+        deviation = " + ".join(f"_weights[{i}][{j}] * {term}" for j, term in enumerate([*table.row_terms, *draws]))
+        drawn = f"if({quote(name)} IS NULL, {number_literal(table.column_means[i])} + ({deviation}), NULL)"
+        cells.append({"field_name": text_literal(name), "drawn_value": drawn})
     return unfold(derive(rows, **draws), cells, ["completion", ROW_ID]).where("drawn_value IS NOT NULL")
 
 
+def _recipes(spark: SparkSession, chains: Sequence[Chain]) -> DataFrame:
+    """One row per pattern and completion: each column's weights for a row's terms and for its normal draws."""
+    recipes = [
+        {"_pattern": pattern, "completion": completion, "_weights": np.hstack([maps, _square_root(noise)]).tolist()}
+        for completion, chain in enumerate(chains, 1)
+        for pattern, maps, noise in zip(chain.table.patterns.tolist(), chain.maps, chain.noise)
+    ]
+    listed = array_literal(recipes, "struct<_pattern: int, completion: int, _weights: array<array<double>>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def _random_chain(table: PatternMoments, sweeps: int, random: np.random.Generator) -> Chain:
     chain = Chain.from_means(table)
     incomplete = [column for column in table.visiting_order if table.gaps[column]]
@@ -64,7 +66,8 @@ def _random_chain(table: PatternMoments, sweeps: int, random: np.random.Generato
         error = fit.yy - slopes @ fit.xy
         variance = (error if error > 1e-13 * fit.yy else 0.0) / random.chisquare(max(fit.n - len(slopes) - 1, 1))
         jitter = random.standard_normal(len(slopes) + 1) * np.sqrt(variance)
-        chain = chain.overwrite(fit, slopes + _square_root(inverse) @ jitter[1:] / spread, jitter[0] / np.sqrt(fit.n), variance)
+        slopes += _square_root(inverse) @ jitter[1:] / spread
+        chain = chain.overwrite(fit, slopes, shift=jitter[0] / np.sqrt(fit.n), residual_variance=variance)
     return chain
 
 
@@ -98,12 +101,13 @@ def pool_means(df: DataFrame, draws: DataFrame, columns: Sequence[str]) -> DataF
     drawn = draws.groupBy("field_name", "completion").agg(
         *named(_drawn_mean=steady_mean("drawn_value"), _drawn_squares=squared_deviations("drawn_value"))
     )
-    completed = derive(observed.join(drawn, "field_name", "left"), _gap="coalesce(_drawn_mean - _mean, 0D)", _share="try_divide(n_missing, n)")
     completed = derive(
-        completed,
-        _estimate="_mean + _gap * _share",
-        _variance="try_divide(_squares + coalesce(_drawn_squares, 0D) + _gap * _gap * _share * (n - n_missing), n * (n - 1D))",
+        observed.join(drawn, "field_name", "left"),
+        _gap="coalesce(_drawn_mean - _mean, 0D)",
+        _share="try_divide(n_missing, n)",
     )
+    squares = "_squares + coalesce(_drawn_squares, 0D) + _gap * _gap * _share * (n - n_missing)"
+    completed = derive(completed, _estimate="_mean + _gap * _share", _variance=f"try_divide({squares}, n * (n - 1D))")
     between = "coalesce(var_samp(_estimate), 0D)"
     estimates = {
         "pooled_mean": "avg(_estimate)",

@@ -15,7 +15,3 @@ def pattern_of(columns: Sequence[str]) -> str:
     if not 1 <= len(columns) <= MAX_COLUMNS:
         raise ValueError(f"give between 1 and {MAX_COLUMNS} columns")
     return "(" + " + ".join(f"if({quote(name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns)) + ")"
-
-
-def has_column(pattern: int, position: int) -> bool:
-    return bool(pattern >> position & 1)

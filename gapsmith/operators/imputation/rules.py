@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import ROW_ID, derive, named, quote, quote_all, text_literal
+from gapsmith.functions.columns import ROW_ID, derive, quote, quote_all, text_literal
 from gapsmith.functions.formulas import round_half_even
 from gapsmith.operators.joins import fill_gaps
 from gapsmith.operators.regression.categorical import category_means
@@ -116,7 +116,8 @@ def impute_plan(df: DataFrame, rules: Sequence[Rule], models: ModelSet | None =
             model = models.get(rule.target, rule.predictor, rule.degree)
             value = round_half_even(model.formula(MIN_TRAINING_ROWS), DECIMALS)
         else:
-            means = category_means(df, rule.target, rule.predictor).select(quote(rule.predictor), *named(**{column: "predicted"}))
+            means = category_means(df, rule.target, rule.predictor)
+            means = means.selectExpr(quote(rule.predictor), f"predicted AS {column}")
             scored, value = lookup(scored, materialize(means), [rule.predictor]), column
         formulas[column] = f"if({quote(rule.target)} IS NULL, {value}, NULL)"
     return Imputation(rules, derive(scored, **formulas), predictions)
@@ -138,6 +139,10 @@ def imputation_impact(filled: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     for name, flag in flags.items():
         row = {"column_name": text_literal(name)}
         for suffix, value in (("observed", f"if({quote(flag)}, NULL, {quote(name)})"), ("all", quote(name))):
-            row |= {f"n_{suffix}": f"count({value})", f"mean_{suffix}": f"avg({value})", f"std_{suffix}": f"stddev_samp({value})"}
+            row |= {
+                f"n_{suffix}": f"count({value})",
+                f"mean_{suffix}": f"avg({value})",
+                f"std_{suffix}": f"stddev_samp({value})",
+            }
         rows.append(row)
     return aggregate_long(filled, rows)

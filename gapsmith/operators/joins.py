@@ -11,7 +11,9 @@ from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import materialize
 
 
-def align_columns(left: DataFrame, right: DataFrame, how: str = "full", flags: tuple[str, str] | None = None) -> DataFrame:
+def align_columns(
+    left: DataFrame, right: DataFrame, how: str = "full", flags: tuple[str, str] | None = None
+) -> DataFrame:
     """Put two tables side by side on `row_id`. `flags` names two columns that say which sides have the row."""
     if flags is None:
         return left.join(right, ROW_ID, how)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gapsmith.functions.columns import ROW_ID, derive, named, over, quote, quote_all, text_literal
 from gapsmith.functions.formulas import percent
-from gapsmith.operators.relational import aggregate_long, count_missing, data_columns, melt
+from gapsmith.operators.relational import aggregate_long, count_missing, data_columns
 from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import with_table_totals
 from gapsmith.scaling.workspace import materialize
@@ -20,12 +20,6 @@ ITEM_NON_RESPONSE = "ITEM non-response"
 UNIT_NON_RESPONSE = "UNIT non-response"
 
 
-def gap_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per missing cell: `row_id`, `field_name` and the `keep` columns."""
-    cells = melt(df, columns, [ROW_ID, *keep]).where("value IS NULL")
-    return cells.selectExpr(ROW_ID, "column_name AS field_name", *quote_all(keep))
-
-
 def missing_profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Gaps per group and column, and the group's completeness over all `columns`. Null is a group too."""
     columns = data_columns(df, columns)

@@ -10,7 +10,14 @@ from pyspark.sql import types as T
 
 from gapsmith.functions.columns import ROW_ID, derive, named, quote, quote_all, text_literal
 from gapsmith.functions.formulas import percent
-from gapsmith.operators.relational import aggregate_long, columns_of_type, constant_rows, count_missing, data_columns, melt
+from gapsmith.operators.relational import (
+    aggregate_long,
+    columns_of_type,
+    constant_rows,
+    count_missing,
+    data_columns,
+    melt,
+)
 from gapsmith.scaling.numbering import number_rows, number_rows_by
 from gapsmith.scaling.skew import with_table_totals
 from gapsmith.scaling.workspace import materialize
@@ -68,7 +75,8 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         frequencies, ranking = value_frequencies(df, columns), MOST_FREQUENT_FIRST
     else:
         cells = melt(df, columns, as_type="string")
-        frequencies, ranking = cells.groupBy("column_name", "value").agg(*named(n_rows="count(*)")), "struct(-n_rows, value)"
+        frequencies = cells.groupBy("column_name", "value").agg(*named(n_rows="count(*)"))
+        ranking = "struct(-n_rows, value)"
     # A count of zero for each column keeps it in the report when the table is empty.
     zeros = constant_rows(df.sparkSession, [{"column_name": text_literal(c), "n_rows": "0L"} for c in columns])
     profile = (

@@ -30,15 +30,22 @@ class Publication(NamedTuple):
     filled: DataFrame
 
 
-def publish_artifacts(observed: DataFrame, rules: Sequence[Rule], labels: Sequence[str], output: OutputFolder) -> Publication:
+def publish_artifacts(
+    observed: DataFrame, rules: Sequence[Rule], labels: Sequence[str], output: OutputFolder
+) -> Publication:
     """Fill `observed` by `rules` and write all three outputs. `labels` identify a row in the predictions."""
     imputation = impute_plan(observed, rules)
     tables = Publication(observed, imputation.ledger(labels), imputation.filled)._asdict()
-    return Publication(**run_together(output.spark, {name: partial(output.write_csv, name, df) for name, df in tables.items()}))
+    writes = {name: partial(output.write_csv, name, df) for name, df in tables.items()}
+    return Publication(**run_together(output.spark, writes))
 
 
 def republish(
-    published: Publication, changed: Sequence[Rule], flags: Mapping[str, str], labels: Sequence[str], output: OutputFolder
+    published: Publication,
+    changed: Sequence[Rule],
+    flags: Mapping[str, str],
+    labels: Sequence[str],
+    output: OutputFolder,
 ) -> Publication:
     """Refit the `changed` rules on the published observed table, and replace the two outputs that depend on them.
 
@@ -56,7 +63,8 @@ def republish(
 def stale_cells(filled: DataFrame, expected: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """The cells whose value or flag in `filled` is not the one in `expected`."""
     cells = f"struct({', '.join(quote_all([*flags, *flags.values()]))})"
-    both = filled.selectExpr(ROW_ID, f"{cells} AS stored").join(expected.selectExpr(ROW_ID, f"{cells} AS expected"), ROW_ID, "full")
+    stored = filled.selectExpr(ROW_ID, f"{cells} AS stored")
+    both = stored.join(expected.selectExpr(ROW_ID, f"{cells} AS expected"), ROW_ID, "full")
     comparisons = [
         {
             "field_name": text_literal(name),
@@ -66,4 +74,5 @@ def stale_cells(filled: DataFrame, expected: DataFrame, flags: Mapping[str, str]
         }
         for name, flag in flags.items()
     ]
-    return unfold(both, comparisons, [ROW_ID]).where("NOT (stored_value <=> expected_value AND _same_flag)").drop("_same_flag")
+    compared = unfold(both, comparisons, [ROW_ID])
+    return compared.where("NOT (stored_value <=> expected_value AND _same_flag)").drop("_same_flag")

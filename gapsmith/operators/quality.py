@@ -25,7 +25,11 @@ class RangeRule:
     def broken(self) -> str:
         """Formula: whether a row breaks the rule."""
         bounds = {"<": self.at_least, ">": self.at_most}
-        tests = [f"{quote(self.column)} {sign} {number_literal(bound)}" for sign, bound in bounds.items() if bound is not None]
+        tests = [
+            f"{quote(self.column)} {sign} {number_literal(bound)}"
+            for sign, bound in bounds.items()
+            if bound is not None
+        ]
         return f"({' OR '.join(tests) or 'false'})"
 
 

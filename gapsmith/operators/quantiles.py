@@ -65,7 +65,9 @@ def summarize_values(
         std="sqrt(try_divide(_squares, n - 1))",
         std_pop="sqrt(try_divide(_squares, n))",
     )
-    return summary.select(*quote_all(keys), "n", "mean", *spread, *quote_all(["min_value", *quantiles, "max_value", *tallies]))
+    return summary.select(
+        *quote_all(keys), "n", "mean", *spread, *quote_all(["min_value", *quantiles, "max_value", *tallies])
+    )
 
 
 def _histogram(cells: DataFrame, keys: Sequence[str], tallies: Mapping[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import derive, named, quote
+from gapsmith.functions.columns import named, quote
 from gapsmith.functions.formulas import squared_deviations, steady_mean
 from gapsmith.operators.relational import complete_cases
 from gapsmith.scaling.skew import with_table_totals
@@ -33,11 +33,14 @@ def fit_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
         _within="sum(squared_error)",
     )
     means = with_table_totals(materialize(means), _between="sum(n * pow(predicted - _mean, 2))")
-    return derive(
-        means,
-        is_baseline=f"{quote(category)} = _baseline",
-        coefficient="predicted - intercept",
-        r2="try_divide(_between, _between + _within)",
-        rmse="sqrt(_within / _rows)",
-        mean_only_rmse="sqrt((_between + _within) / _rows)",
-    ).select(quote(category), "n", "is_baseline", "predicted", "coefficient", "intercept", "r2", "rmse", "mean_only_rmse")
+    return means.selectExpr(
+        quote(category),
+        "n",
+        f"{quote(category)} = _baseline AS is_baseline",
+        "predicted",
+        "predicted - intercept AS coefficient",
+        "intercept",
+        "try_divide(_between, _between + _within) AS r2",
+        "sqrt(_within / _rows) AS rmse",
+        "sqrt((_between + _within) / _rows) AS mean_only_rmse",
+    )

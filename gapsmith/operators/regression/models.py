@@ -58,7 +58,9 @@ MODEL_COLUMNS = [field.name for field in fields(Model)]
 def train_models(df: DataFrame, pairs: Sequence[Pair], degrees: Sequence[int]) -> DataFrame:
     """A model table with one row per pair and degree. Write it anywhere, and load it with `ModelSet`."""
     if set(degrees) == {1}:
-        lines = derive(fit_linear(df, pairs), degree="1", centre="x_mean", scale="1D", coefficients="array(y_mean, slope)")
+        lines = derive(
+            fit_linear(df, pairs), degree="1", centre="x_mean", scale="1D", coefficients="array(y_mean, slope)"
+        )
         return lines.select(*MODEL_COLUMNS)
     polynomials = fit_polynomial(df, pairs, max(degrees))
     return polynomials.where(f"degree IN ({', '.join(map(str, degrees))})").select(*MODEL_COLUMNS)

@@ -43,7 +43,9 @@ def fit_polynomial(df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Se
     return name_pairs(_one_row_per_degree(_score(_levels(df, pairs, by), keys, degree), keys, degree), pairs)
 
 
-def evaluate_fit(df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
+def evaluate_fit(
+    df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
     """`fit_polynomial`, with each model's `loocv_rmse` and that of the mean as `baseline_rmse`."""
     keys = fit_keys(by)
     levels = _levels(df, pairs, by)
@@ -51,7 +53,9 @@ def evaluate_fit(df: DataFrame, pairs: Sequence[Pair], degree: int = 2, by: Sequ
     pivots = scores.selectExpr(*quote_all(keys), "explode(_pivots) AS _left_out")
     if not pivots.isEmpty():
         scores = join_on(scores, _pivot_errors(levels, pivots, keys, degree), keys, "left")
-        scores = derive(scores, **{f"_press{k}": f"_press{k} + coalesce(_pivot_press{k}, 0D)" for k in range(degree + 1)})
+        scores = derive(
+            scores, **{f"_press{k}": f"_press{k} + coalesce(_pivot_press{k}, 0D)" for k in range(degree + 1)}
+        )
     return name_pairs(_one_row_per_degree(scores, keys, degree, validated=True), pairs)
 
 
@@ -80,10 +84,11 @@ def with_plain_coefficients(models: DataFrame, degree: int = 2) -> DataFrame:
     """Add `b0` to `b<degree>`, the coefficients in the predictor's own units. They are for reading, not scoring."""
 
     def plain(power: int) -> str:
-        return " + ".join(
-            f"coalesce(get(coefficients, {k}), 0D) * {comb(k, power)} * pow(-centre / scale, {k - power}) * pow(scale, {-power})"
+        terms = (
+            f"coalesce(get(coefficients, {k}), 0D) * {comb(k, power)} * pow(-centre / scale, {k - power})"
             for k in range(power, degree + 1)
         )
+        return f"({' + '.join(terms)}) * pow(scale, {-power})"
 
     return derive(models, **{f"b{power}": plain(power) for power in range(degree + 1)})
 
@@ -114,24 +119,40 @@ def _project(levels: DataFrame, keys: Sequence[str], degree: int) -> DataFrame:
         )
         rows = derive(rows, centre="_x_sum / n", scale="if(x_min < x_max, x_max - x_min, 1D)")
         rows = derive(rows, _t="(x - centre) / scale", _p0="1D")
-        residual, leverage, last_p, last_norm = "(_y - _y_origin)", "0D", "0D", "0D"
         for k in range(degree + 1):
-            p, norm = f"_p{k}", f"_norm{k}"
-            sums = {norm: f"sum(_w * {p} * {p})", f"_dot{k}": f"sum(_w * {p} * {residual})", f"_tilt{k}": f"sum(_w * {p} * {p} * _t)"}
-            per_norm = f"if(_distinct > {k} AND {norm} > 0, 1D / {norm}, 0D)"
-            a, b, c = f"(_tilt{k} * {per_norm})", f"coalesce(try_divide({norm}, {last_norm}), 0D)", f"(_dot{k} * {per_norm})"
-            rows = derive(
-                add_totals(rows, keys, **sums),
-                **{f"_a{k}": a, f"_b{k}": b, f"_c{k}": c},
-                **{f"_e{k}": f"{residual} - {c} * {p}", f"_h{k}": f"{leverage} + {p} * {p} * {per_norm}"},
-                **{f"_p{k + 1}": f"(_t - {a}) * {p} - {b} * {last_p}"},
-            )
-            residual, leverage, last_p, last_norm = f"_e{k}", f"_h{k}", p, norm
+            rows = _add_term(rows, keys, k, add_totals)
         return rows
 
     return per_group(levels, keys, project)
 
 
+def _add_term(rows: DataFrame, keys: Sequence[str], k: int, add_totals: AddTotals) -> DataFrame:
+    """Project what the lower degrees left unexplained on the polynomial of degree `k`, and derive the next one."""
+    p = f"_p{k}"
+    if k == 0:
+        residual, leverage, last_p, last_norm = "(_y - _y_origin)", "0D", "0D", "0D"
+    else:
+        residual, leverage, last_p, last_norm = f"_e{k - 1}", f"_h{k - 1}", f"_p{k - 1}", f"_norm{k - 1}"
+    sums = {
+        f"_norm{k}": f"sum(_w * {p} * {p})",
+        f"_dot{k}": f"sum(_w * {p} * {residual})",
+        f"_tilt{k}": f"sum(_w * {p} * {p} * _t)",
+    }
+    per_norm = f"if(_distinct > {k} AND _norm{k} > 0, 1D / _norm{k}, 0D)"
+    a = f"(_tilt{k} * {per_norm})"
+    b = f"coalesce(try_divide(_norm{k}, {last_norm}), 0D)"
+    c = f"(_dot{k} * {per_norm})"
+    added = {
+        f"_a{k}": a,
+        f"_b{k}": b,
+        f"_c{k}": c,
+        f"_e{k}": f"{residual} - {c} * {p}",
+        f"_h{k}": f"{leverage} + {p} * {p} * {per_norm}",
+        f"_p{k + 1}": f"(_t - {a}) * {p} - {b} * {last_p}",
+    }
+    return derive(add_totals(rows, keys, **sums), **added)
+
+
 def _score(levels: DataFrame, keys: Sequence[str], degree: int) -> DataFrame:
     """One row per fit with the sums of squared errors of every degree.
 
@@ -146,18 +167,18 @@ def _score(levels: DataFrame, keys: Sequence[str], degree: int) -> DataFrame:
         squares = f"(_scatter + _w * _e{k} * _e{k})"
         sums[f"_sse{k}"] = f"sum({squares})"
         sums[f"_press{k}"] = f"sum(if({pivotal}, 0D, {squares} / pow(1 - _h{k}, 2)))"
-    return (
-        _project(levels, keys, degree)
-        .groupBy(*quote_all(keys))
-        .agg(*named(**{name: f"max({name})" for name in constants}, **sums, _pivots=f"collect_list(if({pivotal} AND n > 1, x, NULL))"))
-    )
+    shared = {name: f"max({name})" for name in constants}
+    pivots = f"collect_list(if({pivotal} AND n > 1, x, NULL))"
+    return _project(levels, keys, degree).groupBy(*quote_all(keys)).agg(*named(**shared, **sums, _pivots=pivots))
 
 
 def _pivot_errors(levels: DataFrame, pivots: DataFrame, keys: Sequence[str], degree: int) -> DataFrame:
     """Refit without each pivotal row, and add up the squared errors of predicting those rows."""
     others = derive(lookup(levels, pivots, keys, "inner"), _w="if(x = _left_out, 0L, _w)")
     left_out = _project(others, [*keys, "_left_out"], degree).where("x = _left_out")
-    return left_out.groupBy(*quote_all(keys)).agg(*named(**{f"_pivot_press{k}": f"sum(_e{k} * _e{k})" for k in range(degree + 1)}))
+    return left_out.groupBy(*quote_all(keys)).agg(
+        *named(**{f"_pivot_press{k}": f"sum(_e{k} * _e{k})" for k in range(degree + 1)})
+    )
 
 
 def _coefficient_formulas(degree: int) -> list[list[str]]:

@@ -140,7 +140,9 @@ def pivot_wide(df: DataFrame, index: str, field: str, value: str, fields: Sequen
         name: f"if(count_if({test}) = 1, max(if({test}, {quote(value)}, NULL)), NULL)"
         for name, test in zip(fields, is_field)
     }
-    repeated = ", ".join(f"if(count_if({test}) > 1, {text_literal(name)}, NULL)" for name, test in zip(fields, is_field))
+    repeated = ", ".join(
+        f"if(count_if({test}) > 1, {text_literal(name)}, NULL)" for name, test in zip(fields, is_field)
+    )
     return (
         df.where(f"{quote(index)} IS NOT NULL AND ({' OR '.join(is_field)})")
         .groupBy(quote(index))

@@ -20,7 +20,9 @@ _DEGREES = (0, 1, 2)
 _SCOREBOARD = {"linear": "linear_error_pct", "quadratic": "quadratic_error_pct", "mean": "mean_only_error_pct"}
 
 
-def holdout_validation(train: DataFrame, withheld: DataFrame, pairs: Sequence[Pair], keep: Sequence[str] = ()) -> DataFrame:
+def holdout_validation(
+    train: DataFrame, withheld: DataFrame, pairs: Sequence[Pair], keep: Sequence[str] = ()
+) -> DataFrame:
     """Fit the mean, a line and a quadratic on `train`, and compare them with each recorded value of `withheld`."""
     models = ModelSet(train_models(train, pairs, _DEGREES))
     tests = [
@@ -41,19 +43,23 @@ def holdout_validation(train: DataFrame, withheld: DataFrame, pairs: Sequence[Pa
 def holdout_scoreboard(tests: DataFrame) -> DataFrame:
     """From `holdout_validation`: each model's mean percentage error per pair, and the `best_model`."""
     errors = {column: f"avg(if(model = '{model}', error_pct, NULL))" for model, column in _SCOREBOARD.items()}
-    scores = tests.where("error_pct IS NOT NULL").groupBy("target", "predictor").agg(*named(n_tests="count_if(model = 'mean')", **errors))
+    scored = tests.where("error_pct IS NOT NULL").groupBy("target", "predictor")
+    scores = scored.agg(*named(n_tests="count_if(model = 'mean')", **errors))
     # The small constant makes the rounding noise of two perfect fits a tie.
     lowest = f"least({', '.join(errors)}) + 1e-10"
     best = " ".join(f"WHEN NOT {clearly_below(lowest, column)} THEN '{model}'" for model, column in _SCOREBOARD.items())
     return derive(scores, best_model=f"CASE {best} END")
 
 
-def imputer_contest(df: DataFrame, hide_where: str, target: str, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def imputer_contest(
+    df: DataFrame, hide_where: str, target: str, columns: Sequence[str], rules: Sequence[Rule]
+) -> DataFrame:
     """Hide `target` in the rows flagged by the column `hide_where`, and score how each method recovers it."""
     value, hidden = quote(target), quote(hide_where)
     masked = materialize(derive(df, _truth=f"if({hidden}, {value}, NULL)", **{target: f"if({hidden}, NULL, {value})"}))
     fills = compare_imputers(masked, columns, [rule for rule in rules if rule.target == target])
-    tests = fills.where(f"field_name = {text_literal(target)}").join(masked.where("_truth IS NOT NULL").select(ROW_ID, "_truth"), ROW_ID)
+    truths = masked.where("_truth IS NOT NULL").select(ROW_ID, "_truth")
+    tests = fills.where(f"field_name = {text_literal(target)}").join(truths, ROW_ID)
     scores = [
         {
             "method_name": text_literal(method),

@@ -14,7 +14,9 @@ from gapsmith.operators.regression.points import Pair, model_keys
 from gapsmith.operators.statistics import correlation
 
 
-def masking_validation(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def masking_validation(
+    df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """One test per pair and row that has both values: the line's and the mean's guess, and their errors."""
     return leave_one_out(df, pairs, by, [ROW_ID, *keep]).selectExpr(
         *quote_all(dict.fromkeys([*model_keys(by), ROW_ID, *keep])),
@@ -33,7 +35,9 @@ def masking_summary(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = model_keys(by)
     tallies = {"n_tests": "count(*)", "wins": "count_if(model_wins)"}
     summary = summarize_values(derive(tests, value="error_pct"), keys, {"median_error_pct": 0.5}, tallies)
-    return summary.selectExpr(*quote_all(keys), *tallies, "mean AS mean_error_pct", "median_error_pct", "max_value AS worst_error_pct")
+    return summary.selectExpr(
+        *quote_all(keys), *tallies, "mean AS mean_error_pct", "median_error_pct", "max_value AS worst_error_pct"
+    )
 
 
 def masking_by_stratum(tests: DataFrame, strata: Sequence[str]) -> DataFrame:

@@ -56,7 +56,8 @@ class Shuffler:
             return self._small_orders[size, block]
         n_point_orders = 1 if size < _SMALL_BLOCK else math.isqrt(self.shuffles)
         unshuffled = np.tile(np.arange(size), (n_point_orders + math.ceil(self.shuffles / n_point_orders), 1))
-        orders = np.split(np.random.default_rng([self.seed, size, block]).permuted(unshuffled, axis=1), [n_point_orders])
+        random = np.random.default_rng([self.seed, size, block])
+        orders = np.split(random.permuted(unshuffled, axis=1), [n_point_orders])
         if size < _SMALL_BLOCK and block == 0:
             self._small_orders[size, block] = orders
         return orders

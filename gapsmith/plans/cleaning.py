@@ -84,7 +84,8 @@ def range_violations(spark: SparkSession, data_dir: str, output_dir: str | None
     """List every impossible age, salary and net worth, so that it can be corrected. Reports "violations_per_rule"."""
     answers = people.respondents(spark, data_dir)
     OutputFolder(spark, "range_violations", output_dir).write("violations_per_rule", validate_ranges(spark, data_dir))
-    return quality.range_violations(answers, people.RANGE_RULES, [people.KEY]).select(ROW_ID, "rule_name", people.KEY, "bad_value")
+    violations = quality.range_violations(answers, people.RANGE_RULES, [people.KEY])
+    return violations.select(ROW_ID, "rule_name", people.KEY, "bad_value")
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +99,11 @@ def upsert_people(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The register is built from the raw records only if `output_dir` has none yet. An update writes just
     the changed rows, and counts only once it is complete, so a stopped one can simply be run again.
     """
-    feed = read_table(spark, data_dir, "people_feed").drop("entered_at")
-    later = duplicates.coalesce_records(cleaning.clean_cells(feed, people.CLEANING), people.KEY).selectExpr("'feed' AS origin", "*")
+    output = OutputFolder(spark, "upsert_people", output_dir)
+    feed = cleaning.clean_cells(read_table(spark, data_dir, "people_feed").drop("entered_at"), people.CLEANING)
+    later = duplicates.coalesce_records(feed, people.KEY).selectExpr("'feed' AS origin", "*")
     identity = ["origin", ROW_ID]
-    table = KeyedTable(spark, OutputFolder(spark, "upsert_people", output_dir).path_of("register"), later.schema, identity)
+    table = KeyedTable(spark, output.path_of("register"), later.schema, identity)
     if not table.versions():
         table.upsert(people.register(spark, data_dir).selectExpr("'raw' AS origin", "*"), version=0)
 

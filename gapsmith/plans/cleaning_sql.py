@@ -10,7 +10,8 @@ FROM {sql.cells("people_raw", sql.MEASURE_NAMES, "VARCHAR")} WHERE parsed IS NOT
 CLEAN_NUMBERS = f"SELECT row_id, age, net_worth, salary FROM {sql.cleaned('people_raw')}"
 
 STANDARDIZE_CODES = f"""
-WITH aliases AS (SELECT {sql.tidy("spelling")} AS spelled, min({sql.tidy("country_code")}) AS code FROM country_aliases GROUP BY 1)
+WITH aliases AS (SELECT {sql.tidy("spelling")} AS spelled, min({sql.tidy("country_code")}) AS code
+    FROM country_aliases GROUP BY 1)
 SELECT row_id, coalesce(code, {sql.tidy("country")}) AS country, code IS NOT NULL AS listed
 FROM people_raw LEFT JOIN aliases ON spelled = {sql.tidy("country")}
 """
@@ -43,7 +44,8 @@ _RANGE_RULES = {
     "net_worth_negative": ("net_worth", "< 0"),
 }
 _RANGE_CHECKS = sql.union(
-    f"SELECT '{rule}' AS check_name, count(*) AS n_checked, count(*) FILTER ({column} {test}) AS violations FROM checked"
+    f"""SELECT '{rule}' AS check_name, count(*) AS n_checked, count(*) FILTER ({column} {test}) AS violations
+    FROM checked"""
     for rule, (column, test) in _RANGE_RULES.items()
 )
 _VERDICT = "100 * (1 - violations / nullif(n_checked, 0)) AS ok_pct, violations = 0 AS passed"
@@ -54,7 +56,8 @@ SELECT *, {_VERDICT} FROM (
     {_RANGE_CHECKS}
     UNION ALL SELECT 'duplicate_rows', count(*), count(*) - count(DISTINCT ({sql.FIELDS})) FROM checked
     UNION ALL SELECT 'duplicate_ids', count(*), count(person_id) - count(DISTINCT person_id) FROM checked
-    UNION ALL SELECT 'missing_cells', 7 * count(*), coalesce(sum({sql.n_null(sql.FIELD_NAMES)}), 0)::BIGINT FROM checked)
+    UNION ALL SELECT 'missing_cells', 7 * count(*), coalesce(sum({sql.n_null(sql.FIELD_NAMES)}), 0)::BIGINT
+    FROM checked)
 """
 
 VALIDATE_RANGES = f"WITH checked AS {sql.ANSWERS} SELECT *, {_VERDICT} FROM {_RANGE_CHECKS}"

@@ -26,6 +26,7 @@ from gapsmith.sources.deliveries import NULL_TOKENS, csv_scan, restore_files
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import PERSON_RECORD, read_table
 
+_SOURCE_LABELS = ("file_name", "record_no", *people.LABELS)
 _ONE_IN_EVERY_WITHHELD = 10
 
 Reports = dict[str, Callable[[], DataFrame]]
@@ -54,15 +55,13 @@ def publish_files(folder: str, output: OutputFolder, null_tokens: Collection[str
     raw = ingest_files(folder, output, null_tokens)
     cleaned = materialize(clean_cells(duplicates.drop_duplicates(raw, people.FIELDS), people.CLEANING))
     merged = materialize(duplicates.coalesce_records(cleaned, people.KEY))
-    results = run_together(
-        output.spark,
-        {
-            "conflicts": lambda: output.write("conflicts", duplicates.key_conflicts(cleaned, people.KEY, people.FIELDS)),
-            "checks": lambda: output.write("checks", quality.validate_table(_fields(merged), people.RANGE_RULES, people.KEY)),
-            "published": lambda: publish_artifacts(merged, people.RULES, ["file_name", "record_no", *people.LABELS], output),
-        },
-    )
-    return Stages(raw, cleaned, merged, results["published"])
+    checks = quality.validate_table(_fields(merged), people.RANGE_RULES, people.KEY)
+    steps = {
+        "conflicts": lambda: output.write("conflicts", duplicates.key_conflicts(_fields(cleaned), people.KEY)),
+        "checks": lambda: output.write("checks", checks),
+        "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output),
+    }
+    return Stages(raw, cleaned, merged, run_together(output.spark, steps)["published"])
 
 
 def analyse_files(folder: str, output: OutputFolder, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
@@ -81,7 +80,11 @@ def analyse_files(folder: str, output: OutputFolder, null_tokens: Collection[str
         stored = output.write(f"reports/{section}/{report}", build())
         return stored.agg(*named(section=text_literal(section), report=text_literal(report), n_rows="count(*)"))
 
-    writes = {report: partial(write, section, report, build) for section, reports in sections.items() for report, build in reports.items()}
+    writes = {
+        report: partial(write, section, report, build)
+        for section, reports in sections.items()
+        for report, build in reports.items()
+    }
     return reduce(DataFrame.unionByName, run_together(output.spark, writes).values())
 
 
@@ -145,7 +148,9 @@ def _restore(data_dir: str, output: OutputFolder) -> str:
     return folder
 
 
-def ingest_people_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
+def ingest_people_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, null_tokens: Collection[str] = NULL_TOKENS
+) -> DataFrame:
     """Read the delivered CSV files into a raw table, keeping record order and setting malformed lines aside."""
     output = OutputFolder(spark, "ingest_people_csv", output_dir)
     return ingest_files(_restore(data_dir, output), output, null_tokens).drop(ROW_ID)

@@ -9,7 +9,8 @@ INGEST_PEOPLE_CSV = f"""
 WITH body AS (SELECT * FROM people_lines QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)),
 accepted AS (
     SELECT file_name, line_no,
-        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] AS texts
+        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] AS texts
     FROM body WHERE line_text != '' AND regexp_full_match(line_text || ',', '(?:{_FIELD}){{1,7}}')),
 records AS (SELECT *, [if(list_contains({["", *NULL_TOKENS]}, f), NULL, f) FOR f IN texts] AS fields FROM accepted)
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS record_no,
@@ -19,7 +20,8 @@ FROM records
 """
 
 CSV_TO_PUBLISHED_PEOPLE = f"""
-WITH ingested AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, record_no) AS row_id, * FROM ({INGEST_PEOPLE_CSV})),
+WITH ingested AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, record_no) AS row_id, *
+    FROM ({INGEST_PEOPLE_CSV})),
 firsts AS (SELECT * FROM ingested QUALIFY row_number() OVER (PARTITION BY {sql.FIELDS} ORDER BY row_id) = 1),
 register AS MATERIALIZED {sql.merged(sql.cleaned("firsts"))}
 SELECT file_name, record_no, f.* EXCLUDE (row_id) FROM {sql.flagged("register")} f JOIN ingested USING (row_id)

@@ -11,7 +11,8 @@ from gapsmith.plans import people
 
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each exact copy of a raw record after its first, and point to the original."""
-    return duplicates.mark_duplicates(people.raw_records(spark, data_dir)).select(ROW_ID, "first_row_id", "is_duplicate")
+    marked = duplicates.mark_duplicates(people.raw_records(spark, data_dir))
+    return marked.select(ROW_ID, "first_row_id", "is_duplicate")
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,11 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of each person id that is not unique."""
     records = people.raw_records(spark, data_dir).select(ROW_ID, people.KEY, "full_name", "age")
-    return duplicates.duplicate_keys(records, people.KEY).select(ROW_ID, people.KEY, "n_records", "record_no", "full_name", "age")
+    repeated = duplicates.duplicate_keys(records, people.KEY)
+    return repeated.select(ROW_ID, people.KEY, "n_records", "record_no", "full_name", "age")
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report all competing values where a person's records disagree. Copies add no value, so they need no dropping."""
-    return duplicates.key_conflicts(cleaning.clean_cells(people.raw_records(spark, data_dir), people.CLEANING), people.KEY)
+    cleaned = cleaning.clean_cells(people.raw_records(spark, data_dir), people.CLEANING)
+    return duplicates.key_conflicts(cleaned, people.KEY)

@@ -18,11 +18,14 @@ FROM people_raw WHERE person_id IS NOT NULL QUALIFY n_records > 1
 KEY_CONFLICTS = f"""
 WITH records AS MATERIALIZED {sql.CLEANED},
 known AS (
-    SELECT person_id, column_name, row_id, v AS text_value FROM {sql.cells("records", ["full_name", "country"], "VARCHAR")} WHERE v IS NOT NULL
+    SELECT person_id, column_name, row_id, v AS text_value
+    FROM {sql.cells("records", ["full_name", "country"], "VARCHAR")} WHERE v IS NOT NULL
     UNION ALL BY NAME
-    SELECT person_id, column_name, row_id, v AS number_value FROM {sql.cells("records", sql.MEASURE_NAMES)} WHERE v IS NOT NULL
+    SELECT person_id, column_name, row_id, v AS number_value
+    FROM {sql.cells("records", sql.MEASURE_NAMES)} WHERE v IS NOT NULL
     UNION ALL BY NAME
-    SELECT person_id, column_name, row_id, v AS date_value FROM {sql.cells("records", ["join_date"], "DATE")} WHERE v IS NOT NULL),
+    SELECT person_id, column_name, row_id, v AS date_value
+    FROM {sql.cells("records", ["join_date"], "DATE")} WHERE v IS NOT NULL),
 competing AS (
     SELECT person_id, column_name, min(row_id) AS first_row_id, text_value, number_value, date_value
     FROM known WHERE person_id IS NOT NULL GROUP BY ALL)

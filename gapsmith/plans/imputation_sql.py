@@ -26,12 +26,14 @@ IMPUTATION_IMPACT = f"WITH fills AS MATERIALIZED {sql.filled_by_rules(sql.ANSWER
 IMPUTE_REGRESSION = f"""
 WITH line AS MATERIALIZED {sql.fits(sql.points(sql.ANSWERS, [("net_worth", "salary")]))},
 scored AS (SELECT *, (SELECT {sql.cents(sql.line_at("a.salary"))} FROM line WHERE n >= 4) AS fill FROM {sql.ANSWERS} a)
-SELECT row_id, salary, coalesce(s.net_worth, fill) AS net_worth, s.net_worth IS NULL AND fill IS NOT NULL AS net_worth_is_imputed
+SELECT row_id, salary, coalesce(s.net_worth, fill) AS net_worth,
+    s.net_worth IS NULL AND fill IS NOT NULL AS net_worth_is_imputed
 FROM scored s
 """
 
 IMPUTE_BY_CATEGORY = f"""
-SELECT row_id, segment_id, coalesce(s.salary, fill) AS salary, s.salary IS NULL AND fill IS NOT NULL AS salary_is_imputed
+SELECT row_id, segment_id, coalesce(s.salary, fill) AS salary,
+    s.salary IS NULL AND fill IS NOT NULL AS salary_is_imputed
 FROM (SELECT *, if(segment_id IS NULL, NULL, avg(salary) OVER (PARTITION BY segment_id)) AS fill FROM {sql.ANSWERS}) s
 """
 
@@ -56,7 +58,8 @@ WITH candidates AS (
     SELECT * FROM {sql.model_scores(_ALL_POINTS)} JOIN {sql.fits(_ALL_POINTS)} USING (grp, target, predictor, n)
     WHERE n >= 4 AND beats_baseline),
 winners AS (
-    SELECT row_id, target AS column_name, predictor, model, if(degree = 1, {sql.line_at("v")}, {sql.quadratic_at("v")}) AS fill
+    SELECT row_id, target AS column_name, predictor, model,
+        if(degree = 1, {sql.line_at("v")}, {sql.quadratic_at("v")}) AS fill
     FROM {sql.MEASURE_CELLS} c JOIN candidates ON predictor = c.column_name WHERE v IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_id, target ORDER BY round(loocv_rmse, 7), degree, predictor) = 1)
 SELECT row_id, column_name AS field_name, predictor, model, {sql.cents("fill")} AS imputed_value

@@ -11,10 +11,13 @@ SELECT row_id, {", ".join(f"{sql.finite(name)} AS {name}" for name in _FEATURES)
 FROM flower_features f FULL JOIN flower_labels l USING (row_id)
 """
 
-_CLASSIFIED_CELLS = sql.cells(f"(SELECT * FROM ({ALIGN_FEATURES_LABELS}) WHERE has_features AND species IS NOT NULL)", _FEATURES)
+_CLASSIFIED_CELLS = sql.cells(
+    f"(SELECT * FROM ({ALIGN_FEATURES_LABELS}) WHERE has_features AND species IS NOT NULL)", _FEATURES
+)
 
 VARIABLE_CATALOG = "SELECT * FROM " + sql.union(
-    f"""SELECT '{name}' AS column_name, '{role}' AS column_role, '{kind}' AS data_type, '{kind}' = 'double' AS is_numeric,
+    f"""SELECT '{name}' AS column_name, '{role}' AS column_role, '{kind}' AS data_type,
+        '{kind}' = 'double' AS is_numeric,
         count(*) AS n_rows, count({name}) AS n_present, n_rows - n_present AS n_missing, n_missing > 0 AS has_missing
     FROM ({ALIGN_FEATURES_LABELS})"""
     for name, role, kind in [*((name, "feature", "double") for name in _FEATURES), ("species", "target", "string")]
@@ -43,7 +46,8 @@ WITH binned AS (
         min(v) OVER feature AS lo, max(v) OVER feature AS hi,
         if(lo = hi, 0, least(floor(20 * (v - lo) / (hi - lo)), 19))::INT AS bin
     FROM {_CLASSIFIED_CELLS} WHERE v IS NOT NULL WINDOW feature AS (PARTITION BY column_name))
-SELECT x.column_name AS feature_x, y.column_name AS feature_y, x.species, x.bin AS bin_x, y.bin AS bin_y, count(*) AS n_rows
+SELECT x.column_name AS feature_x, y.column_name AS feature_y, x.species, x.bin AS bin_x, y.bin AS bin_y,
+    count(*) AS n_rows
 FROM binned x JOIN binned y ON x.row_id = y.row_id AND x.place < y.place GROUP BY ALL
 """
 
@@ -55,7 +59,8 @@ classes AS (
     SELECT feature, species, stddev_samp(v) * pow(count(*), -0.2) AS bandwidth,
         min(v) - 3 * bandwidth AS lo, max(v) + 3 * bandwidth AS hi
     FROM known GROUP BY feature, species HAVING min(v) < max(v)),
-grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM classes)),
+grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x
+    FROM (SELECT *, unnest(range(200))::INT AS point_no FROM classes)),
 curves AS (
     SELECT feature, species, point_no, x, bandwidth,
         sum(exp(-0.5 * pow((x - v) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()) * total)) AS density

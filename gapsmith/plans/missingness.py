@@ -41,7 +41,9 @@ def missing_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = materialize(coalesce_records(cleaned, people.KEY))
     stages = {"raw": raw, "cleaned": cleaned, "merged": merged, "imputed": impute_plan(merged, people.RULES).filled}
     gaps = missingness.missing_by_stage(stages, people.FIELDS)
-    return derive(gaps, recovered_by_merge="missing_cleaned - missing_merged", filled="missing_merged - missing_imputed")
+    return derive(
+        gaps, recovered_by_merge="missing_cleaned - missing_merged", filled="missing_merged - missing_imputed"
+    )
 
 
 def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every row by the measures it lacks and the predictors it has left."""
-    patterns = missingness.missing_patterns(people.with_display_name(people.respondents(spark, data_dir)), people.MEASURES)
+    answers = people.with_display_name(people.respondents(spark, data_dir))
+    patterns = missingness.missing_patterns(answers, people.MEASURES)
     return patterns.select(ROW_ID, "person", "kind", "missing_fields", "predictors_left", "n_present")
 
 

@@ -46,7 +46,9 @@ SELECT row_id, {", ".join(f"{c} IS NULL AS {c}_missing" for c in _COLUMNS)}, 3 -
 FROM {sql.ANSWERS}
 """
 
-_LACKING, _PRESENT = (", ".join(f"if({m} {test}, '{m}', NULL)" for m in sql.MEASURE_NAMES) for test in ["IS NULL", "IS NOT NULL"])
+_LACKING, _PRESENT = (
+    ", ".join(f"if({m} {test}, '{m}', NULL)" for m in sql.MEASURE_NAMES) for test in ["IS NULL", "IS NOT NULL"]
+)
 MISSING_PATTERNS = f"""
 SELECT row_id, coalesce(full_name, '(no name)') AS person,
     CASE gaps WHEN 0 THEN 'COMPLETE' WHEN 3 THEN 'UNIT non-response' ELSE 'ITEM non-response' END AS kind,
@@ -63,12 +65,14 @@ FROM ({MISSING_PATTERNS}) GROUP BY missing_fields, kind
 """
 
 MISSING_PATTERN_EXAMPLES = f"""
-SELECT missing_fields, kind, (row_number() OVER (PARTITION BY missing_fields ORDER BY row_id))::INT AS example_no, row_id, person
+SELECT missing_fields, kind, (row_number() OVER (PARTITION BY missing_fields ORDER BY row_id))::INT AS example_no,
+    row_id, person
 FROM ({MISSING_PATTERNS}) QUALIFY example_no <= 10
 """
 
 MISSINGNESS_CORRELATION = "SELECT * FROM " + sql.union(
-    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) - count({a}) AS missing_a, count(*) - count({b}) AS missing_b,
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) - count({a}) AS missing_a,
+        count(*) - count({b}) AS missing_b,
         count(*) FILTER ({a} IS NULL AND {b} IS NULL) AS missing_both,
         {sql.finite(f"corr(({a} IS NULL)::INT, ({b} IS NULL)::INT)")} AS correlation FROM {sql.ANSWERS}"""
     for a, b in combinations(_COLUMNS, 2)

@@ -43,12 +43,14 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand age and salary into their first and second powers."""
     predictors = ["age", "salary"]
-    return features.polynomial_features(people.respondents(spark, data_dir).select(ROW_ID, *predictors), predictors).drop(*predictors)
+    answers = people.respondents(spark, data_dir).select(ROW_ID, *predictors)
+    return features.polynomial_features(answers, predictors).drop(*predictors)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line for each target and predictor."""
-    return lines.evaluate_lines(people.respondents(spark, data_dir), people.MODELS).select(*_PAIR, "n", "intercept", "slope", "r2", "rmse")
+    fitted = lines.evaluate_lines(people.respondents(spark, data_dir), people.MODELS)
+    return fitted.select(*_PAIR, "n", "intercept", "slope", "r2", "rmse")
 
 
 def fit_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,9 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     comparison = materialize(polynomials.compare_models(people.respondents(spark, data_dir), people.MODELS))
     coefficients = polynomials.with_plain_coefficients(comparison).select(*_PAIR, "model", "b0", "b1", "b2")
     OutputFolder(spark, "compare_models", output_dir).write("coefficients", coefficients)
-    return comparison.select(*_PAIR, "model", "n", "r2", "adj_r2", "rmse", "loocv_rmse", "gain_pct", "beats_baseline", "preferred")
+    return comparison.select(
+        *_PAIR, "model", "n", "r2", "adj_r2", "rmse", "loocv_rmse", "gain_pct", "beats_baseline", "preferred"
+    )
 
 
 def compare_models_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +135,6 @@ def raw_to_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     register = materialize(people.register(spark, data_dir).select(*people.MEASURES))
     scores = lines.evaluate_lines(register, people.MODELS, min_rows=MIN_TRAINING_ROWS)
     report = scores.join(missingness.imputation_feasibility(register, people.MODELS), _PAIR)
-    return report.select(*_PAIR, "n", "n_missing", "n_reachable", "r2", "loocv_rmse", "baseline_rmse", "wins", "beats_baseline")
+    return report.select(
+        *_PAIR, "n", "n_missing", "n_reachable", "r2", "loocv_rmse", "baseline_rmse", "wins", "beats_baseline"
+    )

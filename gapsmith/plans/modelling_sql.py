@@ -5,20 +5,24 @@ from gapsmith.plans import people_sql as sql
 _POINTS = sql.points(sql.ANSWERS, sql.MODEL_PAIRS)
 _AGE_POINTS = sql.points(sql.ANSWERS, sql.AGE_PAIRS)
 _SCORED_FITS = f"{sql.model_scores(_POINTS)} JOIN {sql.fits(_POINTS)} USING (target, predictor, n)"
-_FLAGS = "coalesce(array_to_string([if(category = country, '1', '0') FOR category IN encoded], ''), '') AS country_flags"
+_FLAGS = """coalesce(array_to_string([if(category = country, '1', '0') FOR category IN encoded], ''),
+    '') AS country_flags"""
 
 PREPARE_MODEL_FEATURES = f"""
-SELECT row_id, person_id, age, salary, net_worth, (join_date - min(join_date) OVER ())::DOUBLE AS join_date_days, {_FLAGS}
+SELECT row_id, person_id, age, salary, net_worth, (join_date - min(join_date) OVER ())::DOUBLE AS join_date_days,
+    {_FLAGS}
 FROM (
     SELECT *, (SELECT list(DISTINCT country ORDER BY country) FROM respondents WHERE country IS NOT NULL) AS encoded
     FROM {sql.ANSWERS})
 """
 
 ONE_HOT_DROP_FIRST = f"""
-WITH training AS (SELECT list(DISTINCT country ORDER BY country) AS names FROM respondents WHERE country IS NOT NULL AND isfinite(age))
+WITH training AS (SELECT list(DISTINCT country ORDER BY country) AS names
+    FROM respondents WHERE country IS NOT NULL AND isfinite(age))
 SELECT row_id, {_FLAGS}, if(list_contains(encoded, country), 'country_' || country, NULL) AS indicator,
     coalesce(list_contains(categories, country), false) AS seen
-FROM (SELECT *, (SELECT names FROM training) AS categories, (SELECT names[2:] FROM training) AS encoded FROM respondents)
+FROM (SELECT *, (SELECT names FROM training) AS categories, (SELECT names[2:] FROM training) AS encoded
+    FROM respondents)
 """
 
 POLYNOMIAL_FEATURES = f"""
@@ -75,7 +79,8 @@ FROM {sql.model_scores(_POINTS)} WHERE n >= 4
 """
 
 COMPARE_MODELS_BY_SEGMENT = f"""
-SELECT grp AS segment_id, target, n, max(baseline_rmse) AS baseline_rmse, max(loocv_rmse) FILTER (degree = 1) AS linear_rmse,
+SELECT grp AS segment_id, target, n, max(baseline_rmse) AS baseline_rmse,
+    max(loocv_rmse) FILTER (degree = 1) AS linear_rmse,
     max(loocv_rmse) FILTER (degree = 2) AS quadratic_rmse, max(model) FILTER (s.preferred) AS preferred,
     bool_or(s.beats_baseline AND s.preferred) AS beats_baseline
 FROM {sql.model_scores(sql.points(sql.ANSWERS, sql.AGE_PAIRS, "segment_id"))} s WHERE n >= 4 GROUP BY grp, target, n
@@ -92,20 +97,24 @@ WITH changes AS (
     SELECT target, row_id, x AS age, y AS actual, (1 + z * z) / o.n AS leverage,
         whole.l1 / whole.x_spread - o.l1 / o.x_spread AS slope_change
     FROM {sql.left_out(_AGE_POINTS)} o JOIN {sql.fits(_AGE_POINTS)} whole USING (target) WHERE o.n >= 4 AND whole.k > 1)
-SELECT target, (row_number() OVER (PARTITION BY target ORDER BY round(abs(slope_change), 9) DESC, row_id))::INT AS influence_rank,
+SELECT target, (row_number() OVER (PARTITION BY target ORDER BY round(abs(slope_change), 9) DESC,
+    row_id))::INT AS influence_rank,
     * EXCLUDE (target)
 FROM changes QUALIFY influence_rank <= 100
 """
 
 _REGISTER_POINTS = sql.points("register", sql.MODEL_PAIRS)
 _REGISTER_GAPS = sql.union(
-    f"SELECT '{y}' AS target, '{x}' AS predictor, count(*) AS n_missing, count({x}) AS n_reachable FROM register WHERE {y} IS NULL"
+    f"""SELECT '{y}' AS target, '{x}' AS predictor, count(*) AS n_missing, count({x}) AS n_reachable
+    FROM register WHERE {y} IS NULL"""
     for y, x in sql.MODEL_PAIRS
 )
 RAW_TO_MODEL_REPORT = f"""
 WITH register AS MATERIALIZED {sql.REGISTER},
-contests AS (SELECT target, predictor, count(*) FILTER (line_wins) AS wins FROM {sql.left_out(_REGISTER_POINTS)} GROUP BY ALL)
+contests AS (SELECT target, predictor, count(*) FILTER (line_wins) AS wins
+    FROM {sql.left_out(_REGISTER_POINTS)} GROUP BY ALL)
 SELECT target, predictor, n, n_missing, n_reachable, r2, loocv_rmse, baseline_rmse, wins, beats_baseline
-FROM {sql.model_scores(_REGISTER_POINTS)} JOIN {_REGISTER_GAPS} USING (target, predictor) JOIN contests USING (target, predictor)
+FROM {sql.model_scores(_REGISTER_POINTS)} JOIN {_REGISTER_GAPS} USING (target, predictor)
+JOIN contests USING (target, predictor)
 WHERE n >= 4 AND model = 'linear'
 """

@@ -36,7 +36,8 @@ def tidy(text: str) -> str:
 def words(text: str) -> str:
     tokens = f"regexp_split_to_array(lower({text}), '[{_SPACE}-]+')"
     worth = f"coalesce(list_position({_UNITS}, w), 0) + 10 * coalesce(list_position({_TENS}, w), 0)"
-    return f"(nullif(list_sum([{worth} FOR w IN {tokens}]), 0) * if(list_contains({tokens}, 'thousand'), 1000, 1))::BIGINT"
+    return f"""(nullif(list_sum([{worth} FOR w IN {tokens}]), 0) * if(list_contains({tokens}, 'thousand'), 1000,
+        1))::BIGINT"""
 
 
 def number(text: str) -> str:
@@ -68,7 +69,8 @@ def cleaned(records: str) -> str:
 
 def merged(records: str) -> str:
     firsts = ", ".join(f"first({c} ORDER BY row_id) FILTER ({c} IS NOT NULL) AS {c}" for c in FIELD_NAMES[1:])
-    return f"(SELECT min(row_id) AS row_id, person_id, {firsts} FROM {records} r GROUP BY person_id, if(person_id IS NULL, r.row_id, NULL))"
+    return f"""(SELECT min(row_id) AS row_id, person_id, {firsts}
+        FROM {records} r GROUP BY person_id, if(person_id IS NULL, r.row_id, NULL))"""
 
 
 def cells(table: str, names, kind: str = "DOUBLE") -> str:
@@ -93,7 +95,16 @@ def _standardized(training: str) -> str:
         FROM {training} WINDOW fit AS (PARTITION BY grp, target, predictor)))"""
 
 
-_POWER_SUMS = {"s0": "1", "s1": "z", "s2": "z * z", "s3": "z * z * z", "s4": "z * z * z * z", "t0": "v", "t1": "z * v", "t2": "z * z * v"}
+_POWER_SUMS = {
+    "s0": "1",
+    "s1": "z",
+    "s2": "z * z",
+    "s3": "z * z * z",
+    "s4": "z * z * z * z",
+    "t0": "v",
+    "t1": "z * v",
+    "t2": "z * z * v",
+}
 
 
 def _solved(sums: str) -> str:
@@ -152,7 +163,8 @@ def filled_by_rules(table: str, training: str | None = None) -> str:
 
     def from_age(target: str) -> str:
         lines = fits(points(training or table, [(target, "age")]))
-        return f"if(t.{target} IS NULL, (SELECT {cents(line_at('t.age'))} FROM {lines} WHERE n >= 4), NULL) AS {target}_fill"
+        return f"""if(t.{target} IS NULL, (SELECT {cents(line_at('t.age'))} FROM {lines} WHERE n >= 4),
+            NULL) AS {target}_fill"""
 
     return f"""(SELECT t.*, if(t.age IS NULL, mean_age, NULL) AS age_fill, {from_age("net_worth")}, {from_age("salary")}
     FROM {table} t LEFT JOIN (SELECT country, avg(age) AS mean_age FROM {table} GROUP BY country) USING (country))"""

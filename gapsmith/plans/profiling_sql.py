@@ -21,7 +21,8 @@ _COLUMN_COUNTS = sql.union(
 )
 PROFILE_RAW_PEOPLE = f"""
 SELECT * FROM {_COLUMN_COUNTS} LEFT JOIN (
-    SELECT column_name, v AS top_value, count(*) AS top_count FROM {_RAW_CELLS} WHERE v IS NOT NULL GROUP BY column_name, v
+    SELECT column_name, v AS top_value, count(*) AS top_count
+    FROM {_RAW_CELLS} WHERE v IS NOT NULL GROUP BY column_name, v
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, min(row_id)) = 1
 ) USING (column_name)
 """
@@ -39,7 +40,8 @@ FROM (
 """
 
 TABLE_INFO = "SELECT * FROM " + sql.union(
-    f"""SELECT '{c}' AS column_name, {position} AS position, '{kind}' AS data_type, '{kind}' IN ('bigint', 'double') AS is_numeric,
+    f"""SELECT '{c}' AS column_name, {position} AS position, '{kind}' AS data_type,
+        '{kind}' IN ('bigint', 'double') AS is_numeric,
         count(*) AS n_rows, count({c}) AS n_present, n_rows - n_present AS n_missing FROM {sql.ANSWERS}"""
     for position, (c, kind) in enumerate(_ANSWER_TYPES.items(), 1)
 )

@@ -17,7 +17,8 @@ from gapsmith.sources.tables import read_table
 
 def export_people_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the respondents as headed CSV to "people", and return what those files hold."""
-    return OutputFolder(spark, "export_people_csv", output_dir).write_csv("people", read_table(spark, data_dir, "respondents"))
+    output = OutputFolder(spark, "export_people_csv", output_dir)
+    return output.write_csv("people", read_table(spark, data_dir, "respondents"))
 
 
 def impute_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

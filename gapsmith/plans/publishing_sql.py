@@ -2,7 +2,8 @@
 
 from gapsmith.plans import people_sql as sql
 
-EXPORT_PEOPLE_CSV = f"SELECT * REPLACE (nullif(full_name, '') AS full_name, nullif(country, '') AS country) FROM {sql.ANSWERS}"
+EXPORT_PEOPLE_CSV = f"""SELECT * REPLACE (nullif(full_name, '') AS full_name, nullif(country, '') AS country)
+FROM {sql.ANSWERS}"""
 
 IMPUTE_AND_PUBLISH = f"SELECT * EXCLUDE (full_name, country, join_date, segment_id) FROM {sql.flagged(sql.ANSWERS)}"
 

@@ -18,8 +18,10 @@ def _followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the people not known to be in AUS whose net worth could be filled from their age."""
-    selected = relational.filter_rows(people.respondents(spark, data_dir), unequal={"country": "AUS"}, missing=["net_worth"], present=["age"])
-    return relational.project(selected, [ROW_ID, people.KEY, "country", "age"], in_nz=relational.equals("country", "NZ"))
+    answers = people.respondents(spark, data_dir)
+    selected = relational.filter_rows(answers, unequal={"country": "AUS"}, missing=["net_worth"], present=["age"])
+    in_nz = relational.equals("country", "NZ")
+    return relational.project(selected, [ROW_ID, people.KEY, "country", "age"], in_nz=in_nz)
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,8 @@ def lowest_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the respondent's id and name to each follow-up answer."""
-    answers = read_table(spark, data_dir, "followups")
-    labelled = joins.lookup_labels(answers, people.with_display_name(people.respondents(spark, data_dir)), [people.KEY, "person"])
+    answers = people.with_display_name(people.respondents(spark, data_dir))
+    labelled = joins.lookup_labels(_followups(spark, data_dir), answers, [people.KEY, "person"])
     return labelled.select("followup_id", ROW_ID, "field_name", "matched", people.KEY, "person")
 
 
@@ -66,7 +68,8 @@ def patch_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the respondents into the tables "withheld" and "train", with nobody on both sides."""
-    withheld, train = joins.split_by_keys(read_table(spark, data_dir, "respondents"), read_table(spark, data_dir, "withheld_ids"), people.KEY)
+    answers, listed = read_table(spark, data_dir, "respondents"), read_table(spark, data_dir, "withheld_ids")
+    withheld, train = joins.split_by_keys(answers, listed, people.KEY)
     stored = OutputFolder(spark, "split_by_keys", output_dir).write_all(withheld=withheld, train=train)
     withheld, train = (table.selectExpr(ROW_ID, people.KEY, f"'{side}' AS side") for side, table in stored.items())
     return withheld.unionByName(train)
@@ -74,6 +77,8 @@ def split_by_keys(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def pivot_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn follow-up answers into one row per respondent. Cells given twice stay null and go to "repeated_cells"."""
-    wide = materialize(relational.pivot_wide(_followups(spark, data_dir), ROW_ID, "field_name", "amount", people.MEASURES))
-    OutputFolder(spark, "pivot_wide", output_dir).write("repeated_cells", wide.selectExpr(ROW_ID, "explode(repeated_fields) AS field_name"))
+    answers = _followups(spark, data_dir)
+    wide = materialize(relational.pivot_wide(answers, ROW_ID, "field_name", "amount", people.MEASURES))
+    repeated = wide.selectExpr(ROW_ID, "explode(repeated_fields) AS field_name")
+    OutputFolder(spark, "pivot_wide", output_dir).write("repeated_cells", repeated)
     return wide.selectExpr(ROW_ID, *people.MEASURES, "size(repeated_fields) AS repeated_cells")

@@ -33,7 +33,9 @@ SELECT followup_id, f.row_id, field_name, r.row_id IS NOT NULL AS matched, perso
 FROM followups f LEFT JOIN respondents r ON f.row_id = r.row_id
 """
 
-_LATEST_ANSWERS = ", ".join(f"last(amount ORDER BY followup_id) FILTER (field_name = '{m}') AS {m}" for m in sql.MEASURE_NAMES)
+_LATEST_ANSWERS = ", ".join(
+    f"last(amount ORDER BY followup_id) FILTER (field_name = '{m}') AS {m}" for m in sql.MEASURE_NAMES
+)
 PATCH_CELLS = f"""
 SELECT row_id, {", ".join(f"coalesce(r.{m}, f.{m}) AS {m}" for m in sql.MEASURE_NAMES)},
     {", ".join(f"r.{m} IS NULL AND f.{m} IS NOT NULL AS {m}_patched" for m in sql.MEASURE_NAMES)}

@@ -43,7 +43,8 @@ def corr_cov_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's quartiles per country, in one pass."""
-    return people.by_measure(sketches.approx_quartiles(people.respondents(spark, data_dir), people.MEASURES, ["country"]))
+    quartiles = sketches.approx_quartiles(people.respondents(spark, data_dir), people.MEASURES, ["country"])
+    return people.by_measure(quartiles)
 
 
 def box_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ FROM (SELECT unnest({list(sql.MEASURE_NAMES)}) AS column_name) LEFT JOIN {sql.ME
 GROUP BY column_name
 """
 
-_ORDER_LINE_NUMBERS = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+_ORDER_LINE_NUMBERS = [
+    "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"
+]
 _TEXT_SUMMARIES = sql.union(
     f"""SELECT '{c}' AS column_name, coalesce(sum(k), 0)::BIGINT AS n, count(*) AS n_distinct,
         first(v ORDER BY k DESC, v) AS top_value, max(k) AS top_count
@@ -56,7 +58,8 @@ FROM known JOIN boxes USING (measure) GROUP BY measure, q25, q50, q75
 
 HISTOGRAM = f"""
 WITH known AS (SELECT column_name AS measure, v FROM {sql.MEASURE_CELLS} WHERE v IS NOT NULL),
-ranges AS (SELECT measure, if(min(v) = max(v), 0.5, 0) AS pad, min(v) - pad AS lo, max(v) + pad AS hi FROM known GROUP BY measure),
+ranges AS (SELECT measure, if(min(v) = max(v), 0.5, 0) AS pad, min(v) - pad AS lo, max(v) + pad AS hi
+    FROM known GROUP BY measure),
 counts AS (
     SELECT measure, least(floor(40 * (v - lo) / (hi - lo)), 39)::INT AS bin_no, count(*) AS n
     FROM known JOIN ranges USING (measure) GROUP BY ALL)

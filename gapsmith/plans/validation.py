@@ -15,13 +15,16 @@ from gapsmith.sources.tables import read_table
 
 
 def _holdout_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    withheld, train = split_by_keys(people.respondents(spark, data_dir), read_table(spark, data_dir, "withheld_ids"), people.KEY)
+    answers, listed = people.respondents(spark, data_dir), read_table(spark, data_dir, "withheld_ids")
+    withheld, train = split_by_keys(answers, listed, people.KEY)
     return holdout.holdout_validation(train, withheld, people.AGE_MODELS, [people.KEY])
 
 
 def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withhold the listed people entirely, train on everyone else, and predict their recorded values."""
-    return _holdout_tests(spark, data_dir).select(ROW_ID, "target", "model", people.KEY, "n_train", "actual", "predicted", "signed_error", "error_pct")
+    return _holdout_tests(spark, data_dir).select(
+        ROW_ID, "target", "model", people.KEY, "n_train", "actual", "predicted", "signed_error", "error_pct"
+    )
 
 
 def holdout_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def masking_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the errors on hidden cells down by country and ten-year age band."""
     answers = derive(people.respondents(spark, data_dir), age_band="try_multiply(10, floor(age / 10))")
     strata = ["country", "age_band"]
-    return masking.masking_by_stratum(masking.masking_validation(answers, people.AGE_MODELS, keep=strata), strata).drop("predictor")
+    tests = masking.masking_validation(answers, people.AGE_MODELS, keep=strata)
+    return masking.masking_by_stratum(tests, strata).drop("predictor")
 
 
 def error_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,9 @@ def permutation_test(spark: SparkSession, data_dir: str, output_dir: str | None
     gains = materialize(permutation.shuffled_gains(people.respondents(spark, data_dir), people.MODELS, shuffles=2000))
     each_shuffle = gains.selectExpr("target", "predictor", "posexplode(null_gains) AS (shuffle_no, gain)")
     OutputFolder(spark, "permutation_test", output_dir).write("shuffled_gains", each_shuffle)
-    return permutation.judge_gains(gains).select("target", "predictor", "n", "n_shuffles", "real_gain", "null_mean_gain", "p_value", "significant")
+    return permutation.judge_gains(gains).select(
+        "target", "predictor", "n", "n_shuffles", "real_gain", "null_mean_gain", "p_value", "significant"
+    )
 
 
 def permutation_test_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,19 @@ SELECT *, predicted - actual AS signed_error, 100 * abs(signed_error) / nullif(a
 
 HOLDOUT_SCOREBOARD = f"""
 SELECT target, max(n_tests) AS n_tests, max(error) FILTER (model = 'linear') AS linear_error_pct,
-    max(error) FILTER (model = 'quadratic') AS quadratic_error_pct, max(error) FILTER (model = 'mean') AS mean_only_error_pct,
+    max(error) FILTER (model = 'quadratic') AS quadratic_error_pct,
+        max(error) FILTER (model = 'mean') AS mean_only_error_pct,
     first(model ORDER BY round(error, 8), list_position(['linear', 'quadratic', 'mean'], model)) AS best_model
-FROM (SELECT target, model, count(*) AS n_tests, avg(error_pct) AS error FROM ({HOLDOUT_VALIDATION}) WHERE actual != 0 GROUP BY ALL)
+FROM (SELECT target, model, count(*) AS n_tests, avg(error_pct) AS error
+    FROM ({HOLDOUT_VALIDATION}) WHERE actual != 0 GROUP BY ALL)
 GROUP BY target
 """
 
 _MASKING_TESTS = f"""(
-SELECT target, row_id, coalesce(full_name, '(no name)') AS person, y AS actual, by_line AS predicted, by_mean AS mean_only,
-    if(abs(by_line - y) < 1e-8, 0, by_line - y) AS signed_error, 100 * abs(by_line - y) / nullif(abs(y), 0) AS error_pct,
+SELECT target, row_id, coalesce(full_name, '(no name)') AS person, y AS actual, by_line AS predicted,
+    by_mean AS mean_only,
+    if(abs(by_line - y) < 1e-8, 0, by_line - y) AS signed_error,
+        100 * abs(by_line - y) / nullif(abs(y), 0) AS error_pct,
     100 * abs(by_mean - y) / nullif(abs(y), 0) AS mean_only_error_pct, line_wins AS model_wins, country, age
 FROM {sql.left_out(sql.points(sql.ANSWERS, sql.AGE_PAIRS))})"""
 
@@ -35,13 +39,16 @@ FROM {_MASKING_TESTS} GROUP BY target
 """
 
 MASKING_BY_STRATUM = f"""
-SELECT target, country, (10 * floor(age / 10))::BIGINT AS age_band, count(*) AS n_tests, count(*) FILTER (model_wins) AS wins,
+SELECT target, country, (10 * floor(age / 10))::BIGINT AS age_band, count(*) AS n_tests,
+    count(*) FILTER (model_wins) AS wins,
     avg(signed_error) AS bias, sqrt(avg(pow(signed_error, 2))) AS rmse, avg(error_pct) AS mean_error_pct
 FROM {_MASKING_TESTS} GROUP BY ALL
 """
 
 ERROR_BIAS = f"""
-SELECT target, count(*) AS n_tests, count(*) FILTER (signed_error > 0) AS n_over, count(*) FILTER (signed_error < 0) AS n_under,
-    max(signed_error) AS worst_over, min(signed_error) AS worst_under, {sql.finite("corr(actual, signed_error)")} AS correlation
+SELECT target, count(*) AS n_tests, count(*) FILTER (signed_error > 0) AS n_over,
+    count(*) FILTER (signed_error < 0) AS n_under,
+    max(signed_error) AS worst_over, min(signed_error) AS worst_under,
+        {sql.finite("corr(actual, signed_error)")} AS correlation
 FROM {_MASKING_TESTS} GROUP BY target
 """

@@ -18,7 +18,9 @@ SCHEMAS = {
     ),
     "followups": "followup_id bigint, row_id bigint, field_name string, amount double",
     "withheld_ids": "person_id bigint",
-    "flower_features": "row_id bigint, sepal_length double, sepal_width double, petal_length double, petal_width double",
+    "flower_features": (
+        "row_id bigint, sepal_length double, sepal_width double, petal_length double, petal_width double"
+    ),
     "flower_labels": "row_id bigint, species string",
     "country_aliases": "spelling string, country_code string",
 }

@@ -60,21 +60,23 @@ def stream_quality_by_day(spark: SparkSession, data_dir: str, output_dir: str |
     output = OutputFolder(spark, "stream_quality_by_day", output_dir)
     records = _feed(data_dir, output).select(ROW_ID, utc_date("entered_at").alias("entry_day"), *people.MEASURES)
     records = derive(first_arrivals(records, [ROW_ID]), **{f"raw_{measure}": measure for measure in people.MEASURES})
-    counts = [
-        {
-            "measure": text_literal(measure),
-            "n_rows": "count(*)",
-            "n_missing": f"count(*) - count(raw_{measure})",
-            "n_rejected": f"count(raw_{measure}) - count({measure})",
-            "n_out_of_range": f"count_if({' OR '.join(rule.broken for rule in people.RANGE_RULES if rule.column == measure)})",
-            "usable_pct": percent(f"count({measure})", "count(*)"),
-        }
-        for measure in people.MEASURES
-    ]
+    counts = [_quality_counts(measure) for measure in people.MEASURES]
     report = aggregate_long(clean_numbers(records, people.MEASURES), counts, ["entry_day"])
     return keep_table_current(report, output, "quality", ["entry_day", "measure"])
 
 
+def _quality_counts(measure: str) -> dict[str, str]:
+    impossible = " OR ".join(rule.broken for rule in people.RANGE_RULES if rule.column == measure)
+    return {
+        "measure": text_literal(measure),
+        "n_rows": "count(*)",
+        "n_missing": f"count(*) - count(raw_{measure})",
+        "n_rejected": f"count(raw_{measure}) - count({measure})",
+        "n_out_of_range": f"count_if({impossible})",
+        "usable_pct": percent(f"count({measure})", "count(*)"),
+    }
+
+
 def stream_impute_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill gaps in arriving records with lines trained on the respondents, and log each filled cell.
 
@@ -97,5 +99,7 @@ def stream_refit_linear(spark: SparkSession, data_dir: str, output_dir: str | No
     output = OutputFolder(spark, "stream_refit_linear", output_dir)
     records = clean_cells(_feed(data_dir, output), people.CLEANING).select(ROW_ID, "country", "age", "salary")
     lines = fit_linear(first_arrivals(records, [ROW_ID]).where("country IS NOT NULL"), [("salary", "age")], ["country"])
-    models = lines.where(f"n >= {MIN_TRAINING_ROWS}").selectExpr("country", "n", "x_mean AS mean_age", "y_mean AS mean_salary", "intercept", "slope")
+    models = lines.where(f"n >= {MIN_TRAINING_ROWS}").selectExpr(
+        "country", "n", "x_mean AS mean_age", "y_mean AS mean_salary", "intercept", "slope"
+    )
     return keep_table_current(models, output, "models", ["country"])

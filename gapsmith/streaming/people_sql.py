@@ -18,12 +18,17 @@ SELECT make_timestamp(epoch_us(entered_at))::DATE AS entry_day, column_name AS m
 FROM (SELECT *, {sql.number("v")} AS parsed FROM {sql.cells(sql.FEED, sql.MEASURE_NAMES, "VARCHAR")}) GROUP BY 1, 2
 """
 
-STREAM_IMPUTE_PEOPLE = f"WITH feed AS MATERIALIZED {_CLEANED_FEED}, fills AS {sql.filled_by_rules('feed', sql.ANSWERS)} SELECT * FROM " + sql.union(
-    f"SELECT row_id, '{m}' AS field_name, person_id, age, {m}_fill AS imputed_value FROM fills WHERE {m}_fill IS NOT NULL"
+_FILLED_CELLS = sql.union(
+    f"SELECT row_id, '{m}' AS field_name, person_id, age, {m}_fill AS imputed_value FROM fills"
     for m, _ in sql.AGE_PAIRS
 )
+STREAM_IMPUTE_PEOPLE = f"""
+WITH feed AS MATERIALIZED {_CLEANED_FEED}, fills AS {sql.filled_by_rules("feed", sql.ANSWERS)}
+SELECT * FROM {_FILLED_CELLS} WHERE imputed_value IS NOT NULL
+"""
 
 STREAM_REFIT_LINEAR = f"""
-SELECT grp AS country, n, x_mean AS mean_age, y_mean AS mean_salary, {sql.line_at("0")} AS intercept, l1 / x_spread AS slope
+SELECT grp AS country, n, x_mean AS mean_age, y_mean AS mean_salary, {sql.line_at("0")} AS intercept,
+    l1 / x_spread AS slope
 FROM {sql.fits(sql.points(_CLEANED_FEED, [("salary", "age")], "country"))} WHERE n >= 4
 """

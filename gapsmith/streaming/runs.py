@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -13,10 +14,13 @@ from gapsmith.sources.outputs import OutputFolder
 
 # No record is ever too late for these jobs, so their state only grows and has to live on disk.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _BATCHES_PER_SNAPSHOT = 20
+_STARTING = threading.Lock()
 
 
 def append_to_table(stream: DataFrame, output: OutputFolder, name: str) -> DataFrame:
@@ -39,8 +43,9 @@ def keep_table_current(stream: DataFrame, output: OutputFolder, name: str, key:
 
 
 def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
-    with _session_settings(output.spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", output.path_of(f"{name}_progress")).trigger(availableNow=True).start()
+    # A query copies the session's settings when it starts, so they need to hold only that long.
+    with _STARTING, _session_settings(output.spark, _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=output.path_of(f"{name}_progress"))
     try:
         query.awaitTermination()
     finally:

@@ -18,7 +18,8 @@ HEADER = "ID,Name,Age,Net worth,Country,Salary,Join Date"
 _SCHEMAS = {
     **SCHEMAS,
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
-    "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string, l_shipdate timestamp",
+    "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string, "
+    "l_shipdate timestamp",
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,11 +31,68 @@ _ARROW_TYPES = {
 }
 
 # Deliberately corrupted cells.
-_NAMES = [None, "", " ", "NA", "Zoë", "Zoe\N{COMBINING DIAERESIS}", 'Al "Bo" Cy', "Lee, Jo", "back\\slash", "two\nlines", "a\r\nb", "x" * 9000]
-_JUNK_NUMBERS = [None, None, None, "", "n/a", "inf", "1e999", "1d", "$5", "1_0", "1,5", "5.", "-0", "0", "Forty-Two", "two thousand five", "\t61\N{NO-BREAK SPACE}"]
+_NAMES = [
+    None,
+    "",
+    " ",
+    "NA",
+    "Zoë",
+    "Zoe\N{COMBINING DIAERESIS}",
+    'Al "Bo" Cy',
+    "Lee, Jo",
+    "back\\slash",
+    "two\nlines",
+    "a\r\nb",
+    "x" * 9000,
+]
+_JUNK_NUMBERS = [
+    None,
+    None,
+    None,
+    "",
+    "n/a",
+    "inf",
+    "1e999",
+    "1d",
+    "$5",
+    "1_0",
+    "1,5",
+    "5.",
+    "-0",
+    "0",
+    "Forty-Two",
+    "two thousand five",
+    "\t61\N{NO-BREAK SPACE}",
+]
 _COUNTRIES = [None, "", " ", "NZ", "NZ", "nz", " au\t", "AUS", "AUS", "NA", "a.b`c", "éire"]
-_DATES = [None, "", "1/2/2020", "01/02/2020", "29/2/2021", "29/02/2024", "2019-13-01", "10/10/1582", "1/1/0001", "1/1/0000", "31/12/9999", "1/2/2020\n"]
-_BAD_LINES = ["", " ", ",", '""', '1,"open', '1,"a"b,3', "1,2,3,4,5,6,7,8", "1,2,3,4,5,6,7,", 'x7,a"b, "c",d""e,\\', "7", '"8","NA",#N/A', "#9,a"]
+_DATES = [
+    None,
+    "",
+    "1/2/2020",
+    "01/02/2020",
+    "29/2/2021",
+    "29/02/2024",
+    "2019-13-01",
+    "10/10/1582",
+    "1/1/0001",
+    "1/1/0000",
+    "31/12/9999",
+    "1/2/2020\n",
+]
+_BAD_LINES = [
+    "",
+    " ",
+    ",",
+    '""',
+    '1,"open',
+    '1,"a"b,3',
+    "1,2,3,4,5,6,7,8",
+    "1,2,3,4,5,6,7,",
+    'x7,a"b, "c",d""e,\\',
+    "7",
+    '"8","NA",#N/A',
+    "#9,a",
+]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -58,15 +116,43 @@ def awkward_tables(seed: int = 0, size: int = 150) -> dict[str, list[tuple]]:
         "people_lines": _delivered_lines(rng, _person_records(rng, size)),
         "respondents": [(7 * i, *_answer(rng)) for i in range(size)],
         "followups": [
-            (i, rng.choice([None, 7, 7 * rng.randrange(size + 9)]), rng.choice(["age", "salary", "net_worth", "Age", None]), rng.choice([None, NAN, INF, 0.0, float(i)]))
+            (
+                i,
+                rng.choice([None, 7, 7 * rng.randrange(size + 9)]),
+                rng.choice(["age", "salary", "net_worth", "Age", None]),
+                rng.choice([None, NAN, INF, 0.0, float(i)]),
+            )
             for i in range(size)
         ],
         "withheld_ids": [(rng.choice([None, 3, rng.randrange(size)]),) for _ in range(size // 3)],
         "flower_features": [(i, *_specimen(rng)) for i in range(size)],
-        "flower_labels": [(i, rng.choice(["a", "a", "a", "b", "B", "b ", "", None])) for i in range(size // 20, size + 5)],
-        "country_aliases": [("au", "aus"), ("AU ", "AT"), ("nz", "NZL"), ("NZL", "XX"), (" ", "NZ"), (None, "NZ"), ("NA", None), ("nz", "NZL")],
+        "flower_labels": [
+            (i, rng.choice(["a", "a", "a", "b", "B", "b ", "", None])) for i in range(size // 20, size + 5)
+        ],
+        "country_aliases": [
+            ("au", "aus"),
+            ("AU ", "AT"),
+            ("nz", "NZL"),
+            ("NZL", "XX"),
+            (" ", "NZ"),
+            (None, "NZ"),
+            ("NA", None),
+            ("nz", "NZL"),
+        ],
         "lineitem": [
-            (i // 3, 10**9 + i, None, 1, float(i % 4), rng.choice([NAN, -INF, rng.gauss(0, 1e6)]), 0.1, -i / 7, rng.choice("AB"), None, None)
+            (
+                i // 3,
+                10**9 + i,
+                None,
+                1,
+                float(i % 4),
+                rng.choice([NAN, -INF, rng.gauss(0, 1e6)]),
+                0.1,
+                -i / 7,
+                rng.choice("AB"),
+                None,
+                None,
+            )
             for i in range(size)
         ],
     }
@@ -81,7 +167,15 @@ def _person_records(rng: random.Random, size: int) -> list[tuple]:
 
     def record() -> tuple:
         person = rng.choice([None, 999, 999, *rng.choices(range(size // 2), k=4)])
-        return (person, rng.choice(_NAMES), amount(-5, 130), amount(-900, 90_000), rng.choice(_COUNTRIES), amount(-50, 70_000), rng.choice(_DATES))
+        return (
+            person,
+            rng.choice(_NAMES),
+            amount(-5, 130),
+            amount(-900, 90_000),
+            rng.choice(_COUNTRIES),
+            amount(-50, 70_000),
+            rng.choice(_DATES),
+        )
 
     common = record()
     return [rng.choice([common, common, common, (None,) * 7]) if rng.random() < 0.4 else record() for _ in range(size)]
@@ -97,7 +191,12 @@ def _delivered_lines(rng: random.Random, records: Sequence[tuple]) -> list[tuple
         text = rng.choice(["", "NULL"]) if value is None else str(value).replace("\n", " ").replace("\r", " ")
         return '"' + text.replace('"', '""') + '"' if "," in text or rng.random() < 0.3 else text
 
-    files = {"b.csv": ["\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER], "B 1+1=%2.csv": ['"unclosed header'], "007": [""], "only header.csv": [HEADER]}
+    files = {
+        "b.csv": ["\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER],
+        "B 1+1=%2.csv": ['"unclosed header'],
+        "007": [""],
+        "only header.csv": [HEADER],
+    }
     for line in [*(",".join(map(field, record)) for record in records), *_BAD_LINES]:
         lines = files[rng.choice(list(files)[:3])]
         lines.insert(rng.randint(1, len(lines)), line)
@@ -110,12 +209,18 @@ def _answer(rng: random.Random) -> tuple:
     age = {2: 33.3, 3: rng.choice([30.0] * 6 + [60.0])}.get(segment, float(rng.choice([-4, 150, *range(20, 50)])))
     salary = 50_000.1 if segment == 4 else rng.choice([0.0, *[round(30_000 + 500 * age + rng.gauss(0, 9000), -3)] * 9])
     net_worth = None if segment == 5 else round(40 * age**2 + rng.gauss(0, 30_000), 2)
-    age, net_worth, salary = (rng.choice([None, NAN, INF, -INF]) if rng.random() < 0.22 else value for value in (age, net_worth, salary))
+    age, net_worth, salary = (
+        rng.choice([None, NAN, INF, -INF]) if rng.random() < 0.22 else value for value in (age, net_worth, salary)
+    )
     joined = rng.choice([None, dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(900))])
-    return rng.choice([None, 3, rng.randrange(150)]), rng.choice(_NAMES), age, net_worth, rng.choice(_COUNTRIES), salary, joined, segment
+    return rng.choice(
+        [None, 3, rng.randrange(150)]
+    ), rng.choice(_NAMES), age, net_worth, rng.choice(_COUNTRIES), salary, joined, segment
 
 
 def _specimen(rng: random.Random) -> tuple:
     if rng.random() < 0.35:
         return 5.1, 3.5, None, 0.2
-    return round(rng.gauss(5, 1), 1), rng.choice([0.0, -0.0, 3.5, NAN, 900.0]), rng.choice([None, INF, rng.random()]), 0.2
+    return round(rng.gauss(5, 1), 1), rng.choice([0.0, -0.0, 3.5, NAN, 900.0]), rng.choice(
+        [None, INF, rng.random()]
+    ), 0.2

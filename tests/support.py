@@ -21,7 +21,9 @@ from gapsmith.catalog import JOBS
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of `rows`. It goes through Arrow, which spares every later action a Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)), fields
+    )
 
 
 def numbered(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -92,9 +94,9 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
     expected = run_sql(data_dir, expected_sql(job))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(result, expected)
 
 

@@ -17,7 +17,9 @@ def related_values(rows: int, missing: float, seed: int, noise: float = 1.0) ->
     """Correlated columns on very different scales. The older rows more often lack the last."""
     rng = np.random.default_rng(seed)
     age = rng.integers(18, 80, rows).astype(float)
-    values = np.column_stack([age, 3e4 + 900 * age + noise * rng.normal(0, 9e3, rows), 50 * age**2 + noise * rng.normal(0, 4e4, rows)])
+    values = np.column_stack(
+        [age, 3e4 + 900 * age + noise * rng.normal(0, 9e3, rows), 50 * age**2 + noise * rng.normal(0, 4e4, rows)]
+    )
     values[(age > 55) & (rng.random(rows) < 0.4), 2] = np.nan
     values[rng.random(values.shape) < missing] = np.nan
     return values
@@ -31,12 +33,16 @@ def test_iteration_matches_refitting_on_the_rows(spark, rows, missing, noise, to
     values = related_values(rows, missing, seed=rows, noise=noise)
     completed, passes = brute_force.chained_equations(values, tolerance)
     expected = [(i, *completed[i].tolist(), int(np.isnan(values[i]).sum()), passes) for i in range(rows)]
-    assert_same_rows(impute_iterative(from_array(spark, values, COLUMNS).repartition(3), COLUMNS, tolerance=tolerance), expected)
+    assert_same_rows(
+        impute_iterative(from_array(spark, values, COLUMNS).repartition(3), COLUMNS, tolerance=tolerance), expected
+    )
 
 
 def test_an_empty_column_is_skipped_and_a_constant_one_stays_constant(spark):
     values = np.array([[1, 0.1, np.nan], [np.nan, 0.1, np.nan], [5, np.nan, np.nan], [3, 0.1, np.nan]])
-    expected = [(0, 1.0, 0.1, None, 0, 1), (1, 3.0, 0.1, None, 1, 1), (2, 5.0, 0.1, None, 1, 1), (3, 3.0, 0.1, None, 0, 1)]
+    expected = [
+        (0, 1.0, 0.1, None, 0, 1), (1, 3.0, 0.1, None, 1, 1), (2, 5.0, 0.1, None, 1, 1), (3, 3.0, 0.1, None, 0, 1)
+    ]
     assert_same_rows(impute_iterative(from_array(spark, values, COLUMNS), COLUMNS), expected, rel=1e-15, absolute=0)
 
 
@@ -86,7 +92,9 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
 def test_a_column_without_gaps_has_no_variance_between_completions(spark):
     values = related_values(50, 0, seed=4)
     age = pooled(from_array(spark, values, COLUMNS), completions=3)["age"]
-    assert (age.pooled_mean, age.between_var, age.total_var) == pytest.approx((values[:, 0].mean(), 0, values[:, 0].var(ddof=1) / 50))
+    assert (age.pooled_mean, age.between_var, age.total_var) == pytest.approx(
+        (values[:, 0].mean(), 0, values[:, 0].var(ddof=1) / 50)
+    )
 
 
 def test_too_few_complete_rows_give_no_estimates(spark):

@@ -35,7 +35,19 @@ def test_each_method_starts_from_the_observed_table(spark):
         rule, iterative, knn, mean = four = [float(column[row]) for column in fills.values()]
         refused = bool(np.isnan(rule))
         spread = float(np.nanmax(four) - np.nanmin(four))
-        expected.append((row, "net worth", None if refused else rule, refused, iterative, knn, mean, abs(iterative - mean) < 0.02 * abs(mean), spread))
+        expected.append(
+            (
+                row,
+                "net worth",
+                None if refused else rule,
+                refused,
+                iterative,
+                knn,
+                mean,
+                abs(iterative - mean) < 0.02 * abs(mean),
+                spread,
+            )
+        )
     compared = compare_imputers(from_array(spark, values, COLUMNS), COLUMNS, RULES).collect()
     assert len(compared) == np.isnan(values).sum()
     assert_same_rows([row for row in compared if row.field_name == "net worth"], expected)
@@ -57,7 +69,9 @@ def test_the_contest_scores_fills_that_never_saw_the_hidden_values(spark):
     scores = keyed(imputer_contest(df, "withheld", "net worth", COLUMNS, RULES), "method_name")
     for method, fills in fills_of_last_column(masked).items():
         errors = (fills - values[:, 2])[hidden & np.isfinite(fills)]
-        assert scores[method][1:] == pytest.approx((hidden.sum(), len(errors), errors.mean(), np.abs(errors).mean(), np.sqrt(np.mean(errors**2))))
+        assert scores[method][1:] == pytest.approx(
+            (hidden.sum(), len(errors), errors.mean(), np.abs(errors).mean(), np.sqrt(np.mean(errors**2)))
+        )
     assert max(scores.values(), key=lambda score: score.rmse).method_name == "mean"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gapsmith.catalog import JOBS
@@ -19,17 +21,31 @@ def data_dir(request, data_root, awkward_dir, tmp_path_factory) -> str:
     return f"{data_root}/sf0.001" if request.param == "sample" else awkward_dir
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected jobs, started side by side: on tables this small they mostly wait for Spark to schedule them."""
+
+    def run(job: str):
+        result = JOBS[job](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = (item for item in request.session.items if item.originalname == "test_job")
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job(spark, data_dir, job, capsys):
-    result = JOBS[job](spark, data_dir)
+def test_job(runs, data_dir, job, capsys):
+    result, rows = runs.pop(job).result()
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in FORBIDDEN_IN_PLANS if operator in plan]
     assert not [name for name in result.columns if name.startswith("_")]
     if expected_sql(job):
-        assert_matches_sql(result, job, data_dir)
+        assert_matches_sql(rows, job, data_dir)
     else:
-        assert all(cell == cell for row in result.collect() for cell in row), "missing values must be null, not NaN"
+        assert all(cell == cell for row in rows.to_pylist() for cell in row.values()), "missing must be null, not NaN"
 
 
 @pytest.mark.parametrize(
@@ -42,4 +58,6 @@ def test_job(spark, data_dir, job, capsys):
 )
 def test_scans_read_only_the_columns_they_need(spark, awkward_dir, job, columns, capsys):
     JOBS[job](spark, awkward_dir).explain("formatted")
-    assert {line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line} == {f"ReadSchema: struct<{columns}>"}
+    assert {line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line} == {
+        f"ReadSchema: struct<{columns}>"
+    }

@@ -17,7 +17,14 @@ COLUMNS = ["a", "b b", "c.c", "d"]
 def lumpy_values(rows: int, width: int = 3, seed: int = 0) -> np.ndarray:
     """Many ties, one point that holds a third of the rows, far outliers, and a quarter of the cells missing."""
     rng = np.random.default_rng(seed)
-    values = np.column_stack([rng.integers(0, 12, rows), rng.standard_cauchy(rows).round(1), rng.normal(0, 5, rows), rng.integers(0, 2, rows)])
+    values = np.column_stack(
+        [
+            rng.integers(0, 12, rows),
+            rng.standard_cauchy(rows).round(1),
+            rng.normal(0, 5, rows),
+            rng.integers(0, 2, rows),
+        ]
+    )
     values[rng.random(rows) < 0.33, :2] = 3, 0.5
     values[rng.random(values.shape) < 0.25] = np.nan
     return values[:, :width]
@@ -25,13 +32,17 @@ def lumpy_values(rows: int, width: int = 3, seed: int = 0) -> np.ndarray:
 
 def expected_fills(values: np.ndarray, k: int, row_ids=None) -> list[tuple]:
     fills = brute_force.nearest_neighbour_fills(values, k)
-    return [(row if row_ids is None else int(row_ids[row]), COLUMNS[column], *fill) for (row, column), fill in fills.items()]
+    return [
+        (row if row_ids is None else int(row_ids[row]), COLUMNS[column], *fill) for (row, column), fill in fills.items()
+    ]
 
 
 @pytest.mark.parametrize(("width", "k"), [(1, 3), (2, 1), (3, 3), (4, 20)])
 def test_exact_fills(spark, width, k):
     values = lumpy_values(900, width)
-    assert_same_rows(impute_knn(from_array(spark, values, COLUMNS[:width]), COLUMNS[:width], k), expected_fills(values, k))
+    assert_same_rows(
+        impute_knn(from_array(spark, values, COLUMNS[:width]), COLUMNS[:width], k), expected_fills(values, k)
+    )
 
 
 def test_exact_fills_across_several_layers_of_tiles(spark):
@@ -44,7 +55,9 @@ def test_groups_keep_to_themselves(spark, any_limits):
     values = lumpy_values(400, seed=2)
     group = np.where(np.arange(400) < 150, -1, np.arange(400) % 80)
     df = from_array(spark, values, COLUMNS[:3]).selectExpr("*", "if(row_id < 150, NULL, row_id % 80) AS `the group`")
-    expected = [fill for g in np.unique(group) for fill in expected_fills(values[group == g], 3, np.flatnonzero(group == g))]
+    expected = [
+        fill for g in np.unique(group) for fill in expected_fills(values[group == g], 3, np.flatnonzero(group == g))
+    ]
     assert_same_rows(impute_knn(df, COLUMNS[:3], by=["the group"]).drop("the group"), expected)
 
 
@@ -53,7 +66,9 @@ def test_a_table_without_gaps_needs_nothing(spark):
 
 
 def test_tiles_stay_small_when_most_points_share_a_coordinate(spark):
-    points = spark.range(30_000).selectExpr("id AS row_id", "'all' AS _tile", "array(if(id % 5 > 0, 0D, id * 1e6), double(id)) AS _at")
+    points = spark.range(30_000).selectExpr(
+        "id AS row_id", "'all' AS _tile", "array(if(id % 5 > 0, 0D, id * 1e6), double(id)) AS _at"
+    )
     sizes = place(points, cut_tiles(points, dimensions=2, tile_rows=500)).groupBy("_tile").count()
     assert sizes.selectExpr("sum(count)", "max(count) <= 500").first() == (30_000, True)
 

@@ -35,13 +35,17 @@ def test_numbers_in_digits(spark):
 
 
 def test_numbers_in_words(spark):
-    cases = {"thirty-eight": 38, "Forty Two": 42, "ninety": 90, "sixty-five thousand": 65000, "TEN THOUSAND, DOLLARS": 10000}
+    cases = {
+        "thirty-eight": 38, "Forty Two": 42, "ninety": 90, "sixty-five thousand": 65000, "TEN THOUSAND, DOLLARS": 10000
+    }
     check(spark, parse_number, cases)
 
 
 def test_words_are_added_up_rather_than_parsed(spark):
     cases = {"one hundred": 1, "minus five": 5, "two thousand five": 7000, "six six": 12, "sixty\N{EN DASH}five": None}
-    check(spark, number_from_words, {**cases, "zero": None, "fifteen": None, "5 thousand": None, "ten,": None, None: None})
+    check(
+        spark, number_from_words, {**cases, "zero": None, "fifteen": None, "5 thousand": None, "ten,": None, None: None}
+    )
 
 
 def test_the_vocabulary_can_be_replaced(spark):
@@ -49,7 +53,25 @@ def test_the_vocabulary_can_be_replaced(spark):
 
 
 def test_junk_is_not_a_number(spark):
-    junk = [None, "", "  ", "unknown", "n/a", "nan", "inf", "-Infinity", "1e999", "1d", "5f", "0x1p3", "$5", "_7", "1__0", "1.2.3", "٣"]
+    junk = [
+        None,
+        "",
+        "  ",
+        "unknown",
+        "n/a",
+        "nan",
+        "inf",
+        "-Infinity",
+        "1e999",
+        "1d",
+        "5f",
+        "0x1p3",
+        "$5",
+        "_7",
+        "1__0",
+        "1.2.3",
+        "٣",
+    ]
     check(spark, parse_number, dict.fromkeys(junk))
 
 
@@ -77,24 +99,42 @@ def test_long_cells_are_read_to_the_end(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False), st.text(WHITE_SPACE, max_size=2)), min_size=20))
+@given(
+    st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False), st.text(WHITE_SPACE, max_size=2)), min_size=20)
+)
 def test_any_printed_double_reads_back(spark, cases):
     cells = [f"{padding}{value:,}{padding}" for value, padding in cases]
     assert apply_to(spark, parse_number, cells) == [value for value, _ in cases]
 
 
 def test_identifiers_are_plain_digits(spark):
-    check(spark, whole_number, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1.0": None, " 1": None, "1\n": None})
+    check(
+        spark,
+        whole_number,
+        {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1.0": None, " 1": None, "1\n": None},
+    )
 
 
 def test_codes_are_tidied_and_aliased(spark):
-    cases = {"AU": "AUS", "aus": "AUS", " au\t": "AUS", "nz\N{NO-BREAK SPACE}": "NZ", "NA": "NA", "a u": "A U", "éire": "ÉIRE"}
+    cases = {
+        "AU": "AUS",
+        "aus": "AUS",
+        " au\t": "AUS",
+        "nz\N{NO-BREAK SPACE}": "NZ",
+        "NA": "NA",
+        "a u": "A U",
+        "éire": "ÉIRE",
+    }
     check(spark, lambda cell: standard_code(cell, {"AU": "AUS"}), {**cases, "": None, " \t": None, None: None})
 
 
 def test_dates_must_be_day_month_year(spark):
     rejected = ["2019-13-01", "1/11/19", " 1/11/2019", "1/11/2019\n", "1/11/2019 00:00", "001/1/2019", "", None]
-    check(spark, parse_day_month_year, {"1/11/2019": dt.date(2019, 11, 1), "05/03/2024": dt.date(2024, 3, 5), **dict.fromkeys(rejected)})
+    check(
+        spark,
+        parse_day_month_year,
+        {"1/11/2019": dt.date(2019, 11, 1), "05/03/2024": dt.date(2024, 3, 5), **dict.fromkeys(rejected)},
+    )
 
 
 def test_dates_agree_with_the_calendar(spark):
@@ -104,12 +144,20 @@ def test_dates_agree_with_the_calendar(spark):
         except ValueError:
             return None
 
-    cells = [f"{day}/{month}/{year:04}" for year in (0, 1, 1582, 1900, 2000, 2023, 9999) for month in range(14) for day in range(33)]
+    cells = [
+        f"{day}/{month}/{year:04}"
+        for year in (0, 1, 1582, 1900, 2000, 2023, 9999)
+        for month in range(14)
+        for day in range(33)
+    ]
     assert apply_to(spark, parse_day_month_year, cells) == list(map(real_date, cells))
 
 
 def test_utc_dates_ignore_the_session_time_zone(spark):
-    moments = [dt.datetime(2025, 1, 1, 23, 59, 59, 999_999, dt.timezone.utc), dt.datetime(1969, 12, 31, 23, 59, 59, 5, dt.timezone.utc)]
+    moments = [
+        dt.datetime(2025, 1, 1, 23, 59, 59, 999_999, dt.timezone.utc),
+        dt.datetime(1969, 12, 31, 23, 59, 59, 5, dt.timezone.utc),
+    ]
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         check(spark, utc_date, {moment: moment.date() for moment in moments}, "timestamp")
 

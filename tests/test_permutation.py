@@ -35,7 +35,9 @@ def test_small_groups_match_all_permutations(spark, any_limits):
         gains = brute_force.gains_of(np.array(x, float), np.array(list(permutations(y))))
         assert tests[name].real_gain == pytest.approx(gains[0], abs=1e-9), name
         assert tests[name].p_value == pytest.approx(np.mean(gains >= gains[0] - 1e-9), abs=0.012), name
-        assert tests[name].null_mean_gain == pytest.approx(gains.mean(), abs=4 * gains.std() / np.sqrt(20_000) + 1e-9), name
+        assert tests[name].null_mean_gain == pytest.approx(
+            gains.mean(), abs=4 * gains.std() / np.sqrt(20_000) + 1e-9
+        ), name
     assert (tests["constant target"].real_gain, tests["constant predictor"].p_value) == (0, 1)
 
 
@@ -48,7 +50,9 @@ def weak_signal(rows: int = 400, slope: float = 0.06) -> np.ndarray:
 @pytest.mark.parametrize("block_rows", [1000, 110], ids=["one block", "four blocks"])
 def test_blocks_give_the_distribution_of_whole_shuffles(spark, block_rows):
     x, y = weak_signal().T
-    real, *null = brute_force.gains_of(x, np.vstack([y, np.random.default_rng(0).permuted(np.tile(y, (20_000, 1)), axis=1)]))
+    real, *null = brute_force.gains_of(
+        x, np.vstack([y, np.random.default_rng(0).permuted(np.tile(y, (20_000, 1)), axis=1)])
+    )
 
     gains = shuffled_gains(from_array(spark, weak_signal(), ["x", "y"]), PAIR, block_rows=block_rows)
     test = judge_gains(gains).first()

@@ -13,7 +13,14 @@ from tests.support import assert_same_rows, numbered, table
 
 SPEC = cleaning.CleaningSpec(numbers=["unit.price"], codes={"bin code": {}})
 RECORD = "`item id` int, `unit.price` string, `bin code` string"
-RECORDS = st.lists(st.tuples(st.none() | st.integers(0, 2), st.sampled_from([None, "5", "5.0", "ten", "?"]), st.sampled_from([None, "", "a", "B"])), min_size=8)
+RECORDS = st.lists(
+    st.tuples(
+        st.none() | st.integers(0, 2),
+        st.sampled_from([None, "5", "5.0", "ten", "?"]),
+        st.sampled_from([None, "", "a", "B"]),
+    ),
+    min_size=8,
+)
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -26,7 +33,9 @@ def test_cleaning_in_one_shuffle_equals_its_three_steps_and_merging_is_idempoten
 
 
 def test_a_merge_takes_each_columns_first_known_value(spark):
-    records = numbered(spark, "key int, a int, b int", [(1, None, 5), (None, 7, 7), (1, 2, 6), (None, 7, 7), (1, 2, None)])
+    records = numbered(
+        spark, "key int, a int, b int", [(1, None, 5), (None, 7, 7), (1, 2, 6), (None, 7, 7), (1, 2, None)]
+    )
     merged = duplicates.coalesce_records(records.orderBy("row_id", ascending=False), "key", conflicts_as="disputed")
     assert sorted(merged.collect()) == [(0, 1, 2, 5, ["b"]), (1, None, 7, 7, []), (3, None, 7, 7, [])]
 
@@ -40,10 +49,21 @@ def test_a_merge_can_refuse_conflicts(spark):
 
 def test_conflicts_list_every_competing_value(spark, any_limits):
     day = dt.date(2020, 1, 1)
-    rows = [*((1, i % 20, day) for i in range(40)), (2, 5, day), (2, None, day.replace(day=2)), (3, 1, day), (None, 1, day), (None, 2, day)]
+    rows = [
+        *((1, i % 20, day) for i in range(40)),
+        (2, 5, day),
+        (2, None, day.replace(day=2)),
+        (3, 1, day),
+        (None, 1, day),
+        (None, 2, day),
+    ]
     expected = [(1, "size", i, None, float(i), None, 20, i == 0) for i in range(20)]
-    expected += [(2, "made on", 40, None, None, day, 2, True), (2, "made on", 41, None, None, day.replace(day=2), 2, False)]
-    assert_same_rows(duplicates.key_conflicts(numbered(spark, "`item id` int, size int, `made on` date", rows), "item id"), expected)
+    expected += [
+        (2, "made on", 40, None, None, day, 2, True), (2, "made on", 41, None, None, day.replace(day=2), 2, False)
+    ]
+    assert_same_rows(
+        duplicates.key_conflicts(numbered(spark, "`item id` int, size int, `made on` date", rows), "item id"), expected
+    )
 
 
 def test_missing_keys_repeat_each_other_only_on_request(spark):
@@ -53,7 +73,9 @@ def test_missing_keys_repeat_each_other_only_on_request(spark):
 
 
 def test_a_triple_and_a_pair(spark):
-    df = numbered(spark, "a double, b string", [(1.0, None), (2.0, "x"), (1.0, None), (1.0, ""), (1.0, None), (2.0, "x")])
+    df = numbered(
+        spark, "a double, b string", [(1.0, None), (2.0, "x"), (1.0, None), (1.0, ""), (1.0, None), (2.0, "x")]
+    )
     assert duplicates.mark_duplicates(df).where("is_duplicate").count() == 3
     assert duplicates.duplicate_groups(df).count() == 5
     assert sorted(row.row_id for row in duplicates.drop_duplicates(df).collect()) == [0, 1, 3]
@@ -66,7 +88,9 @@ def test_inequality_keeps_rows_without_a_key(spark):
 
 
 def test_projection_by_name_and_position(spark):
-    assert relational.project(numbered(spark, "`a.b` int, c int", [(1, 2)]), [-1, "a.b"], flag=False).collect() == [(2, 1, False)]
+    assert relational.project(
+        numbered(spark, "`a.b` int, c int", [(1, 2)]), [-1, "a.b"], flag=False
+    ).collect() == [(2, 1, False)]
 
 
 def test_the_first_row_wins_a_tie_for_the_minimum(spark):
@@ -80,17 +104,27 @@ def test_features_and_targets_align_again(spark):
 
 def test_patching_twice_changes_no_value(spark):
     df = numbered(spark, "`net worth` double", [(1.0,), (None,), (None,)])
-    cells = table(spark, "row_id bigint, field_name string, amount double", [(0, "net worth", 9.0), (1, "net worth", 8.0), (2, "other", 7.0)])
+    cells = table(
+        spark,
+        "row_id bigint, field_name string, amount double",
+        [(0, "net worth", 9.0), (1, "net worth", 8.0), (2, "other", 7.0)],
+    )
     once = joins.patch_cells(df, cells, {"net worth": "patched"}, "amount")
     assert sorted(once.collect()) == [(0, 1.0, False), (1, 8.0, True), (2, None, False)]
-    assert_same_rows(joins.patch_cells(once, cells, {"net worth": "patched"}, "amount").drop("patched"), once.drop("patched"))
+    assert_same_rows(
+        joins.patch_cells(once, cells, {"net worth": "patched"}, "amount").drop("patched"), once.drop("patched")
+    )
 
 
 def test_checks_fail_on_a_bad_table(spark):
     df = numbered(spark, "key int, size int", [(1, 0), (1, 0), (1, 11), (None, 10), (None, None)])
     checks = quality.validate_table(df, [quality.RangeRule("size_in_range", "size", 0, 10)], "key")
-    assert dict(checks.select("check_name", "violations").collect()) == {"size_in_range": 1, "missing_cells": 3, "duplicate_rows": 1, "duplicate_ids": 2}
-    assert [row.passed for row in quality.check_types(df, {"key": "int", "size": "double", "other": "int"}).collect()] == [True, False, False]
+    assert dict(checks.select("check_name", "violations").collect()) == {
+        "size_in_range": 1, "missing_cells": 3, "duplicate_rows": 1, "duplicate_ids": 2
+    }
+    assert [
+        row.passed for row in quality.check_types(df, {"key": "int", "size": "double", "other": "int"}).collect()
+    ] == [True, False, False]
 
 
 def test_indicators_are_zero_for_missing_unseen_and_dropped_categories(spark):

@@ -6,9 +6,21 @@ import numpy as np
 import pytest
 
 from gapsmith.operators.regression.categorical import fit_categorical
-from gapsmith.operators.regression.lines import evaluate_lines, fit_linear, influential_rows, leave_one_out, loocv_baseline
+from gapsmith.operators.regression.lines import (
+    evaluate_lines,
+    fit_linear,
+    influential_rows,
+    leave_one_out,
+    loocv_baseline,
+)
 from gapsmith.operators.regression.models import ModelSet, predict, train_models
-from gapsmith.operators.regression.polynomials import compare_models, evaluate_fit, fit_polynomial, loocv_rmse, with_plain_coefficients
+from gapsmith.operators.regression.polynomials import (
+    compare_models,
+    evaluate_fit,
+    fit_polynomial,
+    loocv_rmse,
+    with_plain_coefficients,
+)
 from tests import brute_force
 from tests.support import assert_same_rows, from_array, keyed, numbered
 
@@ -44,18 +56,29 @@ def points(spark, x, y):
 
 def test_polynomial_errors_match_refits(grouped, any_limits):
     expected = [
-        (name, degree, float(np.sqrt(np.mean((brute_force.polynomial_fit(x, y, degree)(x) - y) ** 2))), brute_force.left_out_rmse(x, y, degree))
+        (
+            name,
+            degree,
+            float(np.sqrt(np.mean((brute_force.polynomial_fit(x, y, degree)(x) - y) ** 2))),
+            brute_force.left_out_rmse(x, y, degree),
+        )
         for name, (x, y) in GROUPS.items()
         for degree in range(3)
     ]
-    assert_same_rows(evaluate_fit(grouped, PAIR, 2, ["shape"]).select("shape", "degree", "rmse", "loocv_rmse"), expected, rel=1e-8)
+    assert_same_rows(
+        evaluate_fit(grouped, PAIR, 2, ["shape"]).select("shape", "degree", "rmse", "loocv_rmse"), expected, rel=1e-8
+    )
 
 
 def test_higher_degrees_match_refits(spark):
     x, y = GROUPS["spread"]
     df = points(spark, x, y)
-    assert loocv_rmse(df, [("y", "x")], 4).first().loocv_rmse == pytest.approx(brute_force.left_out_rmse(x, y, 4), rel=1e-9)
-    cubic = with_plain_coefficients(fit_polynomial(df, [("y", "x")], 3), 3).where("degree = 3").select("b0", "b1", "b2", "b3")
+    assert loocv_rmse(df, [("y", "x")], 4).first().loocv_rmse == pytest.approx(
+        brute_force.left_out_rmse(x, y, 4), rel=1e-9
+    )
+    cubic = with_plain_coefficients(fit_polynomial(df, [("y", "x")], 3), 3).where("degree = 3").select(
+        "b0", "b1", "b2", "b3"
+    )
     assert list(cubic.first()) == pytest.approx(brute_force.polynomial_fit(x, y, 3).convert().coef, rel=1e-8)
 
 
@@ -75,14 +98,21 @@ def test_the_baseline_matches_refits(grouped):
 
 def test_influence_is_the_change_of_slope(spark):
     x, y = GROUPS["large outlier"]
-    changes = np.array([np.polyfit(x, y, 1)[0] - np.polyfit(np.delete(x, i), np.delete(y, i), 1)[0] for i in range(len(x))])
+    changes = np.array(
+        [np.polyfit(x, y, 1)[0] - np.polyfit(np.delete(x, i), np.delete(y, i), 1)[0] for i in range(len(x))]
+    )
     expected = [(rank, int(row), float(changes[row])) for rank, row in enumerate(np.argsort(-np.abs(changes))[:5], 1)]
-    assert_same_rows(influential_rows(points(spark, x, y), [("y", "x")], top=5).select("influence_rank", "row_id", "slope_change"), expected)
+    assert_same_rows(
+        influential_rows(points(spark, x, y), [("y", "x")], top=5).select("influence_rank", "row_id", "slope_change"),
+        expected,
+    )
 
 
 def test_a_noisy_line_is_recovered_and_beats_the_mean(spark):
     x = np.linspace(-5, 20, 60)
-    line = evaluate_lines(points(spark, x, 7 - 1.5 * x + np.random.default_rng(4).normal(0, 0.1, 60)), [("y", "x")]).first()
+    line = evaluate_lines(
+        points(spark, x, 7 - 1.5 * x + np.random.default_rng(4).normal(0, 0.1, 60)), [("y", "x")]
+    ).first()
     assert (line.intercept, line.slope) == pytest.approx((7, -1.5), abs=0.05)
     assert line.beats_baseline
 
@@ -102,7 +132,11 @@ def test_a_constant_predictor_predicts_the_mean(spark):
 
 @pytest.mark.parametrize(
     ("target", "preferred", "beats_baseline"),
-    [(lambda x: 0.1 + 0 * x, "linear", False), (lambda x: 0.3 * x + 0.7, "linear", True), (lambda x: x * x, "quadratic", True)],
+    [
+        (lambda x: 0.1 + 0 * x, "linear", False),
+        (lambda x: 0.3 * x + 0.7, "linear", True),
+        (lambda x: x * x, "quadratic", True),
+    ],
     ids=["constant", "line", "parabola"],
 )
 def test_the_simplest_perfect_model_is_preferred(spark, target, preferred, beats_baseline):

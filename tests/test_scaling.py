@@ -30,7 +30,9 @@ def test_group_totals(skewed, any_limits):
 
 
 def test_table_totals(skewed):
-    assert with_table_totals(skewed, size="count(*)", last="max(row_id)").select("size", "last").distinct().collect() == [(300, 299)]
+    assert with_table_totals(
+        skewed, size="count(*)", last="max(row_id)"
+    ).select("size", "last").distinct().collect() == [(300, 299)]
 
 
 def test_numbering_within_groups(skewed, any_limits):
@@ -40,7 +42,9 @@ def test_numbering_within_groups(skewed, any_limits):
 
 
 def test_numbering_a_whole_table(skewed):
-    assert_same_rows(number_rows(skewed, [F.desc("row_id")], "place"), [(i, key, 300 - i) for i, key in enumerate(KEYS)])
+    assert_same_rows(
+        number_rows(skewed, [F.desc("row_id")], "place"), [(i, key, 300 - i) for i, key in enumerate(KEYS)]
+    )
     assert number_rows(skewed.limit(0), ["row_id"], "place").count() == 0
 
 

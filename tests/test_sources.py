@@ -19,7 +19,16 @@ from tests.support import assert_same_rows, keyed, numbered, session_settings, t
 
 
 def test_scan_numbers_records_and_quarantines_malformed_lines(spark, tmp_path):
-    lines = ["\N{ZERO WIDTH NO-BREAK SPACE}ID,Name,Code", '1,"Lee, ""Jo""",NA', "", "2,a,b,c", 'x, a\\"b ', '3,"open', '4,"a"b', '"5","",NZ']
+    lines = [
+        "\N{ZERO WIDTH NO-BREAK SPACE}ID,Name,Code",
+        '1,"Lee, ""Jo""",NA',
+        "",
+        "2,a,b,c",
+        'x, a\\"b ',
+        '3,"open',
+        '4,"a"b',
+        '"5","",NZ',
+    ]
     (tmp_path / "b 1+1%.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"ID,Name,Code\n9\n"))
     (tmp_path / "empty.csv").write_text("")
@@ -64,19 +73,32 @@ def test_scan_agrees_with_a_strict_reader_across_file_splits(spark, tmp_path, an
 
 
 def test_a_large_file_is_restored_in_parts_and_read_back_in_order(spark, tmp_path):
-    lines = spark.range(3000).selectExpr("if(id < 10, 'a/b.csv', '01') AS file_name", "id AS line_no", "string(id) AS line_text")
+    lines = spark.range(3000).selectExpr(
+        "if(id < 10, 'a/b.csv', '01') AS file_name", "id AS line_no", "string(id) AS line_text"
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         restore_files(lines.repartition(4), str(tmp_path / "files"))
     assert len(list((tmp_path / "files" / "file_name=01").glob("part-*"))) > 1
 
     records = csv_scan(spark, str(tmp_path / "files"), "id bigint").records.drop("row_id")
-    assert_same_rows(records, [*(("a/b.csv", i, i) for i in range(1, 10)), *(("01", i - 10, i) for i in range(11, 3000))])
+    assert_same_rows(
+        records, [*(("a/b.csv", i, i) for i in range(1, 10)), *(("01", i - 10, i) for i in range(11, 3000))]
+    )
 
 
 def test_typed_csv_reads_back_to_the_same_values(spark, tmp_path):
     rng = random.Random(1)
     texts = ["NA", "None", *("".join(rng.choices('a,"\\\r\n\t #é\0', k=rng.randint(1, 6))) for _ in range(3000))]
-    rows = [(text, rng.gauss(0, 1) * 10.0 ** rng.randint(-300, 300), dt.date.fromordinal(rng.randint(1, 3_652_059)), rng.random() < 0.5, text) for text in texts]
+    rows = [
+        (
+            text,
+            rng.gauss(0, 1) * 10.0 ** rng.randint(-300, 300),
+            dt.date.fromordinal(rng.randint(1, 3_652_059)),
+            rng.random() < 0.5,
+            text,
+        )
+        for text in texts
+    ]
     df = numbered(spark, "`first text` string, x double, day date, flag boolean, last string", [*rows, (None,) * 5])
     csv_sink(df, str(tmp_path / "out"))
     assert_same_rows(read_typed_csv(spark, str(tmp_path / "out"), df.schema), df, rel=0, absolute=0)
@@ -121,7 +143,9 @@ def test_the_latest_row_of_each_key_wins(upserted):
 
 
 def test_a_stopped_upsert_is_invisible_and_can_be_rerun(spark, upserted, tmp_path):
-    table(spark, "name string, value int", [("a", -1)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "version=11"))
+    table(spark, "name string, value int", [("a", -1)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(str(tmp_path / "version=11"))
     assert keyed(upserted.read(), "name")["a"].value == 1
     upserted.upsert(table(spark, "name string, value int", [("a", 4)]), 11)
     assert keyed(upserted.read(), "name")["a"].value == 4

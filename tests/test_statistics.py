@@ -32,14 +32,20 @@ def test_quantiles_are_exact(spark, any_limits):
     assert set(summary.pop("all missing")[1:]) == {0, None}
     for name, values in SAMPLES.items():
         row = summary[name]
-        assert [row[quantile] for quantile in wanted] == pytest.approx(np.quantile(values, list(wanted.values())), rel=1e-14, abs=0)
+        assert [row[quantile] for quantile in wanted] == pytest.approx(
+            np.quantile(values, list(wanted.values())), rel=1e-14, abs=0
+        )
         assert (row.n, row.mean, row.std_pop) == pytest.approx((len(values), values.mean(), values.std()))
     assert (summary["constant"].mean, summary["constant"].std, summary[None].std) == (0.1, 0, None)
 
 
 def test_correlation_uses_the_rows_that_have_both_and_is_null_for_a_constant(spark):
     values = np.array([[1, 2, 0.1], [2, 1, 0.1], [4, 7, 0.1], [90, np.nan, 0.1], [np.nan, 50, 0.1]])
-    pairs = keyed(statistics.corr_cov_matrix(from_array(spark, values, ["a", "b.b", "c"]), ["a", "b.b", "c"]), "column_a", "column_b")
+    pairs = keyed(
+        statistics.corr_cov_matrix(from_array(spark, values, ["a", "b.b", "c"]), ["a", "b.b", "c"]),
+        "column_a",
+        "column_b",
+    )
     both = values[:3, :2].T
     assert pairs["a", "b.b"][2:] == pytest.approx((3, np.cov(both)[0, 1], np.corrcoef(both)[0, 1]))
     assert pairs["b.b", "a"][2:] == pairs["a", "b.b"][2:]
@@ -57,7 +63,9 @@ def test_histograms_keep_empty_bins_and_widen_a_constant(spark):
 def test_box_plots_within_groups(spark, any_limits):
     rows = [*(("a", value) for value in (-90, 1, 2, 3, 4, 5, 60)), ("b", 60), (None, 0), ("c", None)]
     plot = distributions.box_stats(numbered(spark, "kind string, size int", rows), ["size"], by=["kind"])
-    assert_same_rows(plot.figures, [("a", "size", 7, 1.5, 3.0, 4.5, 1.0, 5.0, 1, 1), ("b", "size", 1, *[60.0] * 5, 0, 0)])
+    assert_same_rows(
+        plot.figures, [("a", "size", 7, 1.5, 3.0, 4.5, 1.0, 5.0, 1, 1), ("b", "size", 1, *[60.0] * 5, 0, 0)]
+    )
     assert sorted(row.row_id for row in plot.outliers.collect()) == [0, 6]
 
 
@@ -68,14 +76,21 @@ def test_densities_equal_the_full_kernel_sum(spark, any_limits):
 
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
     x = np.linspace(values.min() - 3 * bandwidth, 400 + 3 * bandwidth, 50)
-    density = np.exp(-0.5 * ((x[:, None] - values) / bandwidth) ** 2).sum(axis=1) / (bandwidth * np.sqrt(2 * np.pi) * 4000)
-    assert_same_rows(curve.select("point_no", "x", "density"), zip(range(50), x.tolist(), density.tolist()), absolute=1e-12)
+    density = np.exp(-0.5 * ((x[:, None] - values) / bandwidth) ** 2).sum(axis=1) / (
+        bandwidth * np.sqrt(2 * np.pi) * 4000
+    )
+    assert_same_rows(
+        curve.select("point_no", "x", "density"), zip(range(50), x.tolist(), density.tolist()), absolute=1e-12
+    )
 
 
 @pytest.fixture
 def large(spark):
     return spark.range(0, 200_000, numPartitions=5).selectExpr(
-        "id AS unique", "if(id % 3 = 0, '', string(id % 1000)) AS lumpy", "if(id % 99 = 0, -1, id) AS placeholder", "int(NULL) AS empty"
+        "id AS unique",
+        "if(id % 3 = 0, '', string(id % 1000)) AS lumpy",
+        "if(id % 99 = 0, -1, id) AS placeholder",
+        "int(NULL) AS empty",
     )
 
 

@@ -8,11 +8,17 @@ import pytest
 
 from gapsmith.catalog import JOBS
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stream_resumes_after_a_crash_without_losing_or_doubling_rows(spark, job, awkward_dir, tmp_path):
     tables = awkward_tables()

@@ -60,11 +60,16 @@ def test_the_observed_table(register):
 
 
 def test_two_cells_are_filled_and_a_filled_age_feeds_nothing(stages):
-    assert sorted(stages.published.predictions.select("person_id", "imputed_value", "model", "confidence").collect()) == [
+    assert sorted(
+        stages.published.predictions.select("person_id", "imputed_value", "model", "confidence").collect()
+    ) == [
         (5, 47884.91, "net_worth <- age (linear)", "LOW"),
         (9, 32.0, "age <- country (one-hot)", "NONE"),
     ]
-    filled = keyed(stages.published.filled.select("person_id", *people.MEASURES, *(rule.flag for rule in people.RULES)), "person_id")
+    filled = keyed(
+        stages.published.filled.select("person_id", *people.MEASURES, *(rule.flag for rule in people.RULES)),
+        "person_id",
+    )
     assert filled[5] == (5, 38, 68000, 47884.91, False, True, False)
     assert filled[9] == (9, 32, None, None, True, False, False)
 
@@ -83,8 +88,12 @@ def test_descriptive_statistics(register):
         ("net_worth", 7, 38571.43, 200619047.6, 14164.005, 22000.0, 29000.0, 35000.0, 47500.0, 60000.0),
     ]
     assert_same_rows(summary, expected, rel=1e-6)
-    correlations = [("age", "salary", 8, 0.628151), ("age", "net_worth", 7, 0.484272), ("net_worth", "salary", 7, 0.153495)]
-    assert_same_rows(statistics.corr_matrix(register, people.MEASURES).where("column_a < column_b"), correlations, absolute=1e-6)
+    correlations = [
+        ("age", "salary", 8, 0.628151), ("age", "net_worth", 7, 0.484272), ("net_worth", "salary", 7, 0.153495)
+    ]
+    assert_same_rows(
+        statistics.corr_matrix(register, people.MEASURES).where("column_a < column_b"), correlations, absolute=1e-6
+    )
     assert distributions.box_stats(register, people.MEASURES).outliers.isEmpty()
 
 
@@ -104,7 +113,10 @@ def test_the_line_beats_the_quadratic_out_of_sample(register):
 
 
 def test_the_country_explains_nothing_about_age(register):
-    assert_same_rows(fit_categorical(register, "age", "country").select("country", "predicted", "r2"), [("AUS", 32.0, 0.0), ("NZ", 32.0, 0.0)])
+    assert_same_rows(
+        fit_categorical(register, "age", "country").select("country", "predicted", "r2"),
+        [("AUS", 32.0, 0.0), ("NZ", 32.0, 0.0)],
+    )
 
 
 def test_one_person_withheld(register):
@@ -122,11 +134,17 @@ def test_every_known_cell_hidden_in_turn(register):
     tests = masking.masking_validation(register, people.AGE_MODELS)
     expected = [("salary", "age", 8, 6, 7.969, 6.386, 16.167), ("net_worth", "age", 7, 4, 30.099, 15.410, 83.844)]
     assert_same_rows(masking.masking_summary(tests), expected, absolute=1e-3)
-    assert_same_rows(masking.error_bias(tests).select("target", "correlation"), [("salary", -0.70), ("net_worth", -0.93)], absolute=5e-3)
+    assert_same_rows(
+        masking.error_bias(tests).select("target", "correlation"),
+        [("salary", -0.70), ("net_worth", -0.93)],
+        absolute=5e-3,
+    )
 
 
 def test_no_model_is_better_than_chance(register):
-    tests = permutation.permutation_test(register, people.MODELS).select("target", "predictor", "real_gain", "p_value", "significant")
+    tests = permutation.permutation_test(register, people.MODELS).select(
+        "target", "predictor", "real_gain", "p_value", "significant"
+    )
     over_all_orders = [
         ("salary", "age", 257.634, 0.1609, False),
         ("net_worth", "age", 802.321, 0.1782, False),
@@ -136,8 +154,12 @@ def test_no_model_is_better_than_chance(register):
 
 
 def test_the_imputers_disagree(register):
-    gaps = keyed(compare_imputers(register, people.MEASURES, people.RULES).join(register, "row_id"), "person_id", "field_name")
+    gaps = keyed(
+        compare_imputers(register, people.MEASURES, people.RULES).join(register, "row_id"), "person_id", "field_name"
+    )
     reachable, empty = gaps[5, "net_worth"], gaps[9, "salary"]
-    figures = (reachable.rule_value, reachable.iterative_value, reachable.knn_value, reachable.mean_value, reachable.spread)
+    figures = (
+        reachable.rule_value, reachable.iterative_value, reachable.knn_value, reachable.mean_value, reachable.spread
+    )
     assert figures == pytest.approx((47884.91, 38575.78, 41000, 38571.43, 9313.48), abs=0.01)
     assert (empty.refused, empty.near_mean, empty.knn_value) == (True, True, 62625)
