@@ -22,7 +22,7 @@ from gapsmith.scaling.workspace import materialize
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # Rises with the value in steps of 0.8%. The logarithm of a double lies within 750 of zero.
-_MAGNITUDE_BUCKET = "if(value = 0, 0D, signum(value) * floor((ln(abs(value)) + 750) * 128))"
+_MAGNITUDE = "if(value = 0, 0L, bigint(signum(value)) * floor((ln(abs(value)) + 750) * 128))"
 _SUBDIVISIONS = 4096
 _BUCKET = {"_size": "count(value)", "_low": "min(value)", "_high": "max(value)"}
 
@@ -72,7 +72,7 @@ def summarize_values(
 
 def _histogram(cells: DataFrame, keys: Sequence[str], tallies: Mapping[str, str]) -> DataFrame:
     """Each group's magnitude buckets, every one carrying the moments of the whole group."""
-    buckets = cells.groupBy(*quote_all(keys), *named(_bucket=_MAGNITUDE_BUCKET)).agg(
+    buckets = cells.groupBy(*quote_all(keys), *named(_magnitude=_MAGNITUDE)).agg(
         *named(**_BUCKET, _mean=steady_mean("value"), _squares=squared_deviations("value"), **tallies)
     )
     buckets = totals_by_window(
@@ -88,23 +88,24 @@ def _histogram(cells: DataFrame, keys: Sequence[str], tallies: Mapping[str, str]
     return derive(
         buckets,
         _squares=f"sum(_squares + _size * (_mean - mean) * (_mean - mean)) {over(keys)}",
-        _before=f"sum(_size) {over(keys, '_bucket')} - _size",
+        _before=f"sum(_size) {over(keys, '_magnitude')} - _size",
     )
 
 
 def _bucket_holding_rank(buckets: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Keep the bucket in which each slot's rank falls, and count the rank from that bucket's start."""
     holding = buckets.where("n = 0 OR (_rank >= _before AND _rank < _before + _size)")
-    return holding.selectExpr(*quote_all(carried), "_slot", "_rank - _before AS _rank", *_BUCKET)
+    return holding.selectExpr(*quote_all(carried), "_slot", "_magnitude", "_rank - _before AS _rank", *_BUCKET)
 
 
 def _narrow(cells: DataFrame, ranges: DataFrame, keys: Sequence[str], carried: Sequence[str], limit: int) -> DataFrame:
     """Shrink every range that still holds several values; one of at most `limit` rows ends at one value."""
-    inside = lookup(cells.select(*quote_all(keys), "value"), ranges.where("_low < _high"), keys, "inner")
+    values = cells.select(*quote_all(keys), "value", *named(_magnitude=_MAGNITUDE))
+    inside = lookup(values, ranges.where("_low < _high"), [*keys, "_magnitude"], "inner")
     bucket = f"if(_size <= {limit}, value, floor((value - _low) / (_high - _low) * {_SUBDIVISIONS}))"
     buckets = (
         inside.where("value BETWEEN _low AND _high")
-        .groupBy(*quote_all(carried), "_slot", "_rank", *named(_bucket=bucket))
+        .groupBy(*quote_all(carried), "_slot", "_magnitude", "_rank", *named(_bucket=bucket))
         .agg(*named(**_BUCKET))
     )
     buckets = derive(buckets, _before=f"sum(_size) {over([*keys, '_slot'], '_bucket')} - _size")

@@ -10,6 +10,8 @@ from gapsmith.operators.relational import complete_cases
 from gapsmith.scaling.skew import with_table_totals
 from gapsmith.scaling.workspace import materialize
 
+_EXPLAINED = "n * pow(predicted - _mean, 2)"
+
 
 def category_means(df: DataFrame, target: str, category: str) -> DataFrame:
     """Per category seen with the target: `n`, the mean as `predicted`, and the `squared_error` about it."""
@@ -18,13 +20,8 @@ def category_means(df: DataFrame, target: str, category: str) -> DataFrame:
     return groups.agg(*named(n="count(*)", predicted=steady_mean(y), squared_error=squared_deviations(y)))
 
 
-def fit_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
-    """Least squares with an intercept and an indicator for every category but the first, one row per category.
-
-    The solution follows from the category means, so no indicator is ever built. `intercept`, `r2`,
-    `rmse` and `mean_only_rmse` describe the whole model and are the same in every row.
-    """
-    means = with_table_totals(
+def _means_with_totals(df: DataFrame, target: str, category: str) -> DataFrame:
+    return with_table_totals(
         materialize(category_means(df, target, category)),
         _baseline=f"min({quote(category)})",
         intercept=f"min_by(predicted, {quote(category)})",
@@ -32,7 +29,15 @@ def fit_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
         _mean="if(min(predicted) = max(predicted), min(predicted), sum(n * predicted) / sum(n))",
         _within="sum(squared_error)",
     )
-    means = with_table_totals(materialize(means), _between="sum(n * pow(predicted - _mean, 2))")
+
+
+def fit_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
+    """Least squares with an intercept and an indicator for every category but the first, one row per category.
+
+    The solution follows from the category means, so no indicator is ever built. `intercept`, `r2`,
+    `rmse` and `mean_only_rmse` describe the whole model and are the same in every row.
+    """
+    means = with_table_totals(materialize(_means_with_totals(df, target, category)), _between=f"sum({_EXPLAINED})")
     return means.selectExpr(
         quote(category),
         "n",
@@ -44,3 +49,16 @@ def fit_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
         "sqrt(_within / _rows) AS rmse",
         "sqrt((_between + _within) / _rows) AS mean_only_rmse",
     )
+
+
+def evaluate_categorical(df: DataFrame, target: str, category: str) -> DataFrame:
+    """One row: `n`, the model's `loocv_rmse` and that of the mean. A row alone in its category gets the mean."""
+    by_mean = f"(squared_error + {_EXPLAINED}) * pow(try_divide(_rows, _rows - 1), 2)"
+    by_category = f"if(n > 1, squared_error * pow(n / (n - 1), 2), {by_mean})"
+    return _means_with_totals(df, target, category).agg(
+        *named(
+            n="coalesce(sum(n), 0L)",
+            loocv_rmse=f"sqrt(sum({by_category}) / sum(n))",
+            baseline_rmse=f"sqrt(sum({by_mean}) / sum(n))",
+        )
+    )

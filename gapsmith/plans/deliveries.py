@@ -16,6 +16,7 @@ from gapsmith.functions.columns import ROW_ID, named, text_literal
 from gapsmith.operators import distributions, duplicates, missingness, profiling, quality, statistics
 from gapsmith.operators.cleaning import clean_cells, cleaning_outcomes
 from gapsmith.operators.imputation.comparison import compare_imputers
+from gapsmith.operators.imputation.confidence import rate_rules
 from gapsmith.operators.imputation.rules import flags_of, imputation_impact
 from gapsmith.operators.publishing import Publication, publish_artifacts
 from gapsmith.operators.regression import categorical, lines, polynomials
@@ -124,6 +125,7 @@ def _imputation_reports(stages: Stages) -> Reports:
     tables = {"raw": stages.raw, "cleaned": stages.cleaned, "merged": stages.merged, "imputed": filled}
     return {
         "missing_by_stage": lambda: missingness.missing_by_stage(tables, people.FIELDS),
+        "confidence": lambda: rate_rules(stages.merged, people.RULES),
         "impact": lambda: imputation_impact(filled, flags_of(people.RULES)),
     }
 

@@ -23,6 +23,19 @@ IMPUTATION_IMPACT = f"WITH fills AS MATERIALIZED {sql.filled_by_rules(sql.ANSWER
     for m in sql.MEASURE_NAMES
 )
 
+RATE_IMPUTATION_RULES = f"""
+WITH guesses AS (
+    SELECT target, predictor, y, by_mean, by_line AS by_rule FROM {sql.left_out(_AGE_POINTS)}
+    UNION ALL
+    SELECT 'age', 'country', age, (sum(age) OVER () - age) / (count(*) OVER () - 1) AS by_mean,
+        if(count(*) OVER peers = 1, by_mean, (sum(age) OVER peers - age) / (count(*) OVER peers - 1))
+    FROM {sql.ANSWERS} WHERE age IS NOT NULL AND country IS NOT NULL WINDOW peers AS (PARTITION BY country))
+SELECT target, predictor, count(*) AS n, sqrt(avg(pow(by_rule - y, 2))) AS loocv_rmse,
+    sqrt(avg(pow(by_mean - y, 2))) AS baseline_rmse, 100 * (1 - loocv_rmse / nullif(baseline_rmse, 0)) AS gain_pct,
+    CASE WHEN gain_pct >= 10 THEN 'OK' WHEN gain_pct > 1e-7 THEN 'LOW' ELSE 'NONE' END AS confidence
+FROM guesses GROUP BY target, predictor HAVING n >= 4
+"""
+
 IMPUTE_REGRESSION = f"""
 WITH line AS MATERIALIZED {sql.fits(sql.points(sql.ANSWERS, [("net_worth", "salary")]))},
 scored AS (SELECT *, (SELECT {sql.cents(sql.line_at("a.salary"))} FROM line WHERE n >= 4) AS fill FROM {sql.ANSWERS} a)

@@ -21,6 +21,12 @@ def describe_people(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored["summary"]
 
 
+def describe_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the measures, with exact quartiles, in every segment from the tiniest to the largest."""
+    answers = people.respondents(spark, data_dir)
+    return people.by_measure(statistics.describe_by(answers, people.MEASURES, ["segment_id"]))
+
+
 def describe_mixed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the order lines, with statistics chosen by column type."""
     return statistics.describe_all(nullify_non_finite(read_table(spark, data_dir, "lineitem")))

@@ -10,6 +10,12 @@ FROM (SELECT unnest({list(sql.MEASURE_NAMES)}) AS column_name) LEFT JOIN {sql.ME
 GROUP BY column_name
 """
 
+DESCRIBE_BY_SEGMENT = f"""
+SELECT segment_id, column_name AS measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
+    {sql.QUARTILES}, max(v) AS max_value
+FROM {sql.MEASURE_CELLS} WHERE segment_id IS NOT NULL GROUP BY ALL
+"""
+
 _ORDER_LINE_NUMBERS = [
     "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"
 ]

@@ -96,3 +96,28 @@ def normal_model(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             uncertainty[np.ix_(lacking, lacking)] += rows.mean() * residual
         mean, covariance = expected.mean(axis=0), np.cov(expected.T, ddof=0) + uncertainty
     return mean, covariance
+
+
+def fills_of_last_column(values: np.ndarray) -> dict[str, np.ndarray]:
+    """What each method would put in the last of three columns; the rule is a line on the first."""
+    predictor, target = values[:, 0], values[:, 2]
+    known = np.isfinite(predictor + target)
+    neighbours = nearest_neighbour_fills(values, 3)
+    return {
+        "rule": polynomial_fit(predictor[known], target[known], 1)(predictor).round(2),
+        "iterative": chained_equations(values)[0][:, 2],
+        "knn": np.array([neighbours.get((row, 2), (0, np.nan))[1] for row in range(len(values))]),
+        "mean": np.full(len(values), np.nanmean(target)),
+    }
+
+
+def contest_scores(values: np.ndarray, hidden: np.ndarray) -> list[tuple]:
+    """(method, hidden cells, filled cells, bias, mean absolute error, RMSE) after hiding cells of the last column."""
+    masked = values.copy()
+    masked[hidden, 2] = np.nan
+    scores = []
+    for method, fills in fills_of_last_column(masked).items():
+        errors = (fills - values[:, 2])[hidden & np.isfinite(fills)]
+        figures = (errors.mean(), np.abs(errors).mean(), np.sqrt(np.mean(errors**2)))
+        scores.append((method, int(hidden.sum()), len(errors), *map(float, figures)))
+    return scores

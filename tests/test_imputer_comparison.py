@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from gapsmith.operators.imputation.comparison import compare_imputers
-from gapsmith.operators.imputation.rules import RegressionRule, impute_plan
+from gapsmith.operators.imputation.confidence import with_measured_confidence
+from gapsmith.operators.imputation.rules import CategoryRule, RegressionRule, impute_plan
 from gapsmith.operators.validation.holdout import imputer_contest
 from tests import brute_force
 from tests.support import assert_same_rows, from_array, keyed
@@ -15,21 +16,9 @@ from tests.test_chained import COLUMNS, related_values
 RULES = [RegressionRule("net worth", "age", "was filled")]
 
 
-def fills_of_last_column(values: np.ndarray) -> dict[str, np.ndarray]:
-    age, target = values[:, 0], values[:, 2]
-    known = np.isfinite(age + target)
-    neighbours = brute_force.nearest_neighbour_fills(values, 3)
-    return {
-        "rule": brute_force.polynomial_fit(age[known], target[known], 1)(age).round(2),
-        "iterative": brute_force.chained_equations(values)[0][:, 2],
-        "knn": np.array([neighbours.get((row, 2), (0, np.nan))[1] for row in range(len(values))]),
-        "mean": np.full(len(values), np.nanmean(target)),
-    }
-
-
 def test_each_method_starts_from_the_observed_table(spark):
     values = related_values(200, 0.15, seed=6)
-    fills = fills_of_last_column(values)
+    fills = brute_force.fills_of_last_column(values)
     expected = []
     for row in np.flatnonzero(np.isnan(values[:, 2])).tolist():
         rule, iterative, knn, mean = four = [float(column[row]) for column in fills.values()]
@@ -62,19 +51,25 @@ def test_a_column_without_values_gets_no_fill_from_any_method(spark):
 def test_the_contest_scores_fills_that_never_saw_the_hidden_values(spark):
     values = related_values(300, 0.1, seed=7)
     hidden = (np.arange(300) % 4 == 0) & np.isfinite(values[:, 2])
-    masked = values.copy()
-    masked[hidden, 2] = np.nan
-
     df = from_array(spark, values, COLUMNS).selectExpr("*", "row_id % 4 = 0 AS withheld")
     scores = keyed(imputer_contest(df, "withheld", "net worth", COLUMNS, RULES), "method_name")
-    for method, fills in fills_of_last_column(masked).items():
-        errors = (fills - values[:, 2])[hidden & np.isfinite(fills)]
-        assert scores[method][1:] == pytest.approx(
-            (hidden.sum(), len(errors), errors.mean(), np.abs(errors).mean(), np.sqrt(np.mean(errors**2)))
-        )
+    assert_same_rows(scores.values(), brute_force.contest_scores(values, hidden))
     assert max(scores.values(), key=lambda score: score.rmse).method_name == "mean"
 
 
 def test_a_target_takes_only_one_rule(spark):
     with pytest.raises(ValueError, match="only one rule"):
         impute_plan(from_array(spark, np.ones((1, 3)), COLUMNS), RULES * 2)
+
+
+def test_confidence_follows_the_measured_gain(spark):
+    x, noise = np.repeat([1.0, 2.0, 3.0], 40), np.tile([1.0, -1.0], 60)
+    names = ["x", "strong", "weak", "unrelated", "empty"]
+    df = from_array(spark, np.column_stack([x, 3 * x + noise, 0.4 * x + noise, noise, x * np.nan]), names)
+    rules = [
+        CategoryRule("strong", "x", "a"),
+        RegressionRule("weak", "x", "b"),
+        RegressionRule("unrelated", "x", "c", degree=2),
+        RegressionRule("empty", "x", "d"),
+    ]
+    assert [rule.confidence for rule in with_measured_confidence(df, rules)] == ["OK", "LOW", "NONE", "NONE"]

@@ -1,4 +1,4 @@
-"""Every job against the SQL that stands beside it, and the shape of its plan."""
+"""Every job against the SQL that stands beside it or an independent check, and the shape of its plan."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from gapsmith.catalog import JOBS
+from tests import job_checks
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, expected_sql
+from tests.support import assert_matches_sql, expected_sql, run_sql
 
 # Row-at-a-time Python, joins of everything with everything, and exact percentiles that buffer a whole group.
 FORBIDDEN_IN_PLANS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "partial_percentile(")
@@ -44,6 +45,8 @@ def test_job(runs, data_dir, job, capsys):
     assert not [name for name in result.columns if name.startswith("_")]
     if expected_sql(job):
         assert_matches_sql(rows, job, data_dir)
+    elif run_sql(data_dir, "SELECT * FROM respondents LIMIT 1"):
+        getattr(job_checks, job)(rows.to_pylist(), data_dir)
     else:
         assert all(cell == cell for row in rows.to_pylist() for cell in row.values()), "missing must be null, not NaN"
 
