@@ -4,8 +4,8 @@ Later steps need to know which record came first, and whoever sent a file needs
 its lines were refused. Spark's CSV reader gives neither and quietly repairs broken quoting, so the
 files are read as splittable text, checked and numbered, and only then split into fields.
 
-A delivery is a plain file in the folder, or a subfolder `file_name=<name>` whose parts, in name
-order, make up the file.
+A delivery is a plain file, named by its path within the folder, or a subfolder `file_name=<name>`
+whose parts, in name order, make up the file.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from gapsmith.functions.numbers import whole_number
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import materialize
+from gapsmith.sources.storage import absolute_path
 from gapsmith.sources.typed_csv import DOUBLED_QUOTES
 
 # What spreadsheets, databases and statistics packages write for a missing value.
@@ -81,7 +82,7 @@ def csv_scan(
     tokens where "NA" is a real value.
     """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    lines = _number_lines(_read_splits(spark, folder, len(fields))).where("line_no > 1")
+    lines = _number_lines(_read_splits(spark, folder, len(fields)), absolute_path(spark, folder)).where("line_no > 1")
 
     as_text = ", ".join(f"{quote(name)} string" for name in fields.names)
     records = (
@@ -122,12 +123,12 @@ def _read_splits(spark: SparkSession, folder: str, n_fields: int) -> DataFrame:
     return materialize(counted.drop("_arrival"))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def _number_lines(lines: DataFrame, root: str) -> DataFrame:
     """Turn the counts within splits into positions within deliveries and within the whole folder."""
     splits = (
         lines.groupBy(*_SPLIT)
         .agg(*named(_lines="max(_line)", _records="max(_record)", _leading="count_if(_line = 1 AND _is_record)"))
-        .withColumn("file_name", _delivery_name("_path"))
+        .withColumn("file_name", _delivery_name("_path", root))
     )
     so_far = over(["file_name"], "_path, _offset")
     splits = derive(
@@ -144,10 +145,11 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _delivery_name(uri: str) -> Column:
+def _delivery_name(uri: str, root: str) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = unescape(F.col(uri))
-    subfolder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(subfolder != "", unescape(subfolder)).otherwise(F.substring_index(path, "/", -1))
+    path, prefix = unescape(F.parse_url(uri, F.lit("PATH"))), root.rstrip("/") + "/"
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    subfolder = F.regexp_extract(relative, r"\Afile_name=([^/]+)/[^/]+\z", 1)
+    return F.when(subfolder != "", unescape(subfolder)).otherwise(relative)

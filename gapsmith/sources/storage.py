@@ -22,3 +22,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not storage.exists(location):
         return []
     return [status.getPath().getName() for status in storage.listStatus(location)]
+
+
+def absolute_path(spark: SparkSession, folder: str) -> str:
+    """The path of `folder` from the root of its storage, without scheme or host."""
+    storage, location = _locate(spark, folder)
+    return storage.makeQualified(location).toUri().getPath()

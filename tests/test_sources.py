@@ -46,6 +46,15 @@ def test_scan_numbers_records_and_quarantines_malformed_lines(spark, tmp_path):
     )
 
 
+def test_files_of_one_name_in_different_subfolders_are_different_deliveries(spark, tmp_path):
+    root = tmp_path / "in box"
+    for year in ("2024", "2025"):
+        (root / year).mkdir(parents=True)
+        (root / year / "a.csv").write_text(f"header\n{year}\n")
+    records = csv_scan(spark, str(root), "year string").records.drop("row_id")
+    assert_same_rows(records, [("2024/a.csv", 1, "2024"), ("2025/a.csv", 1, "2025")])
+
+
 def test_null_tokens_can_be_replaced(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b,c\nNA,?,\n")
     records = csv_scan(spark, str(tmp_path), "a string, b string, c string", null_tokens=["?"]).records
