@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def map_literal(entries: Mapping[str, Any], value_type: str) -> Column:
+    """A constant map with text keys."""
+    return F.map_from_arrays(array_literal(list(entries), "string"), array_literal(list(entries.values()), value_type))
+
+
 def named(**formulas: str) -> list[Column]:
     """One column per formula, named after its keyword."""
     return [F.expr(f"{formula} AS {quote(name)}") for name, formula in formulas.items()]

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import array_literal
+from gapsmith.functions.columns import map_literal
 from gapsmith.functions.text import WHITE_SPACE, trim_white_space
 
 # The English number words that are recognised: one to ten, and the tens up to ninety.
@@ -59,9 +59,7 @@ def number_from_words(text: Column, vocabulary: Mapping[str, int] = NUMBER_WORDS
     "one hundred" is 1 and "two thousand five" is 7000.
     """
     lowered = F.lower(text)
-    worth = F.map_from_arrays(
-        array_literal(list(vocabulary), "string"), array_literal(list(vocabulary.values()), "bigint")
-    )
+    worth = map_literal(vocabulary, "bigint")
     multiplier = F.when(lowered.rlike(_token_pattern(THOUSAND_WORD)), 1000).otherwise(1)
     return F.aggregate(
         F.regexp_extract_all(lowered, F.lit(_token_pattern(*vocabulary))),

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import ColumnOrName, array_literal
+from gapsmith.functions.columns import ColumnOrName, map_literal
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -27,10 +27,6 @@ def tidy_code(text: ColumnOrName) -> Column:
     return F.upper(F.nullif(trim_white_space(text), F.lit("")))
 
 
-def standard_code(text: ColumnOrName, aliases: Mapping[str, str]) -> Column:
-    """The tidied code, replaced once if `aliases` lists it. The keys of `aliases` are tidy codes."""
-    code = tidy_code(text)
-    if not aliases:
-        return code
-    listed = F.map_from_arrays(array_literal(list(aliases), "string"), array_literal(list(aliases.values()), "string"))
-    return F.coalesce(F.try_element_at(listed, code), code)
+def replace_alias(code: ColumnOrName, aliases: Mapping[str, str]) -> Column:
+    """What `aliases` lists for a code, or else the code itself. Replacements are not chained."""
+    return F.coalesce(F.try_element_at(map_literal(aliases, "string"), code), code)

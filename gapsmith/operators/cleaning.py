@@ -12,7 +12,7 @@ from gapsmith.functions.columns import ROW_ID, derive, named, over, quote, quote
 from gapsmith.functions.dates import parse_day_month_year
 from gapsmith.functions.formulas import percent
 from gapsmith.functions.numbers import NUMBER_WORDS, number_from_words, parse_number
-from gapsmith.functions.text import standard_code, tidy_code
+from gapsmith.functions.text import replace_alias, tidy_code
 from gapsmith.operators.duplicates import coalesce_records
 from gapsmith.operators.profiling import MOST_FREQUENT_FIRST, value_frequencies
 from gapsmith.operators.relational import data_columns, melt
@@ -53,8 +53,9 @@ def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def standardize_codes(df: DataFrame, aliases: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Tidy the codes of each listed column and replace its few known aliases."""
-    return df.withColumns({name: standard_code(_text(name), listed) for name, listed in aliases.items()})
+    """Tidy the codes of each listed column and replace its few known aliases, which are given in tidy form."""
+    tidied = df.withColumns({name: tidy_code(_text(name)) for name in aliases})
+    return tidied.withColumns({name: replace_alias(quote(name), listed) for name, listed in aliases.items()})
 
 
 def standardize_codes_from_table(df: DataFrame, column: str, aliases: DataFrame, spelling: str, code: str) -> DataFrame:

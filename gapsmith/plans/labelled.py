@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsmith.functions.columns import derive, named, text_literal
+from gapsmith.functions.columns import ROW_ID, named, text_literal
 from gapsmith.operators import distributions, duplicates, profiling, statistics
 from gapsmith.operators.joins import align_columns
 from gapsmith.operators.relational import constant_rows, nullify_non_finite
-from gapsmith.scaling.workspace import materialize
+from gapsmith.scaling.workspace import materialize, run_together
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
@@ -24,7 +26,7 @@ def _specimens(spark: SparkSession, data_dir: str, how: str, flags: tuple[str, s
 def align_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put features and labels side by side, losing no row of either."""
     aligned = _specimens(spark, data_dir, "full", flags=("has_features", "has_label"))
-    return aligned.select("row_id", *FEATURES, LABEL, "has_features", "has_label")
+    return aligned.select(ROW_ID, *FEATURES, LABEL, "has_features", "has_label")
 
 
 def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +36,26 @@ def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_labelled_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every feature within every class. Reports "class_sizes", "all_rows" and "overview"."""
-    specimens = materialize(duplicates.mark_duplicates(_specimens(spark, data_dir, "left")))
-    classes = profiling.class_balance(specimens, LABEL)
-    overview = classes.agg(*named(n_classes=f"count({LABEL})", duplicate_rows="coalesce(sum(duplicate_rows), 0L)"))
-    OutputFolder(spark, "explore_labelled_table", output_dir).write_all(
-        class_sizes=classes.select(LABEL, "n_rows"),
-        all_rows=statistics.describe_numeric(specimens, FEATURES).withColumnRenamed("column_name", "feature"),
-        overview=derive(overview, n_features=str(len(FEATURES))),
+    output = OutputFolder(spark, "explore_labelled_table", output_dir)
+    specimens = materialize(_specimens(spark, data_dir, "left"))
+
+    def describe(by: Sequence[str]) -> DataFrame:
+        return statistics.describe_by(specimens, FEATURES, by).withColumnRenamed("column_name", "feature")
+
+    overview = duplicates.drop_duplicates(specimens, count_as="n_copies").agg(
+        *named(
+            n_classes=f"count(DISTINCT {LABEL})",
+            duplicate_rows="coalesce(sum(n_copies - 1), 0L)",
+            n_features=str(len(FEATURES)),
+        )
     )
-    return statistics.describe_by(specimens, FEATURES, [LABEL]).withColumnRenamed("column_name", "feature")
+    steps = {
+        "by_class": lambda: describe([LABEL]),
+        "all_rows": lambda: output.write("all_rows", describe([])),
+        "class_sizes": lambda: output.write("class_sizes", specimens.groupBy(LABEL).agg(*named(n_rows="count(*)"))),
+        "overview": lambda: output.write("overview", overview),
+    }
+    return run_together(spark, steps)["by_class"]
 
 
 def labelled_duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -108,40 +108,47 @@ def _typed_field(field: T.StructField, null_tokens: Collection[str]) -> Column:
 
 
 def _read_splits(spark: SparkSession, folder: str, n_fields: int) -> DataFrame:
-    """Every line, counted within the file split that holds it. Spark bounds the size of a split."""
+    """Every line, with counters `_line` and `_record` that run without gaps within its file split.
+
+    Each task counts for itself, moving its records together for the second count, so no line is shuffled.
+    """
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         *named(
             _path="_metadata.file_path",
             _offset="_metadata.file_block_start",
-            _arrival="monotonically_increasing_id()",
+            _line="monotonically_increasing_id()",
             line_text=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )
     )
     lines = lines.withColumn("_is_record", F.expr("line_text != ''") & _has_fields(at_most=n_fields))
-    so_far = over(_SPLIT, "_arrival ROWS UNBOUNDED PRECEDING")
-    counted = derive(lines, _line=f"count(*) {so_far}", _record=f"count_if(_is_record) {so_far}")
-    return materialize(counted.drop("_arrival"))
+    records_together = lines.sortWithinPartitions(F.expr("if(_is_record, _line, -1)"))
+    return materialize(derive(records_together, _record="monotonically_increasing_id()"))
 
 
 def _number_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Turn the counts within splits into positions within deliveries and within the whole folder."""
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(*named(_lines="max(_line)", _records="max(_record)", _leading="count_if(_line = 1 AND _is_record)"))
-        .withColumn("file_name", _delivery_name("_path", root))
+    """Turn the counters within splits into positions within deliveries and within the whole folder."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        *named(
+            _lines="count(*)",
+            _records="count_if(_is_record)",
+            _first_line="min(_line)",
+            _first_record="min(if(_is_record, _record, NULL))",
+            _opens_with_record="int(min_by(_is_record, _line))",
+        )
     )
+    # The header of a delivery may look like a record, but is not counted as one.
     so_far = over(["file_name"], "_path, _offset")
     splits = derive(
-        splits,
+        splits.withColumn("file_name", _delivery_name("_path", root)),
         _lines_before=f"sum(_lines) {so_far} - _lines",
-        _records_before=f"sum(_records) {so_far} - _records - first(_leading) {so_far}",
+        _records_before=f"sum(_records) {so_far} - _records - first(_opens_with_record) {so_far}",
     )
     splits = number_rows(splits, ["file_name", *_SPLIT], "_split_no")
     return derive(
         lookup(lines, splits, _SPLIT, "inner"),
-        row_id=f"(_split_no - 1) * {_ROW_IDS_PER_SPLIT} + _line",
-        line_no="_lines_before + _line",
-        record_no="_records_before + _record",
+        row_id=f"(_split_no - 1) * {_ROW_IDS_PER_SPLIT} + _line - _first_line",
+        line_no="_lines_before + _line - _first_line + 1",
+        record_no="_records_before + _record - _first_record + 1",
     )
 
 

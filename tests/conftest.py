@@ -13,6 +13,8 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Thousands of tiny queries never repay the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",

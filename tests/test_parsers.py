@@ -15,7 +15,7 @@ from gapsmith.functions.columns import text_literal
 from gapsmith.functions.dates import parse_day_month_year, utc_date
 from gapsmith.functions.formulas import round_half_even, standard_normal
 from gapsmith.functions.numbers import number_from_words, parse_number, whole_number
-from gapsmith.functions.text import WHITE_SPACE, standard_code
+from gapsmith.functions.text import WHITE_SPACE, replace_alias, tidy_code
 from gapsmith.operators.cleaning import clean_numbers
 from tests.support import numbered, session_settings
 
@@ -125,7 +125,9 @@ def test_codes_are_tidied_and_aliased(spark):
         "a u": "A U",
         "éire": "ÉIRE",
     }
-    check(spark, lambda cell: standard_code(cell, {"AU": "AUS"}), {**cases, "": None, " \t": None, None: None})
+    check(
+        spark, lambda cell: replace_alias(tidy_code(cell), {"AU": "AUS"}), {**cases, "": None, " \t": None, None: None}
+    )
 
 
 def test_dates_must_be_day_month_year(spark):
