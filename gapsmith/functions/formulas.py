@@ -7,8 +7,11 @@ RELATIVE_TIE = 1e-9
 
 
 def finite(value: str) -> str:
-    """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    """The value, or null for NaN and the infinities. Spark orders NaN above infinity.
+
+    Written as a product, it lets a later null test still reach the file scan.
+    """
+    return f"({value} * if(abs({value}) < double('inf'), 1F, NULL))"
 
 
 def percent(part: str, whole: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import map_literal
-from gapsmith.functions.text import WHITE_SPACE, trim_white_space
+from gapsmith.functions.text import trim_white_space
 
 # The English number words that are recognised: one to ten, and the tens up to ninety.
 NUMBER_WORDS = {
@@ -43,7 +43,7 @@ _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 
 def _token_pattern(*words: str) -> str:
     """Matches any of `words` standing alone between white space, hyphens or the ends of the text."""
-    inside_token = f"[^{WHITE_SPACE}-]"
+    inside_token = r"[^\p{IsWhite_Space}-]"
     return f"(?<!{inside_token})({'|'.join(map(re.escape, words))})(?!{inside_token})"
 
 

@@ -38,7 +38,8 @@ def parse_number_words(
 ) -> DataFrame:
     """One row per cell that spells a number in words, with its `raw_text` and the `parsed` total."""
     cells = melt(df, columns, [ROW_ID], "string").where(F.col("value").rlike(r"\p{L}"))
-    parsed = number_from_words(F.col("value"), vocabulary).alias("parsed")
+    # As a generator the total is computed once; a plain column would be computed again in the filter.
+    parsed = F.explode(F.array(number_from_words(F.col("value"), vocabulary))).alias("parsed")
     return cells.select(ROW_ID, "column_name", *named(raw_text="value"), parsed).where("parsed IS NOT NULL")
 
 

@@ -39,7 +39,8 @@ def training_points(df: DataFrame, pairs: Sequence[Pair], keep: Sequence[str] =
         {"_pair": str(number), "x": f"double({quote(predictor)})", "y": f"double({quote(target)})"}
         for number, (target, predictor) in enumerate(pairs)
     ]
-    return unfold(df, rows, list(dict.fromkeys(keep))).where("x IS NOT NULL AND y IS NOT NULL")
+    usable = df.where(" OR ".join(f"({quote(x)} IS NOT NULL AND {quote(y)} IS NOT NULL)" for y, x in pairs))
+    return unfold(usable, rows, list(dict.fromkeys(keep))).where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def name_pairs(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:

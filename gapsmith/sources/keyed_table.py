@@ -13,6 +13,8 @@ from gapsmith.functions.columns import quote_all
 from gapsmith.scaling.skew import join_on
 from gapsmith.sources.storage import child_names, is_complete
 
+_VERSIONS_PER_SNAPSHOT = 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,8 +31,10 @@ class KeyedTable:
     key: Sequence[str]
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store `rows`, at most one per key, as `version`."""
+        """Store `rows`, at most one per key, as `version`. Every so often, compact the table."""
         rows.select(*quote_all(self.schema.names)).write.mode("overwrite").parquet(self._folder("version", version))
+        if version % _VERSIONS_PER_SNAPSHOT == 0:
+            self.compact()
 
     def versions(self) -> list[int]:
         """The completely written versions, oldest first."""

@@ -19,7 +19,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BATCHES_PER_SNAPSHOT = 20
 _STARTING = threading.Lock()
 
 
@@ -30,15 +29,12 @@ def append_to_table(stream: DataFrame, output: OutputFolder, name: str) -> DataF
 
 
 def keep_table_current(stream: DataFrame, output: OutputFolder, name: str, key: Sequence[str]) -> DataFrame:
-    """After each batch, upsert the changed rows of an aggregated stream into a table, and return that table."""
-    table = KeyedTable(output.spark, output.path_of(name), stream.schema, key)
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, version=batch)
-        if batch and batch % _BATCHES_PER_SNAPSHOT == 0:
-            table.compact()
+    """After each batch, upsert the changed rows of an aggregated stream into a table, and return that table.
 
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(upsert), output, name)
+    The batch's number is its version, so a batch that is run again replaces itself.
+    """
+    table = KeyedTable(output.spark, output.path_of(name), stream.schema, key)
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(table.upsert), output, name)
     return table.read()
 
 

@@ -64,3 +64,10 @@ def test_scans_read_only_the_columns_they_need(spark, awkward_dir, job, columns,
     assert {line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line} == {
         f"ReadSchema: struct<{columns}>"
     }
+
+
+@pytest.mark.parametrize("job", ["filter_rows", "complete_cases", "error_bias"])
+def test_null_tests_reach_the_scan(spark, awkward_dir, job, capsys):
+    JOBS[job](spark, awkward_dir).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "IsNotNull(age)" in pushed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +88,13 @@ def test_inequality_keeps_rows_without_a_key(spark):
     assert sorted(relational.filter_rows(df, unequal={"item id": 2}).collect()) == [(0, 1), (2, None)]
 
 
+def test_non_finite_numbers_become_null_and_types_stay(spark):
+    df = numbered(spark, "a float, b double", [(0.5, 0.1), (math.nan, -math.inf), (None, 1.7e308)])
+    cleared = relational.nullify_non_finite(df)
+    assert cleared.dtypes == df.dtypes
+    assert sorted(cleared.collect()) == [(0, 0.5, 0.1), (1, None, None), (2, None, 1.7e308)]
+
+
 def test_projection_by_name_and_position(spark):
     assert relational.project(
         numbered(spark, "`a.b` int, c int", [(1, 2)]), [-1, "a.b"], flag=False

@@ -167,3 +167,9 @@ def test_compaction_changes_no_row_and_shortens_the_read(spark, upserted):
     assert all("snapshot=10" in path for path in upserted.read().inputFiles())
     upserted.upsert(table(spark, "name string, value int", [("b", 5)]), 11)
     assert dict(upserted.read().collect()) == {**dict(before), "b": 5}
+
+
+def test_a_long_lived_table_compacts_itself(spark, upserted):
+    upserted.upsert(table(spark, "name string, value int", [("d", 4)]), 20)
+    assert all("snapshot=20" in path for path in upserted.read().inputFiles())
+    assert dict(upserted.read().collect()) == {"a": 1, "b": 2, "c": 3, "d": 4, None: 3}
