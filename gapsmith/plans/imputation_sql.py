@@ -29,7 +29,8 @@ WITH guesses AS (
     UNION ALL
     SELECT 'age', 'country', age, (sum(age) OVER () - age) / (count(*) OVER () - 1) AS by_mean,
         if(count(*) OVER peers = 1, by_mean, (sum(age) OVER peers - age) / (count(*) OVER peers - 1))
-    FROM {sql.ANSWERS} WHERE age IS NOT NULL AND country IS NOT NULL WINDOW peers AS (PARTITION BY country))
+    FROM (SELECT country, age - min(age) OVER () AS age FROM respondents WHERE isfinite(age) AND country IS NOT NULL)
+    WINDOW peers AS (PARTITION BY country))
 SELECT target, predictor, count(*) AS n, sqrt(avg(pow(by_rule - y, 2))) AS loocv_rmse,
     sqrt(avg(pow(by_mean - y, 2))) AS baseline_rmse, 100 * (1 - loocv_rmse / nullif(baseline_rmse, 0)) AS gain_pct,
     CASE WHEN gain_pct >= 10 THEN 'OK' WHEN gain_pct > 1e-7 THEN 'LOW' ELSE 'NONE' END AS confidence

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +72,8 @@ def test_null_tests_reach_the_scan(spark, awkward_dir, job, capsys):
     JOBS[job](spark, awkward_dir).explain("formatted")
     (pushed,) = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
     assert "IsNotNull(age)" in pushed
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert not [job for job in JOBS if f"| `{job}` |" not in guide]
