@@ -24,6 +24,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # Rises with the value in steps of 0.8%. The logarithm of a double lies within 750 of zero.
 _MAGNITUDE = "if(value = 0, 0L, bigint(signum(value)) * floor((ln(abs(value)) + 750) * 128))"
 _SUBDIVISIONS = 4096
+_RANGES_IN_A_FILTER = 64
 _BUCKET = {"_size": "count(value)", "_low": "min(value)", "_high": "max(value)"}
 
 
@@ -100,8 +101,9 @@ def _bucket_holding_rank(buckets: DataFrame, carried: Sequence[str]) -> DataFram
 
 def _narrow(cells: DataFrame, ranges: DataFrame, keys: Sequence[str], carried: Sequence[str], limit: int) -> DataFrame:
     """Shrink every range that still holds several values; one of at most `limit` rows ends at one value."""
-    values = cells.select(*quote_all(keys), "value", *named(_magnitude=_MAGNITUDE))
-    inside = lookup(values, ranges.where("_low < _high"), [*keys, "_magnitude"], "inner")
+    unsettled = ranges.where("_low < _high")
+    values = _near_ranges(cells, unsettled).select(*quote_all(keys), "value", *named(_magnitude=_MAGNITUDE))
+    inside = lookup(values, unsettled, [*keys, "_magnitude"], "inner")
     bucket = f"if(_size <= {limit}, value, floor((value - _low) / (_high - _low) * {_SUBDIVISIONS}))"
     buckets = (
         inside.where("value BETWEEN _low AND _high")
@@ -110,3 +112,12 @@ def _narrow(cells: DataFrame, ranges: DataFrame, keys: Sequence[str], carried: S
     )
     buckets = derive(buckets, _before=f"sum(_size) {over([*keys, '_slot'], '_bucket')} - _size")
     return _bucket_holding_rank(buckets, carried).unionByName(ranges.where("_low <=> _high"))
+
+
+def _near_ranges(cells: DataFrame, ranges: DataFrame) -> DataFrame:
+    """If the ranges are few, a plain filter on their ends spares nearly all cells the join."""
+    ends = ranges.select("_low", "_high").take(_RANGES_IN_A_FILTER + 1)
+    if len(ends) > _RANGES_IN_A_FILTER:
+        return cells
+    tests = (f"value BETWEEN {number_literal(low)} AND {number_literal(high)}" for low, high in sorted(set(ends)))
+    return cells.where(" OR ".join(tests) or "false")
