@@ -1,24 +1,25 @@
 """Joins and per-group totals that stay balanced when one key holds a large share of the rows.
 
 A sample names the heavy keys, of which there can only be few. Their rows are never gathered:
-they stay where they are and receive their totals or matches by broadcast. All other keys take
-the ordinary window or shuffle join. Both routes are exact, so the sample affects speed only.
+they receive their totals or matches by a measured broadcast, or are spread over all tasks. All
+other keys take the ordinary window or shuffle join. Every route is exact, so the sample affects
+speed only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapsmith.functions.columns import derive, named, over, quote, quote_all
-from gapsmith.scaling.settings import broadcast_bytes, group_rows
+from gapsmith.scaling.settings import broadcast_bytes, compute_partitions, group_rows
 from gapsmith.scaling.workspace import materialize
 
 MAX_HEAVY_KEYS = 5_000
-"""Bounds the broadcast for heavy keys. Any other key holds at most about 1/5,000 of the rows."""
+"""Bounds the list of heavy keys. Any other key holds at most about 1/5,000 of the rows."""
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 _BYTES_PER_CELL = 16
@@ -28,10 +29,15 @@ AddTotals = Callable[..., DataFrame]
 """`totals_by_window` or `totals_by_broadcast`."""
 
 
+def heavy_key_sampling(spark: SparkSession) -> float:
+    """The share of rows in which every heavy key is all but sure to stand out."""
+    return min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / group_rows(spark))
+
+
 def heavy_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of unusually large groups, or None if there are none."""
     limit = group_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / limit)
+    fraction = heavy_key_sampling(df.sparkSession)
     digest = f"xxhash64({', '.join(quote_all(keys))})"
     heavy = (
         df.select(*quote_all(keys))
@@ -79,7 +85,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one or a few rows per key.
 
-    A small table is broadcast. A large one is shuffled, except for its entries for the heavy keys.
+    A table that is measured to be small is broadcast; any other takes `salted_join`.
     Null matches null. `table` is read more than once, so materialize it if it is costly.
     """
     for key in keys:
@@ -87,13 +93,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
             raise TypeError(f"key {key!r} must have the same type in both tables")
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    shuffled = table.hint("merge")
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffle join that spreads the rows of each heavy key over all tasks, and copies its entries to each."""
     is_heavy = heavy_key_filter(rows, keys)
     if is_heavy is None:
-        return join_on(rows, shuffled, keys, how)
-    return join_on(rows.where(~is_heavy), shuffled, keys, how).unionByName(
-        join_on(rows.where(is_heavy), F.broadcast(table.where(is_heavy)), keys, how)
-    )
+        return join_on(rows, table.hint("merge"), keys, how)
+    salts = F.when(is_heavy, compute_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*quote_all(hashable)), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def totals_by_window(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -103,8 +115,18 @@ def totals_by_window(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -
 
 def totals_by_broadcast(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Give each row its group's aggregates. For groups that are known to be few."""
-    totals = materialize(df.groupBy(*quote_all(keys)).agg(*named(**aggregates)))
-    return join_on(df, F.broadcast(totals), keys)
+    return lookup(df, materialize(df.groupBy(*quote_all(keys)).agg(*named(**aggregates))), keys, "inner")
+
+
+def totals_by_salting(df: DataFrame, keys: Sequence[str], spread_by: str, /, **aggregates: str) -> DataFrame:
+    """Give each row its group's aggregates, for groups of any number and size, without running a job first.
+
+    The rows of every group are spread over the tasks by the column `spread_by`, and the totals follow them.
+    """
+    salted = derive(df, _salt=f"pmod(xxhash64({quote(spread_by)}), {compute_partitions(df.sparkSession)})")
+    totals = salted.groupBy(*quote_all(keys)).agg(*named(**aggregates, _salt="collect_set(_salt)"))
+    copies = derive(totals, _salt="explode(_salt)")
+    return join_on(salted, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def per_group(df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, AddTotals], DataFrame]) -> DataFrame:
