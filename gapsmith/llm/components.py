@@ -1,0 +1,42 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gapsmith.functions.columns import named
+from gapsmith.scaling.skew import totals_by_salting
+from gapsmith.scaling.workspace import store
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For the links `a, b`, the rows `node, root` that give every node but the smallest of a component that one.
+
+    The number of steps grows with the logarithm of a component's size, and no step gathers a node's links.
+    """
+    edges = store(links.where("a != b").select(*named(node="greatest(a, b)", root="least(a, b)")).distinct())
+    while not _are_stars(edges):
+        edges = store(_small_star(_large_star(edges)))
+    return edges
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie the larger neighbours of each node to the smallest node around it."""
+    around = totals_by_salting(_both_ways(edges), ["centre"], "other", lowest="min(other)")
+    return around.where("other > centre").select(*named(node="other", root="least(lowest, centre)"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of them."""
+    below = totals_by_salting(edges, ["node"], "root", lowest="min(root)")
+    return below.select(*named(node="if(root = lowest, node, root)", root="lowest")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    around = _both_ways(edges).groupBy("centre").agg(*named(lowest="min(other)", neighbours="count(*)"))
+    return around.where("lowest < centre AND neighbours > 1").count() == 0
