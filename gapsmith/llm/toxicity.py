@@ -27,7 +27,7 @@ from gapsmith.llm.texts import text_of
 from gapsmith.scaling.workspace import store
 
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-_CONTEXT = range(-2, 3)
+_CONTEXTS = {"before": range(-3, 1), "after": range(4)}
 _MIN_LOG_ODDS = 1.0
 _NEWTON_STEPS = 50
 _SPACE = ord(" ")
@@ -63,14 +63,12 @@ def fit_toxicity(
     Rows without a label are left out, and a null text is empty. Without tokens of both classes, the model
     gives every text the smoothed share of toxic examples, which is a half if there are none.
     """
-    labelled = examples.where("toxic IS NOT NULL").select(F.col("toxic").cast("boolean"), text_of())
-    labelled = store(labelled)
+    labelled = store(examples.where("toxic IS NOT NULL").select(F.col("toxic").cast("boolean"), text_of()))
     suspects, _ = _telling_tokens(_count_occurrences(labelled), prior, min_deviance, max_tokens)
     log_odds, background = _telling_tokens(_count_contexts(labelled, list(suspects)), prior, min_deviance, max_tokens)
     model = ToxicityModel(log_odds, background, significance=significance)
 
-    scanned = _scan(labelled.withColumn("copy_of", F.xxhash64("text")), model)
-    scanned = store(scanned.distinct())
+    scanned = store(_scan(labelled.withColumn("copy_of", F.xxhash64("text")), model).distinct())
     model = replace(model, peak_rate=_peak_rate(scanned.where("NOT toxic"), background))
     slope, intercept = _logistic_curve(scanned, model)
     return replace(model, slope=slope, intercept=intercept)
@@ -175,7 +173,10 @@ def _count_occurrences(labelled: DataFrame) -> DataFrame:
 
 
 def _count_contexts(labelled: DataFrame, tokens: list[str]) -> DataFrame:
-    """The distinct contexts of each of `tokens` per class, and under null those of all other tokens."""
+    """The distinct contexts of each of `tokens` per class, and under null those of all other tokens.
+
+    The side that varies less counts, so a word of a template does not gain from the blank beside it.
+    """
     vocabulary, names = pa.array(tokens, pa.string()), pa.array([*tokens, None], pa.string())
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +185,14 @@ def _count_contexts(labelled: DataFrame, tokens: list[str]) -> DataFrame:
             columns = {
                 "token": names.take(_positions_in(vocabulary, words)),
                 "label": batch["toxic"].take(owners_of(offsets)),
-                "context": window_hashes(words, offsets, _CONTEXT),
+                **{side: window_hashes(words, offsets, window) for side, window in _CONTEXTS.items()},
             }
             yield pa.record_batch(columns)
 
     return (
-        labelled.mapInArrow(contexts, "token string, label boolean, context bigint")
+        labelled.mapInArrow(contexts, "token string, label boolean, before bigint, after bigint")
         .groupBy("token", "label")
-        .agg(F.approx_count_distinct("context").alias("n"))
+        .agg(F.least(*map(F.approx_count_distinct, _CONTEXTS)).alias("n"))
         .groupBy("token")
         .agg(*named(clean="sum(if(label, 0, n))", toxic="sum(if(label, n, 0))"))
     )
