@@ -15,11 +15,11 @@ def pack(sizes: Sequence[int], capacity: int, max_fillings: int) -> list[Bin]:
     """Put `sizes`, each from 1 to `capacity`, into as few bins as possible.
 
     The best-fit solution is the first incumbent. The search then fills a bin around the largest item left, in
-    every undominated way that wastes little enough to beat the incumbent. The result is optimal, unless
-    `max_fillings` were looked at first; it is then the best one known, and never worse than best fit.
+    every undominated way that wastes little enough to beat the incumbent. The result is optimal, unless it took
+    `max_fillings` beyond one for each bin; it is then the best one known, and never worse than best fit.
     """
     best, fewest, total = best_fit(sizes, capacity), lower_bound(sizes, capacity), sum(sizes)
-    stock = _Stock(sizes, capacity, max_fillings)
+    stock = _Stock(sizes, capacity, budget=len(best) + max_fillings)
     branches: list[Iterator[Bin]] = []
     bins: list[Bin] = []
     waste = 0
@@ -67,23 +67,26 @@ def lower_bound(sizes: Sequence[int], capacity: int) -> int:
 
 
 class _Stock:
-    """The items not yet packed. Sets of sums are integers in which bit s stands for the sum s."""
+    """The items not yet packed. A set of sizes or sums is an integer in which bit s stands for s."""
 
     def __init__(self, sizes: Sequence[int], capacity: int, budget: int):
         self.capacity, self.budget = capacity, budget
         self.counts = Counter(sizes)
         self.sizes = sorted(self.counts)
+        self._present = sum(1 << size for size in self.sizes)
 
     def take(self, items: Bin) -> None:
         for size in items:
             self.counts[size] -= 1
             if not self.counts[size]:
                 del self.sizes[bisect_left(self.sizes, size)]
+                self._present ^= 1 << size
 
     def put_back(self, items: Bin) -> None:
         for size in items:
             if not self.counts[size]:
                 insort(self.sizes, size)
+                self._present ^= 1 << size
             self.counts[size] += 1
 
     def completions(self, spare: int) -> Iterator[Bin]:
@@ -96,6 +99,7 @@ class _Stock:
         largest = self.sizes[-1]
         room = self.capacity - largest
         if self._left(room, (largest,)):
+            self.budget -= 1
             yield largest, room
             return
         sums = self._subset_sums(room, largest)
@@ -137,12 +141,19 @@ class _Stock:
 
     def _is_dominated(self, largest: int, filling: Bin, waste: int) -> bool:
         """Whether an item outside fits in place of several items that are no larger together, or of a smaller one."""
-        of_several: set[int] = set()
-        for position, size in enumerate(filling):
-            of_several |= {size + other for other in (*of_several, *set(filling[:position]))}
-        gaps = [(low, low + waste) for low in of_several] + [(size + 1, size + waste) for size in {0, *filling}]
-        return any(
-            self._left(self.sizes[index], (largest, *filling))
-            for low, high in gaps
-            for index in range(bisect_left(self.sizes, low), bisect_right(self.sizes, high))
-        )
+        singles = several = 0
+        for size in filling:
+            several |= (several | singles) << size
+            singles |= 1 << size
+        replacements = _raised(several, waste) | (_raised((singles | 1) << 1, waste - 1) if waste else 0)
+        used_up = sum(1 << size for size, n in Counter((largest, *filling)).items() if n == self.counts[size])
+        return bool(replacements & self._present & ~used_up)
+
+
+def _raised(sums: int, most: int) -> int:
+    """Each of the `sums` plus anything from 0 to `most`."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        sums, done = sums | sums << step, done + step
+    return sums
