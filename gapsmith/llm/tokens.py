@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import os
 import string
-from itertools import batched, chain
+import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gapsmith.llm.batches import binary_array, offsets_of, utf8
+from gapsmith.llm.batches import binary_array, utf8
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_FRAGMENTS = 1_000_000
-_TEXTS_PER_CALL = 4096
-_PROBE = "The  CAT's\tdog,\r\n(x)y... É1.5 naïve!! ΟΔΟΣ. J̌A I'll a\x0bb\x0cc 中文。A_b <|x|> "
+_PLAIN_LETTERS = frozenset(letter for letter in map(chr, range(0x500)) if unicodedata.category(letter) == "Ll")
+"""The small letters of the Latin, Greek and Cyrillic scripts, which composing and lowering leave as they are."""
+
+_PROBE = "The  CAT's\tdog,\r\n(x)y... É1.5 naïve!! ΟΔΟΣ. J\u030cA I'll a\x0bb\x0cc 中文。A_b <|x|> "
 
 
 class TokenEncoder:
@@ -24,49 +26,63 @@ class TokenEncoder:
 
     A tokenizer that drops white space and case gives a word the same ids wherever it stands. If a probe shows
     this, texts are cut into words and trailing punctuation, and each distinct fragment is encoded only once.
+    Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added = [token.lower() for token in added]
+        self._model, self._spelling = self._tokenizer.model, self._spelling_of_letters()
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-        self._by_fragment = True
-        probe = [_PROBE, *(f"a{token}b {token.upper()}" for token in added)]
-        self._by_fragment = self.encode(pa.array(probe)) == self._encode_whole(probe)
+        probe = [_PROBE, "".join(sorted(_PLAIN_LETTERS))], [f"a{token}b {token.upper()}" for token in self._added]
+        probe = [pa.array(texts, pa.string()) for texts in probe]
+        self._by_fragment = all(self._encode_by_fragment(texts) == self._encode_whole(texts) for texts in probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as the bytes of little-endian 32-bit numbers."""
-        if not self._by_fragment:
-            return self._encode_whole(texts.to_pylist())
-        fragments, offsets = _fragments(texts, self._may_hold_added_tokens(texts))
-        distinct = fragments.dictionary_encode()
-        ids, id_offsets = utf8(self._encode_once(distinct.dictionary.to_pylist()).take(distinct.indices))
-        return binary_array(ids, id_offsets[offsets])
+        return self._encode_by_fragment(texts) if self._by_fragment else self._encode_whole(texts)
 
-    def _may_hold_added_tokens(self, texts: pa.Array) -> bool:
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        return _id_array(map(self._ids_of_text, texts.to_numpy(False)))
+
+    def _encode_by_fragment(self, texts: pa.Array) -> pa.Array:
         content = utf8(texts)[0].tobytes().lower()
-        return any(token.encode() in content for token in self._added)
-
-    def _encode_once(self, fragments: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        self._known.update(zip(new, self._encode_whole(new).to_pylist()))
-        return pa.array([self._known[fragment] for fragment in fragments], pa.binary())
-
-    def _encode_whole(self, texts: list[str]) -> pa.Array:
-        ids = [
-            encoding.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        return binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+        fragments, offsets = _fragments(texts, verbatim=any(token.encode().lower() in content for token in self._added))
+
+        n_known = min(len(self._known), _REMEMBERED_FRAGMENTS)
+        coded = pa.concat_arrays([self._known[:n_known], fragments]).dictionary_encode()
+        new_ids = _id_array(map(self._ids_of_fragment, coded.dictionary[n_known:].to_numpy(False)))
+        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids[:n_known], new_ids])
+
+        ids, id_offsets = utf8(self._known_ids.take(coded.indices[n_known:]))
+        return binary_array(ids, id_offsets[offsets])
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of_fragment(self, fragment: str) -> list[int]:
+        """A word of plain letters needs neither normalising nor splitting, and goes straight to the model."""
+        if _PLAIN_LETTERS.issuperset(fragment):
+            return [token.id for token in self._model.tokenize(fragment.translate(self._spelling))]
+        return self._ids_of_text(fragment)
+
+    def _spelling_of_letters(self) -> dict[int, str]:
+        """How the model is shown each plain letter; a byte-level one sees its bytes."""
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return {}
+        return {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in _PLAIN_LETTERS}
+
+
+def _id_array(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for more in id_lists:
+        ids += more
+        offsets.append(len(ids))
+    return binary_array(np.array(ids, ID_TYPE), np.array(offsets))
 
 
 def _byte_class(characters: str) -> np.ndarray:
