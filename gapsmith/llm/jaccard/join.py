@@ -1,13 +1,16 @@
 """Groups of near copies, from the blocks of a size-aware join.
 
 Equal sets are joined as one. Within a block, every member is first compared with the block's pivot, which
-connects a family of near copies in linear time. Then the members that are still apart from the pivot are
-compared with all that they are not connected to. So no link that could change a group is left out.
+connects a family of near copies in linear time. Then the strays, which are outside the block's largest group,
+are compared with all that they are not connected to. So no link that could change a group is left out.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,16 @@ from gapsmith.scaling.workspace import store
 _MEMBERS_PER_CELL = 256
 """A larger block is cut into cells, each of which meets the block's strays on its own."""
 
+_PAIRS_PER_MEMBER = 32
+"""With more open pairs than this, further pivots are tried before all of them are compared."""
+
+
+class SimilarPairs(NamedTuple):
+    links: DataFrame
+    """`a, b, similarity` for every two similar leaders, the smaller id first."""
+    copies: DataFrame
+    """`doc_id, leader` for every document whose set equals that of a smaller id; the smallest is the leader."""
+
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None) -> DataFrame:
     """For each document `doc_id, text`: its id, `n_shingles`, and the smallest id it is linked to, `component_id`.
@@ -36,7 +49,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, bou
     rows with the same id are one document with the shingles of them all. Rows without an id cannot be named in a
     link: they give one row of nulls. Other columns are ignored, and no rows give no rows.
     """
-    sets, components = _join(docs, width, threshold, boundary)
+    join = _Join.of(docs, width, threshold, boundary)
+    sets, components = join.sets, join.components().withColumnRenamed("node", "doc_id")
     ids = docs.select(F.col("doc_id").cast("bigint")).distinct()
     known = ids.join(sets.select("doc_id", "size"), "doc_id", "left").join(components, "doc_id", "left")
     n_shingles = "if(doc_id IS NULL, NULL, coalesce(size, 0))"
@@ -45,29 +59,75 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, bou
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, that `near_duplicates` does not link to a smaller id."""
-    _, components = _join(docs, width, threshold, None)
+    dropped = _Join.of(docs, width, threshold).components().selectExpr("node AS doc_id")
     rows = docs.select(whole_row(docs), F.col("doc_id").cast("bigint"))
-    return lookup(rows, components.select("doc_id"), ["doc_id"], "anti").select("row.*")
-
-
-def _join(docs: DataFrame, width: int, similarity: float, boundary: int | None) -> tuple[DataFrame, DataFrame]:
-    """The sets, and the rows `doc_id, root` of the documents that are linked to a smaller id."""
-    if width < 1 or not 0.5 < similarity <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must lie above 0.5 and not above 1")
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    sets = shingle_sets(docs, width, threshold)
-    classes = _equal_sets(sets.where("size(bundles) > 0"))
-    leaders = classes.where("doc_id = leader")
-
-    boundary = size_boundary(leaders, threshold) if boundary is None else boundary
-    members = _with_pivots(block_members(leaders, threshold, boundary))
-    copies = classes.select(*named(a="leader", b="doc_id"))
-    components = connected_components(copies.union(_verified(_pivot_pairs(members), leaders, threshold)))
-
-    late_links = store(_verified(_stray_pairs(members, components), leaders, threshold))
-    if late_links.count():
-        components = connected_components(late_links.union(components))
-    return sets, components.withColumnRenamed("node", "doc_id")
+    return lookup(rows, dropped, ["doc_id"], "anti").select("row.*")
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None) -> SimilarPairs:
+    """Every link behind `near_duplicates`, for inspection. A family of n distinct near copies has up to n²/2."""
+    join = _Join.of(docs, width, threshold, boundary)
+    everyone_apart = derive(_followers(join.members), root="doc_id")
+    pairs = _pivot_pairs(join.members).union(_stray_pairs(_contested(everyone_apart, _open_blocks(everyone_apart))))
+    links = join.verified(pairs.select(*named(a="least(a, b)", b="greatest(a, b)")))
+    return SimilarPairs(links, join.classes.where("doc_id != leader").select("doc_id", "leader"))
+
+
+class _Join(NamedTuple):
+    """The sets of all documents, the `classes` of those that may link, and the block `members` among their leaders."""
+
+    sets: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    threshold: Fraction
+
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, similarity: float, boundary: int | None = None) -> _Join:
+        if width < 1 or not 0.5 < similarity <= 1:
+            raise ValueError("a shingle needs a word, and the threshold must lie above 0.5 and not above 1")
+        threshold = Fraction(similarity).limit_denominator(10_000)
+        sets = shingle_sets(docs, width, threshold)
+        classes = _equal_sets(sets.where("size(bundles) > 0"))
+        leaders = classes.where("doc_id = leader")
+        boundary = size_boundary(leaders, threshold) if boundary is None else boundary
+        return cls(sets, classes, _with_pivots(block_members(leaders, threshold, boundary), "skipped"), threshold)
+
+    def components(self) -> DataFrame:
+        """The rows `node, root` of the documents that are linked to a smaller id."""
+        members, copies = self.members, self.classes.select(*named(a="leader", b="doc_id"))
+        components = connected_components(copies.union(self.verified(_pivot_pairs(members)).select("a", "b")))
+        pairs_before = math.inf
+        for attempt in count():
+            placed = _followers(members).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            placed = store(derive(placed, root="coalesce(root, doc_id)"))
+            blocks = _open_blocks(placed)
+            n_members, n_pairs = blocks.agg(F.sum("n_members"), F.sum("n_pairs")).first()
+            if not n_pairs:
+                return components
+            contested = _contested(placed, blocks)
+            if not _PAIRS_PER_MEMBER * n_members < n_pairs < pairs_before / 2:
+                return self._extended(components, _stray_pairs(contested))
+            members, pairs_before = _with_pivots(contested, f"xxhash64({attempt}, doc_id)"), n_pairs
+            components = self._extended(components, _pivot_pairs(members))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The distinct `pairs` whose whole sets are similar enough. One `a` may be in very many pairs."""
+
+        def side(name: str) -> DataFrame:
+            leaders = self.classes.where("doc_id = leader")
+            return leaders.selectExpr(f"doc_id AS {name}", f"struct(size, bundles, weights) AS set_{name}")
+
+        both = salted_join(store(pairs.distinct()), side("a"), ["a"], "inner").join(side("b"), "b")
+        weights = "map_from_arrays(set_a.bundles, set_a.weights), map_from_arrays(set_b.bundles, set_b.weights)"
+        in_both = f"map_values(map_zip_with({weights}, (bundle, x, y) -> if(x = y, x, 0)))"
+        measured = derive(both, common=f"aggregate({in_both}, 0L, (x, y) -> x + y)", sizes="set_a.size + set_b.size")
+        part, whole = self.threshold.as_integer_ratio()
+        similar = measured.where(f"common * {part + whole} >= sizes * {part}")
+        return similar.select("a", "b", *named(similarity="common / (sizes - common)"))
+
+    def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = store(self.verified(pairs).select("a", "b"))
+        return connected_components(links.union(components)) if links.count() else components
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -77,10 +137,10 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return store(classes.drop("content"))
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members that may have a partner in their block, with its `pivot`: the member that skipped least."""
+def _with_pivots(members: DataFrame, rank: str) -> DataFrame:
+    """The members that may have a partner in their block, with its `pivot`: the member with the lowest `rank`."""
     totals = {
-        "pivot": "min(struct(skipped, size, doc_id, reach, probes))",
+        "pivot": f"min(struct({rank} AS rank, size, doc_id, reach, probes))",
         "n_members": "count(*)",
         "least_size": "min(size)",
         "most_reach": "max(reach)",
@@ -99,35 +159,32 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return followers.select(*named(a="pivot.doc_id", b="doc_id"))
 
 
-def _stray_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The candidates from different components. One of any such two is a stray, outside the pivot's component."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = derive(placed, root="coalesce(root, doc_id)", is_pivot="doc_id = pivot.doc_id").drop("pivot")
+def _followers(members: DataFrame) -> DataFrame:
+    """The members that have yet to be compared with one another."""
+    return members.where("doc_id != pivot.doc_id").drop("pivot")
+
+
+def _open_blocks(placed: DataFrame) -> DataFrame:
+    """The blocks whose members have more than one `root`, with the commonest root and the pairs across roots."""
+    groups = placed.groupBy("block", "root").agg(*named(n="count(*)"))
     totals = named(
-        pivot_root="min(if(is_pivot, root, NULL))",
-        is_open="min(root) != max(root) AND count(*) > 2",
-        n_cells=f"count(*) DIV {_MEMBERS_PER_CELL} + 1",
+        main_root="max_by(root, struct(n, root))",
+        n_members="sum(n)",
+        n_pairs="if(count(*) > 1, (pow(sum(n), 2) - sum(pow(n, 2))) / 2, 0)",
     )
-    placed = store(placed)
-    open_blocks = placed.groupBy("block").agg(*totals).where("is_open")
-    contested = store(salted_join(placed.where("NOT is_pivot"), open_blocks, ["block"], "inner"))
+    return store(groups.groupBy("block").agg(*totals).where("n_pairs > 0"))
+
+
+def _contested(placed: DataFrame, open_blocks: DataFrame) -> DataFrame:
+    blocks = open_blocks.select("block", "main_root", *named(n_cells=f"n_members DIV {_MEMBERS_PER_CELL} + 1"))
+    return store(salted_join(placed, blocks, ["block"], "inner"))
+
 
-    strays = contested.where("root != pivot_root").selectExpr(
+def _stray_pairs(contested: DataFrame) -> DataFrame:
+    """The candidates with different roots. At least one of any such two is a stray."""
+    strays = contested.where("root != main_root").selectExpr(
         "block", "struct(doc_id, size, reach, probes, root) AS stray", "explode(sequence(0, n_cells - 1)) AS cell"
     )
     met = strays.join(derive(contested, cell="pmod(xxhash64(doc_id), n_cells)").hint("merge"), ["block", "cell"])
-    apart = met.where(f"(root = pivot_root OR root < stray.root) AND {_are_candidates('stray')}")
+    apart = met.where(f"(root = main_root OR root < stray.root) AND {_are_candidates('stray')}")
     return apart.select(*named(a="stray.doc_id", b="doc_id"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct `pairs` whose whole sets are similar enough. One `a` may be in very many pairs."""
-
-    def side(name: str) -> DataFrame:
-        return sets.selectExpr(f"doc_id AS {name}", f"struct(size, bundles, weights) AS set_{name}")
-
-    both = salted_join(store(pairs.distinct()), side("a"), ["a"], "inner").join(side("b"), "b")
-    weights = "map_from_arrays(set_a.bundles, set_a.weights), map_from_arrays(set_b.bundles, set_b.weights)"
-    in_both = f"map_values(map_zip_with({weights}, (bundle, x, y) -> if(x = y, x, 0)))"
-    overlap = f"aggregate({in_both}, 0L, (x, y) -> x + y) * {threshold.numerator + threshold.denominator}"
-    return both.where(f"{overlap} >= (set_a.size + set_b.size) * {threshold.numerator}").select("a", "b")

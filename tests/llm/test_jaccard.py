@@ -13,7 +13,7 @@ import pytest
 from gapsmith.llm.components import connected_components
 from gapsmith.llm.jaccard import join
 from gapsmith.llm.jaccard.blocks import size_boundary
-from gapsmith.llm.jaccard.join import drop_near_duplicates, near_duplicates
+from gapsmith.llm.jaccard.join import drop_near_duplicates, near_duplicates, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, table
 
@@ -26,7 +26,7 @@ def smallest_linked(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
+def sets_and_links(rows, width: int, percent: int) -> tuple[dict, list[tuple]]:
     sets = defaultdict(set)
     for doc_id, text in rows:
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
@@ -36,6 +36,11 @@ def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if x and (100 + percent) * len(x & y) >= percent * (len(x) + len(y))
     ]
+    return sets, links
+
+
+def expected_groups(rows, width: int = 5, percent: int = 80) -> list[tuple]:
+    sets, links = sets_and_links(rows, width, percent)
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in smallest_linked(sets, links).items()]
 
 
@@ -64,27 +69,52 @@ def test_families_and_odd_rows(spark, any_limits):
     assert_same_rows(groups, [*expected_groups([*enumerate(texts), *more_rows]), (None, None, None)])
 
 
-@pytest.mark.parametrize("boundary", [0, 9, 10**6], ids=["lists", "both", "subsets"])
-def test_sets_that_all_overlap(spark, boundary):
-    draw = random.Random(boundary)
-    texts = [" ".join(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(1, 14))) for _ in range(300)]
-    groups = near_duplicates(documents(spark, texts), width=1, threshold=0.65, boundary=boundary)
-    expected = expected_groups(enumerate(texts), width=1, percent=65)
+def overlapping(seed: int) -> list[str]:
+    draw = random.Random(seed)
+    return [" ".join(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(1, 14))) for _ in range(300)]
+
+
+def test_groups_of_sets_that_all_overlap(spark):
+    expected = expected_groups(enumerate(overlapping(9)), width=1, percent=65)
     assert 100 < len({root for _, _, root in expected}) < 280
-    assert_same_rows(groups, expected)
+    assert_same_rows(near_duplicates(documents(spark, overlapping(9)), width=1, threshold=0.65, boundary=9), expected)
+
+
+@pytest.mark.parametrize("boundary", [0, 9, 10**6], ids=["lists", "both", "subsets"])
+def test_no_link_is_lost_at_any_boundary(spark, boundary):
+    sets, links = sets_and_links(enumerate(overlapping(boundary)), width=1, percent=65)
+    leaders = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items()}
+    found = similar_pairs(documents(spark, overlapping(boundary)), width=1, threshold=0.65, boundary=boundary)
+    assert_same_rows(found.copies, [(doc_id, leader) for doc_id, leader in leaders.items() if doc_id != leader])
+    assert_same_rows(
+        found.links,
+        [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if (leaders[a], leaders[b]) == (a, b)],
+    )
+
+
+def test_a_pair_whose_only_block_has_a_hopeless_pivot_is_found(spark):
+    common = [f"w{i}" for i in range(16)]
+    # Each short set holds one of the pair's words as its rarest, and can be similar to nothing.
+    short_sets = [f"own{i} {word} x y z" for i, word in enumerate(common)]
+    texts = [" ".join(["a1", "a2", *common]), " ".join(["b1", "b2", *common]), *short_sets]
+    expected = expected_groups(enumerate(texts), width=1)
+    assert expected[1] == (1, 18, 0)
+    assert_same_rows(near_duplicates(documents(spark, texts), width=1, boundary=0), expected)
 
 
 def test_a_large_family_takes_few_comparisons_and_leaves_one_document(spark, monkeypatch):
-    words, compared, verified = prose(150, seed=3).split(), [], join._verified
+    words, compared, verified = prose(150, seed=3).split(), [], join._Join.verified
 
-    def counting(pairs, *arguments):
+    def counting(self, pairs):
         compared.append(pairs.distinct().count())
-        return verified(pairs, *arguments)
+        return verified(self, pairs)
 
-    monkeypatch.setattr(join, "_verified", counting)
+    monkeypatch.setattr(join._Join, "verified", counting)
+    # The excerpts would be the first pivots of the family's blocks, and are similar to none of it.
+    excerpts = [" ".join(words[:100]), " ".join(words[50:])]
     texts = [" ".join([*words[: i % 150], f"edit{i}", *words[i % 150 :]]) for i in range(600)]
-    docs = documents(spark, [None, "other", *texts], (None, texts[0]))
-    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id < 3 OR doc_id IS NULL"))
+    docs = documents(spark, [None, *excerpts, *texts], (None, texts[0]))
+    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id < 4 OR doc_id IS NULL"))
     assert sum(compared) < 20 * len(texts)
 
 
