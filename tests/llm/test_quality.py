@@ -20,7 +20,7 @@ BREAKING = {
     "word_length": " ".join(word * 3 if len(word) > 4 else word for word in WORDS),
     "symbols": GOOD + " " + "#" * 30,
     "few_stop_words": " ".join(word for word in WORDS if len(word) > 4),
-    "repeated_lines": GOOD + f"\n{'x' * 150}" * 5,
+    "repeated_lines": GOOD + ("\n" + " ".join(f"boilerplate{i}" for i in range(20))) * 5,
     "bullet_lines": "\n".join("- " + " ".join(WORDS[at : at + 10]) for at in range(0, 200, 10)),
     "ellipsis_lines": "\n".join(" ".join(WORDS[at : at + 10]) + "… " for at in range(0, 200, 10)),
 }
