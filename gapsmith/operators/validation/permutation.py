@@ -1,11 +1,10 @@
 """Whether a line's gain over guessing the mean could be chance.
 
 Shuffling the target changes neither the baseline nor any leverage, so the leave-one-out error of a
-shuffle follows from a few sums over the rows. A large group is dealt into blocks twice, once for its
-predictor values and independently for its targets, and each block is then shuffled in place as often as
-needed. Every resulting shuffle is uniform over all of the group's rows, yet the rows cross the network
-only once, and the blocks' sums simply add up. The shuffles do share that one deal, which accounts for
-about one part in `block_rows` of their variance.
+shuffle follows from a few sums over the rows. Every shuffle is its own seeded, uniform order of all of
+a group's rows. To spread that work, a group is cut into blocks and the shuffles into turns. In each shuffle
+the blocks deal their targets out afresh, each block puts those it gets in random order, and the blocks' sums
+add up. The deal moves eight bytes per row and shuffle; a group of one block has nothing to move.
 """
 
 from __future__ import annotations
@@ -13,20 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gapsmith.functions.columns import ROW_ID, derive, named, number_literal, quote_all
 from gapsmith.operators.regression.lines import points_on_lines
 from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair, fit_keys, name_pairs, training_points
-from gapsmith.operators.relational import unfold
-from gapsmith.operators.validation.shuffles import Shuffler
-from gapsmith.scaling.numbering import number_rows_by
-from gapsmith.scaling.settings import compute_partitions
+from gapsmith.operators.validation.shuffles import deal_targets, gains_from_sums, sum_blocks
+from gapsmith.scaling.settings import compute_partitions, group_rows
+from gapsmith.scaling.skew import join_on, totals_by_salting
 from gapsmith.scaling.workspace import materialize
 
-BLOCK_ROWS = 8192
+_TARGETS_PER_TURN = 2**22
 _FIT = ["n", "_size", "_sxx", "_syy"]
-_HANDS = ("_points", "_targets")
 
 
 def shuffled_gains(
@@ -35,31 +32,53 @@ def shuffled_gains(
     by: Sequence[str] = (),
     shuffles: int = 2000,
     seed: int = 0,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Per pair and group: `n`, the `real_gain` of the data, and the array `null_gains` of the shuffles.
 
     Gain is the leave-one-out RMSE of the mean minus that of the line. Equal input gives equal shuffles.
+    A row is only four numbers here, so a block holds by default five times the rows of a heavy group.
     """
-    keys = fit_keys(by)
-    group = [*keys, *_FIT]
-    cards = derive(_cards(df, pairs, by, seed), _block=f"pmod(_card.draw, ceil(n / {block_rows}))")
-    piles = materialize(_gather(cards, group))
-    shuffler = Shuffler(shuffles, seed)
-
-    def schema(columns: Sequence[str], array: str) -> StructType:
-        return StructType([*(piles.schema[name] for name in columns), StructField(array, ArrayType(DoubleType()))])
-
-    whole_groups = _paired(piles.where(f"n <= {block_rows}"), group)
-    small = whole_groups.mapInArrow(shuffler.gains_of_whole_groups, schema([*keys, "n"], "_gains"))
-
-    split = piles.where(f"n > {block_rows}")
-    blocks = _paired(split.unionByName(_deal_surplus(split, group, block_rows)), group)
-    sums = _add_arrays(blocks.mapInArrow(shuffler.sum_blocks, schema(group, "_sums")), group, "_sums")
-    large = sums.mapInArrow(shuffler.gains_from_sums, schema([*keys, "n"], "_gains"))
-
-    gains = named(real_gain="_gains[0]", null_gains=f"slice(_gains, 2, {shuffles})")
-    return name_pairs(small.unionByName(large).select(*quote_all(keys), "n", *gains), pairs)
+    keys, partitions = fit_keys(by), compute_partitions(df.sparkSession)
+    group, turn = [*keys, *_FIT], [*keys, *_FIT, "_first"]
+    block_rows = block_rows or 5 * group_rows(df.sparkSession)
+    blocks = materialize(_blocks(df, pairs, by, block_rows))
+
+    def in_turns(blocks: DataFrame) -> DataFrame:
+        per_turn = f"greatest(1, {_TARGETS_PER_TURN} DIV least(n, {block_rows}))"
+        turns = derive(
+            derive(blocks, _first=f"explode(sequence(0, {shuffles - 1}, {per_turn}))"),
+            _shuffles=f"least({per_turn}, {shuffles} - _first)",
+            _stream=f"shiftrightunsigned(xxhash64({seed}L, {', '.join(quote_all(keys))}, _first), 1)",
+        )
+        return turns.repartition(partitions, "_stream", "_block")
+
+    def schema(source: DataFrame, columns: Sequence[str], added: str) -> StructType:
+        return StructType([*(field for field in source.schema if field.name in columns), *StructType.fromDDL(added)])
+
+    whole = derive(in_turns(blocks.where(f"n <= {block_rows}")), _targets="slice(_points, 1, 0)", _counts="array(0L)")
+    with_gains = schema(whole, [*keys, "n", "_first"], "_gains array<double>")
+    gains = whole.mapInArrow(lambda batches: gains_from_sums(sum_blocks(batches)), with_gains)
+
+    split = blocks.where(f"n > {block_rows}")
+    if split.count():
+        sizes = "sort_array(collect_list(struct(_block, size(_points) DIV 4)))"
+        dealers = in_turns(totals_by_salting(split, keys, "_block", _blocks=sizes))
+        dealers = dealers.select("_stream", "_shuffles", "_block", "_points", "_blocks")
+        packet = "_source bigint, _block bigint, _counts array<bigint>, _targets array<double>"
+        packets = dealers.mapInArrow(deal_targets, f"_stream bigint, _shuffles bigint, {packet}")
+        hands = packets.groupBy("_stream", "_block").agg(
+            *named(_packets="sort_array(collect_list(struct(_source, _counts, _targets)))")
+        )
+        dealt = join_on(in_turns(split), hands, ["_stream", "_block"])
+        dealt = derive(dealt, _counts="flatten(_packets._counts)", _targets="flatten(_packets._targets)").drop("_packets")
+        sums = _add_arrays(dealt.mapInArrow(sum_blocks, schema(dealt, turn, "_sums array<double>")), turn, "_sums")
+        gains = gains.unionByName(sums.mapInArrow(gains_from_sums, with_gains))
+
+    turns = gains.groupBy(*quote_all(keys), "n").agg(*named(_turns="sort_array(collect_list(struct(_first, _gains)))"))
+    null_gains = "flatten(transform(_turns._gains, gains -> slice(gains, 2, size(gains))))"
+    tests = turns.select(*quote_all(keys), "n", *named(real_gain="_turns[0]._gains[0]", null_gains=null_gains))
+    return name_pairs(tests, pairs)
 
 
 def judge_gains(gains: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -83,8 +102,8 @@ def permutation_test(
     return judge_gains(shuffled_gains(df, pairs, by, shuffles, seed))
 
 
-def _cards(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], seed: int) -> DataFrame:
-    """Two cards per training row, each with its own random draw: the point (hand 0) and its target (hand 1).
+def _blocks(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], block_rows: int) -> DataFrame:
+    """One row per block of a group, with its `_points` as a flat, sorted array of (x, y, weight, pull).
 
     A point carries what turns its residual into a leave-one-out error under any shuffle. Its squared
     error is its squared residual times its weight. A pivotal point has no weight; its error is the
@@ -92,38 +111,11 @@ def _cards(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], seed: int) -
     """
     weight = "if(x <=> pivot_x, 0D, pow(1 - leverage, -2))"
     pull_on_pivot = "coalesce(try_divide((rest_x_mean - pivot_x) * (x - rest_x_mean), rest_sxx), 0D)"
-    faces = [f"x - x_mean, y - y_mean, {weight}, if(x <=> pivot_x, n / (n - 1), {pull_on_pivot})", "y - y_mean"]
-    hands = [
-        {"_hand": str(hand), "_card": f"struct(xxhash64({seed}L, {hand}, {ROW_ID}) AS draw, array({face}) AS face)"}
-        for hand, face in enumerate(faces)
-    ]
+    point = f"array(x - x_mean, y - y_mean, {weight}, if(x <=> pivot_x, n / (n - 1), {pull_on_pivot}))"
     points = points_on_lines(training_points(df, pairs, [*by, ROW_ID]), fit_keys(by), MIN_TRAINING_ROWS)
-    return unfold(derive(points, _size="n", _sxx="sxx", _syy="syy"), hands, [*fit_keys(by), *_FIT])
-
-
-def _gather(cards: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per block, with the cards of each hand in the order of their draws."""
-    block = quote_all(["_block", *group])
-    hands = {name: f"sort_array(collect_list(if(_hand = {hand}, _card, NULL)))" for hand, name in enumerate(_HANDS)}
-    return cards.repartition(compute_partitions(cards.sparkSession), *block).groupBy(*block).agg(*named(**hands))
-
-
-def _paired(piles: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each block cut down to equally many points and targets, as flat arrays."""
-    piles = derive(piles, _pairs="least(size(_points), size(_targets))").where("_pairs > 0")
-    hands = {name: f"flatten(slice({name}.face, 1, _pairs))" for name in _HANDS}
-    return piles.select(*quote_all(group), "_block", *named(**hands))
-
-
-def _deal_surplus(piles: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
-    """Count the cards that `_paired` cuts off, about one in a hundred, into further blocks that come out even."""
-    surplus = [
-        {"_hand": str(hand), "_cards": f"slice({name}, size({other}) + 1, size({name}))"}
-        for hand, (name, other) in enumerate([_HANDS, reversed(_HANDS)])
-    ]
-    cards = unfold(piles, surplus, group).selectExpr(*quote_all(group), "_hand", "explode(_cards) AS _card")
-    cards = number_rows_by(cards, [*group, "_hand"], ["_card"], "_turn", size_name="_surplus")
-    return _gather(derive(cards, _block=f"ceil(n / {block_rows}) + _turn % ceil(_surplus / {block_rows})"), group)
+    points = derive(points, _size="n", _sxx="sxx", _syy="syy", _block=f"pmod(xxhash64({ROW_ID}), ceil(n / {block_rows}))")
+    block = quote_all([*fit_keys(by), *_FIT, "_block"])
+    return points.groupBy(*block).agg(*named(_points=f"flatten(sort_array(collect_list({point})))"))
 
 
 def _add_arrays(df: DataFrame, keys: Sequence[str], array: str) -> DataFrame:

@@ -12,55 +12,79 @@ from gapsmith.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SMALL_BLOCK = 96
 _ROWS_PER_BATCH = 128
+_DEALING, _SEATING, _ORDERING = range(3)
 
 Batches = Iterator[pa.RecordBatch]
 
 
-class Shuffler:
-    """Shuffles the `targets` of a block over its `points`, a flat array of (x, y, weight, pull)."""
-
-    def __init__(self, shuffles: int, seed: int):
-        self.shuffles, self.seed = shuffles, seed
-        self._small_orders = {}
-
-    def sum_blocks(self, batches: Batches) -> Batches:
-        return _map_rows(batches, ["points", "targets", "block"], "sums", self._sums)
-
-    def gains_from_sums(self, batches: Batches) -> Batches:
-        return _map_rows(batches, ["sums", "size", "sxx", "syy"], "gains", _gains)
-
-    def gains_of_whole_groups(self, batches: Batches) -> Batches:
-        return self.gains_from_sums(self.sum_blocks(batches))
-
-    def _sums(self, points: np.ndarray, targets: np.ndarray, block: int) -> np.ndarray:
-        """The sums of x*y, weight*x*y, pull*y, weight*y*y and weight*x*x, for the true pairing and each shuffle."""
-        points = points.reshape(-1, 4)
-        x, y, weight, pull = points[np.lexsort(points.T[1::-1])].T
-        point_orders, target_orders = self._orders(len(x), block)
-        factors, shuffled = np.stack([x, weight * x, pull]), np.sort(targets)[target_orders].T
-        sums = np.empty((5, self.shuffles + 1))
-        sums[:3, 0], sums[3, 0], sums[4] = factors @ y, weight @ y**2, weight @ x**2
-        sums[:3, 1:] = (factors[:, point_orders].reshape(-1, len(x)) @ shuffled).reshape(3, -1)[:, : self.shuffles]
-        sums[3, 1:] = (weight[point_orders] @ shuffled**2).ravel()[: self.shuffles]
-        return sums.ravel()
-
-    def _orders(self, size: int, block: int) -> list[np.ndarray]:
-        """Random orders of the points and of the targets; every combination of the two is one shuffle.
-
-        Each combination is uniform and any two are independent, so 90 orders estimate a p-value as precisely
-        as 2,000 would. That estimate has heavier tails for tiny blocks, which get one order per shuffle.
-        """
-        if (size, block) in self._small_orders:
-            return self._small_orders[size, block]
-        n_point_orders = 1 if size < _SMALL_BLOCK else math.isqrt(self.shuffles)
-        unshuffled = np.tile(np.arange(size), (n_point_orders + math.ceil(self.shuffles / n_point_orders), 1))
-        random = np.random.default_rng([self.seed, size, block])
-        orders = np.split(random.permuted(unshuffled, axis=1), [n_point_orders])
-        if size < _SMALL_BLOCK and block == 0:
-            self._small_orders[size, block] = orders
-        return orders
+def deal_targets(batches: Batches) -> Batches:
+    """Turn each turn of a block into one packet for every block of its group.
+
+    In each shuffle, a packet's `_counts` of the `_targets` go from the block `_source` to the block `_block`.
+    """
+    for batch in batches:
+        for turn in (batch.slice(row, 1) for row in range(len(batch))):
+            stream, source, shuffles = (turn[name][0].as_py() for name in ("_stream", "_block", "_shuffles"))
+            blocks, sizes = (column.to_numpy() for column in turn["_blocks"][0].values.flatten())
+            place = int(np.searchsorted(blocks, source))
+            counts = np.array([_seats_won(sizes, place, [stream, _SEATING, number]) for number in range(shuffles)])
+
+            targets = np.tile(turn["_points"][0].values.to_numpy()[1::4], (shuffles, 1))
+            hands = np.random.default_rng([stream, _DEALING, source]).permuted(targets, axis=1).ravel()
+            destinations = np.repeat(np.tile(np.arange(len(blocks)), shuffles), counts.ravel())
+            packets = np.split(hands[np.argsort(destinations, kind="stable")], np.cumsum(counts.sum(axis=0))[:-1])
+
+            shared = turn.drop_columns(["_points", "_blocks"]).rename_columns({"_block": "_source"})
+            shared = shared.take(np.zeros(len(blocks), int)).append_column("_block", pa.array(blocks))
+            yield shared.append_column("_counts", pa.array(list(counts.T))).append_column("_targets", pa.array(packets))
+
+
+def sum_blocks(batches: Batches) -> Batches:
+    return _map_rows(batches, ["points", "targets", "counts", "shuffles", "stream", "block"], "sums", _sums)
+
+
+def gains_from_sums(batches: Batches) -> Batches:
+    return _map_rows(batches, ["sums", "size", "sxx", "syy"], "gains", _gains)
+
+
+def _seats_won(sizes: np.ndarray, place: int, seed: Sequence[int]) -> np.ndarray:
+    """How many targets of the block at `place` a uniform shuffle sends to each block.
+
+    All seats are drawn between the first half of the blocks and the second, and so on down to one block.
+    Tasks that share a step share its seed, so their answers fit together without any exchange.
+    """
+    seats, low, high = sizes, 0, len(sizes)
+    while high - low > 1:
+        middle = (low + high) // 2
+        first_half = _draw(np.random.default_rng([*seed, low, high]), seats, sizes[low:middle].sum())
+        seats, low, high = (first_half, low, middle) if place < middle else (seats - first_half, middle, high)
+    return seats
+
+
+def _draw(random: np.random.Generator, seats: np.ndarray, wanted: int) -> np.ndarray:
+    """A hypergeometric draw of any size. Every correction treats all seats alike, so the draw is uniform."""
+    taken = np.zeros_like(seats)
+    while missing := wanted - taken.sum():
+        pool = seats - taken if missing > 0 else taken
+        taken = taken + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+    return taken
+
+
+def _sums(points: np.ndarray, dealt: np.ndarray, counts: np.ndarray, shuffles: int, stream: int, block: int) -> np.ndarray:
+    """The sums of x*y, weight*x*y, pull*y, weight*y*y and weight*x*x, for the true pairing and each shuffle.
+
+    `points` is a flat array of (x, y, weight, pull). A block that is a whole group is dealt nothing.
+    """
+    x, y, weight, pull = points.reshape(-1, 4).T
+    targets = np.tile(y, (1 + shuffles, 1))
+    if len(dealt):
+        shuffle_of = np.repeat(np.arange(len(counts)) % shuffles, counts)
+        targets[1:] = dealt[np.argsort(shuffle_of, kind="stable")].reshape(shuffles, -1)
+    np.random.default_rng([stream, _ORDERING, block]).permuted(targets[1:], axis=1, out=targets[1:])
+    linear = np.stack([x, weight * x, pull]) @ targets.T
+    squares = np.square(targets, out=targets) @ weight.copy()
+    return np.concatenate([linear.ravel(), squares, np.full(len(targets), weight @ x**2)])
 
 
 def _gains(sums: np.ndarray, n: int, sxx: float, syy: float) -> np.ndarray:

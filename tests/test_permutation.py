@@ -80,3 +80,33 @@ def test_shuffles_depend_on_the_seed_but_not_on_partitioning(spark, block_rows):
     first = null_gains(df.coalesce(1), seed=0)
     assert null_gains(df.repartition(5), seed=0) == pytest.approx(first, abs=1e-12)
     assert null_gains(df, seed=1) != pytest.approx(first, abs=1e-12)
+
+
+def plain_gains(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Like `brute_force.gains_of`, through leverages, for groups too large to refit."""
+    x, targets = x - x.mean(), targets - targets.mean(axis=1, keepdims=True)
+    errors = (targets - np.outer(targets @ x / (x @ x), x)) / (1 - 1 / len(x) - x**2 / (x @ x))
+    return targets.std(axis=1) * len(x) / (len(x) - 1) - np.sqrt((errors**2).mean(axis=1))
+
+
+@pytest.mark.parametrize(("rows", "block_rows", "seed"), [(8200, None, 0), (8200, 8192, 0), (900, 200, 1), (900, 70, 2)])
+def test_a_heavy_tailed_target_meets_every_row(spark, rows, block_rows, seed):
+    rng = np.random.default_rng(seed)
+    x, y = rng.integers(20, 70, rows).astype(float), rng.normal(60_000, 9000, rows)
+    x[2080 % rows], y[2080 % rows] = 32, 5e7
+    real = plain_gains(x, y[None])[0]
+    null = np.concatenate([plain_gains(x, rng.permuted(np.tile(y, (1000, 1)), axis=1)) for _ in range(6)])
+
+    df = from_array(spark, np.column_stack([x, y]), ["x", "y"])
+    gains = shuffled_gains(df, PAIR, seed=seed, block_rows=block_rows).first()
+    assert gains.real_gain == pytest.approx(real) and len(set(gains.null_gains)) == 2000
+    assert np.mean(gains.null_gains >= real) == pytest.approx(np.mean(null >= real), abs=0.04)
+    assert np.mean(gains.null_gains) == pytest.approx(null.mean(), abs=4 * null.std() / np.sqrt(1500))
+
+
+def test_blocks_of_two_rows_reach_all_permutations_equally_often(spark):
+    x, y = map(np.array, ([21.0, 25, 32, 38, 44], [40.1, 38.2, 52.9, 47.3, 66.0]))
+    gains = shuffled_gains(from_array(spark, np.column_stack([x, y]), ["x", "y"]), PAIR, shuffles=6000, block_rows=2)
+    possible = brute_force.gains_of(x, np.array(list(permutations(y))))
+    times = np.bincount(np.abs(np.subtract.outer(gains.first().null_gains, possible)).argmin(axis=1), minlength=120)
+    assert ((times - 50) ** 2 / 50).sum() < 175
