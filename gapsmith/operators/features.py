@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapsmith.functions.columns import array_literal, derive, quote
-
-MAX_CATEGORIES = 10_000
-"""Every category becomes a column, so a column with more of them is refused."""
+from gapsmith.functions.columns import derive, quote, text_literal
+from gapsmith.scaling.numbering import number_rows
+from gapsmith.scaling.skew import lookup
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -22,27 +21,21 @@ class OneHotEncoding:
     """The sorted categories of a column. A missing, unseen or dropped category sets no indicator."""
 
     column: str
-    categories: Sequence[str]
-    drop_first: bool = False
+    places: DataFrame
+    """Each `_category` with the `_place` of its indicator, from 1; that of a dropped category is 0."""
+    width: int
 
     @classmethod
     def fit(cls, df: DataFrame, column: str, drop_first: bool = False) -> OneHotEncoding:
-        values = df.selectExpr(f"string({quote(column)}) AS category").where("category IS NOT NULL").distinct()
-        categories = [row.category for row in values.orderBy("category").limit(MAX_CATEGORIES + 1).collect()]
-        if len(categories) > MAX_CATEGORIES:
-            raise ValueError(f"{column!r} has over {MAX_CATEGORIES} categories, too many for one column each")
-        return cls(column, categories, drop_first)
-
-    @property
-    def encoded(self) -> Sequence[str]:
-        """The categories that have an indicator."""
-        return self.categories[1:] if self.drop_first else self.categories
+        values = df.selectExpr(f"string({quote(column)}) AS _category").where("_category IS NOT NULL").distinct()
+        places = derive(number_rows(values, ["_category"], "_place"), _place=f"int(_place - {int(drop_first)})")
+        return cls(column, places, places.where("_place > 0").count())
 
     @property
     def indicator_columns(self) -> list[str]:
         """`<column>_<category>`, with added underscores where Spark would confuse two names or see a variable."""
         names: dict[str, str] = {}
-        for category in self.encoded:
+        for _, category in sorted(self.places.where("_place > 0").select("_place", "_category").collect()):
             name = f"{self.column}_{category}".replace("${", "$_{")
             while name.casefold() in names:
                 name += "_"
@@ -50,25 +43,22 @@ class OneHotEncoding:
         return list(names.values())
 
     def with_indicators(self, df: DataFrame) -> DataFrame:
-        """Add one column of zeros and ones per encoded category."""
-        indicators = {name: f"int(_place = {place})" for place, name in enumerate(self.indicator_columns, 1)}
-        return derive(self._with_place(df), **indicators).drop("_place")
+        """Add one column of zeros and ones per encoded category. For very many, prefer `with_flags`."""
+        indicators = [f"int(_place = {place}) AS {quote(name)}" for place, name in enumerate(self.indicator_columns, 1)]
+        return self._with_place(df).selectExpr("*", *indicators).drop("_category", "_place", "_seen")
 
     def with_flags(self, df: DataFrame) -> DataFrame:
         """Add the indicators as one text `<column>_flags`, the `indicator` that is set, and `seen`."""
-        width, value = len(self.encoded), f"string({quote(self.column)})"
-        flags = f"if(_place = 0, repeat('0', {width}), rpad(lpad('1', _place, '0'), {width}, '0'))"
-        seen = F.array_contains(array_literal(list(self.categories), "string"), F.expr(value))
         added = {
-            f"{self.column}_flags": F.expr(flags),
-            "indicator": F.when(F.expr("_place > 0"), F.concat(F.lit(f"{self.column}_"), F.expr(value))),
-            "seen": F.coalesce(seen, F.lit(False)),
+            f"{self.column}_flags": f"rpad(lpad('1', _place, '0'), {self.width}, '0')",
+            "indicator": f"if(_place > 0, concat({text_literal(self.column + '_')}, _category), NULL)",
+            "seen": "_seen",
         }
-        return self._with_place(df).withColumns(added).drop("_place")
+        return derive(self._with_place(df), **added).drop("_category", "_place", "_seen")
 
     def _with_place(self, df: DataFrame) -> DataFrame:
-        place = F.array_position(array_literal(list(self.encoded), "string"), F.expr(f"string({quote(self.column)})"))
-        return df.withColumn("_place", F.coalesce(place.cast("int"), F.lit(0)))
+        placed = lookup(derive(df, _category=f"string({quote(self.column)})"), self.places, ["_category"])
+        return derive(placed, _seen="_place IS NOT NULL", _place="coalesce(_place, 0)")
 
 
 def one_hot(df: DataFrame, column: str, drop_first: bool = False) -> DataFrame:

@@ -142,9 +142,11 @@ def test_indicators_are_zero_for_missing_unseen_and_dropped_categories(spark):
     assert [row[2:] for row in sorted(encoding.with_indicators(df).collect())] == [(1,), (0,), (0,), (0,)]
 
 
-def test_a_column_of_identifiers_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="too many"):
-        features.one_hot(spark.range(features.MAX_CATEGORIES + 1), "id")
+def test_any_number_of_categories_can_be_encoded(spark):
+    df = spark.range(10_500).selectExpr("id", "format_string('%05d', id) AS code")
+    flagged = features.OneHotEncoding.fit(df.where("id < 10400"), "code", drop_first=True).with_flags(df)
+    right = "length(code_flags) = 10399 AND instr(code_flags, '1') = if(seen, id, 0) AND seen = (id < 10400)"
+    assert flagged.where(right).count() == 10_500
 
 
 def test_days_since_the_earliest_timestamp_have_fractions(spark):
