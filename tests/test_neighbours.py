@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from gapsmith.operators.imputation import donor_search
 from gapsmith.operators.imputation.neighbours import approx_impute_knn, impute_knn
 from gapsmith.operators.imputation.tiles import cut_tiles, place
 from gapsmith.scaling.settings import GROUP_ROWS
@@ -51,6 +52,24 @@ def test_exact_fills_across_several_layers_of_tiles(spark):
         assert_same_rows(impute_knn(from_array(spark, values, COLUMNS[:3]), COLUMNS[:3]), expected_fills(values, 3))
 
 
+def test_probes_per_receiver_stay_flat_when_donors_sit_on_round_values(spark, monkeypatch):
+    probed, probe = [], donor_search._TiledSearch._probe
+
+    def counting(search, donors, probes):
+        probed.append(probes.count())
+        return probe(search, donors, probes)
+
+    monkeypatch.setattr(donor_search._TiledSearch, "_probe", counting)
+    for n_donors in (10_000, 40_000):
+        rng, rows = np.random.default_rng(n_donors), n_donors + 200
+        values = np.column_stack([rng.integers(20, 70, rows), rng.normal(6e4, 9e3, rows), 1e5 * rng.integers(0, 5, rows)])
+        values[:200] += np.nan, 0, 1
+        probed.clear()
+        with session_settings(spark, {GROUP_ROWS: "500"}):
+            assert_same_rows(impute_knn(from_array(spark, values, COLUMNS[:3]), COLUMNS[:3]), expected_fills(values, 3))
+        assert 200 <= sum(probed) < 1.2 * 200
+
+
 def test_groups_keep_to_themselves(spark, any_limits):
     values = lumpy_values(400, seed=2)
     group = np.where(np.arange(400) < 150, -1, np.arange(400) % 80)
