@@ -25,6 +25,8 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", help="run the whole analysis on a folder of CSV files of people")
     analyse.add_argument("folder")
     analyse.add_argument("--null-tokens", nargs="*", default=NULL_TOKENS, help="the texts that mean missing")
+    analyse.add_argument("--by-position", action="store_true", help="take the fields in order, whatever the header says")
+    analyse.add_argument("--quoted-line-breaks", action="store_true", help="let a quoted field run over several lines")
 
     for command in (run, analyse):
         command.add_argument("--output", required=True, help="the folder for the result and the job's other outputs")
@@ -41,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     output = OutputFolder(spark, options.command, options.output)
     if options.command == "analyse":
-        result = analyse_files(options.folder, output, options.null_tokens)
+        dialect = {name: getattr(options, name) for name in ("null_tokens", "by_position", "quoted_line_breaks")}
+        result = analyse_files(options.folder, output, **dialect)
     else:
         job = JOBS[options.job]
         has_outputs = "output_dir" in inspect.signature(job).parameters

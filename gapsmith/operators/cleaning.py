@@ -76,14 +76,20 @@ def clean_cells(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     return standardize_codes(parse_dates(clean_numbers(df, spec.numbers), spec.dates), spec.codes)
 
 
-def clean_table(df: DataFrame, spec: CleaningSpec, key: str) -> DataFrame:
-    """Drop exact copies of raw records, clean the cells, and merge the records of each key.
+def clean_table(
+    df: DataFrame,
+    spec: CleaningSpec,
+    key: str,
+    record: Sequence[str] | None = None,
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Drop rows that are exact copies in the columns `record`, clean the cells, and merge the records of each key.
 
     This takes a single shuffle. Copies that have a key vanish in the merge anyway, and those
-    without one are merged on their raw text.
+    without one are merged on their raw text. The aggregates `totals` do see the copies.
     """
-    raw_record = f"if({quote(key)} IS NULL, struct({', '.join(quote_all(data_columns(df)))}), NULL)"
-    return coalesce_records(clean_cells(derive(df, _raw=raw_record), spec), key, keyless_by="_raw")
+    raw_record = f"if({quote(key)} IS NULL, struct({', '.join(quote_all(data_columns(df, record)))}), NULL)"
+    return coalesce_records(clean_cells(derive(df, _raw=raw_record), spec), key, keyless_by="_raw", totals=totals)
 
 
 def outcome(raw: str, cleaned: str) -> str:

@@ -5,7 +5,7 @@ Values are compared exactly and null equals null. "First" always means the lowes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,16 +90,24 @@ def _slotted_cell(field: T.StructField) -> dict[str, str]:
 
 
 def coalesce_records(
-    df: DataFrame, key: str, *, keyless_by: str = ROW_ID, conflicts_as: str | None = None, on_conflict: str = "first"
+    df: DataFrame,
+    key: str,
+    *,
+    keyless_by: str = ROW_ID,
+    conflicts_as: str | None = None,
+    on_conflict: str = "first",
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Merge the records of each key: every column takes its first known value, and `row_id` the lowest.
 
     Rows without a key merge only if they agree in the column `keyless_by`, so by default they stay
     separate and spread over all tasks. `conflicts_as` names an array of the columns whose known values
-    disagree; with `on_conflict="error"` any disagreement fails the job. Also works on a stream.
+    disagree; with `on_conflict="error"` any disagreement fails the job. `totals` are further aggregates
+    over each key's records. Also works on a stream.
     """
     if on_conflict not in ("first", "error"):
         raise ValueError("on_conflict must be 'first' or 'error'")
+    totals = totals or {}
     columns = [name for name in data_columns(df) if name not in (key, keyless_by)]
     firsts = {name: f"min_by({quote(name)}, if({quote(name)} IS NULL, NULL, {ROW_ID}))" for name in columns}
     disputed = ", ".join(
@@ -108,11 +116,11 @@ def coalesce_records(
     checks = {"_conflicts": f"array_compact(array({disputed}))"} if conflicts_as or on_conflict == "error" else {}
 
     entity = named(_keyless=f"if({quote(key)} IS NULL, {quote(keyless_by)}, NULL)")
-    merged = df.groupBy(quote(key), *entity).agg(*named(row_id=f"min({ROW_ID})", **firsts, **checks))
+    merged = df.groupBy(quote(key), *entity).agg(*named(row_id=f"min({ROW_ID})", **firsts, **checks, **totals))
     if on_conflict == "error":
         message = f"concat('records of ', string({quote(key)}), ' disagree about ', string(_conflicts))"
         merged = merged.where(f"assert_true(size(_conflicts) = 0, {message}) IS NULL")
-    kept = quote_all(name for name in df.columns if name in (ROW_ID, key, *columns))
+    kept = quote_all([*(name for name in df.columns if name in (ROW_ID, key, *columns)), *totals])
     return merged.select(*kept, *(named(**{conflicts_as: "_conflicts"}) if conflicts_as else []))
 
 

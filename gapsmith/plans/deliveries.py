@@ -1,7 +1,7 @@
 """The end-to-end jobs, from delivered CSV files of person records to published tables and reports.
 
 `ingest_files`, `publish_files` and `analyse_files` work on any folder of such files. The jobs that take
-a data folder first restore the files from the archive table `people_lines`.
+a data folder first restore the files from the archive table `people_lines`, whose fields are in a fixed order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapsmith.functions.columns import ROW_ID, named, text_literal
 from gapsmith.operators import distributions, duplicates, missingness, profiling, quality, statistics
-from gapsmith.operators.cleaning import clean_cells, cleaning_outcomes
+from gapsmith.operators.cleaning import clean_cells, clean_table, cleaning_outcomes
 from gapsmith.operators.imputation.comparison import compare_imputers
 from gapsmith.operators.imputation.confidence import rate_rules
 from gapsmith.operators.imputation.rules import flags_of, imputation_impact
@@ -22,12 +22,13 @@ from gapsmith.operators.publishing import Publication, publish_artifacts
 from gapsmith.operators.regression import categorical, lines, polynomials
 from gapsmith.operators.validation import holdout, masking, permutation
 from gapsmith.plans import people
-from gapsmith.scaling.workspace import materialize, run_together
+from gapsmith.scaling.workspace import run_together, store
 from gapsmith.sources.deliveries import NULL_TOKENS, csv_scan, restore_files
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import PERSON_RECORD, read_table
 
 _SOURCE_LABELS = ("file_name", "record_no", *people.LABELS)
+_HEADER_ALIASES = {"ID": people.KEY, "Name": "full_name"}
 _ONE_IN_EVERY_WITHHELD = 10
 
 Reports = dict[str, Callable[[], DataFrame]]
@@ -37,37 +38,49 @@ class Stages(NamedTuple):
     """The tables that a delivery passes through."""
 
     raw: DataFrame
-    cleaned: DataFrame
     merged: DataFrame
     published: Publication
 
+    @property
+    def cleaned(self) -> DataFrame:
+        return clean_cells(duplicates.drop_duplicates(self.raw, people.FIELDS), people.CLEANING)
 
-def ingest_files(folder: str, output: OutputFolder, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
-    """Read delivered files into the table "records", and their malformed lines into "quarantine"."""
-    delivery = csv_scan(output.spark, folder, PERSON_RECORD, null_tokens)
-    return output.write_all(records=delivery.records, quarantine=delivery.quarantine)["records"]
 
+def ingest_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
+    """Read delivered files into the table "records", and their malformed lines into "quarantine".
 
-def publish_files(folder: str, output: OutputFolder, null_tokens: Collection[str] = NULL_TOKENS) -> Stages:
+    Reports each file's counts and columns as "files". `dialect` holds options of `csv_scan`.
+    """
+    delivery = csv_scan(output.spark, folder, PERSON_RECORD, aliases=_HEADER_ALIASES, identifiers=[people.KEY], **dialect)
+    return output.write_all(**delivery._asdict())["records"]
+
+
+def publish_files(folder: str, output: OutputFolder, **dialect) -> Stages:
     """Ingest, clean, merge, fill and publish delivered files. Reports "conflicts" and "checks".
 
     Out-of-range values are reported, but stay in the table and in the fits.
     """
-    raw = ingest_files(folder, output, null_tokens)
-    cleaned = materialize(clean_cells(duplicates.drop_duplicates(raw, people.FIELDS), people.CLEANING))
-    merged = materialize(duplicates.coalesce_records(cleaned, people.KEY))
-    checks = quality.validate_table(_fields(merged), people.RANGE_RULES, people.KEY)
-    steps = {
-        "conflicts": lambda: output.write("conflicts", duplicates.key_conflicts(_fields(cleaned), people.KEY)),
-        "checks": lambda: output.write("checks", checks),
-        "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output),
-    }
-    return Stages(raw, cleaned, merged, run_together(output.spark, steps)["published"])
+    raw = ingest_files(folder, output, **dialect)
+
+    def merge_and_publish() -> Stages:
+        merged = store(clean_table(raw, people.CLEANING, people.KEY, people.FIELDS))
+        checks = quality.validate_table(_fields(merged), people.RANGE_RULES, people.KEY)
+        steps = {
+            "checks": lambda: output.write("checks", checks),
+            "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output),
+        }
+        return Stages(raw, merged, run_together(output.spark, steps)["published"])
+
+    # Copies of a record add no value to a conflict, so they need not be dropped first.
+    def report_conflicts() -> DataFrame:
+        return output.write("conflicts", duplicates.key_conflicts(clean_cells(_fields(raw), people.CLEANING), people.KEY))
+
+    return run_together(output.spark, {"stages": merge_and_publish, "conflicts": report_conflicts})["stages"]
 
 
-def analyse_files(folder: str, output: OutputFolder, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
+def analyse_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
     """`publish_files`, and then every report, each as "reports/<section>/<report>". Returns their list and sizes."""
-    stages = publish_files(folder, output, null_tokens)
+    stages = publish_files(folder, output, **dialect)
     register = _fields(stages.merged)
     sections = {
         "assess": _assessment_reports(register),
@@ -155,16 +168,16 @@ def ingest_people_csv(
 ) -> DataFrame:
     """Read the delivered CSV files into a raw table, keeping record order and setting malformed lines aside."""
     output = OutputFolder(spark, "ingest_people_csv", output_dir)
-    return ingest_files(_restore(data_dir, output), output, null_tokens).drop(ROW_ID)
+    return ingest_files(_restore(data_dir, output), output, null_tokens=null_tokens, by_position=True).drop(ROW_ID)
 
 
 def csv_to_published_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the delivered CSV files through cleaning, merging, checks and tagged imputation to published CSV."""
     output = OutputFolder(spark, "csv_to_published_people", output_dir)
-    return publish_files(_restore(data_dir, output), output).published.filled.drop(ROW_ID)
+    return publish_files(_restore(data_dir, output), output, by_position=True).published.filled.drop(ROW_ID)
 
 
 def full_people_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile, clean, merge, describe, model, impute, publish and assess the delivered CSV files in one go."""
     output = OutputFolder(spark, "full_people_analysis", output_dir)
-    return analyse_files(_restore(data_dir, output), output)
+    return analyse_files(_restore(data_dir, output), output, by_position=True)

@@ -1,4 +1,4 @@
-"""Delivered CSV files: one record per line, dirty fields, and some lines that are not records at all.
+"""Delivered CSV files: differing columns, dirty fields, and some lines that are not records at all.
 
 Later steps need to know which record came first, and whoever sent a file needs to know which of
 its lines were refused. Spark's CSV reader gives neither and quietly repairs broken quoting, so the
@@ -10,20 +10,20 @@ whose parts, in name order, make up the file.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapsmith.functions.columns import ROW_ID, derive, named, over, quote, text_literal
+from gapsmith.functions.columns import ROW_ID, array_literal, derive, named, over
 from gapsmith.functions.numbers import whole_number
 from gapsmith.scaling.numbering import number_rows
-from gapsmith.scaling.skew import lookup
-from gapsmith.scaling.workspace import materialize
+from gapsmith.scaling.skew import fits_broadcast, lookup
+from gapsmith.scaling.workspace import materialize, store
+from gapsmith.sources.csv_lines import SPLIT, join_quoted_lines, read_lines, split_fields, stored_uri, unquoted
 from gapsmith.sources.storage import absolute_path
-from gapsmith.sources.typed_csv import DOUBLED_QUOTES
 
 # What spreadsheets, databases and statistics packages write for a missing value.
 NULL_TOKENS = (
@@ -47,8 +47,7 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_SPLIT = ["_path", "_offset"]
+_INTEGER = r"\A[+-]?[0-9]+\z"
 _ROW_IDS_PER_SPLIT = 2**32
 
 
@@ -57,6 +56,8 @@ class Delivery(NamedTuple):
     """`row_id` (by file name, then line), `file_name`, `record_no` from 1, and the declared fields."""
     quarantine: DataFrame
     """`file_name`, `line_no`, `line_text` and `reason` for each malformed line."""
+    files: DataFrame
+    """Each `file_name` with `n_records`, `n_quarantined`, `absent_columns`, `unknown_columns`, or as `skipped`."""
 
 
 def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -72,68 +73,139 @@ def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists") ->
 
 
 def csv_scan(
-    spark: SparkSession, folder: str, schema: T.StructType | str, null_tokens: Collection[str] = NULL_TOKENS
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType | str,
+    null_tokens: Collection[str] = NULL_TOKENS,
+    *,
+    aliases: Mapping[str, str] | None = None,
+    by_position: bool = False,
+    identifiers: Collection[str] = (),
+    quoted_line_breaks: bool = False,
 ) -> Delivery:
-    """Read a folder of headed CSV files into numbered records and quarantined lines.
+    """Read a folder of headed CSV files into numbered records, quarantined lines and a report per file.
 
-    Headers and empty lines are skipped. A line with too many fields, an unclosed quote or text after
-    a closing quote is quarantined; absent trailing fields are null. Nothing is trimmed. A field is
-    null if it is empty, is one of `null_tokens`, or does not fit its declared type. Pass other
-    tokens where "NA" is a real value.
+    Columns are bound by their names in each file's header, whatever the case, spaces and punctuation;
+    `aliases` maps further header names to declared ones. Absent columns are null and unknown ones are dropped.
+    With `by_position` the header is ignored. A declared column replaces an added one of the same name.
+
+    Empty lines are skipped. A line with too many fields, an unclosed quote or text after a closing quote is
+    quarantined, as is all of a file without any known column. Absent trailing fields are null. With
+    `quoted_line_breaks` an open quote runs on into the next line instead, at the cost of shuffling the lines.
+
+    Nothing is trimmed. A field is null if it is empty, is one of `null_tokens`, or does not fit its declared
+    type. Pass other tokens where "NA" is a real value. Integers may have a sign, except the `identifiers`.
     """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    lines = _number_lines(_read_splits(spark, folder, len(fields)), absolute_path(spark, folder)).where("line_no > 1")
-
-    as_text = ", ".join(f"{quote(name)} string" for name in fields.names)
-    records = (
-        lines.where("_is_record")
-        .withColumn("_fields", F.from_csv("line_text", as_text, DOUBLED_QUOTES))
-        .select(ROW_ID, "file_name", "record_no", *(_typed_field(field, null_tokens) for field in fields))
+    root, (lines, skipped) = absolute_path(spark, folder), read_lines(spark, folder)
+    lines = join_quoted_lines(lines) if quoted_line_breaks else lines
+    lines = derive(lines, line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+
+    if by_position:
+        lines, scattered = derive(lines, _width=str(len(fields))), quoted_line_breaks
+    else:
+        lines = store(lines) if quoted_line_breaks else lines
+        headers = materialize(_bind_headers(lines, root, fields.names, aliases or {}))
+        widths = headers.select("_path", "_width")
+        lines, scattered = lookup(lines, widths, ["_path"]), quoted_line_breaks or not fits_broadcast(widths)
+    lines = _check_lines(lines.repartition(*SPLIT) if scattered else lines)
+
+    splits = _number_splits(lines, root)
+    if by_position:
+        nothing = "CAST(array() AS array<string>)"
+        splits = derive(splits, _places=f"sequence(0, {len(fields) - 1})", absent_columns=nothing, unknown_columns=nothing)
+    else:
+        splits = materialize(splits.join(headers.drop("_width"), "_path"))
+    lines = _number_lines(lines, splits).where("line_no > 1")
+
+    added = [name for name in (ROW_ID, "file_name", "record_no") if name not in fields.names]
+    typed = (_typed_field(field, place, null_tokens, field.name in identifiers) for place, field in enumerate(fields))
+    reason = """CASE WHEN _width = 0 THEN 'no known column' WHEN _fields IS NULL THEN 'broken quoting'
+        ELSE 'too many fields' END"""
+    return Delivery(
+        records=lines.where("_is_record").select(*added, *typed),
+        quarantine=lines.where("line_text != ''").select("file_name", "line_no", "line_text", *named(reason=reason)),
+        files=_report_files(splits, skipped, root),
     )
-    reason = F.when(_has_fields(at_most=None), "too many fields").otherwise("broken quoting")
-    refused = lines.where("NOT _is_record AND line_text != ''")
-    return Delivery(records, refused.select("file_name", "line_no", "line_text", reason.alias("reason")))
 
 
-def _has_fields(at_most: int | None) -> Column:
-    further = "*" if at_most is None else f"{{0,{at_most - 1}}}"
-    return F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}+\z")
+def _bind_headers(lines: DataFrame, root: str, declared: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """For each `_path`, the `_places` of the declared columns in its delivery's header, and that header's `_width`."""
+
+    def key(name: Column) -> Column:
+        return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
+
+    def place(column: str) -> Column:
+        spellings = [column, *(alias for alias, target in aliases.items() if target == column)]
+        matches = [F.array_position("_names", column), *(F.array_position("_keys", key(F.lit(s))) for s in spellings)]
+        return F.coalesce(*map(F.nullifzero, matches)).cast("int") - 1
+
+    firsts = lines.where("_offset = 0").groupBy("_path").agg(*named(_first="min_by(line_text, _line)"))
+    firsts = firsts.withColumn("file_name", _delivery_name("_path", root))
+    headers = (
+        derive(firsts, _header=f"first(_first) {over(['file_name'], '_path')}")
+        .withColumn("_names", F.transform(split_fields(F.col("_header")), unquoted))
+        .withColumn("_keys", F.transform("_names", key))
+        .withColumn("_places", F.array(*map(place, declared)))
+        .withColumn("_declared", array_literal(list(declared), "string"))
+    )
+    return headers.select(
+        *("_path", "_places"),
+        *named(
+            _width="if(size(array_compact(_places)) > 0, size(_names), 0)",
+            absent_columns="filter(_declared, (name, place) -> _places[place] IS NULL)",
+            unknown_columns="filter(_names, (name, place) -> NOT array_contains(array_compact(_places), place))",
+        ),
+    )
 
 
-def _typed_field(field: T.StructField, null_tokens: Collection[str]) -> Column:
-    raw = f"_fields.{quote(field.name)}"
-    text = F.expr(f"if({raw} IN ({', '.join(map(text_literal, ['', *null_tokens]))}), NULL, {raw})")
-    value = whole_number(text) if isinstance(field.dataType, T.IntegralType) else text
-    return value.try_cast(field.dataType).alias(field.name)
+def _typed_field(field: T.StructField, place: int, null_tokens: Collection[str], is_identifier: bool) -> Column:
+    text = unquoted(F.get("_fields", F.get("_places", place)))
+    if is_identifier:
+        value = whole_number(text)
+    else:
+        value = F.when(text.rlike(_INTEGER), text) if isinstance(field.dataType, T.IntegralType) else text
+    return F.when(~text.isin("", *null_tokens), value).try_cast(field.dataType).alias(field.name)
 
 
-def _read_splits(spark: SparkSession, folder: str, n_fields: int) -> DataFrame:
-    """Every line, with counters `_line` and `_record` that run without gaps within its file split.
+def _check_lines(lines: DataFrame) -> DataFrame:
+    """Store the `_fields` of records and the text of other lines, with a gapless counter `_record` per split.
 
-    Each task counts for itself, moving its records together for the second count, so no line is shuffled.
+    Each split must lie in one task, which counts for itself by moving its records together.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    lines = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    lines = derive(lines, _is_record="line_text != '' AND coalesce(array_size(_fields) <= _width, false)")
+    lines = derive(lines, line_text="if(_is_record, '', line_text)")
+    records_together = lines.sortWithinPartitions(F.expr("if(_is_record, _line, -1)"))
+    return store(derive(records_together, _record="monotonically_increasing_id()"))
+
+
+def _report_files(splits: DataFrame, skipped: Sequence[str], root: str) -> DataFrame:
+    read = splits.groupBy("file_name").agg(
         *named(
-            _path="_metadata.file_path",
-            _offset="_metadata.file_block_start",
-            _line="monotonically_increasing_id()",
-            line_text=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+            n_records="max(_records_before + _records)",
+            n_quarantined="sum(_refused) - min_by(_opens_refused, _split_no)",
+            absent_columns="first(absent_columns)",
+            unknown_columns="first(unknown_columns)",
+            skipped="false",
         )
     )
-    lines = lines.withColumn("_is_record", F.expr("line_text != ''") & _has_fields(at_most=n_fields))
-    records_together = lines.sortWithinPartitions(F.expr("if(_is_record, _line, -1)"))
-    return materialize(derive(records_together, _record="monotonically_increasing_id()"))
+    paths = splits.sparkSession.range(0, 1, numPartitions=1).select(F.explode(array_literal(skipped, "string")))
+    unread = paths.select(_delivery_name("col", root).alias("file_name"), *named(skipped="true"))
+    return read.unionByName(unread, allowMissingColumns=True)
 
 
-def _number_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Turn the counters within splits into positions within deliveries and within the whole folder."""
-    splits = lines.groupBy(*_SPLIT).agg(
+def _number_splits(lines: DataFrame, root: str) -> DataFrame:
+    """For each split, its delivery, its place in the whole folder, and the lines and records before it."""
+    splits = lines.groupBy(*SPLIT).agg(
         *named(
             _lines="count(*)",
             _records="count_if(_is_record)",
+            _refused="count_if(line_text != '')",
             _first_line="min(_line)",
             _first_record="min(if(_is_record, _record, NULL))",
             _opens_with_record="int(min_by(_is_record, _line))",
+            _opens_refused="int(min_by(line_text != '', _line))",
         )
     )
     # The header of a delivery may look like a record, but is not counted as one.
@@ -143,9 +215,13 @@ def _number_lines(lines: DataFrame, root: str) -> DataFrame:
         _lines_before=f"sum(_lines) {so_far} - _lines",
         _records_before=f"sum(_records) {so_far} - _records - first(_opens_with_record) {so_far}",
     )
-    splits = number_rows(splits, ["file_name", *_SPLIT], "_split_no")
+    return number_rows(splits, ["file_name", *SPLIT], "_split_no")
+
+
+def _number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn the counters within splits into positions within deliveries and within the whole folder."""
     return derive(
-        lookup(lines, splits, _SPLIT, "inner"),
+        lookup(lines, splits, SPLIT, "inner"),
         row_id=f"(_split_no - 1) * {_ROW_IDS_PER_SPLIT} + _line - _first_line",
         line_no="_lines_before + _line - _first_line + 1",
         record_no="_records_before + _record - _first_record + 1",
@@ -156,7 +232,7 @@ def _delivery_name(uri: str, root: str) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path, prefix = unescape(F.parse_url(uri, F.lit("PATH"))), root.rstrip("/") + "/"
+    path, prefix = unescape(F.parse_url(stored_uri(F.col(uri)), F.lit("PATH"))), root.rstrip("/") + "/"
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     subfolder = F.regexp_extract(relative, r"\Afile_name=([^/]+)/[^/]+\z", 1)
     return F.when(subfolder != "", unescape(subfolder)).otherwise(relative)

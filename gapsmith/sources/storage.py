@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    uri: str
+    name: str
+    is_file: bool
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,3 +36,22 @@ def absolute_path(spark: SparkSession, folder: str) -> str:
     """The path of `folder` from the root of its storage, without scheme or host."""
     storage, location = _locate(spark, folder)
     return storage.makeQualified(location).toUri().getPath()
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The files and folders, at any depth of `folder`, that Spark's readers pass over because of their name."""
+    storage, _ = _locate(spark, folder)
+    found, level = [], folder.rstrip("/")
+    while storage.globStatus(_locate(spark, f"{level}/*")[1]):
+        for status in storage.globStatus(_locate(spark, f"{level}/[_.]*")[1]):
+            path = status.getPath()
+            found.append(Entry(path.toUri().toString(), path.getName(), status.isFile()))
+        level += "/[^_.]*"
+    # Spark takes a name like `_key=value` for a partition, and does read it.
+    return [entry for entry in found if entry.name.startswith(".") or "=" not in entry.name]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from gapsmith.operators.relational import nullify_non_finite
 
 # Spark's default escapes quotes with a backslash. Without the second option, quoted fields lose NUL characters.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {**DOUBLED_QUOTES, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**_DOUBLED_QUOTES, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000

@@ -33,7 +33,7 @@ def test_scan_numbers_records_and_quarantines_malformed_lines(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"ID,Name,Code\n9\n"))
     (tmp_path / "empty.csv").write_text("")
 
-    delivery = csv_scan(spark, str(tmp_path), "id bigint, `full name` string, code string")
+    delivery = csv_scan(spark, str(tmp_path), "id long, `full name` string, code string", aliases={"Name": "full name"})
     assert [row[1:] for row in sorted(delivery.records.collect())] == [
         ("a.csv.gz", 1, 9, None, None),
         ("b 1+1%.csv", 1, 1, 'Lee, "Jo"', None),
@@ -50,7 +50,7 @@ def test_files_of_one_name_in_different_subfolders_are_different_deliveries(spar
     root = tmp_path / "in box"
     for year in ("2024", "2025"):
         (root / year).mkdir(parents=True)
-        (root / year / "a.csv").write_text(f"header\n{year}\n")
+        (root / year / "a.csv").write_text(f"Year\n{year}\n")
     records = csv_scan(spark, str(root), "year string").records.drop("row_id")
     assert_same_rows(records, [("2024/a.csv", 1, "2024"), ("2025/a.csv", 1, "2025")])
 
@@ -64,7 +64,7 @@ def test_null_tokens_can_be_replaced(spark, tmp_path):
 def test_scan_agrees_with_a_strict_reader_across_file_splits(spark, tmp_path, any_limits):
     rng = random.Random(0)
     lines = ["".join(rng.choices('ab,,""" \\#\t\'é\0', k=rng.randint(0, 9))) for _ in range(8000)]
-    (tmp_path / "a.csv").write_text("\n".join(["header", *lines]), encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\n".join(["a,b,c", *lines]), encoding="utf-8")
 
     expected = []
     for line in filter(None, lines):
@@ -81,6 +81,50 @@ def test_scan_agrees_with_a_strict_reader_across_file_splits(spark, tmp_path, an
     assert delivery.quarantine.count() == sum(map(bool, lines)) - len(expected)
 
 
+def test_columns_are_bound_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('delta,note,"ID ",id\n5,x,1,2\n1,2,3,4,5\n')
+    (tmp_path / "b.csv").write_text("Full_Name,id,delta\nJo,3,4\n")
+    (tmp_path / "c.csv").write_text("6,7,no header\n8,9,Al\n")
+    delivery = csv_scan(spark, str(tmp_path), "id bigint, delta int, `full name` string")
+    assert_same_rows(delivery.records.drop("row_id"), [("a.csv", 1, 2, 5, None), ("b.csv", 1, 3, 4, "Jo")])
+    assert_same_rows(
+        delivery.quarantine, [("a.csv", 3, "1,2,3,4,5", "too many fields"), ("c.csv", 2, "8,9,Al", "no known column")]
+    )
+    assert keyed(delivery.files, "file_name")["a.csv"] == ("a.csv", 1, 1, ["full name"], ["note", "ID "], False)
+
+
+def test_only_identifiers_refuse_a_sign(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,delta\n-5,-5\n7,+7\n1,1.5\n2,9999999999\n")
+    records = csv_scan(spark, str(tmp_path), "id bigint, delta int", identifiers=["id"]).records
+    assert_same_rows(records.select("id", "delta"), [(None, -5), (7, 7), (1, None), (2, None)])
+
+
+def test_files_that_spark_hides_are_read_or_reported(spark, tmp_path):
+    for name in ("_c 1%.csv", "sub/_d.csv", ".e.csv", "_old/f.csv", "_SUCCESS"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"name\n{name}\n")
+    (tmp_path / "_g.csv.gz").write_bytes(gzip.compress(b"name\n_g.csv.gz\n"))
+    delivery = csv_scan(spark, str(tmp_path), "name string")
+    read = ["_c 1%.csv", "sub/_d.csv", "_g.csv.gz"]
+    assert_same_rows(delivery.records.select("file_name", "name"), zip(read, read))
+    assert_same_rows(delivery.files.where("skipped").select("file_name"), [(".e.csv",), ("_old",)])
+
+
+def test_quoted_line_breaks_stay_in_their_field_across_file_splits(spark, tmp_path, any_limits):
+    rng = random.Random(2)
+    rows = [["".join(rng.choices('ab,"\n\n\r ', k=rng.randint(1, 8))) for _ in range(2)] for _ in range(1500)]
+    rows[700][0] = "a field that spans several splits\n" * 300
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["a", "b"], *rows])
+        file.write('5" disk,x\n"never closed\nrest')
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        delivery = csv_scan(spark, str(tmp_path), "a string, b string", quoted_line_breaks=True)
+    expected = [(number, *row) for number, row in enumerate([*rows, ['5" disk', "x"]], 1)]
+    assert [row[2:] for row in sorted(delivery.records.collect())] == expected
+    assert delivery.quarantine.select("line_text", "reason").collect() == [('"never closed\nrest', "broken quoting")]
+
+
 def test_a_large_file_is_restored_in_parts_and_read_back_in_order(spark, tmp_path):
     lines = spark.range(3000).selectExpr(
         "if(id < 10, 'a/b.csv', '01') AS file_name", "id AS line_no", "string(id) AS line_text"
@@ -89,7 +133,7 @@ def test_a_large_file_is_restored_in_parts_and_read_back_in_order(spark, tmp_pat
         restore_files(lines.repartition(4), str(tmp_path / "files"))
     assert len(list((tmp_path / "files" / "file_name=01").glob("part-*"))) > 1
 
-    records = csv_scan(spark, str(tmp_path / "files"), "id bigint").records.drop("row_id")
+    records = csv_scan(spark, str(tmp_path / "files"), "id bigint", by_position=True).records.drop("row_id")
     assert_same_rows(
         records, [*(("a/b.csv", i, i) for i in range(1, 10)), *(("01", i - 10, i) for i in range(11, 3000))]
     )
