@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.gapsmith.groupRows"
 BROADCAST_BYTES = "spark.gapsmith.broadcastBytes"
+BATCH_BYTES = "spark.gapsmith.batchBytes"
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -21,3 +22,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for a stage that does much work per byte and must not be coalesced by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """About the most input that one batch of a stream takes; a single file may be larger."""
+    return int(spark.conf.get(BATCH_BYTES, str(2**30)))

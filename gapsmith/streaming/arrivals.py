@@ -8,22 +8,35 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gapsmith.scaling.settings import batch_bytes
 from gapsmith.sources.outputs import OutputFolder
-from gapsmith.sources.storage import is_complete
+from gapsmith.sources.storage import is_complete, stored_bytes
 
+_LEAST_BATCHES = 3
 
-def replay_as_stream(table: DataFrame, output: OutputFolder, batches: int = 3) -> DataFrame:
-    """A stream that delivers a stored table in several batches.
 
-    The table is laid out once as the files of "arrivals". A resumed run finds them there, and also
-    picks up any files that have been added since.
+def follow_table(path: str, schema: str, output: OutputFolder) -> DataFrame:
+    """A stream of the Parquet table at `path` in batches of bounded size; when resumed, of what it has gained.
+
+    A folder of files is read in place, and must grow by new files. A batch cannot take part of a file, so a
+    table of one file is first cut into pieces under "arrivals", and again whenever that file has changed.
+    Its earlier rows then arrive a second time.
     """
-    spark, folder = table.sparkSession, output.path_of("arrivals")
-    if not is_complete(spark, folder):
-        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = max(1, math.ceil(n_files / batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    spark = output.spark
+    table = spark.read.schema(schema).parquet(path)
+    n_files, n_batches = len(table.inputFiles()), max(_LEAST_BATCHES, stored_bytes(spark, path) // batch_bytes(spark) + 1)
+    # Spark would by default ignore a file that is a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if n_files != 1:
+        return reader.option("maxBytesPerTrigger", stored_bytes(spark, path) // n_batches + 1).parquet(path)
+
+    file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+    n_rows, version = table.selectExpr("count(*)", f"hex(coalesce(max(xxhash64({file})), 0))").first()
+    pieces = output.path_of(f"arrivals/{version}")
+    if not is_complete(spark, pieces):
+        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(pieces)
+    n_pieces = len(spark.read.schema(schema).parquet(pieces).inputFiles())
+    return reader.option("maxFilesPerTrigger", math.ceil(n_pieces / n_batches)).parquet(output.path_of("arrivals/*"))
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

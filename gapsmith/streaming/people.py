@@ -1,7 +1,7 @@
 """Jobs on the feed of person records.
 
 The feed may deliver a record again, or weeks late, so no job uses a watermark. Run a job again with
-the same `output_dir` to resume it; it neither loses nor doubles rows.
+the same `output_dir` to resume it with what the feed has gained; it neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from gapsmith.operators.relational import aggregate_long
 from gapsmith.plans import people
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.storage import is_complete
-from gapsmith.sources.tables import read_table
-from gapsmith.streaming.arrivals import first_arrivals, replay_as_stream
+from gapsmith.sources.tables import SCHEMAS
+from gapsmith.streaming.arrivals import first_arrivals, follow_table
 from gapsmith.streaming.runs import append_to_table, keep_table_current
 
 
 def _feed(data_dir: str, output: OutputFolder) -> DataFrame:
-    return replay_as_stream(read_table(output.spark, data_dir, "people_feed"), output)
+    return follow_table(f"{data_dir}/people_feed.parquet", SCHEMAS["people_feed"], output)
 
 
 def stream_clean_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

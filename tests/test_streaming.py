@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import shutil
-
+import pyarrow.parquet as pq
 import pytest
 
 from gapsmith.catalog import JOBS
+from gapsmith.scaling.settings import BATCH_BYTES
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, session_settings
 
@@ -36,7 +36,27 @@ def test_a_stream_resumes_after_a_crash_without_losing_or_doubling_rows(spark, j
 
     # The second folder has no respondents, so any models must come from the first run.
     late_dir = write_tables(tmp_path / "late", {"people_feed": late})
-    shutil.copy(f"{late_dir}/people_feed.parquet", output / "arrivals" / "late.parquet")
     assert_matches_sql(JOBS[job](spark, late_dir, str(output)), job, awkward_dir)
     assert not spark.streams.active
     assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_a_feed_file_that_has_grown_is_read_again(spark, data_root, tmp_path):
+    feed = pq.read_table(f"{data_root}/sf0.001/people_feed.parquet")
+    for rows in (feed[:200], feed):
+        pq.write_table(rows, tmp_path / "people_feed.parquet")
+        cleaned = JOBS["stream_clean_people"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert_matches_sql(cleaned, "stream_clean_people", f"{data_root}/sf0.001")
+
+
+def test_a_folder_of_files_is_followed_in_place_and_in_bounded_batches(spark, data_root, tmp_path):
+    feed, output = pq.read_table(f"{data_root}/sf0.001/people_feed.parquet"), tmp_path / "output"
+    (tmp_path / "people_feed.parquet").mkdir()
+    for starts in (range(0, 200, 100), range(200, len(feed), 100)):
+        for start in starts:
+            pq.write_table(feed[start : start + 100], tmp_path / "people_feed.parquet" / f"{start}.parquet")
+        with session_settings(spark, {BATCH_BYTES: "1000"}):
+            merged = JOBS["stream_merge_people"](spark, str(tmp_path), str(output))
+    assert_matches_sql(merged, "stream_merge_people", f"{data_root}/sf0.001")
+    assert len(list(output.glob("people_progress/commits/[0-9]"))) == len(range(0, len(feed), 100))
+    assert not (output / "arrivals").exists()
