@@ -17,6 +17,7 @@ from gapsmith.operators.relational import (
     count_missing,
     data_columns,
     melt,
+    unfold,
 )
 from gapsmith.scaling.numbering import number_rows, number_rows_by
 from gapsmith.scaling.skew import with_table_totals
@@ -99,8 +100,21 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def count_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The exact number of distinct non-null values in each column."""
-    return profile_columns(df, columns).select("column_name", "n_distinct")
+    """The exact number of distinct non-null values in each column, compared by value: 0.0 equals -0.0."""
+    types = {name: df.schema[name].dataType for name in data_columns(df, columns)}
+    # Columns of one type share a slot. An empty slot takes its type from one of them.
+    slots = {f"_slot_{position}": name for position, name in enumerate({kind: n for n, kind in types.items()}.values())}
+
+    def cell(name: str) -> dict[str, str]:
+        values = {
+            slot: quote(name) if types[name] == types[example] else f"if(false, {quote(example)}, NULL)"
+            for slot, example in slots.items()
+        }
+        return {"_column": f"if({quote(name)} IS NULL, NULL, {text_literal(name)})", **values}
+
+    values = unfold(df, [cell(name) for name in types]).where("_column IS NOT NULL").distinct()
+    counts = [{"column_name": name, "n_distinct": f"count_if(_column = {name})"} for name in map(text_literal, types)]
+    return aggregate_long(values, counts)
 
 
 def value_counts(df: DataFrame, column: str, include_null: bool = True) -> DataFrame:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 
 from gapsmith.functions.columns import ROW_ID, derive, named, number_literal, quote, quote_all, text_literal
 from gapsmith.functions.formulas import percent
-from gapsmith.operators.relational import aggregate_long, constant_rows, count_missing, data_columns, unfold
+from gapsmith.operators.relational import (
+    aggregate_long,
+    constant_rows,
+    count_missing,
+    data_columns,
+    nullify_non_finite,
+    unfold,
+)
 
 
 @dataclass(frozen=True)
@@ -34,12 +41,15 @@ class RangeRule:
 
 
 def range_violations(df: DataFrame, rules: Sequence[RangeRule], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and rule it breaks, with the `rule_name` and the `bad_value`."""
+    """One row per input row and rule it breaks, with the `rule_name` and the `bad_value`.
+
+    NaN and the infinities count as missing. Pass a table as it is stored, and the comparisons reach its scan.
+    """
     rows = [
         {"rule_name": text_literal(rule.name), "bad_value": f"if({rule.broken}, double({quote(rule.column)}), NULL)"}
         for rule in rules
     ]
-    suspects = df.where(" OR ".join(rule.broken for rule in rules))
+    suspects = nullify_non_finite(df.where(" OR ".join(rule.broken for rule in rules)))
     return unfold(suspects, rows, [ROW_ID, *keep]).where("bad_value IS NOT NULL")
 
 
@@ -48,6 +58,12 @@ def validate_ranges(df: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
     return _with_verdict(aggregate_long(df, _range_checks(rules)))
 
 
+def count_violations(violations: DataFrame, rules: Sequence[RangeRule], n_checked: int) -> DataFrame:
+    """The report of `validate_ranges`, from the `range_violations` of a table of `n_checked` rows."""
+    checks = [_check(rule.name, f"count_if(rule_name = {text_literal(rule.name)})", f"{n_checked}L") for rule in rules]
+    return _with_verdict(aggregate_long(violations, checks))
+
+
 def validate_table(df: DataFrame, rules: Sequence[RangeRule], key: str) -> DataFrame:
     """`validate_ranges`, and the checks "missing_cells", "duplicate_rows" and "duplicate_ids"."""
     columns = data_columns(df)

@@ -35,6 +35,22 @@ def fit_linear(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) ->
     return name_pairs(fit_points(training_points(df, pairs, by), fit_keys(by)), pairs)
 
 
+def score_lines(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
+    """`fit_linear` with each line's `r2` and `rmse`, which follow from the same aggregate.
+
+    Only for a nearly perfect fit, whose error would be lost in rounding, are the residuals added up in a second scan.
+    """
+    keys, points = fit_keys(by), training_points(df, pairs, by)
+    lines = materialize(derive(fit_points(points, keys), _error="syy - slope * slope * sxx"))
+    nearly_perfect = lines.where("_error < 1e-6 * syy")
+    if not nearly_perfect.isEmpty():
+        residuals = lookup(points, nearly_perfect, keys, "inner").groupBy(*quote_all(keys))
+        errors = residuals.agg(*named(_summed="sum(pow(y - y_mean - slope * (x - x_mean), 2))"))
+        lines = derive(join_on(lines, errors, keys, "left"), _error="coalesce(_summed, _error)")
+    scored = derive(lines, r2="1 - try_divide(_error, syy)", rmse="sqrt(_error / n)")
+    return name_pairs(scored.drop("_error", "_summed"), pairs)
+
+
 def fit_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The line of `y` on `x` within each group of `keys`."""
     lines = points.groupBy(*quote_all(keys)).agg(

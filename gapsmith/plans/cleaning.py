@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsmith.functions.columns import ROW_ID, derive, named
+from gapsmith.functions.columns import ROW_ID, derive, named, text_literal
 from gapsmith.operators import cleaning, duplicates, missingness, quality, statistics
+from gapsmith.operators.relational import aggregate_long, count_missing
 from gapsmith.plans import people
 from gapsmith.scaling.workspace import materialize
 from gapsmith.sources.keyed_table import KeyedTable
@@ -53,17 +56,32 @@ def clean_people(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def clean_and_merge_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the observed-only "register", one row per person. Reports "conflicts" and "recovered_cells"."""
-    distinct = duplicates.drop_duplicates(people.raw_records(spark, data_dir))
-    cleaned = materialize(cleaning.clean_cells(distinct, people.CLEANING))
-    merged = materialize(duplicates.coalesce_records(cleaned, people.KEY, conflicts_as="disputed"))
-    gaps = missingness.missing_by_stage({"cleaned": cleaned, "merged": merged}, people.FIELDS)
-    stored = OutputFolder(spark, "clean_and_merge_people", output_dir).write_all(
-        register=merged.drop("disputed"),
-        conflicts=merged.selectExpr(people.KEY, "explode(disputed) AS column_name"),
-        recovered_cells=derive(gaps, recovered_by_merge="missing_cleaned - missing_merged"),
+    """Build the observed-only "register", one row per person. Reports "conflicts" and "recovered_cells".
+
+    The stored register also lists each person's `disputed` columns and the `record_gaps` that each
+    field had before the merge. Both reports are read from it.
+    """
+    output = OutputFolder(spark, "clean_and_merge_people", output_dir)
+    cleaned = cleaning.clean_cells(duplicates.drop_duplicates(people.raw_records(spark, data_dir)), people.CLEANING)
+    gaps = {"record_gaps": f"array({', '.join(f'count_if({name} IS NULL)' for name in people.FIELDS)})"}
+    merged = duplicates.coalesce_records(cleaned, people.KEY, conflicts_as="disputed", totals=gaps)
+    register = output.write("register", merged)
+
+    def missing(label: str, names: Sequence[str]) -> dict[str, str]:
+        in_records = " + ".join(f"record_gaps[{people.FIELDS.index(name)}]" for name in names)
+        return {
+            "column_name": text_literal(label),
+            "missing_cleaned": f"coalesce(sum({in_records}), 0L)",
+            "missing_merged": f"coalesce(sum({count_missing(names)}), 0L)",
+        }
+
+    per_field = [missing(name, [name]) for name in people.FIELDS]
+    cells = aggregate_long(register, [*per_field, missing("total", people.FIELDS)])
+    output.write_all(
+        conflicts=register.selectExpr(people.KEY, "explode(disputed) AS column_name"),
+        recovered_cells=derive(cells, recovered_by_merge="missing_cleaned - missing_merged"),
     )
-    return stored["register"]
+    return register.drop("disputed", *gaps)
 
 
 def validate_cleaned_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,9 +100,10 @@ def validate_cleaned_people(spark: SparkSession, data_dir: str, output_dir: str
 
 def range_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every impossible age, salary and net worth, so that it can be corrected. Reports "violations_per_rule"."""
-    answers = people.respondents(spark, data_dir)
-    OutputFolder(spark, "range_violations", output_dir).write("violations_per_rule", validate_ranges(spark, data_dir))
-    violations = quality.range_violations(answers, people.RANGE_RULES, [people.KEY])
+    answers = read_table(spark, data_dir, "respondents")
+    violations = materialize(quality.range_violations(answers, people.RANGE_RULES, [people.KEY]))
+    report = quality.count_violations(violations, people.RANGE_RULES, answers.count())
+    OutputFolder(spark, "range_violations", output_dir).write("violations_per_rule", report)
     return violations.select(ROW_ID, "rule_name", people.KEY, "bad_value")
 
 

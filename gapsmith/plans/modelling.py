@@ -49,7 +49,7 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line for each target and predictor."""
-    fitted = lines.evaluate_lines(people.respondents(spark, data_dir), people.MODELS)
+    fitted = lines.score_lines(people.respondents(spark, data_dir), people.MODELS)
     return fitted.select(*_PAIR, "n", "intercept", "slope", "r2", "rmse")
 
 

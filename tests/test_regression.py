@@ -12,6 +12,7 @@ from gapsmith.operators.regression.lines import (
     influential_rows,
     leave_one_out,
     loocv_baseline,
+    score_lines,
 )
 from gapsmith.operators.regression.models import ModelSet, predict, train_models
 from gapsmith.operators.regression.polynomials import (
@@ -164,3 +165,10 @@ def test_category_means_equal_least_squares_on_indicators(spark):
     model = keyed(fit_categorical(numbered(spark, "kind string, y double", rows), "y", "kind"), "kind")
     assert [model[kind].coefficient for kind in sorted(model)] == pytest.approx([0, *coefficients])
     assert (model["c"].intercept, model["c"].r2) == pytest.approx((intercept, 1 - squared_error / (9 * y.var())))
+
+
+def test_the_tiny_error_of_a_nearly_perfect_line_is_not_lost_in_rounding(spark):
+    x = np.arange(100.0)
+    y = 1e4 * x + 1e-4 * (-1) ** x
+    line = score_lines(from_array(spark, np.column_stack([x, y]), ["x", "y"]), [("y", "x")]).first()
+    assert (line.rmse, line.r2) == pytest.approx((1e-4, 1), rel=1e-3)

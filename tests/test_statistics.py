@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from gapsmith.operators import distributions, sketches, statistics
+from gapsmith.operators.profiling import count_distinct
 from gapsmith.operators.quantiles import summarize_values
 from tests.support import assert_same_rows, from_array, keyed, numbered, table
 
@@ -108,3 +109,8 @@ def test_approximate_quartiles_are_close_in_rank(large):
     (row,) = sketches.approx_quartiles(large, ["unique", "empty"]).collect()
     assert (row.n, row.min_value, row.max_value) == (200_000, 0, 199_999)
     assert (row.q25, row.q50, row.q75) == pytest.approx((50_000, 100_000, 150_000), abs=100)
+
+
+def test_distinct_values_are_compared_by_value(spark):
+    df = table(spark, "x double, y double, `a.b` string", [(0.0, None, "0.0"), (-0.0, None, "-0.0")])
+    assert count_distinct(df).collect() == [("x", 1), ("y", 0), ("a.b", 2)]
