@@ -8,8 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import quote
+from gapsmith.functions.columns import derive, quote
 from gapsmith.operators.imputation.chain import Chain, PatternMoments, Regression
+from gapsmith.operators.imputation.patterns import MAX_COLUMNS
+from gapsmith.operators.imputation.wide import complete_by_scans
 from gapsmith.operators.relational import count_missing
 
 _GAMMA_PRIOR = 1e-6
@@ -23,12 +25,18 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], max_rounds: int = 50
     Iteration stops once no row changes, in sum, by `tolerance` times the largest observed magnitude.
     Adds each row's `n_filled` and the `n_rounds` taken. A row with no value at all is filled too,
     with about the means, so check `n_filled` before trusting it.
+
+    A few columns need one scan in all; more of them need one per fit, for the same result.
     """
-    chain, n_rounds = settle_chain(df, columns, max_rounds, tolerance)
-    fillable = [columns[position] for position in chain.table.visiting_order]
-    completed = {name: F.coalesce(quote(name), chain.expected_value(position)) for position, name in enumerate(columns)}
-    n_filled = F.expr(count_missing(fillable) if fillable else "0")
-    return df.withColumns({**completed, "n_filled": n_filled, "n_rounds": F.lit(n_rounds)})
+    if len(columns) <= MAX_COLUMNS:
+        chain, n_rounds = settle_chain(df, columns, max_rounds, tolerance)
+        rows, fills = df, [chain.expected_value(position) for position in range(len(columns))]
+    else:
+        rows, n_rounds = complete_by_scans(df, columns, _bayesian_ridge, max_rounds, tolerance)
+        fills = [F.col("_completed")[position] for position in range(len(columns))]
+    completed = {name: F.coalesce(quote(name), fill) for name, fill in zip(columns, fills)}
+    filled = derive(rows, n_filled=count_missing(columns)).withColumns(completed).drop("_completed")
+    return derive(filled, n_filled=f"n_filled - {count_missing(columns)}", n_rounds=str(n_rounds))
 
 
 def settle_chain(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from gapsmith.functions.columns import quote
 
 MAX_COLUMNS = 10
-"""The multivariate imputers keep a small summary per pattern, and p columns can form 2^p patterns."""
+"""The most columns for methods that keep a small summary per pattern: p columns can form 2^p patterns."""
 
 
 def pattern_of(columns: Sequence[str]) -> str:

@@ -46,10 +46,20 @@ def test_an_empty_column_is_skipped_and_a_constant_one_stays_constant(spark):
     assert_same_rows(impute_iterative(from_array(spark, values, COLUMNS), COLUMNS), expected, rel=1e-15, absolute=0)
 
 
-def test_too_many_columns_are_refused(spark):
+def test_a_wide_table_matches_refitting_on_the_rows(spark):
+    values = np.hstack([related_values(400, 0.15, seed) for seed in range(4)])
+    completed, passes = brute_force.chained_equations(values, 0.01)
+    names = [f"c.{i}" for i in range(13)]
+    df = from_array(spark, np.column_stack([values, np.full(400, np.nan)]), names).coalesce(2)
+    expected = [(i, *completed[i].tolist(), None, int(np.isnan(values[i]).sum()), passes) for i in range(400)]
+    assert passes > 1
+    assert_same_rows(impute_iterative(df, names, tolerance=0.01), expected)
+
+
+def test_too_many_columns_are_refused_for_random_draws(spark):
     names = [f"c{i}" for i in range(11)]
     with pytest.raises(ValueError, match="between 1 and 10"):
-        impute_iterative(from_array(spark, np.ones((1, 11)), names), names)
+        draw_completions(from_array(spark, np.ones((1, 11)), names), names)
 
 
 def pooled(df, **options) -> dict:
