@@ -19,6 +19,7 @@ from gapsmith.plans import (
     publishing,
     rows,
     statistics,
+    triage,
     validation,
 )
 from gapsmith.streaming import people as streams
@@ -36,6 +37,7 @@ _MODULES = (
     missingness,
     modelling,
     imputation,
+    triage,
     publishing,
     validation,
     streams,

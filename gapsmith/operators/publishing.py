@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import ROW_ID, quote, quote_all, text_literal
+from gapsmith.functions.columns import ROW_ID, derive, quote, quote_all, text_literal
 from gapsmith.operators.imputation.rules import Rule, flags_of, impute_plan
 from gapsmith.operators.joins import patch_cells
 from gapsmith.operators.relational import unfold
-from gapsmith.scaling.workspace import materialize, run_together
+from gapsmith.scaling.workspace import materialize, run_together, store
 from gapsmith.sources.outputs import OutputFolder
 
 
@@ -60,6 +60,32 @@ def republish(
     return Publication(published.observed, predictions, output.write_csv("filled", rebuilt))
 
 
+def apply_answers(
+    published: Publication,
+    answers: DataFrame,
+    flags: Mapping[str, str],
+    value: str,
+    latest_by: str,
+    output: OutputFolder,
+) -> tuple[Publication, DataFrame]:
+    """Write `answers`, as `patch_cells` takes them, into the gaps of the observed table. Nothing is refitted.
+
+    Returns the new publication, and the withdrawn predictions with their `answer` and `error`. Applying
+    the same answers again changes none of the three outputs.
+    """
+    patched = store(patch_cells(published.observed, answers, flags, value, latest_by))
+    observed = patched.drop(*flags.values())
+    # Going by the observed values rather than the flags also mends a run that stopped between its writes.
+    cells = [{"field_name": text_literal(name), "answer": quote(name)} for name in flags]
+    judged = published.predictions.join(unfold(observed, cells, [ROW_ID]), [ROW_ID, "field_name"], "left")
+    judged = store(derive(judged, error="imputed_value - answer"))
+    withdrawn, left = judged.where("answer IS NOT NULL"), judged.where("answer IS NULL").drop("answer", "error")
+
+    observed, predictions = output.write_csv("observed", observed), output.write_csv("predictions", left)
+    filled = output.write_csv("filled", patch_cells(observed, predictions, flags, "imputed_value"))
+    return Publication(observed, predictions, filled), withdrawn
+
+
 def stale_cells(filled: DataFrame, expected: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """The cells whose value or flag in `filled` is not the one in `expected`."""
     cells = f"struct({', '.join(quote_all([*flags, *flags.values()]))})"

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import ROW_ID, derive, named, quote, text_literal
+from gapsmith.functions.columns import ROW_ID, derive, named, number_literal, quote, text_literal
 from gapsmith.functions.formulas import clearly_below, error_percent
 from gapsmith.operators.imputation.comparison import METHODS, compare_imputers
+from gapsmith.operators.imputation.iterative import impute_iterative
 from gapsmith.operators.imputation.rules import Rule
 from gapsmith.operators.regression.models import ModelSet, train_models
 from gapsmith.operators.regression.points import Pair
@@ -72,3 +73,22 @@ def imputer_contest(
         for method in METHODS
     ]
     return aggregate_long(tests, scores)
+
+
+def hidden_cell_errors(df: DataFrame, columns: Sequence[str], one_in: int = 10) -> DataFrame:
+    """Hide one in `one_in` known cells, at most one per row, and score chained equations and the mean on them."""
+    turn = f"pmod(xxhash64({ROW_ID}), {max(one_in, len(columns))})"
+    truths = {f"_truth_{i}": f"if({turn} = {i}, {quote(name)}, NULL)" for i, name in enumerate(columns)}
+    shown = {name: f"if({turn} = {i}, NULL, {quote(name)})" for i, name in enumerate(columns)}
+    masked = df.select(*named(**truths, **shown))
+    means = masked.selectExpr(*(f"avg({quote(name)})" for name in columns)).first()
+    scores = [
+        {
+            "field_name": text_literal(name),
+            "n_hidden": f"count({truth})",
+            "rmse": f"sqrt(avg(pow({quote(name)} - {truth}, 2)))",
+            "mean_only_rmse": f"sqrt(avg(pow({number_literal(mean)} - {truth}, 2)))",
+        }
+        for name, truth, mean in zip(columns, truths, means)
+    ]
+    return aggregate_long(impute_iterative(masked, columns), scores)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsmith.functions.columns import ROW_ID, derive
-from gapsmith.operators import missingness
+from gapsmith.operators import missingness, randomness
 from gapsmith.operators.cleaning import clean_cells
 from gapsmith.operators.duplicates import coalesce_records, drop_duplicates
 from gapsmith.operators.imputation.rules import impute_plan
@@ -79,3 +79,8 @@ def missingness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before fitting anything, count the gaps that each candidate model could fill."""
     return missingness.imputation_feasibility(people.respondents(spark, data_dir), people.CANDIDATE_MODELS)
+
+
+def diagnose_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the measures are missing completely at random, and show which patterns of gaps speak against it."""
+    return randomness.diagnose_missingness(people.respondents(spark, data_dir), people.MEASURES)

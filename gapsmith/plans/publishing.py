@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import ROW_ID
+from gapsmith.functions.columns import ROW_ID, derive, map_literal
+from gapsmith.functions.formulas import error_percent
 from gapsmith.operators.imputation.rules import flags_of
-from gapsmith.operators.publishing import Publication, publish_artifacts, republish
+from gapsmith.operators.publishing import Publication, apply_answers, publish_artifacts, republish
+from gapsmith.operators.quantiles import summarize_values
+from gapsmith.operators.relational import nullify_non_finite
 from gapsmith.plans import people
-from gapsmith.scaling.workspace import materialize
+from gapsmith.scaling.workspace import materialize, store
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
@@ -43,3 +47,36 @@ def republish_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     current = republish(earlier, curved, flags, people.LABELS, output)
     filled_values = current.filled.where(flags["net_worth"]).selectExpr(ROW_ID, "net_worth AS filled_value")
     return old_values.join(predicted_net_worth(current, "new_value"), ROW_ID).join(filled_values, ROW_ID)
+
+
+def reconcile_late_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish, replace predictions with the answers that came later, and say per field and country how wrong they were.
+
+    Writes the replaced predictions, each with its answer and error, as "withdrawn".
+    """
+    output = OutputFolder(spark, "reconcile_late_answers", output_dir)
+    respondents = people.respondents(spark, data_dir)
+    answers = nullify_non_finite(read_table(spark, data_dir, "followups"))
+    earlier = publish_artifacts(respondents, people.RULES, people.LABELS, output)
+    current, withdrawn = apply_answers(earlier, answers, flags_of(people.RULES), "amount", "followup_id", output)
+
+    means = respondents.selectExpr(*(f"avg({name})" for name in people.MEASURES)).first()
+    mean = map_literal(dict(zip(people.MEASURES, means)), "double")[F.col("field_name")]
+    cells = output.write("withdrawn", withdrawn).unionByName(current.predictions, allowMissingColumns=True)
+    cells = cells.join(respondents.select(ROW_ID, "country"), ROW_ID).withColumn("mean_error", mean - F.col("answer"))
+    tallies = {
+        "n_answered": "count(answer)",
+        "n_left": "count_if(answer IS NULL)",
+        "wins": "count_if(abs(error) + 1e-12 * (abs(answer) + abs(imputed_value)) < abs(mean_error))",
+        "errors": "sum(error)",
+        "squares": "sum(error * error)",
+        "mean_squares": "sum(mean_error * mean_error)",
+    }
+    cells = store(derive(cells, value=error_percent("imputed_value", "answer")))
+    return summarize_values(cells, ["field_name", "country"], {"median_error_pct": 0.5}, tallies).selectExpr(
+        *("field_name", "country", "n_answered", "n_left"),
+        "try_divide(errors, n_answered) AS bias",
+        "sqrt(try_divide(squares, n_answered)) AS rmse",
+        "sqrt(try_divide(mean_squares, n_answered)) AS mean_only_rmse",
+        *("wins", "median_error_pct"),
+    )

@@ -1,6 +1,7 @@
 """What the publishing jobs must read back from their files, as DuckDB SQL."""
 
 from gapsmith.plans import people_sql as sql
+from gapsmith.plans.imputation_sql import IMPUTATION_LEDGER
 
 EXPORT_PEOPLE_CSV = f"""SELECT * REPLACE (nullif(full_name, '') AS full_name, nullif(country, '') AS country)
 FROM {sql.ANSWERS}"""
@@ -13,3 +14,19 @@ SELECT row_id, {sql.cents(sql.line_at("age"))} AS old_value, {sql.cents(sql.quad
 FROM {sql.MEASURE_CELLS} JOIN {sql.fits(sql.points(sql.ANSWERS, [("net_worth", "age")]))} ON target = column_name
 WHERE v IS NULL AND age IS NOT NULL AND n >= 4
 """
+
+RECONCILE_LATE_ANSWERS = f"""
+WITH answers AS (
+    SELECT row_id, field_name, arg_max(amount, followup_id) AS answer FROM followups WHERE isfinite(amount) GROUP BY ALL
+), cells AS (
+    SELECT field_name, country, answer, imputed_value - answer AS miss, mean - answer AS mean_miss
+    FROM ({IMPUTATION_LEDGER}) LEFT JOIN answers USING (row_id, field_name)
+    JOIN (SELECT row_id, country FROM respondents) USING (row_id)
+    JOIN (SELECT column_name AS field_name, avg(v) AS mean FROM {sql.MEASURE_CELLS} GROUP BY ALL) USING (field_name)
+)
+SELECT field_name, country, count(answer) AS n_answered, count(*) - count(answer) AS n_left, avg(miss) AS bias,
+    sqrt(avg(miss * miss)) AS rmse, sqrt(avg(mean_miss * mean_miss)) AS mean_only_rmse,
+    count(*) FILTER (abs(miss) < abs(mean_miss)) AS wins,
+    median(100 * abs(miss) / nullif(abs(answer), 0)) AS median_error_pct
+FROM cells GROUP BY ALL
+"""

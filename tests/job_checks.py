@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from gapsmith.plans import people_sql as sql
+from gapsmith.plans.triage_sql import MERGED_WITH_SOURCES
 from tests import brute_force
 from tests.support import assert_same_rows, expected_sql, run_sql
 
@@ -150,3 +151,34 @@ def full_people_analysis(rows, data_dir):
     reported = {row["report"]: row["n_rows"] for row in rows}
     assert expected.items() <= reported.items()
     assert all(reported.values())
+
+
+def diagnose_missingness(rows, data_dir):
+    _, values = _answers(data_dir)
+    values = values[np.isfinite(values).any(axis=1)]
+    mean, covariance = brute_force.normal_model(values)
+    patterns = []
+    for has in np.unique(np.isfinite(values), axis=0):
+        own = values[(np.isfinite(values) == has).all(axis=1)][:, has]
+        gap, name = own.mean(axis=0) - mean[has], ", ".join(np.array(MEASURES)[~has]) or "-"
+        patterns.append((name, len(own), float(len(own) * gap @ np.linalg.inv(covariance[np.ix_(has, has)]) @ gap)))
+    statistic, dof = sum(pattern[2] for pattern in patterns), int(np.unique(np.isfinite(values), axis=0).sum()) - 3
+    assert_same_rows([list(row.values())[:5] for row in rows], [(*pattern, statistic, dof) for pattern in patterns])
+    chance = np.mean(np.random.default_rng(0).chisquare(dof, 400_000) >= statistic)
+    assert all(row["p_value"] == pytest.approx(chance, abs=0.003) for row in rows)
+    assert all(row["significant"] == (row["p_value"] < 0.05) for row in rows)
+
+
+def triage_and_impute_people(rows, data_dir):
+    merged = run_sql(data_dir, MERGED_WITH_SOURCES).to_pylist()
+    values = np.array([[row[name] for name in MEASURES] for row in merged], float)
+    answered, completed, means = np.isfinite(values).any(axis=1), values.copy(), np.nanmean(values, axis=0)
+    completed[answered] = brute_force.chained_equations(values[answered])[0]
+    near_mean = (np.isnan(values) & (np.abs(completed - means) < 0.02 * np.abs(means))).sum(axis=1).tolist()
+    expected = []
+    for i, row in enumerate(merged):
+        kind = {0: "COMPLETE", 3: "UNIT non-response"}.get(np.isnan(values[i]).sum(), "ITEM non-response")
+        sources = [row[f"{name}_source"] or ("imputed" if answered[i] else "missing") for name in MEASURES]
+        measures = completed[i].tolist() if answered[i] else [None] * 3
+        expected.append((row["row_id"], row["person_id"], kind, *measures, *sources, near_mean[i]))
+    assert_same_rows([row.values() for row in rows], expected, rel=1e-6)
