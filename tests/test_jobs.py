@@ -8,19 +8,27 @@ from pathlib import Path
 import pytest
 
 from gapsmith.catalog import JOBS
+from gapsmith.operators.quality import range_violations
+from gapsmith.plans import people
+from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS
+from gapsmith.sources.tables import read_table
 from tests import job_checks
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, expected_sql, run_sql
+from tests.support import assert_matches_sql, expected_sql, run_sql, session_settings
 
 # Row-at-a-time Python, joins of everything with everything, and exact percentiles that buffer a whole group.
 FORBIDDEN_IN_PLANS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "partial_percentile(")
+TINY_LIMITS = {GROUP_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.shuffle.partitions": "3"}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, awkward_dir, tmp_path_factory) -> str:
+@pytest.fixture(scope="module", params=["sample", "awkward", "tiny limits", "empty"])
+def data_dir(request, spark, data_root, awkward_dir, tmp_path_factory):
+    """With tiny limits, the awkward tables go down the routes that only large or skewed data takes."""
     if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), {})
-    return f"{data_root}/sf0.001" if request.param == "sample" else awkward_dir
+        yield write_tables(tmp_path_factory.mktemp("empty"), {})
+        return
+    with session_settings(spark, TINY_LIMITS if request.param == "tiny limits" else {}):
+        yield f"{data_root}/sf0.001" if request.param == "sample" else awkward_dir
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +82,17 @@ def test_null_tests_reach_the_scan(spark, awkward_dir, job, capsys):
     assert "IsNotNull(age)" in pushed
 
 
+def test_range_comparisons_reach_the_scan(spark, awkward_dir, capsys):
+    range_violations(read_table(spark, awkward_dir, "respondents"), people.RANGE_RULES).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(age,120.0)" in pushed and "LessThan(net_worth,0.0)" in pushed
+
+
+def test_ordinary_lines_are_scored_without_a_second_scan(spark, awkward_dir, capsys):
+    JOBS["fit_linear"](spark, awkward_dir).explain()
+    assert "FileScan" not in capsys.readouterr().out
+
+
 def test_every_job_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert not [job for job in JOBS if f"| `{job}` |" not in guide]
