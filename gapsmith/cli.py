@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", help="run the whole analysis on a folder of CSV files of people")
     analyse.add_argument("folder")
     analyse.add_argument("--null-tokens", nargs="*", default=NULL_TOKENS, help="the texts that mean missing")
-    analyse.add_argument("--by-position", action="store_true", help="take the fields in order, whatever the header says")
+    analyse.add_argument("--by-position", action="store_true", help="take the fields in order and ignore the header")
     analyse.add_argument("--quoted-line-breaks", action="store_true", help="let a quoted field run over several lines")
 
     for command in (run, analyse):

@@ -70,8 +70,8 @@ def shuffled_gains(
         hands = packets.groupBy("_stream", "_block").agg(
             *named(_packets="sort_array(collect_list(struct(_source, _counts, _targets)))")
         )
-        dealt = join_on(in_turns(split), hands, ["_stream", "_block"])
-        dealt = derive(dealt, _counts="flatten(_packets._counts)", _targets="flatten(_packets._targets)").drop("_packets")
+        hands = derive(hands, _counts="flatten(_packets._counts)", _targets="flatten(_packets._targets)")
+        dealt = join_on(in_turns(split), hands.drop("_packets"), ["_stream", "_block"])
         sums = _add_arrays(dealt.mapInArrow(sum_blocks, schema(dealt, turn, "_sums array<double>")), turn, "_sums")
         gains = gains.unionByName(sums.mapInArrow(gains_from_sums, with_gains))
 
@@ -113,9 +113,9 @@ def _blocks(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], block_rows:
     pull_on_pivot = "coalesce(try_divide((rest_x_mean - pivot_x) * (x - rest_x_mean), rest_sxx), 0D)"
     point = f"array(x - x_mean, y - y_mean, {weight}, if(x <=> pivot_x, n / (n - 1), {pull_on_pivot}))"
     points = points_on_lines(training_points(df, pairs, [*by, ROW_ID]), fit_keys(by), MIN_TRAINING_ROWS)
-    points = derive(points, _size="n", _sxx="sxx", _syy="syy", _block=f"pmod(xxhash64({ROW_ID}), ceil(n / {block_rows}))")
-    block = quote_all([*fit_keys(by), *_FIT, "_block"])
-    return points.groupBy(*block).agg(*named(_points=f"flatten(sort_array(collect_list({point})))"))
+    block = named(_size="n", _sxx="sxx", _syy="syy", _block=f"pmod(xxhash64({ROW_ID}), ceil(n / {block_rows}))")
+    blocks = points.groupBy(*quote_all(fit_keys(by)), "n", *block)
+    return blocks.agg(*named(_points=f"flatten(sort_array(collect_list({point})))"))
 
 
 def _add_arrays(df: DataFrame, keys: Sequence[str], array: str) -> DataFrame:

@@ -71,7 +71,9 @@ def _draw(random: np.random.Generator, seats: np.ndarray, wanted: int) -> np.nda
     return taken
 
 
-def _sums(points: np.ndarray, dealt: np.ndarray, counts: np.ndarray, shuffles: int, stream: int, block: int) -> np.ndarray:
+def _sums(
+    points: np.ndarray, dealt: np.ndarray, counts: np.ndarray, shuffles: int, stream: int, block: int
+) -> np.ndarray:
     """The sums of x*y, weight*x*y, pull*y, weight*y*y and weight*x*x, for the true pairing and each shuffle.
 
     `points` is a flat array of (x, y, weight, pull). A block that is a whole group is dealt nothing.

@@ -28,7 +28,7 @@ from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import PERSON_RECORD, read_table
 
 _SOURCE_LABELS = ("file_name", "record_no", *people.LABELS)
-_HEADER_ALIASES = {"ID": people.KEY, "Name": "full_name"}
+_HEADINGS = {"ID": people.KEY, "Name": "full_name"}
 _ONE_IN_EVERY_WITHHELD = 10
 
 Reports = dict[str, Callable[[], DataFrame]]
@@ -51,7 +51,7 @@ def ingest_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
 
     Reports each file's counts and columns as "files". `dialect` holds options of `csv_scan`.
     """
-    delivery = csv_scan(output.spark, folder, PERSON_RECORD, aliases=_HEADER_ALIASES, identifiers=[people.KEY], **dialect)
+    delivery = csv_scan(output.spark, folder, PERSON_RECORD, aliases=_HEADINGS, identifiers=[people.KEY], **dialect)
     return output.write_all(**delivery._asdict())["records"]
 
 
@@ -73,7 +73,8 @@ def publish_files(folder: str, output: OutputFolder, **dialect) -> Stages:
 
     # Copies of a record add no value to a conflict, so they need not be dropped first.
     def report_conflicts() -> DataFrame:
-        return output.write("conflicts", duplicates.key_conflicts(clean_cells(_fields(raw), people.CLEANING), people.KEY))
+        cleaned = clean_cells(_fields(raw), people.CLEANING)
+        return output.write("conflicts", duplicates.key_conflicts(cleaned, people.KEY))
 
     return run_together(output.spark, {"stages": merge_and_publish, "conflicts": report_conflicts})["stages"]
 

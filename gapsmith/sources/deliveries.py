@@ -112,8 +112,8 @@ def csv_scan(
 
     splits = _number_splits(lines, root)
     if by_position:
-        nothing = "CAST(array() AS array<string>)"
-        splits = derive(splits, _places=f"sequence(0, {len(fields) - 1})", absent_columns=nothing, unknown_columns=nothing)
+        none = "CAST(array() AS array<string>)"
+        splits = derive(splits, _places=f"sequence(0, {len(fields) - 1})", absent_columns=none, unknown_columns=none)
     else:
         splits = materialize(splits.join(headers.drop("_width"), "_path"))
     lines = _number_lines(lines, splits).where("line_no > 1")

@@ -23,18 +23,18 @@ def follow_table(path: str, schema: str, output: OutputFolder) -> DataFrame:
     Its earlier rows then arrive a second time.
     """
     spark = output.spark
-    table = spark.read.schema(schema).parquet(path)
-    n_files, n_batches = len(table.inputFiles()), max(_LEAST_BATCHES, stored_bytes(spark, path) // batch_bytes(spark) + 1)
+    table, size = spark.read.schema(schema).parquet(path), stored_bytes(spark, path)
+    n_batches = max(_LEAST_BATCHES, size // batch_bytes(spark) + 1)
     # Spark would by default ignore a file that is a week older than the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if n_files != 1:
-        return reader.option("maxBytesPerTrigger", stored_bytes(spark, path) // n_batches + 1).parquet(path)
+    if len(table.inputFiles()) != 1:
+        return reader.option("maxBytesPerTrigger", size // n_batches + 1).parquet(path)
 
     file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
     n_rows, version = table.selectExpr("count(*)", f"hex(coalesce(max(xxhash64({file})), 0))").first()
     pieces = output.path_of(f"arrivals/{version}")
     if not is_complete(spark, pieces):
-        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(pieces)
+        table.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(pieces)
     n_pieces = len(spark.read.schema(schema).parquet(pieces).inputFiles())
     return reader.option("maxFilesPerTrigger", math.ceil(n_pieces / n_batches)).parquet(output.path_of("arrivals/*"))
 

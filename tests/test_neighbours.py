@@ -62,7 +62,8 @@ def test_probes_per_receiver_stay_flat_when_donors_sit_on_round_values(spark, mo
     monkeypatch.setattr(donor_search._TiledSearch, "_probe", counting)
     for n_donors in (10_000, 40_000):
         rng, rows = np.random.default_rng(n_donors), n_donors + 200
-        values = np.column_stack([rng.integers(20, 70, rows), rng.normal(6e4, 9e3, rows), 1e5 * rng.integers(0, 5, rows)])
+        round_values = 1e5 * rng.integers(0, 5, rows)
+        values = np.column_stack([rng.integers(20, 70, rows), rng.normal(6e4, 9e3, rows), round_values])
         values[:200] += np.nan, 0, 1
         probed.clear()
         with session_settings(spark, {GROUP_ROWS: "500"}):

@@ -89,7 +89,9 @@ def plain_gains(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return targets.std(axis=1) * len(x) / (len(x) - 1) - np.sqrt((errors**2).mean(axis=1))
 
 
-@pytest.mark.parametrize(("rows", "block_rows", "seed"), [(8200, None, 0), (8200, 8192, 0), (900, 200, 1), (900, 70, 2)])
+@pytest.mark.parametrize(
+    ("rows", "block_rows", "seed"), [(8200, None, 0), (8200, 8192, 0), (900, 200, 1), (900, 70, 2)]
+)
 def test_a_heavy_tailed_target_meets_every_row(spark, rows, block_rows, seed):
     rng = np.random.default_rng(seed)
     x, y = rng.integers(20, 70, rows).astype(float), rng.normal(60_000, 9000, rows)
