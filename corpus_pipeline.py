@@ -16,7 +16,7 @@ from gapsmith.llm.jaccard.join import drop_near_duplicates
 from gapsmith.llm.jobs import SOURCE_WEIGHTS, packing_manifest
 from gapsmith.llm.mixing import cyclic_weights, mix_sources
 from gapsmith.llm.quality import drop_low_quality
-from gapsmith.sources.outputs import OutputFolder
+from gapsmith.scaling.workspace import fresh_folder
 from gapsmith.sources.tables import read_table
 
 
@@ -58,9 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents` in `sf_dir`. Each writes the subfolder of its name."""
-    output = OutputFolder(spark, "corpus_pipeline", output_dir)
+    """Apply the stages to the table `documents` in `sf_dir`. Each writes a new subfolder of its name."""
+    folder = output_dir or fresh_folder(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
