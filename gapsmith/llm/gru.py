@@ -143,7 +143,8 @@ def _sweep_back(
 def _probabilities(network: Network, states: list[np.ndarray]) -> np.ndarray:
     steps, lanes, units = states[0][1:].shape
     forward, backward = (
-        (output @ side[1:].reshape(-1, units).T).reshape(-1, steps, lanes) for output, side in zip(network.output, states)
+        (output @ side[1:].reshape(-1, units).T).reshape(-1, steps, lanes)
+        for output, side in zip(network.output, states)
     )
     logits = forward + backward[:, ::-1]
     logits += network.bias[:, None]

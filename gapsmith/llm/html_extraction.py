@@ -52,8 +52,10 @@ def host_paths(pages: DataFrame, paths_per_host: int = 8, min_votes: int = 2) ->
     voters = pages.select(_host(), text_of("html")).where("host IS NOT NULL")
     ballots = voters.mapInArrow(vote, "host string, path string, won boolean")
     tally = ballots.groupBy("host", "path").agg(*named(votes="count_if(won)", pages="count(*)"))
-    winners = first_per_group(tally.where(f"votes >= {min_votes}"), ["host"], "votes DESC, path", paths_per_host, "rank")
-    return winners.groupBy("host").agg(*named(paths="sort_array(collect_list(struct(-votes / (pages + 2), path))).path"))
+    supported = tally.where(f"votes >= {min_votes}")
+    winners = first_per_group(supported, ["host"], "votes DESC, path", paths_per_host, "rank")
+    surest_first = "sort_array(collect_list(struct(-votes / (pages + 2), path))).path"
+    return winners.groupBy("host").agg(*named(paths=surest_first))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:

@@ -86,10 +86,8 @@ def test_no_link_is_lost_at_any_boundary(spark, boundary):
     leaders = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items()}
     found = similar_pairs(documents(spark, overlapping(boundary)), width=1, threshold=0.65, boundary=boundary)
     assert_same_rows(found.copies, [(doc_id, leader) for doc_id, leader in leaders.items() if doc_id != leader])
-    assert_same_rows(
-        found.links,
-        [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if (leaders[a], leaders[b]) == (a, b)],
-    )
+    of_leaders = [(a, b) for a, b in links if (leaders[a], leaders[b]) == (a, b)]
+    assert_same_rows(found.links, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in of_leaders])
 
 
 def test_a_pair_whose_only_block_has_a_hopeless_pivot_is_found(spark):
@@ -120,7 +118,7 @@ def test_a_large_family_takes_few_comparisons_and_leaves_one_document(spark, mon
 
 def test_the_boundary_falls_where_subsets_stop_paying(spark):
     def common_set(size: int) -> tuple:
-        return size, size, [{"bundle": at, "holders": 5000, "weight": 1, "rest": size - at} for at in range(size // 5 + 2)]
+        return size, size, [dict(bundle=at, holders=5000, weight=1, rest=size - at) for at in range(size // 5 + 2)]
 
     schema = "doc_id long, size long, prefix array<struct<bundle:long,holders:long,weight:long,rest:long>>"
     assert 20 <= size_boundary(table(spark, schema, map(common_set, [5, 20, 200, 2000])), Fraction(4, 5)) < 200

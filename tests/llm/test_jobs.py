@@ -41,7 +41,8 @@ def test_formatted_chats(spark, data_dir):
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
-    scores, labels = keyed(jobs.toxicity_scores(spark, data_dir), "doc_id"), column(data_dir, "labels", "doc_id", "toxic")
+    scores = keyed(jobs.toxicity_scores(spark, data_dir), "doc_id")
+    labels = column(data_dir, "labels", "doc_id", "toxic")
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scores.items())
     outcomes = Counter((toxic, scores[doc_id].predicted) for doc_id, toxic in labels.items() if scores[doc_id].held_out)
     assert outcomes[1, 1] > 1.5 * (outcomes[1, 0] + outcomes[0, 1])

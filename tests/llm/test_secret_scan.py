@@ -84,4 +84,5 @@ def test_other_long_strings_are_left_alone(spark, formats):
 
 def test_no_rows_and_too_few_examples(spark):
     assert scan_secrets(documents(spark, []), fit_formats(label_credentials(documents(spark, [])))).collect() == []
-    assert fit_formats(table(spark, "kind string, secret string", [("a", None), (None, "x1"), *[("a", "x1")] * 5])) == ()
+    examples = table(spark, "kind string, secret string", [("a", None), (None, "x1"), *[("a", "x1")] * 5])
+    assert fit_formats(examples) == ()
