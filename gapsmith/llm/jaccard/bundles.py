@@ -6,7 +6,8 @@ are only a count, and the size of an intersection is the weight of the common bu
 are known by 64-bit hashes.
 
 The shingles cross the network once, as packed arrays, to buckets of bounded size. A sample names those that
-are too common for one bucket; each of them is spread over all buckets and stays a bundle of its own.
+are too common for one bucket; each of them is spread over all buckets and stays a bundle of its own. Only
+shared bundles travel on to their documents, beside the sizes of the sets, which pass through negative buckets.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ _MAX_COMMON_SHINGLES = 2**20
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A stored row for each document that has an id and a word: `doc_id, size, bundles, weights, prefix`.
+    """A stored row for each document that has an id: `doc_id, size, bundles, weights, prefix`.
 
     The shared `bundles` go from the rarest to the commonest, in one order for all documents. They are left out
     where they are too few to reach `threshold` with anything. The `prefix` is as many of them as must hold the
@@ -64,24 +65,25 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, shingles = _shingles(batch["text"], width)
-            owners = batch["doc_id"].to_numpy()[rows]
-            route, is_common = shingles.copy(), common.value.index.get_indexer(shingles) >= 0
-            route[is_common] = scramble(owners[is_common])
-            yield _pack(route % n_buckets, owner=owners, shingle=shingles)
+            ids = batch["doc_id"].to_numpy()
+            route = np.where(common.value.index.get_indexer(shingles) < 0, shingles, scramble(ids)[rows])
+            yield _pack(route % n_buckets, owner=ids[rows], value=shingles)
+            yield _pack(scramble(ids) % n_buckets - n_buckets, owner=ids, value=np.bincount(rows, minlength=len(ids)))
 
     def bundle(bucket: pa.Table) -> pa.Table:
-        entries = _bundle(*_unpack(bucket, "shingle"), common.value)
+        owners, values = _unpack(bucket, "value")
+        entries = _sizes(owners, values) if bucket["bucket"][0].as_py() < 0 else _bundle(owners, values, common.value)
         return pa.table(_pack(scramble(entries["owner"]) % n_buckets, **entries))
 
     def gather(bucket: pa.Table) -> pa.Table:
         return _gather(*_unpack(bucket, "bundle", "holders", "weight"), threshold)
 
     def by_bucket(packets: DataFrame):
-        return packets.repartition(n_buckets, "bucket").groupBy("bucket")
+        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
-    postings = texts.mapInArrow(post, "bucket bigint, owner binary, shingle binary")
+    postings = texts.mapInArrow(post, "bucket int, owner binary, value binary")
     entries = by_bucket(postings).applyInArrow(
-        bundle, "bucket bigint, owner binary, bundle binary, holders binary, weight binary"
+        bundle, "bucket int, owner binary, bundle binary, holders binary, weight binary"
     )
     return store(by_bucket(entries).applyInArrow(gather, _SETS))
 
@@ -117,7 +119,7 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     steps[starts] = columns["owner"][starts]
     offsets = np.append(starts, len(buckets))
     packed = {name: binary_array(values, offsets) for name, values in {**columns, "owner": steps}.items()}
-    return pa.record_batch({"bucket": buckets[starts], **packed})
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **packed})
 
 
 def _unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
@@ -128,24 +130,32 @@ def _unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
     return [owners, *(utf8(packets[name].combine_chunks())[0].view(np.int64) for name in names)]
 
 
+def _sizes(owners: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """Entries without holders, which add to the size of their owner's set."""
+    return dict(owner=owners, bundle=np.zeros_like(owners), holders=np.zeros_like(owners), weight=sizes)
+
+
 def _bundle(owners: np.ndarray, shingles: np.ndarray, common: pd.Series) -> dict[str, np.ndarray]:
-    """Name each shingle's bundle after the set of its holders, and count each owner's shingles per bundle."""
+    """Name each shared shingle's bundle after the set of its holders, and count each owner's shingles per bundle."""
     (owner, owner_ids), (shingle, hashes) = pd.factorize(owners, sort=True), pd.factorize(shingles)
-    postings = np.sort(shingle * len(owner_ids) + owner)
+    postings, posted = np.sort(shingle * len(owner_ids) + owner), np.bincount(owner)
     shingle, owner = np.divmod(postings[run_starts(postings)], len(owner_ids))
+    # Rows that share an id have counted their common shingles twice.
+    surplus = posted - np.bincount(owner)
+    corrections = _sizes(owner_ids[surplus > 0], -surplus[surplus > 0])
 
     lists = run_starts(shingle)
-    holders = np.diff(lists, append=len(shingle))
-    names = np.where(holders > 1, np.add.reduceat(scramble(owner_ids)[owner], lists), 0)
     estimates = common.reindex(hashes, fill_value=0).to_numpy()
-    names, holders = np.where(estimates, hashes, names), np.where(estimates, estimates, holders)
+    holders = np.where(estimates, estimates, np.diff(lists, append=len(shingle)))
+    names = np.where(estimates, hashes, np.add.reduceat(scramble(owner_ids)[owner], lists))
 
-    bundle, bundle_names = pd.factorize(names)
-    bundle_holders = np.zeros(len(bundle_names), np.int64)
-    bundle_holders[bundle] = holders
-    entries, weight = np.unique(owner * len(bundle_names) + bundle[shingle], return_counts=True)
-    owner, bundle = np.divmod(entries, len(bundle_names))
-    return dict(owner=owner_ids[owner], bundle=bundle_names[bundle], holders=bundle_holders[bundle], weight=weight)
+    shared = np.flatnonzero(holders[shingle] > 1)
+    shared = shared[np.lexsort((names[shingle[shared]], owner[shared]))]
+    starts = run_starts(names[shingle[shared]], owner[shared])
+    shingle, owner = shingle[shared[starts]], owner[shared[starts]]
+    weights = np.diff(starts, append=len(shared))
+    entries = dict(owner=owner_ids[owner], bundle=names[shingle], holders=holders[shingle], weight=weights)
+    return {name: np.concatenate([values, corrections[name]]) for name, values in entries.items()}
 
 
 def _gather(
@@ -153,7 +163,7 @@ def _gather(
 ) -> pa.Table:
     """Add up what all buckets found of some documents."""
     owner, doc_ids = pd.factorize(owners, sort=True)
-    size = np.bincount(owner, weights).astype(np.int64)
+    size = np.bincount(owner, weights * (holders == 0)).astype(np.int64)
     needed = -(-size * threshold.numerator // threshold.denominator)
     may_link = np.bincount(owner, weights * (holders > 1)) >= needed
 
