@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 """About the most text that a task works on at once. A longer text makes a slice of its own."""
 
 # The constants of the SplitMix64 generator.
@@ -43,6 +43,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
             yield batch[start:stop]
             start = stop
+            # Spark reuses its Python workers, which would otherwise hold on to the most they ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
