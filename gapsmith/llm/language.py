@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from gapsmith.functions.columns import array_literal
 from gapsmith.llm import gru
 from gapsmith.llm.batches import list_array, offsets_of, owners_of, run_starts, slices, utf8
+from gapsmith.llm.sampling import balanced_sample, random_draw
 from gapsmith.llm.texts import text_of
-from gapsmith.scaling.skew import lookup
-from gapsmith.scaling.workspace import store
 
 UNDETERMINED = "und"
 
@@ -47,7 +46,11 @@ def fit_languages(
     about equally many per language. More than a handful of languages need more `units` and `updates`.
     Rows without a language or without a letter are left out; with none left, the model knows no language.
     """
-    sample = _excerpts(examples, max_examples, seed).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    labelled = examples.select(F.col("lang").cast("string"), text_of(), random_draw("text", seed))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    start = F.col("draw") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
+    excerpts = labelled.withColumn("text", F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)))
+    sample = balanced_sample(excerpts, "lang", max_examples)
     if not len(sample):
         return LanguageModel((), None)
     languages = sample["lang"].combine_chunks().dictionary_encode()
@@ -96,8 +99,9 @@ def language_runs(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            windows = _windows(batch["text"])
-            labels = np.concatenate([gru.predict(model.network, text).argmax(axis=0).T[at.T] for _, text, at in windows])
+            labels = np.concatenate(
+                [gru.predict(model.network, text).argmax(axis=0).T[at.T] for _, text, at in _windows(batch["text"])]
+            )
             offsets = utf8(batch["text"])[1]
             starts = np.union1d(run_starts(labels), offsets[:-1])
             rows = np.searchsorted(offsets, starts, "right") - 1
@@ -119,21 +123,6 @@ def _readable(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", F.when(can_judge, text_of()).otherwise("").alias("text"))
 
 
-def _excerpts(examples: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """A text's hash gives it a random rank within its language, and the lowest ranks of all are taken."""
-    labelled = examples.select(F.col("lang").cast("string"), text_of())
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
-    sizes = store(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
-    quota = max_examples / max(1, sizes.count())
-
-    start = F.col("draw") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
-    excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS))
-    ranked = lookup(labelled, sizes, ["lang"], "inner").withColumn("rank", F.col("draw") / 2.0**63 * F.col("n_texts"))
-    chosen = ranked.where(F.col("rank") <= quota).select("rank", "lang", excerpt.alias("text")).distinct()
-    return chosen.orderBy("rank", "lang").limit(max_examples).drop("rank")
-
-
 def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All bytes of `texts`, some lanes at a time: the text of each lane, its bytes, and which are not padding."""
     data, offsets = utf8(texts)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from gapsmith.llm.automata import Automaton, infer_automaton
 from gapsmith.llm.batches import slices
+from gapsmith.llm.sampling import balanced_sample, random_draw
 from gapsmith.llm.texts import text_of
-from gapsmith.scaling.numbering import first_per_group
 
 INFERRED = "inferred"
 """The kind of the secrets that only a format finds."""
@@ -46,9 +46,7 @@ RULES = (
 _CANDIDATES = SecretRule(INFERRED, r"([A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2})", 16)
 _WORDS_OR_NUMBER = re.compile(r"(?:[A-Z]?[a-z]++[-_./]?)++|[A-Z_]++|[-0-9./]++")
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_SECRETS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
-)
+_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
 
 @dataclass(frozen=True)
@@ -79,19 +77,18 @@ def label_credentials(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
     return docs.select(text_of()).mapInArrow(extract, "kind string, secret string")
 
 
-def fit_formats(
-    credentials: DataFrame, per_kind: int = 1000, max_examples: int = 20_000, max_length: int = 512
-) -> tuple[SecretFormat, ...]:
+def fit_formats(credentials: DataFrame, max_examples: int = 3000, max_length: int = 512) -> tuple[SecretFormat, ...]:
     """Infer the formats of the rows `kind, secret`, from a sample of the distinct ones.
 
-    The sample holds `per_kind` secrets of each kind, `max_examples` in all, none longer than `max_length`.
+    The sample holds at most `max_examples`, about equally many of each kind, and none longer than `max_length`.
     A format needs three examples, and takes lengths within a fifth of theirs. Rows with a null are left out.
     """
     usable = credentials.where(F.col("kind").isNotNull() & F.length("secret").between(1, max_length))
-    ranked = first_per_group(usable.select("kind", "secret").distinct(), ["kind"], "xxhash64(secret)", per_kind, "rank")
+    # The rows are computed twice rather than stored, so that no list of secrets is left in the shared folder.
+    sample = balanced_sample(usable.select("kind", "secret", random_draw("secret")), "kind", max_examples)
     examples = defaultdict(list)
-    for kind, secret, _ in ranked.orderBy("rank", "kind").limit(max_examples).collect():
-        examples[kind, _alphabet(secret)].append(secret)
+    for row in sample.to_pylist():
+        examples[row["kind"], _alphabet(row["secret"])].append(row["secret"])
 
     def lengths(secrets: list[str]) -> range:
         return range(math.ceil(0.8 * min(map(len, secrets))), math.floor(1.2 * max(map(len, secrets))) + 1)
