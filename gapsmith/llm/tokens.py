@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gapsmith.llm.batches import binary_array, utf8
@@ -51,15 +52,21 @@ class TokenEncoder:
     def _encode_by_fragment(self, texts: pa.Array) -> pa.Array:
         content = utf8(texts)[0].tobytes().lower()
         fragments, offsets = _fragments(texts, verbatim=any(token.encode().lower() in content for token in self._added))
-
-        n_known = min(len(self._known), _REMEMBERED_FRAGMENTS)
-        coded = pa.concat_arrays([self._known[:n_known], fragments]).dictionary_encode()
-        new_ids = _id_array(map(self._ids_of_fragment, coded.dictionary[n_known:].to_numpy(False)))
-        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids[:n_known], new_ids])
-
-        ids, id_offsets = utf8(self._known_ids.take(coded.indices[n_known:]))
+        coded = fragments.dictionary_encode()
+        ids, id_offsets = utf8(self._recall(coded.dictionary).take(coded.indices))
         return binary_array(ids, id_offsets[offsets])
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of `distinct` fragments. Those that are not yet known are encoded and remembered."""
+        known, known_ids = self._known[:_REMEMBERED_FRAGMENTS], self._known_ids[:_REMEMBERED_FRAGMENTS]
+        matches, slots = pc.index_in(known, distinct), np.full(len(distinct), -1)
+        slots[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy(False))
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(known) + np.arange(len(new))
+        self._known = pa.concat_arrays([known, new])
+        self._known_ids = pa.concat_arrays([known_ids, _id_array(map(self._ids_of_fragment, new.to_numpy(False)))])
+        return self._known_ids.take(slots)
+
     def _ids_of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -74,7 +81,7 @@ class TokenEncoder:
         splitter = self._tokenizer.pre_tokenizer
         if splitter is None:
             return {}
-        return {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in _PLAIN_LETTERS}
+        return {ord(char): "".join(part for part, _ in splitter.pre_tokenize_str(char)) for char in _PLAIN_LETTERS}
 
 
 def _id_array(id_lists: Iterable[list[int]]) -> pa.Array:
