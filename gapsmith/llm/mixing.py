@@ -80,9 +80,9 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
 
     in_range = Window.partitionBy("key_range").orderBy("key", "doc_id", "size")
     up_to_here = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = rows.join(ranges, "key_range").withColumn("before", F.col("before_range") + up_to_here - F.col("size"))
+    placed = rows.withColumn("before_row", up_to_here - F.col("size")).join(ranges, "key_range")
     whole_epochs = "size * (budget DIV source_size)"
-    last_epoch = "greatest(0, least(size, budget % source_size - before))"
+    last_epoch = "greatest(0, least(size, budget % source_size - before_range - before_row))"
     return derive(placed, taken=f"if(size = 0, 0, {whole_epochs} + {last_epoch})")
 
 
