@@ -23,6 +23,8 @@ MAX_HEAVY_KEYS = 5_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 _BYTES_PER_CELL = 16
+# Salts are hashed to tasks, so one each would leave some tasks with three shares and others with none.
+_SALTS_PER_TASK = 8
 
 Route = Callable[[DataFrame], DataFrame]
 AddTotals = Callable[..., DataFrame]
@@ -101,7 +103,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     is_heavy = heavy_key_filter(rows, keys)
     if is_heavy is None:
         return join_on(rows, table.hint("merge"), keys, how)
-    salts = F.when(is_heavy, compute_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    n_salts = min(_SALTS_PER_TASK * compute_partitions(rows.sparkSession), group_rows(rows.sparkSession))
+    salts = F.when(is_heavy, n_salts).otherwise(1).cast("bigint")
     hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*quote_all(hashable)), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
