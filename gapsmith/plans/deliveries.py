@@ -23,7 +23,7 @@ from gapsmith.operators.regression import categorical, lines, polynomials
 from gapsmith.operators.validation import holdout, masking, permutation
 from gapsmith.plans import people
 from gapsmith.scaling.workspace import run_together, store
-from gapsmith.sources.deliveries import NULL_TOKENS, csv_scan, restore_files
+from gapsmith.sources.deliveries import NULL_TOKENS, Delivery, csv_scan, restore_files
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import PERSON_RECORD, read_table
 
@@ -51,8 +51,7 @@ def ingest_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
 
     Reports each file's counts and columns as "files". `dialect` holds options of `csv_scan`.
     """
-    delivery = csv_scan(output.spark, folder, PERSON_RECORD, aliases=_HEADINGS, identifiers=[people.KEY], **dialect)
-    return output.write_all(**delivery._asdict())["records"]
+    return output.write_all(**_scan(output.spark, folder, **dialect)._asdict())["records"]
 
 
 def publish_files(folder: str, output: OutputFolder, **dialect) -> Stages:
@@ -60,23 +59,25 @@ def publish_files(folder: str, output: OutputFolder, **dialect) -> Stages:
 
     Out-of-range values are reported, but stay in the table and in the fits.
     """
-    raw = ingest_files(folder, output, **dialect)
+    delivery = _scan(output.spark, folder, **dialect)
 
-    def merge_and_publish() -> Stages:
-        merged = store(clean_table(raw, people.CLEANING, people.KEY, people.FIELDS))
-        checks = quality.validate_table(_fields(merged), people.RANGE_RULES, people.KEY)
+    def merge_and_publish() -> tuple[DataFrame, Publication]:
+        merged = store(clean_table(delivery.records, people.CLEANING, people.KEY, people.FIELDS))
+        checks = partial(quality.validate_table, _fields(merged), people.RANGE_RULES, people.KEY)
         steps = {
-            "checks": lambda: output.write("checks", checks),
+            "checks": lambda: output.write("checks", checks()),
             "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output),
         }
-        return Stages(raw, merged, run_together(output.spark, steps)["published"])
+        return merged, run_together(output.spark, steps)["published"]
 
     # Copies of a record add no value to a conflict, so they need not be dropped first.
     def report_conflicts() -> DataFrame:
-        cleaned = clean_cells(_fields(raw), people.CLEANING)
+        cleaned = clean_cells(_fields(delivery.records), people.CLEANING)
         return output.write("conflicts", duplicates.key_conflicts(cleaned, people.KEY))
 
-    return run_together(output.spark, {"stages": merge_and_publish, "conflicts": report_conflicts})["stages"]
+    ingest = partial(output.write_all, **delivery._asdict())
+    done = run_together(output.spark, {"merge": merge_and_publish, "conflicts": report_conflicts, "ingest": ingest})
+    return Stages(done["ingest"]["records"], *done["merge"])
 
 
 def analyse_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
@@ -103,6 +104,10 @@ def analyse_files(folder: str, output: OutputFolder, **dialect) -> DataFrame:
     return reduce(DataFrame.unionByName, run_together(output.spark, writes).values())
 
 
+def _scan(spark: SparkSession, folder: str, **dialect) -> Delivery:
+    return csv_scan(spark, folder, PERSON_RECORD, aliases=_HEADINGS, identifiers=[people.KEY], **dialect)
+
+
 def _fields(df: DataFrame) -> DataFrame:
     return df.select(ROW_ID, *people.FIELDS)
 
