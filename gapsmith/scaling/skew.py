@@ -91,7 +91,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Null matches null. `table` is read more than once, so materialize it if it is costly.
     """
     for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise TypeError(f"key {key!r} must have the same type in both tables")
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
