@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.functions.columns import named
 from gapsmith.llm.texts import WHITE_SPACE, text_of, whole_row
 from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import lookup, totals_by_salting
@@ -34,10 +35,17 @@ def exact_duplicates(docs: DataFrame, phrases_per_chunk: int = 32, fingerprint_b
 
 
 def drop_exact_duplicates(docs: DataFrame, phrases_per_chunk: int = 32, fingerprint_bits: int = 64) -> DataFrame:
-    """One row, with all its columns, for each document that `exact_duplicates` keeps."""
-    kept = _groups(docs, phrases_per_chunk, fingerprint_bits).where("kept").select("document")
-    rows = first_per_group(docs.select(whole_row(docs), _document()), ["document"], "hash(string(row))", 1, "copy")
-    return rows.join(kept, "document", "semi").select("row.*")
+    """One row, with all its columns, for each document that `exact_duplicates` keeps.
+
+    Only the documents that go or have several rows are looked up, so while those are few the other rows never move.
+    """
+    groups = _groups(docs, phrases_per_chunk, fingerprint_bits)
+    exceptions = store(groups.where("NOT kept OR n_rows > 1").select("document", "kept"))
+    rows = docs.select(whole_row(docs), _document())
+    single = lookup(rows, exceptions, ["document"], "anti")
+    repeated = lookup(rows, exceptions.where("kept"), ["document"], "semi")
+    first = first_per_group(repeated, ["document"], "xxhash64(string(row))", 1, "copy")
+    return single.select("row.*").union(first.select("row.*"))
 
 
 def content_chunks(compact: Column, phrases_per_chunk: int) -> Column:
@@ -67,7 +75,7 @@ def _groups(docs: DataFrame, phrases_per_chunk: int, fingerprint_bits: int) -> D
 
 
 def _recipes(docs: DataFrame, phrases_per_chunk: int, fingerprint_bits: int) -> DataFrame:
-    """Each document's recipe. A chunk's identifier is its fingerprint, plus its text if that is ambiguous."""
+    """Each document's recipe and `n_rows`. A chunk is known by its fingerprint, plus its text if that is ambiguous."""
     if phrases_per_chunk < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("a chunk needs at least one phrase, and a fingerprint 1 to 64 bits")
     chunks = (
@@ -85,5 +93,5 @@ def _recipes(docs: DataFrame, phrases_per_chunk: int, fingerprint_bits: int) ->
         lookup(chunks, ambiguous, ["fingerprint"])
         .select("document", "text_sha256", identifier.alias("identifier"))
         .groupBy("document", "text_sha256")
-        .agg(F.sort_array(F.collect_set("identifier")).alias("recipe"))
+        .agg(*named(recipe="sort_array(collect_set(identifier))", n_rows="count_if(coalesce(identifier.pos, 0) = 0)"))
     )
