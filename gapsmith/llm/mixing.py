@@ -2,21 +2,22 @@
 
 Every document gets a hash as its random key. The key space of each source is cut into ranges, so that a
 large source is sorted by many tasks. The sizes of earlier ranges plus a running sum within its own tell a
-document how many words come before it, and so how much of it the source's budget takes.
+document how many words come before it, and so how much of it the source's budget takes. Only keys and sizes
+are sorted: to the texts, the plan comes down to each source's number of epochs and the key at which it is cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import array_literal, derive, named, number_literal
-from gapsmith.llm.texts import first_words, text_of, whole_row, word_count
+from gapsmith.llm.texts import WORD, first_words, text_of, whole_row, word_count
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.settings import compute_partitions
-from gapsmith.scaling.skew import join_on
+from gapsmith.scaling.skew import join_on, lookup
 from gapsmith.scaling.workspace import store
 
 _RANGE_BITS = 31
@@ -34,8 +35,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     A null or blank text has size 0. Null ids and repeated rows are documents of their own, and ties in the
     random order go by id and size. Other columns are ignored, and no rows give no rows.
     """
-    plan = _plan(docs.select("doc_id", "text", "source"), weights, share, max_epochs, seed)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "key_range.source")
+    plan = _plan(docs, weights, share, max_epochs, seed)
+    taken = named(taken="size * epochs + greatest(0, least(size, wanted))")
+    return plan.select("doc_id", "size", "source_size", "target", *taken, "key_range.source")
 
 
 def mix_sources(
@@ -45,11 +47,15 @@ def mix_sources(
 
     In at most one row per source, `text` is cut after the word that meets the budget.
     """
-    rows = _plan(docs, weights, share, max_epochs, seed).where("taken > 0")
-    rows = rows.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS still_to_take")
-    text, wanted = F.col("row.text"), F.col("still_to_take")
-    cut = F.when(wanted < F.col("size"), first_words(text, wanted)).otherwise(text)
-    return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    plan = _plan(docs, weights, share, max_epochs, seed)
+    ends = named(epochs="max(epochs)", cut="max(if(wanted > 0, struct(key, wanted), NULL))")
+    cuts = store(plan.groupBy("key_range.source").agg(*ends))
+    rows = docs.select(whole_row(docs), "doc_id", "source", _key(seed))
+
+    copies = F.when(text_of("row.text").rlike(WORD), F.expr("int(epochs) + if(key < cut.key, 1, 0)"))
+    whole = lookup(rows, cuts, ["source"], "inner").select("row", F.explode(F.array_repeat(F.lit(0), copies)))
+    at_cut = lookup(rows, cuts.select("source", "cut.*"), ["source", "key"], "inner")
+    return whole.select("row.*").union(_cut_to_budget(at_cut))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -59,14 +65,30 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return sources.select("source", F.get(array_literal(cycle, "double"), place).alias("weight"))
 
 
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", text_of()).alias("key")
+
+
+def _words_before(*group: str) -> Column:
+    """The sizes of the rows that come earlier in the random order of their `group`."""
+    in_order = Window.partitionBy(*group).orderBy("key", "doc_id", "size")
+    return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+
+
+def _cut_to_budget(at_cut: DataFrame) -> DataFrame:
+    """Take the words still `wanted` from the rows that have the last key of their source, one row after another."""
+    sized = at_cut.withColumn("size", word_count(text_of("row.text")))
+    rows = sized.withColumn("wanted", F.col("wanted") - _words_before("source")).where("wanted > 0 AND size > 0")
+    text, wanted = F.col("row.text"), F.col("wanted")
+    cut = F.when(wanted < F.col("size"), first_words(text, wanted)).otherwise(text)
+    return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+
+
 def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int) -> DataFrame:
+    """Each row's size and key, its source's whole `epochs`, and the words `wanted` of the last epoch at its turn."""
     if share < 0 or max_epochs < 1:
         raise ValueError("the share must not be negative, and at least one epoch must be allowed")
-    rows = docs.select(
-        *(whole_row(docs), "doc_id", "source"),
-        word_count(text_of()).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", text_of()).alias("key"),
-    )
+    rows = store(docs.select("doc_id", "source", word_count(text_of()).alias("size"), _key(seed)))
     n_ranges = compute_partitions(docs.sparkSession)
     place = f"shiftright(shiftright(key, {64 - _RANGE_BITS}) * {n_ranges}, {_RANGE_BITS})"
     rows = derive(rows, key_range=f"struct(source, {place} AS place)").drop("source")
@@ -78,12 +100,11 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
         "sum(range_size) OVER (PARTITION BY source ORDER BY place) - range_size AS before_range",
     )
 
-    in_range = Window.partitionBy("key_range").orderBy("key", "doc_id", "size")
-    up_to_here = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = rows.withColumn("before_row", up_to_here - F.col("size")).join(ranges, "key_range")
-    whole_epochs = "size * (budget DIV source_size)"
-    last_epoch = "greatest(0, least(size, budget % source_size - before_range - before_row))"
-    return derive(placed, taken=f"if(size = 0, 0, {whole_epochs} + {last_epoch})")
+    return derive(
+        rows.withColumn("before_row", _words_before("key_range")).join(ranges, "key_range"),
+        epochs="budget DIV greatest(source_size, 1)",
+        wanted="budget % greatest(source_size, 1) - before_range - before_row",
+    )
 
 
 def _targets(source_sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
