@@ -117,3 +117,9 @@ def test_concurrent_actions_return_by_name_and_raise(spark):
     assert run_together(spark, {"a": spark.range(2).count, "b": spark.range(3).count}) == {"a": 2, "b": 3}
     with pytest.raises(ZeroDivisionError):
         run_together(spark, {"a": lambda: 1 / 0})
+
+
+def test_a_struct_key_is_looked_up_in_a_stored_table(spark, tmp_path):
+    rows = spark.range(4).selectExpr("struct(id) AS key")
+    rows.where("key.id < 3").write.parquet(f"{tmp_path}/known")
+    assert lookup(rows, spark.read.parquet(f"{tmp_path}/known"), ["key"], "anti").collect() == [((3,),)]
