@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsmith.llm.batches import offsets_of, list_array, slices, utf8
+from gapsmith.llm.batches import list_array, offsets_of, slices, utf8
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.numbering import number_rows_by
 from gapsmith.scaling.skew import route_by_group_size

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.llm.exact_dedup import content_chunks, drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
 
 LONG = prose(60_000, seed=0)
 TEXTS = [
@@ -49,6 +49,13 @@ def test_one_whole_row_stays_of_each_group(spark):
     assert_same_rows(kept.drop("text"), [(row[0], *CLASHING) for row in expected_groups() if row[3]])
 
 
+def test_the_rows_of_one_document_go_or_become_one(spark, any_limits):
+    rows = [(1, "a b", "web"), (1, "a b", "books"), *[(2, "ab", "web")] * 20, *[(None, None, None)] * 20, (3, "c", "")]
+    kept = drop_exact_duplicates(table(spark, "doc_id bigint, text string, source string", rows)).collect()
+    assert_same_rows([row[:2] for row in kept], [(1, "a b"), (None, None), (3, "c")])
+    assert set(map(tuple, kept)) <= set(rows)
+
+
 def test_chunks_cover_the_text_and_survive_an_insertion(spark):
     compact = re.sub(r"\s", "", LONG)
     texts = documents(spark, [compact, "inserted" + compact]).orderBy("doc_id")

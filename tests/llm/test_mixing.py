@@ -62,6 +62,13 @@ def test_the_mix_holds_the_planned_words(docs, weights):
     assert words == Counter(TARGETS)
 
 
+def test_a_budget_may_end_among_repeated_rows_or_with_an_epoch(spark, any_limits):
+    rows = [*[(1, "a b c d", "repeats")] * 30, (2, "e f " * 15, "even"), (3, "g h " * 30, "even"), (4, " ", "even")]
+    weights = table(spark, "source string, weight double", [("repeats", 1.0), ("even", 6.0)])
+    mixed = mix_sources(table(spark, SCHEMA, rows), weights)
+    assert Counter(map(tuple, mixed.collect())) == {rows[0]: 7, (1, "a b", "repeats"): 1, rows[30]: 2, rows[31]: 2}
+
+
 def test_the_seed_chooses_the_documents_and_a_source_without_weight_gives_none(spark, docs):
     only_hot = table(spark, "source string, weight double", [("hot", 1.0), ("long", None), ("small", -1.0)])
     first, second = ({row.doc_id for row in mix_sources(docs, only_hot, 0.05, seed=seed).collect()} for seed in (0, 1))
