@@ -29,7 +29,9 @@ from gapsmith.sources.tables import PERSON_RECORD, read_table
 
 _SOURCE_LABELS = ("file_name", "record_no", *people.LABELS)
 _HEADINGS = {"ID": people.KEY, "Name": "full_name"}
-_ONE_IN_EVERY_WITHHELD = 10
+
+IS_WITHHELD = f"pmod(xxhash64({', '.join(people.FIELDS)}), 10) = 0"
+"""The tenth of the register on which the holdout report tests. It has one row per person, so these are whole people."""
 
 Reports = dict[str, Callable[[], DataFrame]]
 
@@ -151,9 +153,7 @@ def _imputation_reports(stages: Stages) -> Reports:
 
 def _assessment_reports(register: DataFrame) -> Reports:
     tests = masking.masking_validation(register, people.AGE_MODELS)
-    # The register has one row per person, so withholding rows withholds whole people.
-    is_withheld = f"pmod(xxhash64({', '.join(people.FIELDS)}), {_ONE_IN_EVERY_WITHHELD}) = 0"
-    train, withheld = register.where(f"NOT {is_withheld}"), register.where(is_withheld)
+    train, withheld = register.where(f"NOT {IS_WITHHELD}"), register.where(IS_WITHHELD)
     return {
         "imputers": lambda: compare_imputers(register, people.MEASURES, people.RULES),
         "permutation_test": lambda: permutation.permutation_test(register, people.MODELS),
