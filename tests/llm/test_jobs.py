@@ -14,6 +14,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from gapsmith.llm import jobs, jobs_sql
+from gapsmith.llm.mixing import cyclic_weights, mix_sources
+from gapsmith.sources.tables import read_table
 from tests.llm.test_secret_scan import ruled_spans
 from tests.support import assert_same_rows, keyed, run_sql
 
@@ -71,6 +73,13 @@ def test_source_mix(spark, data_dir):
     assert taken == pytest.approx(targets, abs=0.5)
 
 
+def test_the_mix_takes_of_each_document_what_the_plan_says(spark, data_dir):
+    docs, words = read_table(spark, data_dir, "documents"), Counter()
+    for doc_id, text in mix_sources(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS)).select("doc_id", "text").collect():
+        words[doc_id] += len(text.encode().split())
+    assert words == Counter(dict(jobs.source_mix(spark, data_dir).select("doc_id", "taken").collect()))
+
+
 def test_secret_findings(spark, data_dir):
     found = keyed(jobs.secret_findings(spark, data_dir), "doc_id")
     for doc_id, text in column(data_dir, "documents", "doc_id", "text").items():
