@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than Spark's default of 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes of their own. Without isolation, executors look none up remotely while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
