@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 GROUP_ROWS = "spark.gapsmith.groupRows"
 BROADCAST_BYTES = "spark.gapsmith.broadcastBytes"
 BATCH_BYTES = "spark.gapsmith.batchBytes"
+MAX_TASKS = "spark.gapsmith.maxTasks"
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -24,6 +25,11 @@ def compute_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_tasks(spark: SparkSession) -> int:
+    """The most tasks in a stage whose number of buckets grows with the data."""
+    return int(spark.conf.get(MAX_TASKS, "100000"))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """About the most input that one batch of a stream takes; a single file may be larger."""
     return int(spark.conf.get(BATCH_BYTES, str(2**30)))

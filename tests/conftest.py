@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS
+from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS, MAX_TASKS
 from gapsmith.scaling.workspace import CHECKPOINT_DIR
 from gapsmith.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedStages": "100",
@@ -42,7 +41,7 @@ def data_root() -> str:
 @pytest.fixture(params=["default limits", "tiny limits"])
 def any_limits(request, spark):
     """Runs a test twice: as small data would run, and down the routes that only large or skewed data takes."""
-    limits = {GROUP_ROWS: "12", BROADCAST_BYTES: "0"} if request.param == "tiny limits" else {}
+    limits = {GROUP_ROWS: "12", BROADCAST_BYTES: "0", MAX_TASKS: "2"} if request.param == "tiny limits" else {}
     with session_settings(spark, limits):
         yield
 
