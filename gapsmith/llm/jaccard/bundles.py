@@ -37,6 +37,7 @@ from gapsmith.llm.batches import (
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.settings import compute_partitions, group_rows
 from gapsmith.scaling.skew import heavy_key_sampling
+from gapsmith.scaling.tasks import group_by_bucket
 from gapsmith.scaling.workspace import store
 
 _SETS = (
@@ -78,14 +79,11 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def gather(bucket: pa.Table) -> pa.Table:
         return _gather(*_unpack(bucket, "bundle", "holders", "weight"), threshold)
 
-    def by_bucket(packets: DataFrame):
-        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
-
     postings = texts.mapInArrow(post, "bucket int, owner binary, value binary")
-    entries = by_bucket(postings).applyInArrow(
+    entries = group_by_bucket(postings, "bucket", n_buckets).applyInArrow(
         bundle, "bucket int, owner binary, bundle binary, holders binary, weight binary"
     )
-    return store(by_bucket(entries).applyInArrow(gather, _SETS))
+    return store(group_by_bucket(entries, "bucket", n_buckets).applyInArrow(gather, _SETS))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from gapsmith.llm.batches import binary_array, offsets_of, owners_of, slices, ut
 from gapsmith.llm.texts import text_of, whole_row
 from gapsmith.llm.tokens import ID_TYPE, TokenEncoder
 from gapsmith.scaling.skew import heavy_key_filter
+from gapsmith.scaling.tasks import group_by_bucket
 from gapsmith.scaling.workspace import store
 
 _SEQUENCE_BITS = 32
@@ -75,7 +76,7 @@ def pack_pieces(
     n_pools = max(1, -(-pieces.count() // pool_size))
     is_heavy = heavy_key_filter(pieces, ["doc_id", "piece"])
     salt = F.lit(0) if is_heavy is None else F.when(is_heavy, F.monotonically_increasing_id())
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", salt), F.lit(n_pools)))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", salt), F.lit(n_pools)).cast("int"))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
@@ -93,7 +94,7 @@ def pack_pieces(
         return pa.table({"row": pool["row"], "sequence_id": sequence_id[by_length], "offset": offset[by_length]})
 
     schema = pieces.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    packed = pooled.repartition(n_pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    packed = group_by_bucket(pooled, "pool", n_pools).applyInArrow(pack_pool, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
