@@ -19,6 +19,7 @@ from gapsmith.llm.packing import cut_pieces, pack_pieces
 from gapsmith.llm.quality import assess_quality
 from gapsmith.llm.toxicity import fit_toxicity, score_toxicity
 from gapsmith.scaling.skew import lookup
+from gapsmith.scaling.tasks import spread_over_cores
 from gapsmith.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -28,6 +29,11 @@ TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for a job that does much work per byte, and should use all cores even on a single large file."""
+    return spread_over_cores(read_table(spark, data_dir, name))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each conversation into training text, with a loss mask over what the assistant says."""
     return format_chats(read_table(spark, data_dir, "conversations"))
@@ -35,17 +41,17 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ in white space at most, and name the one of each group that stays."""
-    return exact_duplicates(read_table(spark, data_dir, "documents"))
+    return exact_duplicates(read_texts(spark, data_dir, "documents"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_texts(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of the two thirds that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
     model = fit_toxicity(lookup(docs.where(~_held_out()).select("doc_id", "text"), labels, ["doc_id"], "inner"))
     verdict = named(predicted=f"int(score >= {TOXIC_FROM})", passages="to_json(passages)")
@@ -54,13 +60,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document against the quality rules, and name the rules that it breaks."""
-    return assess_quality(read_table(spark, data_dir, "documents")).selectExpr(
+    return assess_quality(read_texts(spark, data_dir, "documents")).selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         "array_join(failed_rules, ',') AS failed_rules",
     )
@@ -74,7 +80,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from the two thirds that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     model = fit_languages(docs.where(~_held_out()))
     return identify_languages(docs, model).select("doc_id", _held_out(), "lang_pred", "score")
 
@@ -101,7 +107,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packing_manifest(read_texts(spark, data_dir, "documents"))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
