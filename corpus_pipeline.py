@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from gapsmith.llm.exact_dedup import drop_exact_duplicates
 from gapsmith.llm.jaccard.join import drop_near_duplicates
-from gapsmith.llm.jobs import SOURCE_WEIGHTS, packing_manifest
+from gapsmith.llm.jobs import SOURCE_WEIGHTS, packing_manifest, read_texts
 from gapsmith.llm.mixing import cyclic_weights, mix_sources
 from gapsmith.llm.quality import drop_low_quality
 from gapsmith.scaling.workspace import fresh_folder
-from gapsmith.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents` in `sf_dir`. Each writes a new subfolder of its name."""
     folder = output_dir or fresh_folder(spark, "corpus_pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
