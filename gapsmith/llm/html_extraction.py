@@ -8,7 +8,7 @@ each page is then read again at the path that its host's pages agree on.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,43 +19,25 @@ from gapsmith.functions.columns import named
 from gapsmith.llm.batches import slices
 from gapsmith.llm.page_outline import Box, Outline, OutlineReader
 from gapsmith.llm.texts import text_of
-from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import store
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
-_BALLOT = pa.schema({"host": pa.string(), "path": pa.string(), "won": pa.bool_()})
+_CANDIDATES = pa.list_(pa.struct({"path": pa.string(), "has_prose": pa.bool_()}))
+_MIN_VOTES = 2
 _SHARE_TO_PARENT = 0.5
 _PROSE_PER_MENU_LINK = 3
 _LONGEST_PATH = 2000
 """Deeper containers are not told apart; their text counts for the container around them."""
 
 
-def host_paths(pages: DataFrame, paths_per_host: int = 8, min_votes: int = 2) -> DataFrame:
-    """For each host among the rows `url, html`, the `paths` at which its pages most often have their article.
+def host_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    """Every `host, path` at which at least `min_votes` of the rows `url, html` have their article.
 
-    The paths are ordered by how often they won where they occurred, so that the article of a rare template
+    A path's `sureness` is how often it won where it occurred, so that the article of a rare template
     comes before a wrapper that all templates share.
     """
-
-    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = OutlineReader()
-        for batch in slices(batches, "html"):
-            ballots = []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                containers = _score_containers(reader.read(html))[0]
-                best = max(containers, key=lambda container: container.score)
-                paths = {container.path for container in containers if container.score}
-                ballots += [{"host": host, "path": path, "won": path == best.path} for path in paths]
-            yield pa.RecordBatch.from_pylist(ballots, _BALLOT)
-
-    voters = pages.select(_host(), text_of("html")).where("host IS NOT NULL")
-    ballots = voters.mapInArrow(vote, "host string, path string, won boolean")
-    tally = ballots.groupBy("host", "path").agg(*named(votes="count_if(won)", pages="count(*)"))
-    supported = tally.where(f"votes >= {min_votes}")
-    winners = first_per_group(supported, ["host"], "votes DESC, path", paths_per_host, "rank")
-    surest_first = "sort_array(collect_list(struct(-votes / (pages + 2), path))).path"
-    return winners.groupBy("host").agg(*named(paths=surest_first))
+    return _tally(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -65,20 +47,23 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     sidebars, notices, adverts, forms, scripts, styles and comments. Character references are decoded. Each
     block, which a `br` also ends, becomes one line with single spaces. Of equally good containers the first wins.
 
-    A page without a host, or without any of its host's paths, uses its own best container. Null or empty html
-    gives an empty text, and html of any length is read whole. Null ids and repeated rows stay as they are,
-    and each row votes. Other columns are ignored, and no rows give no rows.
+    A page is read at the surest of its host's paths that it has, however many the host has. A page without a host,
+    or without any of those paths, uses its own best container. Null or empty html gives an empty text, and html
+    of any length is read whole. Null ids and repeated rows stay as they are, and each row votes. Other columns
+    are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = OutlineReader()
         for batch in slices(batches, "html"):
             outlines = map(reader.read, batch["html"].to_pylist())
-            texts, chosen = zip(*map(_main_text, outlines, batch["paths"].to_pylist()))
+            texts, chosen = zip(*map(_main_text, outlines, batch["path"].to_pylist()))
             yield pa.record_batch([batch["page_id"], batch["url"], texts, chosen], ["page_id", "url", "text", "path"])
 
-    paths = store(host_paths(pages)) if paths is None else paths
-    rows = lookup(pages.select("page_id", "url", _host(), text_of("html")), paths, ["host"]).drop("host")
+    ballots = store(_ballots(pages))
+    paths = store(_tally(ballots) if paths is None else paths)
+    rows = pages.select("page_id", "url", _host(), _digest(), text_of("html"))
+    rows = lookup(rows, store(_outvoted(ballots, paths)), ["host", "digest"]).drop("host", "digest")
     return rows.mapInArrow(extract, f"{rows.select('page_id', 'url').schema.toDDL()}, text string, path string")
 
 
@@ -92,10 +77,48 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(text_of("url"), _HOST, 1)), F.lit("")).alias("host")
 
 
-def _main_text(outline: Outline, winning_paths: Sequence[str] | None) -> tuple[str, str]:
+def _digest() -> Column:
+    """Tells the pages of a host apart, which ids that may be null or repeated cannot."""
+    return F.unhex(F.sha2(text_of("html"), 256)).alias("digest")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each page with a `host`: its `digest`, its containers' paths as `candidates`, and the best as its `vote`."""
+
+    def ballot(outline: Outline) -> tuple[str, list[tuple[str, bool]]]:
+        containers = _score_containers(outline)[0]
+        with_prose = {container.path for container in containers if container.score}
+        candidates = {container.path: container.path in with_prose for container in containers}
+        return max(containers, key=lambda container: container.score).path, list(candidates.items())
+
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = OutlineReader()
+        for batch in slices(batches, "html"):
+            votes, candidates = zip(*(ballot(reader.read(html)) for html in batch["html"].to_pylist()))
+            batch = batch.drop_columns("html").append_column("vote", pa.array(votes, pa.string()))
+            yield batch.append_column("candidates", pa.array(candidates, _CANDIDATES))
+
+    voters = pages.select(_host(), _digest(), text_of("html")).where("host IS NOT NULL")
+    schema = "host string, digest binary, vote string, candidates array<struct<path:string,has_prose:boolean>>"
+    return voters.mapInArrow(vote, schema)
+
+
+def _tally(ballots: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    candidates = ballots.select("host", "vote", F.inline("candidates")).where("has_prose")
+    tally = candidates.groupBy("host", "path").agg(*named(votes="count_if(path = vote)", pages="count(*)"))
+    return tally.where(f"votes >= {min_votes}").select("host", "path", *named(sureness="votes / (pages + 2)"))
+
+
+def _outvoted(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """The surest `path` of each page `host, digest`, where that is not the one that the page would take anyway."""
+    candidates = ballots.select("host", "digest", "vote", F.explode("candidates.path").alias("path"))
+    supported = lookup(candidates, paths, ["host", "path"], "inner")
+    surest = supported.groupBy("host", "digest", "vote").agg(*named(path="min(struct(-sureness, path)).path"))
+    return surest.where("path != vote").drop("vote")
+
+
+def _main_text(outline: Outline, path: str | None) -> tuple[str, str]:
     containers, furniture = _score_containers(outline)
-    present = {container.path for container in containers}
-    path = next((path for path in winning_paths or () if path in present), None)
     best = max((container for container in containers if path in (None, container.path)), key=lambda own: own.score)
 
     # An article may be split over several containers that are marked alike.

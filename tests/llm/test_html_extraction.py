@@ -56,7 +56,19 @@ def test_the_host_outvotes_a_misleading_page(spark, any_limits):
 def test_a_rare_template_keeps_its_own_path(spark):
     common, rare = f"<p>{BODY}", f"<p>Slogan</p><div class=q><p>{BODY}</div>"
     pages = table(spark, SCHEMA, [(i, "http://a.example/", rare if i < 8 else common) for i in range(20)])
-    assert host_paths(pages).collect() == [("a.example", ["body>div.q", "body"])]
+    assert_same_rows(host_paths(pages), [("a.example", "body>div.q", 8 / 10), ("a.example", "body", 12 / 22)])
+    texts = extract_main_text(pages, host_paths(pages)).select("page_id", "text", "path")
+    assert_same_rows(texts, [(i, BODY, "body>div.q" if i < 8 else "body") for i in range(20)])
+
+
+def test_every_template_of_a_large_host_has_its_consensus(spark, any_limits):
+    rows, expected = [], []
+    for name in "abcdefghijklmnopqrst":
+        for i, article in enumerate([BODY * 9] * 3 + [f"Brief {name}."]):
+            html = f"<div class=q{name}><p>{article}</div><div class=z{name}><p>{BODY * 3}</div>"
+            rows.append((None, f"http://a.example/{name}/{i}", html))
+            expected.append((rows[-1][1], article, f"body>div.q{name}"))
+    assert_same_rows(extract_main_text(table(spark, SCHEMA, rows)).drop("page_id"), expected)
 
 
 def test_no_rows(spark):
