@@ -24,6 +24,7 @@ from gapsmith.functions.columns import named
 from gapsmith.llm.batches import offsets_of, owners_of, slices, split_words, window_hashes
 from gapsmith.llm.segments import maximal_segments
 from gapsmith.llm.texts import text_of
+from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import store
 
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
@@ -64,8 +65,9 @@ def fit_toxicity(
     gives every text the smoothed share of toxic examples, which is a half if there are none.
     """
     labelled = store(examples.where("toxic IS NOT NULL").select(F.col("toxic").cast("boolean"), text_of()))
-    suspects, _ = _telling_tokens(_count_occurrences(labelled), prior, min_deviance, max_tokens)
-    log_odds, background = _telling_tokens(_count_contexts(labelled, list(suspects)), prior, min_deviance, max_tokens)
+    suspects, _ = _telling_tokens(_count_occurrences(labelled), prior, min_deviance)
+    counts = _count_contexts(labelled, store(suspects.select("token")))
+    log_odds, background = _token_scores(counts, prior, min_deviance, max_tokens)
     model = ToxicityModel(log_odds, background, significance=significance)
 
     scanned = store(_scan(labelled.withColumn("copy_of", F.xxhash64("text")), model).distinct())
@@ -172,40 +174,38 @@ def _count_occurrences(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(*named(clean="sum(clean)", toxic="sum(toxic)"))
 
 
-def _count_contexts(labelled: DataFrame, tokens: list[str]) -> DataFrame:
-    """The distinct contexts of each of `tokens` per class, and under null those of all other tokens.
+def _count_contexts(labelled: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The distinct contexts of each `token` of `suspects` per class, and under null those of all other tokens.
 
     The side that varies less counts, so a word of a template does not gain from the blank beside it.
     """
-    vocabulary, names = pa.array(tokens, pa.string()), pa.array([*tokens, None], pa.string())
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, offsets, _ = _tokenize(batch["text"])
             columns = {
-                "token": names.take(_positions_in(vocabulary, words)),
+                "token": words,
                 "label": batch["toxic"].take(owners_of(offsets)),
                 **{side: window_hashes(words, offsets, window) for side, window in _CONTEXTS.items()},
             }
             yield pa.record_batch(columns)
 
+    occurrences = labelled.mapInArrow(contexts, "token string, label boolean, before bigint, after bigint")
     return (
-        labelled.mapInArrow(contexts, "token string, label boolean, before bigint, after bigint")
-        .groupBy("token", "label")
+        lookup(occurrences, suspects.withColumn("is_suspect", F.lit(True)), ["token"])
+        .groupBy(*named(token="if(is_suspect, token, NULL)"), "label")
         .agg(F.least(*map(F.approx_count_distinct, _CONTEXTS)).alias("n"))
         .groupBy("token")
         .agg(*named(clean="sum(if(label, 0, n))", toxic="sum(if(label, n, 0))"))
     )
 
 
-def _telling_tokens(
-    counts: DataFrame, prior: float, min_deviance: float, max_tokens: int
-) -> tuple[dict[str, float], float]:
-    """The log-odds of the tokens that speak for toxicity, and those of all the others taken together."""
+def _telling_tokens(counts: DataFrame, prior: float, min_deviance: float) -> tuple[DataFrame, int]:
+    """All tokens that speak for toxicity, with their `deviance` and their rate in each class; and the total count."""
     counts = store(counts)
     n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not n_clean or not n_toxic:
-        return {}, ToxicityModel.background
+        return counts.withColumn("deviance", F.lit(0.0)).limit(0), 0
     shares = {"clean": n_clean / (n_clean + n_toxic), "toxic": n_toxic / (n_clean + n_toxic)}
 
     def deviance(name: str) -> Column:
@@ -216,13 +216,19 @@ def _telling_tokens(
         counts.withColumn("deviance", deviance("clean") + deviance("toxic"))
         .withColumns({name: (F.col(name) / share + prior) / (n_clean + n_toxic) for name, share in shares.items()})
         .where(f"token IS NOT NULL AND deviance >= {min_deviance} AND ln(toxic / clean) >= {_MIN_LOG_ODDS}")
-        .orderBy(F.desc("deviance"), "token")
-        .limit(max_tokens)
     )
-    rates = store(telling).orderBy("token").collect()
+    return telling, n_clean + n_toxic
+
+
+def _token_scores(
+    counts: DataFrame, prior: float, min_deviance: float, max_tokens: int
+) -> tuple[dict[str, float], float]:
+    """The log-odds of the tokens that speak most for toxicity, and those of all the others taken together."""
+    telling, total = _telling_tokens(counts, prior, min_deviance)
+    rates = store(telling.orderBy(F.desc("deviance"), "token").limit(max_tokens)).orderBy("token").collect()
     if not rates:
         return {}, ToxicityModel.background
-    mass = 1 + (len(rates) + 1) * prior / (n_clean + n_toxic)
+    mass = 1 + (len(rates) + 1) * prior / total
     background = math.log((mass - sum(row.toxic for row in rates)) / (mass - sum(row.clean for row in rates)))
     return {row.token: math.log(row.toxic / row.clean) for row in rates}, background
 

@@ -53,6 +53,14 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
     assert "harmless" not in model.log_odds and model.background < 0
 
 
+def test_the_filler_of_toxic_copies_does_not_crowd_out_rarer_toxic_words(spark, any_limits):
+    rows = [(abusive(seed), 1) for seed in range(20)] + [(prose(100, seed), 0) for seed in range(20, 150)]
+    copies = [(" ".join(f"filler{number}" for number in range(30)), 1)] * 100
+    model = fit_toxicity(table(spark, EXAMPLES, rows + copies), max_tokens=20)
+    assert set(ABUSE) <= set(model.log_odds)
+    assert not any(token.startswith("filler") for token in model.log_odds)
+
+
 def test_held_out_documents(spark, model):
     texts = [abusive(seed) if seed % 2 else prose(seed, seed) for seed in range(1000, 1060)]
     scores = keyed(score_toxicity(documents(spark, texts), model), "doc_id")
