@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,9 @@ RULES = (
     SecretRule("hex", r"([0-9a-f]{32,})", 32),
 )
 
-_CANDIDATES = SecretRule(INFERRED, r"([A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2})", 16)
+_SEPARATOR = re.compile(r"[/.]")
 _WORDS_OR_NUMBER = re.compile(r"(?:[A-Z]?[a-z]++[-_./]?)++|[A-Z_]++|[-0-9./]++")
+_RE2_MAX_REPEAT = 1000
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
@@ -106,9 +109,10 @@ def scan_secrets(
     """For each row `doc_id, text`: its id and its `secrets`, by start and then by the order of `rules`.
 
     A secret has its `kind`, and `start` and `end` in code points, end exclusive. Each rule gives its leftmost
-    matches that do not overlap, less those that are too short. Any other run of 16 or more key characters
-    that is not just words or a number is a candidate. It becomes a secret of kind `inferred` if a format gives
-    it a `score` of `min_score` or more.
+    matches that do not overlap, less those that are too short. A run of key characters is a candidate, and so
+    is each stretch of it between slashes or dots, unless it is just words or a number, or the rules cover it.
+    It becomes a secret of kind `inferred` if a format of its length gives it a `score` of `min_score` or more.
+    Of such secrets that overlap, the longest is reported.
 
     A null or empty text has no secret, and texts of any length are scanned whole. Every row is scanned on
     its own, so null ids and repeated rows stay as they are. Other columns are ignored; no rows give no rows.
@@ -116,16 +120,13 @@ def scan_secrets(
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, known = [[] for _ in range(len(batch))], set()
+            found = [[] for _ in range(len(batch))]
             for rule in rules:
                 for row, match in _matches(batch["text"], rule):
                     found[row].append((rule.kind, *match.span(1), None))
-                    known.add((row, match.span(1)))
-            for row, match in _matches(batch["text"], _CANDIDATES):
-                if (row, match.span(1)) not in known and not _WORDS_OR_NUMBER.fullmatch(match[1]):
-                    score = max((known_format.score(match[1]) for known_format in formats), default=-math.inf)
-                    if score >= min_score:
-                        found[row].append((INFERRED, *match.span(1), score))
+            runs = _matches(batch["text"], _run_rule(formats)) if formats else ()
+            for row, own in groupby(runs, key=lambda run: run[0]):
+                found[row] += _inferred_secrets((match for _, match in own), found[row], formats, min_score)
             in_order = [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
             yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": pa.array(in_order, _SECRETS)})
 
@@ -133,6 +134,54 @@ def scan_secrets(
     return docs.select("doc_id", text_of()).mapInArrow(scan, f"{docs.select('doc_id').schema.toDDL()}, {secrets}")
 
 
+def _run_rule(formats: Sequence[SecretFormat]) -> SecretRule:
+    """Finds the runs of key characters that are long enough to hold a secret in any of `formats`."""
+    least = min(known_format.lengths.start for known_format in formats)
+    # The first and the last character and up to two of padding make up the rest.
+    inner = min(max(least - 4, 0), _RE2_MAX_REPEAT)
+    return SecretRule(INFERRED, rf"([A-Za-z0-9][A-Za-z0-9+/_.-]{{{inner},}}[A-Za-z0-9+/_-]={{0,2}})", least)
+
+
+def _inferred_secrets(
+    runs: Iterable[re.Match], ruled: Sequence[tuple], formats: Sequence[SecretFormat], min_score: float
+) -> list[tuple]:
+    """The secrets that only `formats` find in the `runs` of one text, where the rules found those in `ruled`."""
+    covered = bytearray(max((end for _, _, end, _ in ruled), default=0))
+    for _, start, end, _ in ruled:
+        covered[start:end] = b"\1" * (end - start)
+
+    fitting = []
+    for run in runs:
+        for known_format in formats:
+            for start, end in _stretches(run, known_format):
+                candidate = run.string[start:end]
+                if covered.count(1, start, end) < len(candidate) and not _WORDS_OR_NUMBER.fullmatch(candidate):
+                    if (score := known_format.score(candidate)) >= min_score:
+                        fitting.append((start, end, score))
+
+    secrets, taken = [], set()
+    for start, end, score in sorted(fitting, key=lambda fit: (fit[0] - fit[1], -fit[2])):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            secrets.append((INFERRED, start, end, score))
+    return secrets
+
+
+def _stretches(run: re.Match, known_format: SecretFormat) -> Iterator[tuple[int, int]]:
+    """The spans of the format's lengths: the whole run, and its parts, which may cross separators the format has."""
+    lengths, seen = known_format.lengths, known_format.automaton.overall
+    if len(run[1]) in lengths:
+        yield run.span(1)
+    cuts = [separator.start() for separator in _SEPARATOR.finditer(run.string, *run.span(1))]
+    ends = [*cuts, run.end(1)]
+    for first, start in enumerate([run.start(1), *(cut + 1 for cut in cuts)]):
+        for end in ends[first : bisect_left(ends, start + lengths.stop)]:
+            if end - start in lengths and (start, end) != run.span(1):
+                yield start, end
+            if not seen[run.string[end : end + 1]]:
+                break
+
+
 def _matches(texts: pa.Array, rule: SecretRule) -> Iterator[tuple[int, re.Match]]:
     """The rule's matches with their row. RE2 picks out the few texts that have any, and Python locates them."""
     pattern = re.compile(rule.pattern, re.ASCII)

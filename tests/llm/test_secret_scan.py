@@ -72,6 +72,36 @@ def test_inferred_formats_find_secrets_that_no_rule_does(spark, formats):
         ]
 
 
+def secrets_in(spark, texts: list[str], formats) -> list[list[tuple]]:
+    found = keyed(scan_secrets(documents(spark, texts), formats), "doc_id")
+    return [[(at.kind, text[at.start : at.end]) for at in found[i].secrets] for i, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("length", [8, 15])
+def test_a_short_format_is_found_bare(spark, length):
+    secrets = [made_up("zq_k", string.digits, length - 4, seed) for seed in range(210)]
+    formats = fit_formats(label_credentials(documents(spark, [f"token={secret}" for secret in secrets[10:]])))
+    texts = [f"use {secret} from now on" for secret in secrets[:10]]
+    assert secrets_in(spark, texts, formats) == [[("inferred", secret)] for secret in secrets[:10]]
+
+
+def test_secrets_are_found_inside_urls_and_paths(spark, formats):
+    first, second = (made_up("demo_", ALPHANUMERIC, 30, seed) for seed in (500, 501))
+    expected = {
+        f"https://api.example/v2/{first}/items": [("inferred", first)],
+        f"keys/{first}.{second}.json": [("inferred", first), ("inferred", second)],
+        f"token=keys/{first}.": [("assign", f"keys/{first}.")],
+    }
+    assert secrets_in(spark, list(expected), formats) == list(expected.values())
+
+
+def test_a_secret_with_separators_of_its_own_is_found_whole_in_a_path(spark):
+    secrets = [made_up("zq.k/", string.digits, 20, seed) for seed in range(200)]
+    formats = fit_formats(table(spark, "kind string, secret string", [("assign", secret) for secret in secrets[1:]]))
+    texts = [f"https://files.example/{secrets[0]}/download.zip"]
+    assert secrets_in(spark, texts, formats) == [[("inferred", secrets[0])]]
+
+
 def test_other_long_strings_are_left_alone(spark, formats):
     texts = [
         "-".join(made_up("", string.digits, 7, seed) for seed in range(5)),
