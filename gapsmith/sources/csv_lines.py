@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import derive, named, over, text_literal
-from gapsmith.scaling.skew import lookup, totals_by_window
+from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import materialize, store
 from gapsmith.sources.storage import hidden_entries
 
@@ -71,6 +71,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     A line either decides alone whether a field is open after it, or keeps that as it was, or flips it. So
     the state follows from the last deciding line and the flips since, and a file needs no sequential pass.
+    The lines of a record that never closes stay apart, and are marked `_unclosed`.
     """
     lines = derive(
         lines,
@@ -82,10 +83,20 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     lines = _so_far(lines, "_decided", "max", decision)
     lines = derive(lines, _closed="1 - pmod(coalesce(_decided.base, 0) + _flips, 2)")
     lines = derive(_so_far(lines, "_ended", "sum", "_closed"), _record="_ended - _closed")
-
-    whole = "array_join(sort_array(_parts).line_text, '\\n')"
-    parts = totals_by_window(lines, ["_path", "_record"], _parts="collect_list(struct(_offset, _line, line_text))")
-    return parts.select(*SPLIT, "_line", *named(line_text=f"if(_line = array_min(_parts)._line, {whole}, '')"))
+    lines = store(lines.select(*SPLIT, "_line", "line_text", "_record", "_closed"))
+
+    record = ["_path", "_record"]
+    ends = lines.groupBy(*record).agg(*named(_runs_on="min(_closed) = 0", _closes="max(_closed) = 1"))
+    lines = lookup(lines, store(ends.where("_runs_on").drop("_runs_on")), record)
+    lines = store(derive(lines, _joined="_closes <=> true", _unclosed="_closes <=> false"))
+
+    in_order = "sort_array(collect_list(struct(_offset, _line, line_text)))"
+    text = "if(place = 0, array_join(_parts.line_text, '\\n'), '')"
+    line = f"struct(part._offset AS _offset, part._line AS _line, {text} AS line_text)"
+    moved = f"transform(_parts, (part, place) -> {line})"
+    parts = lines.where("_joined").groupBy(*record).agg(*named(_parts=in_order))
+    joined = parts.select("_path", F.inline(F.expr(moved)), *named(_unclosed="false"))
+    return joined.unionByName(lines.where("NOT _joined").select(*joined.columns))
 
 
 def _so_far(lines: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:

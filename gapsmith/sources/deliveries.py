@@ -92,13 +92,14 @@ def csv_scan(
     Empty lines are skipped. A line with too many fields, an unclosed quote or text after a closing quote is
     quarantined, as is all of a file without any known column. Absent trailing fields are null. With
     `quoted_line_breaks` an open quote runs on into the next line instead, at the cost of shuffling the lines.
+    If it never closes, each line from the start of its record to the end of the file is quarantined on its own.
 
     Nothing is trimmed. A field is null if it is empty, is one of `null_tokens`, or does not fit its declared
     type. Pass other tokens where "NA" is a real value. Integers may have a sign, except the `identifiers`.
     """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     root, (lines, skipped) = absolute_path(spark, folder), read_lines(spark, folder)
-    lines = join_quoted_lines(lines) if quoted_line_breaks else lines
+    lines = join_quoted_lines(lines) if quoted_line_breaks else derive(lines, _unclosed="false")
     lines = derive(lines, line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
 
     if by_position:
@@ -173,7 +174,7 @@ def _check_lines(lines: DataFrame) -> DataFrame:
 
     Each split must lie in one task, which counts for itself by moving its records together.
     """
-    lines = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    lines = lines.withColumn("_fields", F.when(~F.col("_unclosed"), split_fields(F.col("line_text")))).drop("_unclosed")
     lines = derive(lines, _is_record="line_text != '' AND coalesce(array_size(_fields) <= _width, false)")
     lines = derive(lines, line_text="if(_is_record, '', line_text)")
     records_together = lines.sortWithinPartitions(F.expr("if(_is_record, _line, -1)"))

@@ -122,7 +122,21 @@ def test_quoted_line_breaks_stay_in_their_field_across_file_splits(spark, tmp_pa
         delivery = csv_scan(spark, str(tmp_path), "a string, b string", quoted_line_breaks=True)
     expected = [(number, *row) for number, row in enumerate([*rows, ['5" disk', "x"]], 1)]
     assert [row[2:] for row in sorted(delivery.records.collect())] == expected
-    assert delivery.quarantine.select("line_text", "reason").collect() == [('"never closed\nrest', "broken quoting")]
+    quarantined = delivery.quarantine.select("line_text", "reason")
+    assert_same_rows(quarantined, [('"never closed', "broken quoting"), ("rest", "broken quoting")])
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, tmp_path, by_position):
+    broken = ['2,"never closed', *(f"{number},x" for number in range(3, 1000))]
+    (tmp_path / "a.csv").write_text("\n".join(["a,b", '1,"two', 'lines"', *broken]))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        delivery = csv_scan(spark, str(tmp_path), "a int, b string", by_position=by_position, quoted_line_breaks=True)
+    assert delivery.records.select("a", "b").collect() == [(1, "two\nlines")]
+    expected = [(line_no, text, "broken quoting") for line_no, text in enumerate(broken, 4)]
+    assert_same_rows(delivery.quarantine.select("line_no", "line_text", "reason"), expected)
+    assert delivery.files.select("n_records", "n_quarantined").collect() == [(1, len(broken))]
 
 
 def test_a_large_file_is_restored_in_parts_and_read_back_in_order(spark, tmp_path):
