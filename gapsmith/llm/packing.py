@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -66,8 +67,9 @@ def pack_pieces(
     """Give each row of `pieces` a `sequence_id` and its `offset` there, gapless from 0, in as few sequences as can be.
 
     The pieces are dealt by hash into pools of about `pool_size`, each a random sample of the lengths. A task
-    packs a pool by bin completion, looking at up to `max_fillings` ways to fill a sequence. Pooling costs less
-    than one sequence per pool wherever a sample packs as tightly as the whole.
+    packs a pool by bin completion, looking at up to `max_fillings` ways to fill a sequence. The part-filled
+    sequences of all pools are then pooled and packed again, until they have shared one pool, have less than a
+    sequence of room between them, or no longer need fewer pools. No pass adds a sequence.
 
     Rows need `doc_id, piece` and a `length` from 1 to `capacity`, and keep all other columns but the two
     that are added. Pieces of equal length go by `doc_id, piece`. Repeated rows are each packed.
@@ -77,6 +79,37 @@ def pack_pieces(
     is_heavy = heavy_key_filter(pieces, ["doc_id", "piece"])
     salt = F.lit(0) if is_heavy is None else F.when(is_heavy, F.monotonically_increasing_id())
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", salt), F.lit(n_pools)).cast("int"))
+    packed = _pack_pools(pooled, range(n_pools), capacity, max_fillings)
+
+    full, pools = [], range(n_pools)
+    while len(pools) > 1:
+        packed = store(packed)
+        loose = packed.where("room > 0")
+        n_loose, room = loose.agg(F.count("*"), F.expr("sum(if(offset = 0, room, 0))")).first()
+        n_pools = -(-n_loose // pool_size)
+        if (room or 0) < capacity or full and n_pools >= len(pools):
+            break
+        full.append(packed.where("room = 0"))
+        pools = range(pools.stop, pools.stop + n_pools)
+        pooled = loose.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(n_pools)).cast("int"))
+        packed = _pack_pools(pooled.select("*", "row.doc_id", "row.piece", "row.length"), pools, capacity, max_fillings)
+    return reduce(DataFrame.unionByName, full, packed).select("row.*", "sequence_id", "offset")
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One training row per sequence of packed pieces: its `ids`, and the `offsets` and `doc_ids` of its pieces."""
+    sequences = packed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))"))
+    ids = "aggregate(parts.ids, binary(''), (so_far, more) -> concat(so_far, more))"
+    return sequences.select("sequence_id", *named(ids=ids, offsets="parts.offset", doc_ids="parts.doc_id"))
+
+
+def _pack_pools(pooled: DataFrame, pools: range, capacity: int, max_fillings: int) -> DataFrame:
+    """Each `row` with its `sequence_id`, its `offset` and the `room` left in its sequence.
+
+    `pools` holds, for each `pool`, the number that its sequence ids begin with. Pieces that are already in
+    sequences stay there if the search would need more.
+    """
+    schema = pooled.select("row").schema.add("sequence_id", "long").add("offset", "long").add("room", "long")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
@@ -84,22 +117,18 @@ def pack_pieces(
         if None in lengths or not 1 <= lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"every piece must have a length from 1 to {capacity}")
         sequences = bin_completion.pack(lengths, capacity, max_fillings)
+        if "sequence_id" in pool.column_names and len(sequences) > len(pool["sequence_id"].unique()):
+            return pool.select(schema.names)
 
         placed = np.fromiter(chain.from_iterable(sequences), np.int64)
         first_places = offsets_of(list(map(len, sequences)))
         sequence, positions = owners_of(first_places), offsets_of(placed)
-        offset = positions[:-1] - positions[first_places[sequence]]
+        places = {
+            "sequence_id": (pools[pool["pool"][0].as_py()] << _SEQUENCE_BITS) + sequence,
+            "offset": positions[:-1] - positions[first_places[sequence]],
+            "room": capacity - np.diff(positions[first_places])[sequence],
+        }
         by_length = np.argsort(placed, kind="stable")
-        sequence_id = (pool["pool"][0].as_py() << _SEQUENCE_BITS) + sequence
-        return pa.table({"row": pool["row"], "sequence_id": sequence_id[by_length], "offset": offset[by_length]})
-
-    schema = pieces.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    packed = group_by_bucket(pooled, "pool", n_pools).applyInArrow(pack_pool, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+        return pa.table({"row": pool["row"], **{name: values[by_length] for name, values in places.items()}})
 
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One training row per sequence of packed pieces: its `ids`, and the `offsets` and `doc_ids` of its pieces."""
-    sequences = packed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))"))
-    ids = "aggregate(parts.ids, binary(''), (so_far, more) -> concat(so_far, more))"
-    return sequences.select("sequence_id", *named(ids=ids, offsets="parts.offset", doc_ids="parts.doc_id"))
+    return group_by_bucket(pooled, "pool", len(pools)).applyInArrow(pack_pool, schema)

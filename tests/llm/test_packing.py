@@ -93,5 +93,18 @@ def test_sequences_hold_every_piece_once(spark, any_limits):
     assert len(sequences) <= 1.01 * lower_bound([len(ids) for _, ids in expected.elements()], 64)
 
 
+@pytest.mark.parametrize(("length", "n_pieces", "pool_size"), [(16, 400, 20), (40, 60, 10)])
+def test_part_filled_sequences_of_all_pools_are_packed_together(spark, any_limits, length, n_pieces, pool_size):
+    pieces = spark.range(n_pieces).selectExpr("id AS doc_id", "0 AS piece", f"{length} AS length")
+    packed = pack_pieces(pieces, capacity=64, pool_size=pool_size).collect()
+    assert sorted(row.doc_id for row in packed) == list(range(n_pieces))
+    filled = Counter()
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 64
+    assert len(filled) == lower_bound([length] * n_pieces, 64)
+
+
 def test_no_rows(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file())).collect() == []
