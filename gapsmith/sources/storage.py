@@ -1,7 +1,8 @@
-"""Listing of files on whatever storage Spark is configured for."""
+"""Listing and naming of files on whatever storage Spark is configured for."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,26 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     storage, location = _locate(spark, path)
     return storage.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that no other file has."""
+    storage, location = _locate(spark, target)
+    if storage.exists(location):
+        raise FileExistsError(target)
+    if not storage.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that `write_note` wrote."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
