@@ -1,4 +1,4 @@
-"""Ready-made jobs over the Parquet tables `documents`, `labels`, `pages` and `conversations` of a data folder."""
+"""Ready-made jobs over the Parquet tables `documents`, `labels`, `benchmark`, `pages` and `conversations`."""
 
 from __future__ import annotations
 
@@ -17,9 +17,12 @@ from gapsmith.llm.language import fit_languages, identify_languages
 from gapsmith.llm.mixing import cyclic_weights, plan_mix
 from gapsmith.llm.packing import cut_pieces, pack_pieces
 from gapsmith.llm.quality import assess_quality
+from gapsmith.llm.resampling import draw_by_importance, fit_importance
 from gapsmith.llm.toxicity import fit_toxicity, score_toxicity
+from gapsmith.llm.warc.archives import read_archives, resolve_revisits, write_archives
 from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.tasks import spread_over_cores
+from gapsmith.scaling.workspace import fresh_folder
 from gapsmith.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -116,6 +119,21 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 words or more, favouring those that resemble the benchmark's texts."""
+    docs = read_texts(spark, data_dir, "documents")
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    return draw_by_importance(docs, model, percent=25, min_words=20, seed=7).drop("n_words")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as deduplicated web archives, and list what the archives hold when they are read back."""
+    folder = output_dir or fresh_folder(spark, "archives")
+    write_archives(read_texts(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_archives(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _held_out() -> Column:
     """The third of the documents from which no model learns, so that it can be measured on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")

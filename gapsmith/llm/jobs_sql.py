@@ -70,3 +70,14 @@ SELECT * EXCLUDE (failed_rules), n_words < 50 OR 100 * n_repeat_words > 50 * n_w
        failed_rules = '' AS kept, failed_rules
 FROM counts
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first_id,
+           strlen(payload) >= 100 AND page_id > first_id AS is_revisit
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, first_id, NULL) AS refers_to
+FROM payloads
+"""

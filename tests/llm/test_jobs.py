@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from gapsmith.llm import jobs, jobs_sql
 from gapsmith.llm.mixing import cyclic_weights, mix_sources
 from gapsmith.sources.tables import read_table
+from tests.llm.test_resampling import plain_draw
 from tests.llm.test_secret_scan import ruled_spans
 from tests.support import assert_same_rows, keyed, run_sql
 
@@ -29,7 +30,7 @@ def column(data_dir: str, table: str, key: str, value: str) -> dict:
     return dict(zip(*run_sql(data_dir, f"SELECT {key}, {value} FROM {table}").to_pydict().values()))
 
 
-@pytest.mark.parametrize("job", ["exact_copy_groups", "near_copy_groups", "quality_verdicts"])
+@pytest.mark.parametrize("job", ["exact_copy_groups", "near_copy_groups", "quality_verdicts", "archived_pages"])
 def test_against_sql(spark, data_dir, job):
     result, expected = getattr(jobs, job)(spark, data_dir), run_sql(data_dir, getattr(jobs_sql, job.upper()))
     assert result.columns == expected.column_names
@@ -98,3 +99,9 @@ def test_packed_pieces(spark, data_dir):
     pieces = jobs.packed_pieces(spark, data_dir).collect()
     assert_same_rows([row[:5] for row in pieces], expected)
     assert len({row.sequence_id for row in pieces}) <= sum(row.length for row in pieces) / 2048 + 2
+
+
+def test_benchmark_like_draw(spark, data_dir):
+    rows = list(column(data_dir, "documents", "doc_id", "text").items())
+    expected = plain_draw(rows, column(data_dir, "benchmark", "item_id", "text").values(), 25, 20, 7)
+    assert_same_rows(jobs.benchmark_like_draw(spark, data_dir), [(row[0], *row[2:]) for row in expected])
