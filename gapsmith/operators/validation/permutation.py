@@ -1,10 +1,12 @@
 """Whether a line's gain over guessing the mean could be chance.
 
 Shuffling the target changes neither the baseline nor any leverage, so the leave-one-out error of a
-shuffle follows from a few sums over the rows. Every shuffle is its own seeded, uniform order of all of
-a group's rows. To spread that work, a group is cut into blocks and the shuffles into turns. In each shuffle
-the blocks deal their targets out afresh, each block puts those it gets in random order, and the blocks' sums
-add up. The deal moves eight bytes per row and shuffle; a group of one block has nothing to move.
+shuffle follows from a few sums over the rows. Every shuffle is its own seeded order of all of a group's
+rows, but no row moves for it: a task gets its rows once, and goes through the shuffles on them.
+
+A group that fits a task is copied to a few, which take turns at the shuffles. A larger one is cut into blocks
+of targets and blocks of distinct predictor values, and a task works out which rows of two such blocks
+each shuffle brings together. A predictor like age is one small block, however many rows there are.
 """
 
 from __future__ import annotations
@@ -12,18 +14,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from gapsmith.functions.columns import ROW_ID, derive, named, number_literal, quote_all
 from gapsmith.operators.regression.lines import points_on_lines
 from gapsmith.operators.regression.points import MIN_TRAINING_ROWS, Pair, fit_keys, name_pairs, training_points
-from gapsmith.operators.validation.shuffles import deal_targets, gains_from_sums, sum_blocks
+from gapsmith.operators.validation.shuffles import apply_step, gains_from_sums, gains_of_group, sums_of_blocks
 from gapsmith.scaling.settings import compute_partitions, group_rows
-from gapsmith.scaling.skew import join_on, totals_by_salting
+from gapsmith.scaling.skew import join_on, lookup
 from gapsmith.scaling.workspace import materialize
 
-_TARGETS_PER_TURN = 2**22
-_FIT = ["n", "_size", "_sxx", "_syy"]
+_MOST_TURNS = 8
+_ROWS_PER_TURN = 4096
 
 
 def shuffled_gains(
@@ -37,48 +38,16 @@ def shuffled_gains(
     """Per pair and group: `n`, the `real_gain` of the data, and the array `null_gains` of the shuffles.
 
     Gain is the leave-one-out RMSE of the mean minus that of the line. Equal input gives equal shuffles.
-    A row is only four numbers here, so a block holds by default five times the rows of a heavy group.
+    A row is at most four numbers here, so a block holds by default five times the rows of a heavy group.
     """
-    keys, partitions = fit_keys(by), compute_partitions(df.sparkSession)
-    group, turn = [*keys, *_FIT], [*keys, *_FIT, "_first"]
-    block_rows = block_rows or 5 * group_rows(df.sparkSession)
-    blocks = materialize(_blocks(df, pairs, by, block_rows))
-
-    def in_turns(blocks: DataFrame) -> DataFrame:
-        per_turn = f"greatest(1, {_TARGETS_PER_TURN} DIV least(n, {block_rows}))"
-        turns = derive(
-            derive(blocks, _first=f"explode(sequence(0, {shuffles - 1}, {per_turn}))"),
-            _shuffles=f"least({per_turn}, {shuffles} - _first)",
-            _stream=f"shiftrightunsigned(xxhash64({seed}L, {', '.join(quote_all(keys))}, _first), 1)",
-        )
-        return turns.repartition(partitions, "_stream", "_block")
-
-    def schema(source: DataFrame, columns: Sequence[str], added: str) -> StructType:
-        return StructType([*(field for field in source.schema if field.name in columns), *StructType.fromDDL(added)])
-
-    whole = derive(in_turns(blocks.where(f"n <= {block_rows}")), _targets="slice(_points, 1, 0)", _counts="array(0L)")
-    with_gains = schema(whole, [*keys, "n", "_first"], "_gains array<double>")
-    gains = whole.mapInArrow(lambda batches: gains_from_sums(sum_blocks(batches)), with_gains)
-
-    split = blocks.where(f"n > {block_rows}")
-    if split.count():
-        sizes = "sort_array(collect_list(struct(_block, size(_points) DIV 4)))"
-        dealers = in_turns(totals_by_salting(split, keys, "_block", _blocks=sizes))
-        dealers = dealers.select("_stream", "_shuffles", "_block", "_points", "_blocks")
-        packet = "_source bigint, _block bigint, _counts array<bigint>, _targets array<double>"
-        packets = dealers.mapInArrow(deal_targets, f"_stream bigint, _shuffles bigint, {packet}")
-        hands = packets.groupBy("_stream", "_block").agg(
-            *named(_packets="sort_array(collect_list(struct(_source, _counts, _targets)))")
-        )
-        hands = derive(hands, _counts="flatten(_packets._counts)", _targets="flatten(_packets._targets)")
-        dealt = join_on(in_turns(split), hands.drop("_packets"), ["_stream", "_block"])
-        sums = _add_arrays(dealt.mapInArrow(sum_blocks, schema(dealt, turn, "_sums array<double>")), turn, "_sums")
-        gains = gains.unionByName(sums.mapInArrow(gains_from_sums, with_gains))
-
-    turns = gains.groupBy(*quote_all(keys), "n").agg(*named(_turns="sort_array(collect_list(struct(_first, _gains)))"))
-    null_gains = "flatten(transform(_turns._gains, gains -> slice(gains, 2, size(gains))))"
-    tests = turns.select(*quote_all(keys), "n", *named(real_gain="_turns[0]._gains[0]", null_gains=null_gains))
-    return name_pairs(tests, pairs)
+    keys, block_rows = fit_keys(by), block_rows or 5 * group_rows(df.sparkSession)
+    points, stream = _points(df, pairs, by), f"xxhash64({seed}L, {', '.join(quote_all(keys))})"
+    gains = _gains_of_whole_groups(points.where(f"n <= {block_rows}"), keys, shuffles, stream)
+    large = points.where(f"n > {block_rows}")
+    if not large.isEmpty():
+        gains = gains.unionByName(_gains_of_large_groups(large, keys, shuffles, stream, block_rows))
+    real_and_null = named(real_gain="_gains[0]", null_gains=f"slice(_gains, 2, {shuffles})")
+    return name_pairs(gains.select(*quote_all(keys), "n", *real_and_null), pairs)
 
 
 def judge_gains(gains: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -102,20 +71,106 @@ def permutation_test(
     return judge_gains(shuffled_gains(df, pairs, by, shuffles, seed))
 
 
-def _blocks(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str], block_rows: int) -> DataFrame:
-    """One row per block of a group, with its `_points` as a flat, sorted array of (x, y, weight, pull).
+def _points(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
+    """The training points, centred as `_x` and `_y`, with their `_weight` and `_pull`.
 
-    A point carries what turns its residual into a leave-one-out error under any shuffle. Its squared
-    error is its squared residual times its weight. A pivotal point has no weight; its error is the
-    sum, over all points, of pull times target.
+    These turn a residual into a leave-one-out error under any shuffle. A point's squared error is its squared
+    residual times its weight. A pivotal point has no weight; its error is the sum, over all points, of pull
+    times target.
     """
-    weight = "if(x <=> pivot_x, 0D, pow(1 - leverage, -2))"
     pull_on_pivot = "coalesce(try_divide((rest_x_mean - pivot_x) * (x - rest_x_mean), rest_sxx), 0D)"
-    point = f"array(x - x_mean, y - y_mean, {weight}, if(x <=> pivot_x, n / (n - 1), {pull_on_pivot}))"
-    points = points_on_lines(training_points(df, pairs, [*by, ROW_ID]), fit_keys(by), MIN_TRAINING_ROWS)
-    block = named(_size="n", _sxx="sxx", _syy="syy", _block=f"pmod(xxhash64({ROW_ID}), ceil(n / {block_rows}))")
-    blocks = points.groupBy(*quote_all(fit_keys(by)), "n", *block)
-    return blocks.agg(*named(_points=f"flatten(sort_array(collect_list({point})))"))
+    return derive(
+        points_on_lines(training_points(df, pairs, [*by, ROW_ID]), fit_keys(by), MIN_TRAINING_ROWS),
+        _x="x - x_mean",
+        _y="y - y_mean",
+        _weight="if(x <=> pivot_x, 0D, pow(1 - leverage, -2))",
+        _pull=f"if(x <=> pivot_x, n / (n - 1), {pull_on_pivot})",
+    )
+
+
+def _gains_of_whole_groups(points: DataFrame, keys: Sequence[str], shuffles: int, stream: str) -> DataFrame:
+    """Per group, the array `_gains`: that of the data, then those of the shuffles."""
+    partitions, n_turns = compute_partitions(points.sparkSession), f"least({_MOST_TURNS}, ceil(n / {_ROWS_PER_TURN}))"
+    groups = points.groupBy(*quote_all(keys), "n", *named(_sxx="sxx", _syy="syy")).agg(
+        *named(_points="flatten(sort_array(collect_list(array(_x, _y, _weight, _pull))))")
+    )
+    turns = derive(
+        derive(groups, _turn=f"explode(sequence(0, {n_turns} - 1))"),
+        _shuffles=f"({shuffles} + _turn) DIV {n_turns}",
+        _stream=f"shiftrightunsigned(xxhash64({stream}, _turn), 1)",
+        _task=f"int(pmod(shiftright({stream}, 1) + _turn, {partitions}))",
+    )
+    gains = apply_step(turns.repartitionById(partitions, "_task"), gains_of_group, "_gains")
+    in_order = "sort_array(collect_list(struct(_turn, _gains)))._gains"
+    joined = f"flatten(transform({in_order}, (gains, turn) -> slice(gains, if(turn = 0, 1, 2), size(gains))))"
+    return gains.groupBy(*quote_all(keys), "n").agg(*named(_gains=joined))
+
+
+def _gains_of_large_groups(
+    points: DataFrame, keys: Sequence[str], shuffles: int, stream: str, block_rows: int
+) -> DataFrame:
+    """Like `_gains_of_whole_groups`. The targets move once for each block of predictor values."""
+    group, partitions = quote_all(keys), compute_partitions(points.sparkSession)
+    per_value = named(_rows="count(*)", _y="sum(_y)", _yy="sum(_y * _y)")
+    values = materialize(points.groupBy(*group, "n", "sxx", "syy", "x", "_x", "_weight", "_pull").agg(*per_value))
+    totals = named(
+        _real_sums="array(sum(_x * _y), sum(_weight * _x * _y), sum(_pull * _y), sum(_weight * _yy))",
+        _weighted_xx="sum(_rows * _weight * _x * _x)",
+        _x_blocks=f"ceil(count(*) / {block_rows})",
+        _y_blocks=f"ceil(n / {block_rows})",
+    )
+    fits = materialize(values.groupBy(*group, "n", *named(_size="n", _sxx="sxx", _syy="syy")).agg(*totals))
+    layout = fits.select(*group, "_x_blocks", "_y_blocks")
+
+    packed = "flatten(sort_array(collect_list(array(_x, _weight, _pull, _rows))))"
+    predictors = (
+        lookup(values, layout, keys, "inner")
+        .groupBy(*group, "_x_blocks", "_y_blocks", *named(_size="n", _block="pmod(xxhash64(x), _x_blocks)"))
+        .agg(*named(_rows="sum(_rows)", _predictors=packed))
+    )
+    targets = (
+        lookup(points, layout, keys, "inner")
+        .groupBy(*group, "_x_blocks", "_y_blocks", *named(_block=f"pmod(xxhash64({ROW_ID}), _y_blocks)"))
+        .agg(*named(_rows="count(*)", _targets="sort_array(collect_list(_y))"))
+    )
+
+    # A task gets one copy of a block of predictors, past which the blocks of targets in its lane stream.
+    lanes = f"least(_y_blocks, {partitions})"
+    task = f"int(pmod(shiftright({stream}, 1) + _x_block * {lanes} + _lane, {partitions}))"
+    predictors = derive(
+        _with_places(predictors, keys, "_x_blocks", "_x_place"),
+        _x_block="_block",
+        _lane=f"explode(sequence(0, {lanes} - 1))",
+    )
+    targets = derive(
+        _with_places(targets, keys, "_y_blocks", "_y_place"),
+        _x_block="explode(sequence(0, _x_blocks - 1))",
+        _lane=f"_block % {lanes}",
+    )
+    predictors, targets = (
+        derive(blocks, _task=task).drop("_block", "_x_blocks", "_y_blocks").repartitionById(partitions, "_task")
+        for blocks in (predictors, targets)
+    )
+    meetings = derive(
+        join_on(targets, predictors.hint("merge"), ["_task", *keys, "_x_block", "_lane"]),
+        _shuffles=str(shuffles),
+        _stream=f"shiftrightunsigned({stream}, 1)",
+    )
+    sums = _add_arrays(apply_step(meetings, sums_of_blocks, "_sums"), keys, "_sums")
+    pairings = derive(join_on(fits, sums, keys), _sums="concat(_real_sums, _sums)")
+    return apply_step(pairings, gains_from_sums, "_gains").select(*group, "n", "_gains")
+
+
+def _with_places(blocks: DataFrame, keys: Sequence[str], n_blocks: str, name: str) -> DataFrame:
+    """Replace the `_rows` of each `_block` with the struct `name`, which has the fields of `orders.Block`."""
+    blocks, halving = materialize(blocks), [*keys, "_bit", "_part"]
+    bits = named(_bit=f"explode(sequence(0, length(bin({n_blocks} - 1)) - 1))")
+    steps = blocks.select(*quote_all(keys), "_block", "_rows", *bits)
+    steps = materialize(derive(steps, _part="shiftright(_block, _bit + 1)"))
+    halves = steps.groupBy(*quote_all(halving)).agg(*named(_lower="sum(if(bit_get(_block, _bit) = 0, _rows, 0))"))
+    place = "struct(_block AS number, sort_array(collect_list(struct(_bit, _lower)), false)._lower AS lower_halves)"
+    places = join_on(steps, halves, halving).groupBy(*quote_all(keys), "_block").agg(*named(**{name: place}))
+    return join_on(blocks.drop("_rows"), places, [*keys, "_block"])
 
 
 def _add_arrays(df: DataFrame, keys: Sequence[str], array: str) -> DataFrame:

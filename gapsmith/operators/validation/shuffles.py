@@ -1,110 +1,111 @@
-"""The steps of a permutation test that run inside a task, each on one bounded block of rows."""
+"""The steps of a permutation test that run inside a task, each on a bounded number of rows.
+
+A pairing of predictors with targets is known by four sums: of x*y, weight*x*y, pull*y and weight*y*y.
+"""
 
 from __future__ import annotations
 
+import inspect
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, keyed_order, meet
 from gapsmith.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ROWS_PER_BATCH = 128
-_DEALING, _SEATING, _ORDERING = range(3)
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def deal_targets(batches: Batches) -> Batches:
-    """Turn each turn of a block into one packet for every block of its group.
-
-    In each shuffle, a packet's `_counts` of the `_targets` go from the block `_source` to the block `_block`.
-    """
-    for batch in batches:
-        for turn in (batch.slice(row, 1) for row in range(len(batch))):
-            stream, source, shuffles = (turn[name][0].as_py() for name in ("_stream", "_block", "_shuffles"))
-            blocks, sizes = (column.to_numpy() for column in turn["_blocks"][0].values.flatten())
-            place = int(np.searchsorted(blocks, source))
-            counts = np.array([_seats_won(sizes, place, [stream, _SEATING, number]) for number in range(shuffles)])
+_PAIRS_AT_ONCE = 2**15
+_GUIDE_BITS = 18
+_MEETING, _PREDICTOR_ORDER, _TARGET_ORDER = range(3)
 
-            targets = np.tile(turn["_points"][0].values.to_numpy()[1::4], (shuffles, 1))
-            hands = np.random.default_rng([stream, _DEALING, source]).permuted(targets, axis=1).ravel()
-            destinations = np.repeat(np.tile(np.arange(len(blocks)), shuffles), counts.ravel())
-            packets = np.split(hands[np.argsort(destinations, kind="stable")], np.cumsum(counts.sum(axis=0))[:-1])
 
-            shared = turn.drop_columns(["_points", "_blocks"]).rename_columns({"_block": "_source"})
-            shared = shared.take(np.zeros(len(blocks), int)).append_column("_block", pa.array(blocks))
-            yield shared.append_column("_counts", pa.array(list(counts.T))).append_column("_targets", pa.array(packets))
+def apply_step(rows: DataFrame, step: Callable[..., np.ndarray], output: str) -> DataFrame:
+    """Replace the columns `_<parameter>` of `step` with its result, a few rows at a time because that is long."""
+    inputs = [f"_{name}" for name in inspect.signature(step).parameters]
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_BATCH):
+                few = batch.slice(start, _ROWS_PER_BATCH)
+                results = [step(*row) for row in zip(*(few[name].to_numpy(zero_copy_only=False) for name in inputs))]
+                yield few.drop_columns(inputs).append_column(output, pa.array(results, pa.list_(pa.float64())))
 
-def sum_blocks(batches: Batches) -> Batches:
-    return _map_rows(batches, ["points", "targets", "counts", "shuffles", "stream", "block"], "sums", _sums)
+    added = StructType.fromDDL(f"{output} array<double>")
+    return rows.mapInArrow(apply, StructType([*rows.drop(*inputs).schema, *added]))
 
 
-def gains_from_sums(batches: Batches) -> Batches:
-    return _map_rows(batches, ["sums", "size", "sxx", "syy"], "gains", _gains)
+def gains_of_group(points: np.ndarray, sxx: float, syy: float, shuffles: int, stream: int) -> np.ndarray:
+    """The gain of the true pairing and of each shuffle, for a whole group as a flat array of (x, y, weight, pull)."""
+    x, y, weight, pull = points.reshape(-1, 4).T.copy()
+    factors, random = np.column_stack([x, weight * x, pull]), np.random.default_rng(stream)
 
+    def sums_with(targets: np.ndarray) -> np.ndarray:
+        return np.column_stack([targets @ factors, np.square(targets) @ weight])
 
-def _seats_won(sizes: np.ndarray, place: int, seed: Sequence[int]) -> np.ndarray:
-    """How many targets of the block at `place` a uniform shuffle sends to each block.
+    at_once = max(1, _PAIRS_AT_ONCE // len(y))
+    copies = (np.tile(y, (min(at_once, shuffles - done), 1)) for done in range(0, shuffles, at_once))
+    sums = [sums_with(y[None]), *(sums_with(random.permuted(targets, axis=1, out=targets)) for targets in copies)]
+    return gains_from_sums(np.concatenate(sums), len(y), sxx, syy, weight @ x**2)
 
-    All seats are drawn between the first half of the blocks and the second, and so on down to one block.
-    Tasks that share a step share its seed, so their answers fit together without any exchange.
-    """
-    seats, low, high = sizes, 0, len(sizes)
-    while high - low > 1:
-        middle = (low + high) // 2
-        first_half = _draw(np.random.default_rng([*seed, low, high]), seats, sizes[low:middle].sum())
-        seats, low, high = (first_half, low, middle) if place < middle else (seats - first_half, middle, high)
-    return seats
-
-
-def _draw(random: np.random.Generator, seats: np.ndarray, wanted: int) -> np.ndarray:
-    """A hypergeometric draw of any size. Every correction treats all seats alike, so the draw is uniform."""
-    taken = np.zeros_like(seats)
-    while missing := wanted - taken.sum():
-        pool = seats - taken if missing > 0 else taken
-        taken = taken + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
-    return taken
 
-
-def _sums(
-    points: np.ndarray, dealt: np.ndarray, counts: np.ndarray, shuffles: int, stream: int, block: int
+def sums_of_blocks(
+    predictors: np.ndarray, x_place: dict, targets: np.ndarray, y_place: dict, size: int, shuffles: int, stream: int
 ) -> np.ndarray:
-    """The sums of x*y, weight*x*y, pull*y, weight*y*y and weight*x*x, for the true pairing and each shuffle.
+    """Each shuffle's four sums over the pairs that it makes between a block of predictors and a block of targets.
 
-    `points` is a flat array of (x, y, weight, pull). A block that is a whole group is dealt nothing.
+    `predictors` is a flat array of (x, weight, pull, number of rows), and `size` is that of the whole group.
     """
-    x, y, weight, pull = points.reshape(-1, 4).T
-    targets = np.tile(y, (1 + shuffles, 1))
-    if len(dealt):
-        shuffle_of = np.repeat(np.arange(len(counts)) % shuffles, counts)
-        targets[1:] = dealt[np.argsort(shuffle_of, kind="stable")].reshape(shuffles, -1)
-    np.random.default_rng([stream, _ORDERING, block]).permuted(targets[1:], axis=1, out=targets[1:])
-    linear = np.stack([x, weight * x, pull]) @ targets.T
-    squares = np.square(targets, out=targets) @ weight.copy()
-    return np.concatenate([linear.ravel(), squares, np.full(len(targets), weight @ x**2)])
-
-
-def _gains(sums: np.ndarray, n: int, sxx: float, syy: float) -> np.ndarray:
-    """The leave-one-out RMSE of the mean minus that of the line, from the sums over a whole group."""
-    xy, weighted_xy, pivot_error, weighted_yy, weighted_xx = sums.reshape(5, -1)
+    x, weight, pull, repeats = predictors.reshape(-1, 4).T.copy()
+    n_predictors, value_of = int(repeats.sum()), _run_finder(repeats.astype(np.int64))
+    x_block, y_block = Block(**x_place), Block(**y_place)
+    counts, x_starts, y_starts = meet(x_block, y_block, size, shuffles, [stream, _MEETING])
+    x_keys, y_keys = (
+        np.random.default_rng([stream, side, block.number]).integers(2**64, size=(shuffles, KEYS_PER_ORDER), dtype="u8")
+        for side, block in ((_PREDICTOR_ORDER, x_block), (_TARGET_ORDER, y_block))
+    )
+
+    sums, at_once = np.zeros((shuffles, 4)), max(1, _PAIRS_AT_ONCE // max(counts.max(), 1))
+    for some in (slice(first, first + at_once) for first in range(0, shuffles, at_once)):
+        for done in range(0, most := counts[some].max(), _PAIRS_AT_ONCE):
+            steps = np.arange(done, min(done + _PAIRS_AT_ONCE, most))
+            is_pair = steps < counts[some, None]
+            value = value_of(keyed_order((x_starts[some, None] + steps) * is_pair, n_predictors, x_keys[some]))
+            row = (y_starts[some, None] + steps) * is_pair
+            # Targets that all meet the same block of predictors need no order of their own.
+            y = targets[row if n_predictors == size else keyed_order(row, len(targets), y_keys[some])] * is_pair
+            own_x, weighted_y = x[value], weight[value] * y
+            products = (own_x, y), (own_x, weighted_y), (pull[value], y), (weighted_y, y)
+            sums[some] += np.column_stack([np.einsum("ij,ij->i", *factors) for factors in products])
+    return sums.ravel()
+
+
+def gains_from_sums(sums: np.ndarray, size: int, sxx: float, syy: float, weighted_xx: float) -> np.ndarray:
+    """The leave-one-out RMSE of the mean minus that of the line, from each pairing's sums over a whole group."""
+    xy, weighted_xy, pivot_error, weighted_yy = sums.reshape(-1, 4).T
     if sxx == 0 or syy == 0:
         return np.zeros(len(xy))
     slope = xy / sxx
     press = weighted_yy - 2 * slope * weighted_xy + slope**2 * weighted_xx + pivot_error**2
     press[press < 1e-14 * weighted_yy] = 0.0
-    return math.sqrt(syy * n) / (n - 1) - np.sqrt(press / n)
+    return math.sqrt(syy * size) / (size - 1) - np.sqrt(press / size)
+
+
+def _run_finder(lengths: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows to the consecutive runs of `lengths` that hold them. A coarse table answers for most."""
+    ends = np.cumsum(lengths)
+    shift = max(0, int(ends[-1]).bit_length() - max(_GUIDE_BITS, len(ends).bit_length() + 3))
+    guide = np.searchsorted(ends, np.arange(0, ends[-1], 1 << shift), "right")
 
+    def find(rows: np.ndarray) -> np.ndarray:
+        runs = guide[rows >> shift]
+        is_later = ends[runs] <= rows
+        runs[is_later] = np.searchsorted(ends, rows[is_later], "right")
+        return runs
 
-def _map_rows(batches: Batches, inputs: Sequence[str], output: str, function: Callable[..., np.ndarray]) -> Batches:
-    """Replace the columns `_<input>` with the array `_<output>`, a few rows at a time because it is long."""
-    inputs = [f"_{name}" for name in inputs]
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            rows = batch.slice(start, _ROWS_PER_BATCH)
-            results = [function(*row) for row in zip(*(rows[name].to_numpy(zero_copy_only=False) for name in inputs))]
-            yield rows.drop_columns(inputs).append_column(f"_{output}", pa.array(results, pa.list_(pa.float64())))
+    return find

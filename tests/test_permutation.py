@@ -7,6 +7,8 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from gapsmith.operators.validation import permutation
+from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, keyed_order, meet
 from gapsmith.operators.validation.permutation import judge_gains, permutation_test, shuffled_gains
 from tests import brute_force
 from tests.support import from_array, keyed, numbered
@@ -112,3 +114,61 @@ def test_blocks_of_two_rows_reach_all_permutations_equally_often(spark):
     possible = brute_force.gains_of(x, np.array(list(permutations(y))))
     times = np.bincount(np.abs(np.subtract.outer(gains.first().null_gains, possible)).argmin(axis=1), minlength=120)
     assert ((times - 50) ** 2 / 50).sum() < 175
+
+
+@pytest.mark.parametrize(("block_rows", "copies"), [(20_000, 3), (1000, 1)], ids=["one block", "twelve blocks"])
+def test_no_row_moves_for_a_shuffle(spark, monkeypatch, block_rows, copies):
+    moved, apply_step = [], permutation.apply_step
+
+    def weighing(rows, step, output):
+        for name in {"_points", "_targets"} & set(rows.columns):
+            moved.append(rows.selectExpr(f"sum(size({name})) DIV {4 if name == '_points' else 1}").first()[0] or 0)
+        return apply_step(rows, step, output)
+
+    monkeypatch.setattr(permutation, "apply_step", weighing)
+    df = spark.range(12_000).selectExpr("id AS row_id", "id % 60 AS x", "sin(id) AS y")
+    for shuffles in (1, 2000):
+        moved.clear()
+        assert len(shuffled_gains(df, PAIR, shuffles=shuffles, block_rows=block_rows).first().null_gains) == shuffles
+        assert sum(moved) == copies * 12_000
+
+
+def random_keys(orders: int) -> np.ndarray:
+    return np.random.default_rng(0).integers(2**64, size=(orders, KEYS_PER_ORDER), dtype=np.uint64)
+
+
+@pytest.mark.parametrize("size", [1, 2, 255, 257, 1000, 70_001])
+def test_a_keyed_order_holds_every_row_once(size):
+    orders = keyed_order(np.tile(np.arange(size), (3, 1)), size, random_keys(3))
+    assert (np.sort(orders, axis=1) == np.arange(size)).all()
+    assert (keyed_order(np.full((3, 1), size - 1), size, random_keys(3)) == orders[:, -1:]).all()
+
+
+@pytest.mark.parametrize("size", [20, 5000, 10**13])
+def test_neighbouring_places_of_a_keyed_order_are_independent(size):
+    rows = keyed_order(np.tile([0, 1], (40_000, 1)), size, random_keys(40_000))
+    for cells in (rows * 10 // size, rows % 10):
+        times = np.bincount(cells @ [10, 1], minlength=100)
+        expected = 4000 * (size / 10 - np.eye(10).ravel()) / (size - 1)
+        assert ((times - expected) ** 2 / expected).sum() < 150
+
+
+def blocks_of(sizes: list[int]) -> list[Block]:
+    bits = range(max(1, (len(sizes) - 1).bit_length()) - 1, -1, -1)
+    return [Block(i, [sum(sizes[i >> bit + 1 << bit + 1 :][: 1 << bit]) for bit in bits]) for i in range(len(sizes))]
+
+
+@pytest.mark.parametrize("scale", [1, 10**11])
+def test_tasks_agree_on_one_pairing_without_talking(scale):
+    first, second = np.array([7, 0, 30, 1, 22]) * scale, np.array([25, 15, 20]) * scale
+    meetings = [[meet(a, b, 60 * scale, 4000, [1]) for b in blocks_of(list(second))] for a in blocks_of(list(first))]
+    counts, first_starts, second_starts = np.moveaxis(meetings, 2, 0)
+    assert (counts.sum(axis=1).T == first).all() and (counts.sum(axis=0).T == second).all()
+    assert (first_starts == counts.cumsum(axis=1) - counts).all()
+    assert (second_starts == counts.cumsum(axis=0) - counts).all()
+
+    n = 60.0 * scale
+    mean = np.outer(first / n, second)
+    variance = mean * np.outer(1 - first / n, n - second) / (n - 1)
+    assert (np.abs(counts.mean(axis=2) - mean) <= 4 * np.sqrt(variance / 4000)).all()
+    assert counts.var(axis=2) == pytest.approx(variance, rel=0.1)
