@@ -173,9 +173,15 @@ class Chain:
         noise[lacking, fit.column, fit.column] += residual_variance
         return replace(self, maps=maps, noise=noise)
 
-    def expected_value(self, column: int) -> Column:
-        """The column's completed value for each row, without noise; null if the column has no values at all."""
-        if column not in self.table.visiting_order:
-            return F.expr("double(NULL)")
-        deviation = self.table.linear_function(self.maps[:, column], self.table.row_terms)
-        return deviation + float(self.table.column_means[column])
+    @property
+    def means(self) -> list[float | None]:
+        """Each column's observed mean, or None if it has no value at all."""
+        return [mean if i in self.table.visiting_order else None for i, mean in enumerate(self.table.column_means)]
+
+    def complete(self, df: DataFrame) -> DataFrame:
+        """`df` with the array `_completed`, without noise, in which a column without any value is null."""
+        values = (
+            self.table.linear_function(self.maps[:, column], self.table.row_terms) + F.expr(number_literal(mean))
+            for column, mean in enumerate(self.means)
+        )
+        return df.withColumn("_completed", F.array(*values))

@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import ROW_ID, named, number_literal, quote, text_literal
+from gapsmith.functions.columns import ROW_ID, named, number_literal, quote, quote_all, text_literal
 from gapsmith.operators.imputation.iterative import settle_chain
 from gapsmith.operators.imputation.neighbours import impute_knn
 from gapsmith.operators.imputation.rules import Rule, impute_plan
-from gapsmith.operators.relational import unfold
+from gapsmith.operators.relational import incomplete_rows, unfold
 from gapsmith.scaling.workspace import run_together
 
 METHODS = ("rule", "iterative", "knn", "mean")
@@ -26,6 +26,16 @@ def compare_imputers(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule
     `refused` marks the gaps that no rule reaches, `near_mean` those where chained equations just return
     the mean, and `spread` is the distance between the lowest and the highest value.
     """
+    return _judge(_side_by_side(df, columns, rules))
+
+
+def compare_with_ledger(df: DataFrame, columns: Sequence[str], ledger: DataFrame) -> DataFrame:
+    """Like `compare_imputers`, for rules that were applied elsewhere: a `ledger` of at most one value per cell."""
+    by_rule = ledger.select(ROW_ID, "field_name", *named(rule_value="imputed_value"))
+    return _judge(_side_by_side(df, columns, ()).drop("rule_value").join(by_rule, [ROW_ID, "field_name"], "left"))
+
+
+def _side_by_side(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     fitted = run_together(
         df.sparkSession,
         {
@@ -35,19 +45,23 @@ def compare_imputers(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule
         },
     )
     by_rule, (chain, _) = fitted["rule"], fitted["iterative"]
-    rows = by_rule.scored.withColumns({f"_chained_{i}": chain.expected_value(i) for i in range(len(columns))})
+    needed = quote_all([ROW_ID, *columns, *by_rule.predictions.values()])
+    rows = chain.complete(incomplete_rows(by_rule.scored, columns).select(*needed))
     cells = [
         {
             "field_name": text_literal(name),
             "_is_gap": f"{quote(name)} IS NULL",
             "rule_value": by_rule.predictions.get(name, "double(NULL)"),
-            "iterative_value": f"_chained_{i}",
-            "mean_value": number_literal(chain.table.column_means[i] if i in chain.table.visiting_order else None),
+            "iterative_value": f"_completed[{i}]",
+            "mean_value": number_literal(mean),
         }
-        for i, name in enumerate(columns)
+        for i, (name, mean) in enumerate(zip(columns, chain.means))
     ]
     nearest = fitted["knn"].select(ROW_ID, "field_name", *named(knn_value="imputed_value"))
-    gaps = unfold(rows, cells, [ROW_ID]).where("_is_gap").join(nearest, [ROW_ID, "field_name"])
+    return unfold(rows, cells, [ROW_ID]).where("_is_gap").join(nearest, [ROW_ID, "field_name"])
+
+
+def _judge(gaps: DataFrame) -> DataFrame:
     values = ", ".join(f"{method}_value" for method in METHODS)
     return gaps.selectExpr(
         ROW_ID,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapsmith.functions.columns import derive, quote
 from gapsmith.operators.imputation.chain import Chain, PatternMoments, Regression
 from gapsmith.operators.imputation.patterns import MAX_COLUMNS
-from gapsmith.operators.imputation.wide import complete_by_scans
+from gapsmith.operators.imputation.wide import WideChain, settle_by_sweeps
 from gapsmith.operators.relational import count_missing
 
 _GAMMA_PRIOR = 1e-6
@@ -26,23 +26,20 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], max_rounds: int = 50
     Adds each row's `n_filled` and the `n_rounds` taken. A row with no value at all is filled too,
     with about the means, so check `n_filled` before trusting it.
 
-    A few columns need one scan in all; more of them need one per fit, for the same result.
+    A few columns need one scan in all; more of them need about one per round, for the same result.
     """
-    if len(columns) <= MAX_COLUMNS:
-        chain, n_rounds = settle_chain(df, columns, max_rounds, tolerance)
-        rows, fills = df, [chain.expected_value(position) for position in range(len(columns))]
-    else:
-        rows, n_rounds = complete_by_scans(df, columns, _bayesian_ridge, max_rounds, tolerance)
-        fills = [F.col("_completed")[position] for position in range(len(columns))]
-    completed = {name: F.coalesce(quote(name), fill) for name, fill in zip(columns, fills)}
-    filled = derive(rows, n_filled=count_missing(columns)).withColumns(completed).drop("_completed")
+    chain, n_rounds = settle_chain(df, columns, max_rounds, tolerance)
+    completed = {name: F.coalesce(quote(name), F.col("_completed")[i]) for i, name in enumerate(columns)}
+    filled = derive(chain.complete(df), n_filled=count_missing(columns)).withColumns(completed).drop("_completed")
     return derive(filled, n_filled=f"n_filled - {count_missing(columns)}", n_rounds=str(n_rounds))
 
 
 def settle_chain(
     df: DataFrame, columns: Sequence[str], max_rounds: int = 50, tolerance: float = 1e-3
-) -> tuple[Chain, int]:
+) -> tuple[Chain | WideChain, int]:
     """The chain at which `impute_iterative` stops, and how often it went through the columns."""
+    if len(columns) > MAX_COLUMNS:
+        return settle_by_sweeps(df, columns, _bayesian_ridge, max_rounds, tolerance)
     chain = Chain.from_means(PatternMoments.measure(df, columns))
     if not chain.table.visiting_order:
         return chain, 0

@@ -1,108 +1,181 @@
-"""Chained equations on the rows themselves, for tables with too many columns to summarise each pattern of gaps.
+"""Chained equations for tables with too many columns to summarise each whole pattern of gaps.
 
-Each fit is one scan that adds up a small matrix of products. The completed table is stored once per pass
-through the columns, and the few steps since then are replayed during the scan.
+A step makes a column's gaps a linear function of the other columns, so its effect on a matrix of products is
+known without seeing the rows again. The columns are therefore visited in sweeps of about a dozen. One scan adds
+up the products for each pattern of gaps within a sweep, and all of the sweep's fits follow from those.
+
+The first sweep of a round scans every row. A later one takes only the rows that it will change, because the
+products of the others are what is left of the total. No fill is stored; a scan replays the steps so far.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gapsmith.functions.columns import named, number_literal, quote, quote_all
+from gapsmith.functions.columns import named, number_literal, quote_all
 from gapsmith.functions.formulas import steady_mean
 from gapsmith.operators.imputation.chain import Regression
+from gapsmith.scaling.settings import compute_partitions
 from gapsmith.scaling.shipping import ship_with_tasks
 from gapsmith.scaling.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_SWEEP_BYTES = 32 * 2**20
+"""The most that the matrices of all patterns of a sweep may take. It decides how many columns a sweep has."""
+
+_TOTALS = "pattern bigint, products binary, change double"
+
+Batches = Iterator[pa.RecordBatch]
+Fit = Callable[[Regression], np.ndarray]
+
 
 class _Step(NamedTuple):
-    """Overwrite the gaps of `column` with `offset` plus the row's deviations times `weights`."""
+    """Overwrite the gaps of `column` with the row's deviations, and then a constant 1, times `weights`."""
 
     column: int
     weights: np.ndarray
-    offset: float
 
 
-def complete_by_scans(
-    df: DataFrame, columns: Sequence[str], fit: Callable[[Regression], np.ndarray], max_rounds: int, tolerance: float
-) -> tuple[DataFrame, int]:
-    """`df` with the array `_completed`, in which a column without any value is null; and the number of passes."""
-    summaries = [
-        f"array(count({name}), coalesce({steady_mean(f'double({name})')}, 0), coalesce(max(abs(double({name}))), 0))"
-        for name in quote_all(columns)
-    ]
-    counts, means, magnitudes = np.array(df.selectExpr(*summaries).first(), float).T
-    order = [column for column in np.argsort(-counts, kind="stable").tolist() if counts[column]]
-    deviations = (f"coalesce({quote(name)} - {number_literal(mean)}, 0D)" for name, mean in zip(columns, means))
-    gaps = (f"{name} IS NULL" for name in quote_all(columns))
-    arrays = named(_values=f"array({', '.join(deviations)})", _gaps=f"array({', '.join(gaps)})")
-    start = df.select(F.struct(*quote_all(df.columns)).alias("_row"), *arrays)
-
-    state, steps, n_rounds = materialize(start.select("_values", "_gaps")), [], 0
-    while order and n_rounds < max_rounds:
-        latest: list[_Step] = []
-        for column in order:
-            regression = _regression(state, latest, column, sorted(set(order) - {column}), len(columns))
-            weights = np.zeros(len(columns))
-            weights[regression.predictors] = slopes = fit(regression)
-            latest.append(_Step(column, weights, regression.y_mean - slopes @ regression.x_means))
-        state = materialize(_after(state.select("_values", "_gaps"), latest))
-        steps, n_rounds = steps + latest, n_rounds + 1
-        if state.agg(F.max("_change")).first()[0] < tolerance * magnitudes.max():
-            break
-
-    values = (f"_values[{i}] + {number_literal(mean if counts[i] else None)}" for i, mean in enumerate(means))
-    return _after(start, steps).select("_row.*", *named(_completed=f"array({', '.join(values)})")), n_rounds
-
-
-def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch[name].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-
-
-def _replay(batch: pa.RecordBatch, steps: Sequence[_Step]) -> np.ndarray:
-    values, gaps = _matrix(batch, "_values").copy(), _matrix(batch, "_gaps")
-    for column, weights, offset in steps:
-        lacking = gaps[:, column]
-        values[lacking, column] = values[lacking] @ weights + offset
-    return values
+@dataclass(frozen=True)
+class WideChain:
+    """All steps that were taken. `means` has None for a column without any value."""
 
+    columns: Sequence[str]
+    means: Sequence[float | None]
+    steps: Sequence[_Step]
 
-def _after(rows: DataFrame, steps: Sequence[_Step]) -> DataFrame:
-    """`rows` with the `steps` applied to `_values`, and with the sum of absolute changes as `_change`."""
+    def complete(self, df: DataFrame) -> DataFrame:
+        """`df` with the array `_completed`, in which a column without any value is null."""
+        steps, width = self.steps, len(self.columns)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = _replay(batch, steps)
-            change = np.abs(values - _matrix(batch, "_values")).sum(axis=1)
-            listed = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(batch["_values"].type)
-            changed = batch.drop_columns("_values").append_column("_values", listed)
-            yield changed.append_column("_change", pa.array(change))
+        def replay(batches: Batches) -> Batches:
+            for batch in batches:
+                values = _take_steps(*_start(batch), steps)[:, :width].ravel()
+                listed = pa.FixedSizeListArray.from_arrays(values, width).cast(batch["_values"].type)
+                yield batch.set_column(1, "_values", listed)
 
-    added = StructType.fromDDL("_values array<double>, _change double")
-    return rows.mapInArrow(apply, StructType([*rows.drop("_values").schema, *added]))
+        rows = df.select(F.struct(*quote_all(df.columns)).alias("_row"), _deviations(self.columns, self.means))
+        values = (f"_values[{i}] + {number_literal(mean)}" for i, mean in enumerate(self.means))
+        return rows.mapInArrow(replay, rows.schema).select("_row.*", *named(_completed=f"array({', '.join(values)})"))
 
 
-def _regression(state: DataFrame, steps: Sequence[_Step], column: int, others: list[int], width: int) -> Regression:
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1, width + 1))
+def settle_by_sweeps(
+    df: DataFrame, columns: Sequence[str], fit: Fit, max_rounds: int, tolerance: float
+) -> tuple[WideChain, int]:
+    """The chain once no row changes by `tolerance` times the largest magnitude, and the rounds that this took."""
+    summaries = [
+        f"array(count({name}), coalesce({steady_mean(f'double({name})')}, 0), coalesce(max(abs(double({name}))), 0))"
+        for name in quote_all(columns)
+    ]
+    counts, means, magnitudes = np.array(df.selectExpr(*summaries).first(), float).T
+    means = [mean if count else None for mean, count in zip(means.tolist(), counts)]
+    order = [column for column in np.argsort(-counts, kind="stable").tolist() if counts[column]]
+    if not order:
+        return WideChain(columns, means, []), 0
+
+    first, *later = batched(order, max(1, (_SWEEP_BYTES // (8 * (len(columns) + 1) ** 2)).bit_length() - 1))
+    rows = materialize(df.select(_deviations(columns, means))).coalesce(compute_partitions(df.sparkSession))
+    steps: list[_Step] = []
+    for n_rounds in range(max_rounds):
+        products, change = _measure(rows, first, steps, len(order))
+        if n_rounds and change < tolerance * magnitudes.max():
+            return WideChain(columns, means, steps), n_rounds
+        taken, total = _sweep(products, first, order, fit)
+        steps = steps + taken
+        for sweep in later:
+            changing = rows.where(" OR ".join(f"isnan(_values[{column}])" for column in sweep))
+            products, _ = _measure(changing, sweep, steps, 0)
+            taken, total = _sweep({0: total - sum(products.values()), **products}, sweep, order, fit)
+            steps = steps + taken
+    return WideChain(columns, means, steps), max_rounds
+
+
+def _sweep(
+    products: dict[int, np.ndarray], sweep: Sequence[int], usable: Sequence[int], fit: Fit
+) -> tuple[list[_Step], np.ndarray]:
+    """The steps for the columns of `sweep`, and the products of the whole table after them."""
+    patterns, matrices, steps = np.array(list(products)), np.array(list(products.values())), []
+    for bit, column in enumerate(sweep):
+        lacking, others = (patterns >> bit & 1).astype(bool), sorted(set(usable) - {column})
+        known = matrices[~lacking].sum(axis=0)
+        n, mean = known[-1, -1], known[-1] / known[-1, -1]
+        sums = known - n * np.outer(mean, mean)
+        xx, xy, yy = sums[np.ix_(others, others)], sums[others, column], sums[column, column]
+
+        weights = np.zeros(len(known))
+        weights[others] = fit(Regression(column, others, int(n), mean[others], mean[column], xx, xy, yy))
+        weights[-1] = mean[column] - weights @ mean
+        matrices[lacking, column, :] = (weights @ matrices)[lacking]
+        matrices[lacking, :, column] = (matrices @ weights)[lacking]
+        steps.append(_Step(column, weights))
+    return steps, matrices.sum(axis=0)
+
+
+def _measure(
+    rows: DataFrame, sweep: Sequence[int], steps: Sequence[_Step], n_recent: int
+) -> tuple[dict[int, np.ndarray], float]:
+    """After `steps`, the products per pattern of gaps in `sweep`; and the most that the last few changed a row."""
+    earlier, recent = steps[: len(steps) - n_recent], steps[len(steps) - n_recent :]
+
+    def multiply(batches: Batches) -> Batches:
+        products, change = defaultdict(float), 0.0
         for batch in batches:
-            known = _replay(batch, steps)[~_matrix(batch, "_gaps")[:, column]]
-            known = np.column_stack([known, np.ones(len(known))])
-            total += known.T @ known
-        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
-
-    cells = state.mapInArrow(products, "cell bigint, product double").groupBy("cell").agg(*named(total="sum(product)"))
-    total = np.array(sorted(cells.collect()))[:, 1].reshape(width + 1, width + 1)
-    n, mean = total[-1, -1], total[-1] / total[-1, -1]
-    sums = total - n * np.outer(mean, mean)
-    xx, xy, yy = sums[np.ix_(others, others)], sums[others, column], sums[column, column]
-    return Regression(column, others, int(n), mean[others], mean[column], xx, xy, yy)
+            values, gaps = _start(batch)
+            before = _take_steps(values, gaps, earlier).copy()
+            change = max(change, np.abs(_take_steps(values, gaps, recent) - before).sum(axis=1).max())
+            patterns = gaps[:, sweep] @ (1 << np.arange(len(sweep)))
+            together = np.argsort(patterns)
+            patterns, starts = np.unique(patterns[together], return_index=True)
+            for pattern, own in zip(patterns.tolist(), np.split(values[together], starts[1:])):
+                products[pattern] += own.T @ own
+        return _pack(products, change)
+
+    partial_totals = rows.mapInArrow(multiply, _TOTALS).repartition("pattern")
+    totals = partial_totals.mapInArrow(lambda batches: _pack(*_add_up(batches)), _TOTALS)
+    return _add_up(totals.toArrow().to_batches())
+
+
+def _pack(products: dict[int, np.ndarray], change: float) -> Batches:
+    if products:
+        matrices = [matrix.tobytes() for matrix in products.values()]
+        yield pa.record_batch({"pattern": list(products), "products": matrices, "change": [change] * len(products)})
+
+
+def _add_up(batches: Batches) -> tuple[dict[int, np.ndarray], float]:
+    products, change = defaultdict(float), 0.0
+    for batch in batches:
+        for pattern, matrix, own_change in zip(*batch.to_pydict().values()):
+            cells = np.frombuffer(matrix)
+            products[pattern] += cells.reshape(round(len(cells) ** 0.5), -1)
+            change = max(change, own_change)
+    return products, change
+
+
+def _deviations(columns: Sequence[str], means: Sequence[float | None]) -> Column:
+    """The array `_values`: a row's deviations from `means`, with NaN in its gaps."""
+    cells = (f"nvl({name} - {number_literal(mean)}, double('NaN'))" for name, mean in zip(quote_all(columns), means))
+    return F.expr(f"array({', '.join(cells)}) AS _values")
+
+
+def _start(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with each gap at its column's mean and a constant 1 at the end; and where the gaps are."""
+    values = batch["_values"].flatten().to_numpy().reshape(len(batch), -1)
+    gaps = np.isnan(values)
+    return np.column_stack([np.where(gaps, 0.0, values), np.ones(len(batch))]), gaps
+
+
+def _take_steps(values: np.ndarray, gaps: np.ndarray, steps: Sequence[_Step]) -> np.ndarray:
+    for column, weights in steps:
+        lacking = np.flatnonzero(gaps[:, column])
+        values[lacking, column] = values[lacking] @ weights
+    return values

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from gapsmith.operators.imputation import wide
 from gapsmith.operators.imputation.iterative import impute_iterative
 from gapsmith.operators.imputation.multiple import draw_completions, pool_means
 from tests import brute_force
@@ -56,6 +57,29 @@ def test_a_wide_table_matches_refitting_on_the_rows(spark):
     assert_same_rows(impute_iterative(df, names, tolerance=0.01), expected)
 
 
+@pytest.mark.parametrize(("n_rows", "width", "sweeps"), [(500, 24, 2), (900, 45, 5)])
+def test_a_round_of_a_wide_table_takes_one_full_scan(spark, monkeypatch, n_rows, width, sweeps):
+    values = np.hstack([related_values(n_rows, 0.02, seed) for seed in range(width // 3)])
+    values[:, 4] = np.where(np.isnan(values[:, 4]), np.nan, 0.25)
+    scanned, measure = [], wide._measure
+
+    def counting(rows, *arguments):
+        scanned.append(rows.count())
+        return measure(rows, *arguments)
+
+    monkeypatch.setattr(wide, "_measure", counting)
+    names, (completed, passes) = [f"c{i}" for i in range(width)], brute_force.chained_equations(values, 0.01)
+    expected = [(i, *completed[i].tolist(), int(np.isnan(values[i]).sum()), passes) for i in range(n_rows)]
+    assert_same_rows(impute_iterative(from_array(spark, values, names), names, tolerance=0.01), expected, rel=1e-6)
+    assert (scanned.count(n_rows), len(scanned)) == (passes + 1, sweeps * passes + 1)
+
+
+def test_wide_tables_without_gaps_or_without_values(spark):
+    names, whole = [f"c{i}" for i in range(30)], np.arange(60.0).reshape(2, 30)
+    assert_same_rows(impute_iterative(from_array(spark, whole, names), names), [(i, *whole[i], 0, 1) for i in (0, 1)])
+    assert impute_iterative(from_array(spark, whole * np.nan, names), names).first()[1:] == (*[None] * 30, 0, 0)
+
+
 def test_too_many_columns_are_refused_for_random_draws(spark):
     names = [f"c{i}" for i in range(11)]
     with pytest.raises(ValueError, match="between 1 and 10"):

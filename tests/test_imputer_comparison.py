@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gapsmith.operators.imputation.comparison import compare_imputers
+from gapsmith.operators.imputation.comparison import compare_imputers, compare_with_ledger
 from gapsmith.operators.imputation.confidence import with_measured_confidence
 from gapsmith.operators.imputation.rules import CategoryRule, RegressionRule, impute_plan
 from gapsmith.operators.validation.holdout import imputer_contest
@@ -42,6 +42,25 @@ def test_each_method_starts_from_the_observed_table(spark):
     assert_same_rows([row for row in compared if row.field_name == "net worth"], expected)
 
 
+def test_a_wide_table_is_compared_like_a_narrow_one(spark):
+    values = np.hstack([related_values(300, 0.05, seed) for seed in range(8)])
+    names = [*COLUMNS, *(f"c{i}" for i in range(21))]
+    df, fills = from_array(spark, values, names), brute_force.fills_of_last_column(values)
+    expected = [
+        (row, *(None if np.isnan(column[row]) else float(column[row]) for column in fills.values()))
+        for row in np.flatnonzero(np.isnan(values[:, 2])).tolist()
+    ]
+    compared = compare_imputers(df, names, RULES).collect()
+    assert len(compared) == np.isnan(values).sum()
+    assert_same_rows([(row[0], row[2], *row[4:7]) for row in compared if row.field_name == "net worth"], expected)
+
+
+def test_a_ledger_stands_in_for_its_rules(spark):
+    df = from_array(spark, related_values(80, 0.15, seed=6), COLUMNS)
+    ledger = impute_plan(df, RULES).ledger()
+    assert_same_rows(compare_with_ledger(df, COLUMNS, ledger), compare_imputers(df, COLUMNS, RULES))
+
+
 def test_a_column_without_values_gets_no_fill_from_any_method(spark):
     values = np.array([[1, 2, np.nan], [2, 5, np.nan]])
     compared = compare_imputers(from_array(spark, values, COLUMNS), COLUMNS, RULES)

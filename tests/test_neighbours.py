@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gapsmith.operators.imputation import donor_search
+from gapsmith.operators.imputation import block_search, donor_search
 from gapsmith.operators.imputation.neighbours import approx_impute_knn, impute_knn
 from gapsmith.operators.imputation.tiles import cut_tiles, place
-from gapsmith.scaling.settings import GROUP_ROWS
+from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS
 from tests import brute_force
 from tests.support import assert_same_rows, from_array, session_settings
 
@@ -81,6 +81,57 @@ def test_groups_keep_to_themselves(spark, any_limits):
     assert_same_rows(impute_knn(df, COLUMNS[:3], by=["the group"]).drop("the group"), expected)
 
 
+WIDE = [f"c {i}" for i in range(24)]
+
+
+def wide_values(kind: str, rows: int = 700) -> np.ndarray:
+    rng = np.random.default_rng(len(kind))
+    values = {
+        "mixed scales": rng.standard_cauchy((rows, 24)) * 10.0 ** rng.integers(-3, 7, 24),
+        "ties": rng.integers(0, 2, (rows, 24)) * (rng.random((rows, 1)) < 0.67) * 1.0,
+        "far from zero": 1e12 * rng.integers(0, 2, (rows, 1)) + rng.integers(0, 9, (rows, 24)),
+        "trend": np.arange(rows)[:, None] + rng.normal(0, 1, (rows, 24)),
+    }[kind]
+    values[rng.random(values.shape) < rng.choice([0.1, 0.1, 0.5, 0.97], (rows, 1))] = np.nan
+    values[2:, 0], values[rng.random(rows) < 0.9, 1], values[:, 2] = np.nan, np.nan, np.nan
+    return values
+
+
+def expected_wide_fills(values: np.ndarray, k: int, row_ids) -> list[tuple]:
+    fills = brute_force.nearest_neighbour_fills(values, k)
+    return [(int(row_ids[row]), WIDE[column], *fill) for (row, column), fill in fills.items()]
+
+
+@pytest.mark.parametrize(("kind", "k"), [("mixed scales", 3), ("ties", 3), ("far from zero", 1), ("trend", 20)])
+def test_exact_fills_of_a_wide_table(spark, kind, k):
+    values = wide_values(kind)
+    fills = impute_knn(from_array(spark, values, WIDE).repartition(3), WIDE, k)
+    assert_same_rows(fills, expected_wide_fills(values, k, range(len(values))), rel=1e-13, absolute=1e-9)
+
+
+def test_wide_groups_across_many_blocks(spark):
+    values, group = wide_values("ties"), np.minimum(np.arange(700) % 50, 20)
+    df = from_array(spark, values, WIDE).selectExpr("*", "nullif(least(row_id % 50, 20), 20) AS `the group`")
+    members = (np.flatnonzero(group == g) for g in np.unique(group))
+    expected = [fill for rows in members for fill in expected_wide_fills(values[rows], 3, rows)]
+    with session_settings(spark, {GROUP_ROWS: "60", BROADCAST_BYTES: "0"}):
+        assert_same_rows(impute_knn(df, WIDE, by=["the group"]).drop("the group"), expected)
+
+
+def test_few_pairs_of_a_wide_block_are_measured_directly(monkeypatch):
+    measured, within = [], block_search._DonorPool._within
+
+    def counting(*arguments):
+        pairs = within(*arguments)
+        measured.append(len(pairs[0]))
+        return pairs
+
+    monkeypatch.setattr(block_search._DonorPool, "_within", counting)
+    donors = wide_values("trend", rows=20_000)
+    assert list(block_search.nearest_in_block(donors[-500:], donors, k=3))
+    assert sum(measured) < 0.02 * 500 * len(donors)
+
+
 def test_a_table_without_gaps_needs_nothing(spark):
     assert impute_knn(from_array(spark, np.ones((5, 2)), ["a", "b"]), ["a", "b"]).isEmpty()
 
