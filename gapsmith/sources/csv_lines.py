@@ -7,14 +7,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gapsmith.functions.columns import derive, named, over, text_literal
-from gapsmith.scaling.skew import lookup
+from gapsmith.scaling.skew import fits_broadcast, lookup
 from gapsmith.scaling.workspace import materialize, store
+from gapsmith.sources.quote_states import BROKEN_QUOTING, SPLIT, SUMMARY, TOO_LONG, join_records, summarize_splits
 from gapsmith.sources.storage import hidden_entries
 
-SPLIT = ["_path", "_offset"]
-
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_IN_QUOTES}"|[^",][^,]*+|)'
 _OPENS_A_FIELD = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
@@ -66,47 +66,76 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Move each line that continues a quoted field onto the first line of its record, leaving it empty.
+def close_splits(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Ready `lines` for `join_quoted_lines`, by making every split begin and end between two records.
 
-    A line either decides alone whether a field is open after it, or keeps that as it was, or flips it. So
-    the state follows from the last deciding line and the flips since, and a file needs no sequential pass.
-    The lines of a record that never closes stay apart, and are marked `_unclosed`.
+    Each split is summarised for both states that it could start in, and the summaries are composed along each
+    file. Only the lines that finish a record of an earlier split then move, onto that split's last line. The
+    lines of a record that has over `max_bytes`, or never closes, stay where they are and get a `_fault`.
     """
-    lines = derive(
-        lines,
-        _opens=f"int(line_text RLIKE {text_literal(rf'\A{_OPENS_A_FIELD}')})",
-        _stays_open=f"int(concat('\"', line_text) RLIKE {text_literal(rf'\A{_OPENS_A_FIELD}')})",
-    )
-    lines = _so_far(store(lines), "_flips", "sum", "int(_opens > _stays_open)")
-    decision = "if(_opens = _stays_open, struct(_offset, _line, _opens - _flips AS base), NULL)"
-    lines = _so_far(lines, "_decided", "max", decision)
-    lines = derive(lines, _closed="1 - pmod(coalesce(_decided.base, 0) + _flips, 2)")
-    lines = derive(_so_far(lines, "_ended", "sum", "_closed"), _record="_ended - _closed")
-    lines = store(lines.select(*SPLIT, "_line", "line_text", "_record", "_closed"))
-
-    record = ["_path", "_record"]
-    ends = lines.groupBy(*record).agg(*named(_runs_on="min(_closed) = 0", _closes="max(_closed) = 1"))
-    lines = lookup(lines, store(ends.where("_runs_on").drop("_runs_on")), record)
-    lines = store(derive(lines, _joined="_closes <=> true", _unclosed="_closes <=> false"))
-
-    in_order = "sort_array(collect_list(struct(_offset, _line, line_text)))"
-    text = "if(place = 0, array_join(_parts.line_text, '\\n'), '')"
-    line = f"struct(part._offset AS _offset, part._line AS _line, {text} AS line_text)"
-    moved = f"transform(_parts, (part, place) -> {line})"
-    parts = lines.where("_joined").groupBy(*record).agg(*named(_parts=in_order))
-    joined = parts.select("_path", F.inline(F.expr(moved)), *named(_unclosed="false"))
-    return joined.unionByName(lines.where("NOT _joined").select(*joined.columns))
-
-
-def _so_far(lines: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
-    """A running sum or maximum through each file: a window within each split, plus the earlier splits' totals."""
-    before = "OVER (PARTITION BY _path ORDER BY _offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    splits = lines.groupBy(*SPLIT).agg(*named(_total=f"{aggregate}({value})"))
-    earlier = materialize(splits.select(*SPLIT, *named(_earlier=f"{aggregate}(_total) {before}")))
-    lines = lookup(derive(lines, _here=f"{aggregate}({value}) {over(SPLIT, '_line')}"), earlier, SPLIT)
-    both = "greatest(_earlier, _here)" if aggregate == "max" else "coalesce(_earlier, 0) + _here"
-    return derive(lines, **{name: both}).drop("_earlier", "_here")
+    opening = text_literal(rf"\A{_OPENS_A_FIELD}")
+    flags = {
+        "_opens": f"contains(line_text, '\"') AND line_text RLIKE {opening}",
+        "_stays_open": f"NOT contains(line_text, '\"') OR concat('\"', line_text) RLIKE {opening}",
+    }
+    # A checkpoint keeps each split in one task and in order, whereas another scan might cut the files elsewhere.
+    lines = materialize(derive(lines, **flags))
+    sizes = lines.selectExpr(*SPLIT, "_line", *flags, "octet_length(line_text) + 1 AS _bytes")
+    fragments = store(_fragments(sizes.mapInArrow(summarize_splits, from_arrow_schema(SUMMARY)), max_bytes))
+    if fragments.isEmpty():
+        return derive(lines, _fault="string(NULL)")
+
+    moving = fragments.where("_owner < _offset AND _fault IS NULL")
+    moved = lookup(lines, moving, SPLIT, "inner").where("_line <= _last")
+    rest = "array_join(sort_array(collect_list(struct(_offset, _line, line_text))).line_text, '\\n')"
+    rests = moved.groupBy("_path", "_owner").agg(*named(_rest=rest)).withColumnRenamed("_owner", "_offset")
+    edge = "struct(_first, _last, _fault, _rest)"
+    ends = named(_head=f"max(if(_owner < _offset, {edge}, NULL))", _tail=f"max(if(_owner = _offset, {edge}, NULL))")
+    edges = store(fragments.join(rests, SPLIT, "left").groupBy(*SPLIT).agg(*ends))
+
+    in_head, in_tail = "_line <= _head._last", "_line >= _tail._first"
+    settled = f"coalesce({in_head} OR {in_tail} AND (_line = _tail._last OR _tail._fault IS NOT NULL), false)"
+    closed = derive(
+        lookup(lines, edges, SPLIT),
+        line_text=f"""CASE WHEN {in_head} AND _head._fault IS NULL THEN ''
+            WHEN _line = _tail._last THEN concat_ws('\\n', line_text, _tail._rest) ELSE line_text END""",
+        _fault=f"CASE WHEN {in_head} THEN _head._fault WHEN {in_tail} THEN _tail._fault END",
+        **{flag: f"{flag} AND NOT {settled}" for flag in flags},
+    ).drop("_head", "_tail")
+    return closed if fits_broadcast(edges) else closed.repartition(*SPLIT).sortWithinPartitions("_line")
+
+
+def join_quoted_lines(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Move each line that continues a quoted field onto the first line of its record, within its task."""
+    lines = lines.select(*SPLIT, "_line", "line_text", "_fault", "_opens", "_stays_open")
+    schema = lines.drop("_opens", "_stays_open").schema
+    return lines.mapInArrow(lambda batches: join_records(batches, max_bytes), schema)
+
+
+def _fragments(summaries: DataFrame, max_bytes: int) -> DataFrame:
+    """The lines `_first` to `_last` with which a split takes part in a record that crosses an edge of it.
+
+    `_owner` is the offset of the split in which the record starts, and `_fault` says why it cannot be read.
+    """
+    earlier = "OVER (PARTITION BY _path ORDER BY _offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # Like a line, a split decides the state alone, or keeps it, or flips it.
+    splits = derive(summaries, _flips=f"count_if(_if_closed.left_open > _if_open.left_open) {earlier}")
+    decision = "struct(_offset, int(_if_open.left_open) - _flips AS base)"
+    splits = derive(splits, _decided=f"max(if(_if_closed.left_open = _if_open.left_open, {decision}, NULL)) {earlier}")
+    splits = derive(splits, _starts_open="pmod(coalesce(_decided.base, 0) + _flips, 2) = 1")
+    splits = derive(splits, _is="if(_starts_open, _if_open, _if_closed)")
+    splits = derive(splits, _has_tail="_is.left_open AND (_is.last_end IS NOT NULL OR NOT _starts_open)")
+    splits = derive(splits, _began=f"max(if(_has_tail, _offset, NULL)) {earlier}", _head="nvl(_is.first_end, _end)")
+
+    head = "_starts_open, _began, 0L, _head.line, _head.bytes, _is.first_end IS NOT NULL"
+    tail_bytes = "_end.bytes - nvl(_is.last_end.bytes, 0)"
+    tail = f"_has_tail, _offset, nvl(_is.last_end.line + 1, 0), _end.line, {tail_bytes}, false"
+    both = f"stack(2, {head}, {tail}) AS (_exists, _owner, _first, _last, _bytes, _closes)"
+    fragments = splits.selectExpr(*SPLIT, both).where("_exists")
+    record = over(["_path", "_owner"])
+    fault = f"""CASE WHEN sum(_bytes) {record} > {max_bytes} THEN '{TOO_LONG}'
+        WHEN NOT any(_closes) {record} THEN '{BROKEN_QUOTING}' END"""
+    return fragments.select(*SPLIT, "_owner", "_first", "_last", *named(_fault=fault))
 
 
 def _extension(name: str) -> str:

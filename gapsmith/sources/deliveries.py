@@ -22,7 +22,8 @@ from gapsmith.functions.numbers import whole_number
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.skew import fits_broadcast, lookup
 from gapsmith.scaling.workspace import materialize, store
-from gapsmith.sources.csv_lines import SPLIT, join_quoted_lines, read_lines, split_fields, stored_uri, unquoted
+from gapsmith.sources.csv_lines import close_splits, join_quoted_lines, read_lines, split_fields, stored_uri, unquoted
+from gapsmith.sources.quote_states import BROKEN_QUOTING, SPLIT
 from gapsmith.sources.storage import absolute_path
 
 # What spreadsheets, databases and statistics packages write for a missing value.
@@ -57,7 +58,7 @@ class Delivery(NamedTuple):
     quarantine: DataFrame
     """`file_name`, `line_no`, `line_text` and `reason` for each malformed line."""
     files: DataFrame
-    """Each `file_name` with `n_records`, `n_quarantined`, `absent_columns`, `unknown_columns`, or as `skipped`."""
+    """Per `file_name`: `n_records`, `n_quarantined`, `absent_columns`, `unknown_columns`, `most_lines`, `skipped`."""
 
 
 def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -82,6 +83,7 @@ def csv_scan(
     by_position: bool = False,
     identifiers: Collection[str] = (),
     quoted_line_breaks: bool = False,
+    max_record_bytes: int = 4 * 2**20,
 ) -> Delivery:
     """Read a folder of headed CSV files into numbered records, quarantined lines and a report per file.
 
@@ -91,25 +93,29 @@ def csv_scan(
 
     Empty lines are skipped. A line with too many fields, an unclosed quote or text after a closing quote is
     quarantined, as is all of a file without any known column. Absent trailing fields are null. With
-    `quoted_line_breaks` an open quote runs on into the next line instead, at the cost of shuffling the lines.
-    If it never closes, each line from the start of its record to the end of the file is quarantined on its own.
+    `quoted_line_breaks` an open quote runs on into the next line instead, at the cost of storing the lines once
+    more. If it never closes, or its record grows beyond `max_record_bytes`, as between two stray quotes, each
+    line of that record is quarantined on its own. A file's `most_lines` in one record show shorter such cases.
 
     Nothing is trimmed. A field is null if it is empty, is one of `null_tokens`, or does not fit its declared
     type. Pass other tokens where "NA" is a real value. Integers may have a sign, except the `identifiers`.
     """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     root, (lines, skipped) = absolute_path(spark, folder), read_lines(spark, folder)
-    lines = join_quoted_lines(lines) if quoted_line_breaks else derive(lines, _unclosed="false")
-    lines = derive(lines, line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    lines = close_splits(lines, max_record_bytes) if quoted_line_breaks else derive(lines, _fault="string(NULL)")
+
+    def whole(lines: DataFrame) -> DataFrame:
+        lines = join_quoted_lines(lines, max_record_bytes) if quoted_line_breaks else lines
+        trimmed = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+        return derive(lines, line_text=trimmed)
 
     if by_position:
-        lines, scattered = derive(lines, _width=str(len(fields))), quoted_line_breaks
+        lines = _check_lines(derive(whole(lines), _width=str(len(fields))))
     else:
-        lines = store(lines) if quoted_line_breaks else lines
-        headers = materialize(_bind_headers(lines, root, fields.names, aliases or {}))
+        headers = materialize(_bind_headers(whole(lines.where("_offset = 0")), root, fields.names, aliases or {}))
         widths = headers.select("_path", "_width")
-        lines, scattered = lookup(lines, widths, ["_path"]), quoted_line_breaks or not fits_broadcast(widths)
-    lines = _check_lines(lines.repartition(*SPLIT) if scattered else lines)
+        lines = lookup(whole(lines), widths, ["_path"])
+        lines = _check_lines(lines if fits_broadcast(widths) else lines.repartition(*SPLIT))
 
     splits = _number_splits(lines, root)
     if by_position:
@@ -121,7 +127,7 @@ def csv_scan(
 
     added = [name for name in (ROW_ID, "file_name", "record_no") if name not in fields.names]
     typed = (_typed_field(field, place, null_tokens, field.name in identifiers) for place, field in enumerate(fields))
-    reason = """CASE WHEN _width = 0 THEN 'no known column' WHEN _fields IS NULL THEN 'broken quoting'
+    reason = f"""CASE WHEN _width = 0 THEN 'no known column' WHEN _fields IS NULL THEN nvl(_fault, '{BROKEN_QUOTING}')
         ELSE 'too many fields' END"""
     return Delivery(
         records=lines.where("_is_record").select(*added, *typed),
@@ -141,7 +147,7 @@ def _bind_headers(lines: DataFrame, root: str, declared: Sequence[str], aliases:
         matches = [F.array_position("_names", column), *(F.array_position("_keys", key(F.lit(s))) for s in spellings)]
         return F.coalesce(*map(F.nullifzero, matches)).cast("int") - 1
 
-    firsts = lines.where("_offset = 0").groupBy("_path").agg(*named(_first="min_by(line_text, _line)"))
+    firsts = lines.groupBy("_path").agg(*named(_first="min_by(line_text, _line)"))
     firsts = firsts.withColumn("file_name", _delivery_name("_path", root))
     headers = (
         derive(firsts, _header=f"first(_first) {over(['file_name'], '_path')}")
@@ -174,9 +180,10 @@ def _check_lines(lines: DataFrame) -> DataFrame:
 
     Each split must lie in one task, which counts for itself by moving its records together.
     """
-    lines = lines.withColumn("_fields", F.when(~F.col("_unclosed"), split_fields(F.col("line_text")))).drop("_unclosed")
+    lines = lines.withColumn("_fields", F.when(F.isnull("_fault"), split_fields(F.col("line_text"))))
     lines = derive(lines, _is_record="line_text != '' AND coalesce(array_size(_fields) <= _width, false)")
-    lines = derive(lines, line_text="if(_is_record, '', line_text)")
+    breaks = r"octet_length(line_text) - octet_length(replace(line_text, '\n'))"
+    lines = derive(lines, line_text="if(_is_record, '', line_text)", _breaks=breaks)
     records_together = lines.sortWithinPartitions(F.expr("if(_is_record, _line, -1)"))
     return store(derive(records_together, _record="monotonically_increasing_id()"))
 
@@ -188,6 +195,7 @@ def _report_files(splits: DataFrame, skipped: Sequence[str], root: str) -> DataF
             n_quarantined="sum(_refused) - min_by(_opens_refused, _split_no)",
             absent_columns="first(absent_columns)",
             unknown_columns="first(unknown_columns)",
+            most_lines="max(_most_breaks) + 1",
             skipped="false",
         )
     )
@@ -203,6 +211,7 @@ def _number_splits(lines: DataFrame, root: str) -> DataFrame:
             _lines="count(*)",
             _records="count_if(_is_record)",
             _refused="count_if(line_text != '')",
+            _most_breaks="max(_breaks)",
             _first_line="min(_line)",
             _first_record="min(if(_is_record, _record, NULL))",
             _opens_with_record="int(min_by(_is_record, _line))",

@@ -90,7 +90,7 @@ def test_columns_are_bound_by_each_files_header(spark, tmp_path):
     assert_same_rows(
         delivery.quarantine, [("a.csv", 3, "1,2,3,4,5", "too many fields"), ("c.csv", 2, "8,9,Al", "no known column")]
     )
-    assert keyed(delivery.files, "file_name")["a.csv"] == ("a.csv", 1, 1, ["full name"], ["note", "ID "], False)
+    assert keyed(delivery.files, "file_name")["a.csv"] == ("a.csv", 1, 1, ["full name"], ["note", "ID "], 1, False)
 
 
 def test_only_identifiers_refuse_a_sign(spark, tmp_path):
@@ -139,6 +139,70 @@ def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, tmp
     assert delivery.files.select("n_records", "n_quarantined").collect() == [(1, len(broken))]
 
 
+def plain_records(lines: list[str], max_bytes: int) -> tuple[list[tuple], list[tuple]]:
+    """The records of up to three fields, and the (line number, reason) of refused lines, reading from the top."""
+    records, refused, start = [], [], 0
+    while start < len(lines):
+        reader = csv.reader(line + "\n" for line in [*lines[start:], ""])
+        next(reader)
+        own = lines[start : start + reader.line_num]
+        is_long = reader.line_num > 1 and len("\n".join(own)) >= max_bytes
+        if is_long or len(own) < reader.line_num:
+            reason = "record too long" if is_long else "broken quoting"
+            refused += [(start + 2 + place, reason) for place, line in enumerate(own) if line]
+        elif own != [""]:
+            try:
+                (fields,) = csv.reader((line + "\n" for line in own), strict=True)
+            except csv.Error:
+                refused.append((start + 2, "broken quoting"))
+            else:
+                if len(fields) > 3:
+                    refused.append((start + 2, "too many fields"))
+                else:
+                    records.append((len(records) + 1, *(field or None for field in [*fields, "", ""][:3])))
+        start += len(own)
+    return records, refused
+
+
+def test_stray_quotes_give_the_same_records_however_the_files_are_cut(spark, tmp_path, any_limits):
+    records, refused = [], []
+    for name, quotes in {"many.csv": 3, "some.csv": 0.3, "few.csv": 0.03}.items():
+        rng = random.Random(name)
+        lines = ["".join(rng.choices('a,"', [6, 2, quotes], k=rng.randint(0, 7))) for _ in range(1200)] + ['"open']
+        (tmp_path / name).write_text("\n".join(["a,b,c", *lines]))
+        for expected, own in zip((records, refused), plain_records(lines, max_bytes=150)):
+            expected += [(name, *row) for row in own]
+
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": "400",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.maxPartitionNum": "6",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, cuts):
+        schema = "a string, b string, c string"
+        delivery = csv_scan(spark, str(tmp_path), schema, quoted_line_breaks=True, max_record_bytes=150)
+    assert {reason for *_, reason in refused} == {"record too long", "broken quoting", "too many fields"}
+    assert_same_rows(delivery.records.drop("row_id"), records)
+    assert_same_rows(delivery.quarantine.drop("line_text"), refused)
+
+
+@pytest.mark.parametrize(("max_bytes", "report"), [(2**20, (110, 0, 4891)), (1000, (109, 4891, 1))])
+def test_two_stray_quotes_are_reported_or_refused(spark, tmp_path, max_bytes, report):
+    lines = [f"{number},x" for number in range(5000)]
+    lines[9], lines[4899] = '9,"x', '4899,x"'
+    (tmp_path / "a.csv").write_text("\n".join(["a,b", *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
+        scan = csv_scan(spark, str(tmp_path), "a int, b string", quoted_line_breaks=True, max_record_bytes=max_bytes)
+    assert scan.files.select("n_records", "n_quarantined", "most_lines").collect() == [report]
+
+
+def test_a_header_may_hold_a_line_break(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"Net\nworth",ID\n5,1\n')
+    records = csv_scan(spark, str(tmp_path), "id int, net_worth int", quoted_line_breaks=True).records
+    assert records.select("record_no", "id", "net_worth").collect() == [(1, 1, 5)]
+
+
 def test_a_large_file_is_restored_in_parts_and_read_back_in_order(spark, tmp_path):
     lines = spark.range(3000).selectExpr(
         "if(id < 10, 'a/b.csv', '01') AS file_name", "id AS line_no", "string(id) AS line_text"
