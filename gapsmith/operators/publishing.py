@@ -2,13 +2,13 @@
 
 Three headed CSV outputs are kept. "observed" depends on the data alone and does not change with a
 model. "predictions" has one row per filled cell. "filled" is their join, for convenience; if it ever
-disagrees with the other two, they are right.
+disagrees with the other two, they are right. They change only together, as one release in the
+subfolder "releases" of a job's output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ from gapsmith.functions.columns import ROW_ID, derive, quote, quote_all, text_li
 from gapsmith.operators.imputation.rules import Rule, flags_of, impute_plan
 from gapsmith.operators.joins import patch_cells
 from gapsmith.operators.relational import unfold
-from gapsmith.scaling.workspace import materialize, run_together, store
-from gapsmith.sources.outputs import OutputFolder
+from gapsmith.scaling.workspace import store
+from gapsmith.sources.releases import Releases
 
 
 class Publication(NamedTuple):
@@ -30,60 +30,86 @@ class Publication(NamedTuple):
     filled: DataFrame
 
 
+def read_publication(releases: Releases, number: int | None = None) -> Publication:
+    """The three outputs of one release, by default the current one."""
+    return Publication(**releases.read(releases.latest() if number is None else number))
+
+
 def publish_artifacts(
-    observed: DataFrame, rules: Sequence[Rule], labels: Sequence[str], output: OutputFolder
+    observed: DataFrame, rules: Sequence[Rule], labels: Sequence[str], releases: Releases
 ) -> Publication:
-    """Fill `observed` by `rules` and write all three outputs. `labels` identify a row in the predictions."""
+    """Fill `observed` by `rules` and release all three outputs. `labels` identify a row in the predictions."""
     imputation = impute_plan(observed, rules)
-    tables = Publication(observed, imputation.ledger(labels), imputation.filled)._asdict()
-    writes = {name: partial(output.write_csv, name, df) for name, df in tables.items()}
-    return Publication(**run_together(output.spark, writes))
+    tables = Publication(observed, imputation.ledger(labels), imputation.filled)
+    return Publication(**releases.publish(tables._asdict(), after=releases.latest()))
 
 
 def republish(
-    published: Publication,
-    changed: Sequence[Rule],
-    flags: Mapping[str, str],
-    labels: Sequence[str],
-    output: OutputFolder,
-) -> Publication:
-    """Refit the `changed` rules on the published observed table, and replace the two outputs that depend on them.
+    releases: Releases, changed: Sequence[Rule], flags: Mapping[str, str], labels: Sequence[str]
+) -> tuple[Publication, DataFrame]:
+    """Refit the `changed` rules on the published observed table, and release the two outputs that depend on them.
 
-    The predictions of all other rules stay as they are. `flags` names the flag column of every filled
-    column. Before the filled table is rebuilt, the cells in which it has gone stale go to "stale_cells".
+    The observed table is not written again, and the predictions of all other rules stay as they are. `flags`
+    names the flag column of every filled column. Also returns the `stale_cells` of the earlier filled table.
     """
+    published = read_publication(releases, number := releases.latest())
     kept = published.predictions.where(~F.col("field_name").isin(*flags_of(changed)))
-    refitted = impute_plan(published.observed, changed).ledger(labels)
-    predictions = output.write_csv("predictions", materialize(kept.unionByName(refitted)))
-    rebuilt = materialize(patch_cells(published.observed, predictions, flags, "imputed_value"))
-    output.write("stale_cells", stale_cells(published.filled, rebuilt, flags))
-    return Publication(published.observed, predictions, output.write_csv("filled", rebuilt))
+    predictions = store(kept.unionByName(impute_plan(published.observed, changed).ledger(labels)))
+    filled = patch_cells(published.observed, predictions, flags, "imputed_value")
+    current = Publication(**releases.publish({"predictions": predictions, "filled": filled}, after=number))
+    return current, stale_cells(published.filled, current.filled, flags)
 
 
 def apply_answers(
-    published: Publication,
-    answers: DataFrame,
-    flags: Mapping[str, str],
-    value: str,
-    latest_by: str,
-    output: OutputFolder,
+    releases: Releases, answers: DataFrame, flags: Mapping[str, str], value: str, latest_by: str
 ) -> tuple[Publication, DataFrame]:
     """Write `answers`, as `patch_cells` takes them, into the gaps of the observed table. Nothing is refitted.
 
-    Returns the new publication, and the withdrawn predictions with their `answer` and `error`. Applying
+    Returns the new release, and the withdrawn predictions with their `answer` and `error`. Applying
     the same answers again changes none of the three outputs.
     """
+    published = read_publication(releases, number := releases.latest())
     patched = store(patch_cells(published.observed, answers, flags, value, latest_by))
-    observed = patched.drop(*flags.values())
-    # Going by the observed values rather than the flags also mends a run that stopped between its writes.
-    cells = [{"field_name": text_literal(name), "answer": quote(name)} for name in flags]
-    judged = published.predictions.join(unfold(observed, cells, [ROW_ID]), [ROW_ID, "field_name"], "left")
+    cells = [
+        {"field_name": text_literal(name), "answer": f"if({quote(flag)}, {quote(name)}, NULL)"}
+        for name, flag in flags.items()
+    ]
+    answered = unfold(patched, cells, [ROW_ID]).where("answer IS NOT NULL")
+    judged = published.predictions.join(answered, [ROW_ID, "field_name"], "left")
     judged = store(derive(judged, error="imputed_value - answer"))
-    withdrawn, left = judged.where("answer IS NOT NULL"), judged.where("answer IS NULL").drop("answer", "error")
 
-    observed, predictions = output.write_csv("observed", observed), output.write_csv("predictions", left)
-    filled = output.write_csv("filled", patch_cells(observed, predictions, flags, "imputed_value"))
-    return Publication(observed, predictions, filled), withdrawn
+    observed, left = patched.drop(*flags.values()), judged.where("answer IS NULL").drop("answer", "error")
+    tables = Publication(observed, left, patch_cells(observed, left, flags, "imputed_value"))
+    return Publication(**releases.publish(tables._asdict(), after=number)), judged.where("answer IS NOT NULL")
+
+
+def cell_changes(
+    old: DataFrame, new: DataFrame, flags: Mapping[str, str], keys: Sequence[str], labels: Sequence[str] = ()
+) -> DataFrame:
+    """The cells of two filled tables, matched on the non-null `keys`, whose state differs or that are imputed in both.
+
+    A state is "observed", "imputed", "missing", or "absent" where the table lacks the row. Returns the keys,
+    `field_name`, the row's `labels`, `old_state`, `new_state`, `old_value` and `new_value`.
+    """
+
+    def side(filled: DataFrame, name: str) -> DataFrame:
+        return filled.select(*quote_all(keys), F.struct(*quote_all([*labels, *flags, *flags.values()])).alias(name))
+
+    def state(row: str, name: str) -> str:
+        return f"""CASE WHEN {row} IS NULL THEN 'absent' WHEN {row}.{quote(flags[name])} THEN 'imputed'
+            WHEN {row}.{quote(name)} IS NULL THEN 'missing' ELSE 'observed' END"""
+
+    both = side(old, "_old").join(side(new, "_new"), list(keys), "full")
+    cells = [
+        {
+            "field_name": text_literal(name),
+            **{label: f"coalesce(_new, _old).{quote(label)}" for label in labels},
+            **{f"{age}_state": state(f"_{age}", name) for age in ("old", "new")},
+            **{f"{age}_value": f"_{age}.{quote(name)}" for age in ("old", "new")},
+        }
+        for name in flags
+    ]
+    return unfold(both, cells, keys).where("old_state != new_state OR new_state = 'imputed'")
 
 
 def stale_cells(filled: DataFrame, expected: DataFrame, flags: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,6 @@ from gapsmith.operators import cleaning, duplicates, missingness, quality, stati
 from gapsmith.operators.relational import aggregate_long, count_missing
 from gapsmith.plans import people
 from gapsmith.scaling.workspace import materialize
-from gapsmith.sources.keyed_table import KeyedTable
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
@@ -118,14 +117,7 @@ def upsert_people(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The register is built from the raw records only if `output_dir` has none yet. An update writes just
     the changed rows, and counts only once it is complete, so a stopped one can simply be run again.
     """
-    output = OutputFolder(spark, "upsert_people", output_dir)
-    feed = cleaning.clean_cells(read_table(spark, data_dir, "people_feed").drop("entered_at"), people.CLEANING)
-    later = duplicates.coalesce_records(feed, people.KEY).selectExpr("'feed' AS origin", "*")
-    identity = ["origin", ROW_ID]
-    table = KeyedTable(spark, output.path_of("register"), later.schema, identity)
-    if not table.versions():
-        table.upsert(people.register(spark, data_dir).selectExpr("'raw' AS origin", "*"), version=0)
-
-    updated = materialize(duplicates.upsert_records(table.read(), later, people.KEY, keyless_by=identity))
+    table = people.stored_register(data_dir, OutputFolder(spark, "upsert_people", output_dir))
+    updated = materialize(people.with_feed(table.read(), data_dir))
     table.upsert(updated.where("outcome != 'kept'"), version=table.versions()[-1] + 1)
     return updated

@@ -68,7 +68,7 @@ def publish_files(folder: str, output: OutputFolder, **dialect) -> Stages:
         checks = partial(quality.validate_table, _fields(merged), people.RANGE_RULES, people.KEY)
         steps = {
             "checks": lambda: output.write("checks", checks()),
-            "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output),
+            "published": lambda: publish_artifacts(merged, people.RULES, _SOURCE_LABELS, output.releases),
         }
         return merged, run_together(output.spark, steps)["published"]
 

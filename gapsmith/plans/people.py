@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from gapsmith.operators.cleaning import CleaningSpec, clean_table
+from gapsmith.functions.columns import ROW_ID
+from gapsmith.operators.cleaning import CleaningSpec, clean_cells, clean_table
+from gapsmith.operators.duplicates import coalesce_records, upsert_records
 from gapsmith.operators.imputation.rules import CategoryRule, RegressionRule
 from gapsmith.operators.quality import RangeRule
 from gapsmith.operators.relational import fill_constant, nullify_non_finite
+from gapsmith.sources.keyed_table import KeyedTable
+from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
 KEY = "person_id"
@@ -24,6 +29,9 @@ CLEANED_TYPES = {
 }
 FIELDS = tuple(CLEANED_TYPES)
 
+IDENTITY = ("origin", ROW_ID)
+"""A row of the stored register is known by where its first record came from, "raw" or "feed", and its place there."""
+
 CLEANING = CleaningSpec(numbers=MEASURES, dates=["join_date"], codes={"country": {"AU": "AUS"}})
 
 RANGE_RULES = (
@@ -55,6 +63,22 @@ def register(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(raw_records(spark, data_dir), CLEANING, KEY)
 
 
+def stored_register(data_dir: str, output: OutputFolder) -> KeyedTable:
+    """The table "register" of `output`. It is built from the raw records only if there is none yet."""
+    columns = {"origin": "string", ROW_ID: "bigint", **CLEANED_TYPES}
+    schema = StructType.fromDDL(", ".join(map(" ".join, columns.items())))
+    table = KeyedTable(output.spark, output.path_of("register"), schema, IDENTITY)
+    if not table.versions():
+        table.upsert(register(output.spark, data_dir).selectExpr("'raw' AS origin", "*"), version=0)
+    return table
+
+
+def with_feed(stored: DataFrame, data_dir: str) -> DataFrame:
+    """The `stored` register with the cleaned feed folded in, and each row's `outcome`."""
+    feed = clean_cells(read_table(stored.sparkSession, data_dir, "people_feed").drop("entered_at"), CLEANING)
+    return upsert_records(stored, coalesce_records(feed, KEY).selectExpr("'feed' AS origin", "*"), KEY, IDENTITY)
+
+
 def respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed answers, with NaN and the infinities as missing."""
     return nullify_non_finite(read_table(spark, data_dir, "respondents"))

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from gapsmith.functions.columns import ROW_ID, derive, map_literal
 from gapsmith.functions.formulas import error_percent
 from gapsmith.operators.imputation.rules import flags_of
-from gapsmith.operators.publishing import Publication, apply_answers, publish_artifacts, republish
+from gapsmith.operators.publishing import (
+    Publication,
+    apply_answers,
+    cell_changes,
+    publish_artifacts,
+    read_publication,
+    republish,
+)
 from gapsmith.operators.quantiles import summarize_values
 from gapsmith.operators.relational import nullify_non_finite
 from gapsmith.plans import people
-from gapsmith.scaling.workspace import materialize, store
+from gapsmith.scaling.workspace import store
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
@@ -28,7 +35,7 @@ def export_people_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def impute_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the reachable gaps by three unchained rules, and publish "observed", "predictions" and "filled"."""
     output = OutputFolder(spark, "impute_and_publish", output_dir)
-    published = publish_artifacts(people.respondents(spark, data_dir), people.RULES, people.LABELS, output)
+    published = publish_artifacts(people.respondents(spark, data_dir), people.RULES, people.LABELS, output.releases)
     return published.filled.select(ROW_ID, people.KEY, "age", "net_worth", "salary", *flags_of(people.RULES).values())
 
 
@@ -39,16 +46,37 @@ def republish_predictions(spark: SparkSession, data_dir: str, output_dir: str |
         return publication.predictions.where("field_name = 'net_worth'").selectExpr(ROW_ID, f"imputed_value AS {name}")
 
     output = OutputFolder(spark, "republish_predictions", output_dir)
-    earlier = publish_artifacts(people.respondents(spark, data_dir), people.RULES, people.LABELS, output)
-    old_values = materialize(predicted_net_worth(earlier, "old_value"))
+    earlier = publish_artifacts(people.respondents(spark, data_dir), people.RULES, people.LABELS, output.releases)
+    old_values = predicted_net_worth(earlier, "old_value")
 
     flags = flags_of(people.RULES)
     curved = [replace(rule, degree=2) for rule in people.RULES if rule.target == "net_worth"]
-    current = republish(earlier, curved, flags, people.LABELS, output)
+    current, stale = republish(output.releases, curved, flags, people.LABELS)
+    output.write("stale_cells", stale)
     filled_values = current.filled.where(flags["net_worth"]).selectExpr(ROW_ID, "net_worth AS filled_value")
     return old_values.join(predicted_net_worth(current, "new_value"), ROW_ID).join(filled_values, ROW_ID)
 
 
+def refresh_published_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold the feed into the published register, refit, release its outputs as one, and list the cells affected.
+
+    Each version of the stored "register", which holds observed values only, gets a release with its own fits. A
+    stopped run is finished by running it again, and a feed that brings nothing new makes no further release.
+    The result compares the last two releases, and is also written as "changed_cells".
+    """
+    output = OutputFolder(spark, "refresh_published_people", output_dir)
+    register, releases = people.stored_register(data_dir, output), output.releases
+    changed = people.with_feed(register.read(), data_dir).where("outcome != 'kept'")
+    if register.versions() == [0] or not (changed := store(changed)).isEmpty():
+        register.upsert(changed, version=register.versions()[-1] + 1)
+    for version in register.versions()[releases.latest() :]:
+        observed = register.read(before=version + 1)
+        publish_artifacts(store(observed) if version else observed, people.RULES, ["origin", *people.LABELS], releases)
+
+    old, new = (read_publication(releases, releases.latest() - back).filled for back in (1, 0))
+    return output.write("changed_cells", cell_changes(old, new, flags_of(people.RULES), people.IDENTITY, [people.KEY]))
+
+
 def reconcile_late_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish, replace predictions with the answers that came later, and say per field and country how wrong they were.
 
@@ -57,8 +85,8 @@ def reconcile_late_answers(spark: SparkSession, data_dir: str, output_dir: str |
     output = OutputFolder(spark, "reconcile_late_answers", output_dir)
     respondents = people.respondents(spark, data_dir)
     answers = nullify_non_finite(read_table(spark, data_dir, "followups"))
-    earlier = publish_artifacts(respondents, people.RULES, people.LABELS, output)
-    current, withdrawn = apply_answers(earlier, answers, flags_of(people.RULES), "amount", "followup_id", output)
+    publish_artifacts(respondents, people.RULES, people.LABELS, output.releases)
+    current, withdrawn = apply_answers(output.releases, answers, flags_of(people.RULES), "amount", "followup_id")
 
     means = respondents.selectExpr(*(f"avg({name})" for name in people.MEASURES)).first()
     mean = map_literal(dict(zip(people.MEASURES, means)), "double")[F.col("field_name")]

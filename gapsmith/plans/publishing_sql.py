@@ -1,6 +1,7 @@
 """What the publishing jobs must read back from their files, as DuckDB SQL."""
 
 from gapsmith.plans import people_sql as sql
+from gapsmith.plans.cleaning_sql import UPSERT_PEOPLE
 from gapsmith.plans.imputation_sql import IMPUTATION_LEDGER
 
 EXPORT_PEOPLE_CSV = f"""SELECT * REPLACE (nullif(full_name, '') AS full_name, nullif(country, '') AS country)
@@ -30,3 +31,21 @@ SELECT field_name, country, count(answer) AS n_answered, count(*) - count(answer
     median(100 * abs(miss) / nullif(abs(answer), 0)) AS median_error_pct
 FROM cells GROUP BY ALL
 """
+
+
+def _published_cells(filled: str) -> str:
+    return sql.union(
+        f"""SELECT origin, row_id, '{name}' AS field_name, person_id, coalesce({name}, {name}_fill) AS v,
+            if({name} IS NOT NULL, 'observed', if(v IS NULL, 'missing', 'imputed')) AS state FROM {filled}"""
+        for name in sql.MEASURE_NAMES
+    )
+
+
+REFRESH_PUBLISHED_PEOPLE = f"""
+WITH stored AS MATERIALIZED (SELECT 'raw' AS origin, * FROM {sql.REGISTER}), updated AS MATERIALIZED ({UPSERT_PEOPLE}),
+    earlier AS MATERIALIZED {sql.filled_by_rules("stored")}, later AS MATERIALIZED {sql.filled_by_rules("updated")}
+SELECT origin, row_id, field_name, b.person_id, coalesce(a.state, 'absent') AS old_state, b.state AS new_state,
+    a.v AS old_value, b.v AS new_value
+FROM {_published_cells("earlier")} a RIGHT JOIN {_published_cells("later")} b USING (origin, row_id, field_name)
+WHERE old_state != new_state OR new_state = 'imputed'
+"""

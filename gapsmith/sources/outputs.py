@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gapsmith.scaling.workspace import fresh_folder, run_together
+from gapsmith.sources.releases import Releases
 from gapsmith.sources.typed_csv import csv_sink, read_typed_csv
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,11 @@ class OutputFolder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def releases(self) -> Releases:
+        """The outputs that must change together. A new release takes the place of the last, which stays readable."""
+        return Releases(self.spark, self.path_of("releases"))
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write `df` as Parquet and return the stored table."""
         df.write.mode("overwrite").parquet(self.path_of(name))
