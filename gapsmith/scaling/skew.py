@@ -106,7 +106,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     n_salts = min(_SALTS_PER_TASK * compute_partitions(rows.sparkSession), group_rows(rows.sparkSession))
     salts = F.when(is_heavy, n_salts).otherwise(1).cast("bigint")
     hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*quote_all(hashable)), salts))
+    # The task's number parts identical rows and, unlike a counter, is the same for a row when the task is retried.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*quote_all(hashable)) % salts + F.spark_partition_id(), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -88,11 +88,12 @@ def test_only_large_groups_are_heavy(spark):
         lambda rows: with_group_totals(rows, ["key"], size="count(*)"),
         lambda rows: number_rows_by(rows, ["key"], ["id"], "place"),
         lambda rows: lookup(rows, rows.selectExpr("id - 1 AS key", "1 AS entry"), ["key"]),
+        lambda rows: lookup(rows.select("key"), rows.selectExpr("id - 1 AS key", "1 AS entry"), ["key"]),
     ],
-    ids=["totals", "numbering", "lookup"],
+    ids=["totals", "numbering", "lookup", "lookup of identical rows"],
 )
 def test_a_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, operation):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    rows = spark.range(0, 60_000, numPartitions=64).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     limits = {GROUP_ROWS: "2000", BROADCAST_BYTES: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, limits):
         tasks = operation(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
