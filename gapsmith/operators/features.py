@@ -1,17 +1,24 @@
-"""Numeric features for models: indicators, day counts and powers."""
+"""Numeric features for models: indicators, sparse vectors, day counts and powers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapsmith.functions.columns import derive, quote, text_literal
+from gapsmith.functions.columns import array_literal, derive, named, quote, quote_all, text_literal
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.skew import lookup
+from gapsmith.scaling.workspace import run_together
+
+MAX_INDICATOR_COLUMNS = 4096
+"""The most categories that can have a column each. A vector takes any number."""
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -34,6 +41,8 @@ class OneHotEncoding:
     @property
     def indicator_columns(self) -> list[str]:
         """`<column>_<category>`, with added underscores where Spark would confuse two names or see a variable."""
+        if self.width > MAX_INDICATOR_COLUMNS:
+            raise ValueError(f"{self.column} has {self.width} categories, too many for columns; use VectorEncoding")
         names: dict[str, str] = {}
         for _, category in sorted(self.places.where("_place > 0").select("_place", "_category").collect()):
             name = f"{self.column}_{category}".replace("${", "$_{")
@@ -43,9 +52,9 @@ class OneHotEncoding:
         return list(names.values())
 
     def with_indicators(self, df: DataFrame) -> DataFrame:
-        """Add one column of zeros and ones per encoded category. For very many, prefer `with_flags`."""
+        """Add one column of zeros and ones per encoded category. Their number is checked first."""
         indicators = [f"int(_place = {place}) AS {quote(name)}" for place, name in enumerate(self.indicator_columns, 1)]
-        return self._with_place(df).selectExpr("*", *indicators).drop("_category", "_place", "_seen")
+        return self.with_place(df).selectExpr("*", *indicators).drop("_category", "_place", "_seen")
 
     def with_flags(self, df: DataFrame) -> DataFrame:
         """Add the indicators as one text `<column>_flags`, the `indicator` that is set, and `seen`."""
@@ -54,15 +63,64 @@ class OneHotEncoding:
             "indicator": f"if(_place > 0, concat({text_literal(self.column + '_')}, _category), NULL)",
             "seen": "_seen",
         }
-        return derive(self._with_place(df), **added).drop("_category", "_place", "_seen")
+        return derive(self.with_place(df), **added).drop("_category", "_place", "_seen")
 
-    def _with_place(self, df: DataFrame) -> DataFrame:
+    def with_place(self, df: DataFrame) -> DataFrame:
+        """Add the row's `_category`, whether that was `_seen`, and the `_place` of its indicator, or 0 for none."""
         placed = lookup(derive(df, _category=f"string({quote(self.column)})"), self.places, ["_category"])
         return derive(placed, _seen="_place IS NOT NULL", _place="coalesce(_place, 0)")
 
 
-def one_hot(df: DataFrame, column: str, drop_first: bool = False) -> DataFrame:
-    """Add an indicator column for each of the table's own categories."""
+@dataclass(frozen=True)
+class VectorEncoding:
+    """Numeric columns, then the indicators of categorical ones, as one sparse vector for `pyspark.ml`.
+
+    The categories stay a table, which rows are joined to, so there may be any number of them.
+    """
+
+    numeric: Sequence[str]
+    encodings: Sequence[OneHotEncoding]
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = False
+    ) -> VectorEncoding:
+        fits = {column: partial(OneHotEncoding.fit, df, column, drop_first) for column in categorical}
+        return cls(numeric, list(run_together(df.sparkSession, fits).values()))
+
+    @property
+    def starts(self) -> list[int]:
+        """Where the indicators of each categorical column begin, and then the size of the vector."""
+        return list(accumulate((encoding.width for encoding in self.encodings), initial=len(self.numeric)))
+
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """What each `position` stands for: its `column_name` and, for an indicator, its `category`."""
+        names = F.posexplode(array_literal(list(self.numeric), "string")).alias("position", "column_name")
+        positions = spark.range(0, 1, numPartitions=1).select(names, *named(category="string(NULL)"))
+        for encoding, start in zip(self.encodings, self.starts):
+            indicator = f"_place + {start - 1}", text_literal(encoding.column), "_category"
+            positions = positions.union(encoding.places.where("_place > 0").selectExpr(*indicator))
+        return positions
+
+    def with_vector(self, df: DataFrame, name: str = "features") -> DataFrame:
+        """Add the vector. A missing number is NaN in it, and a missing, unseen or dropped category sets nothing."""
+        entries = [(str(i), f"nvl(double({quote(column)}), double('NaN'))") for i, column in enumerate(self.numeric)]
+        rows = df
+        for i, (encoding, start) in enumerate(zip(self.encodings, self.starts)):
+            rows = encoding.with_place(rows).withColumnRenamed("_place", f"_place_{i}")
+            entries.append((f"_place_{i} + {start - 1}", f"double(_place_{i} > 0)"))
+        listed = ", ".join(f"struct({position} AS position, {value} AS value)" for position, value in entries)
+        rows = derive(rows, _set=f"filter(array({listed}), entry -> entry.value != 0)")
+        parts = f"struct(0 AS type, {self.starts[-1]} AS size, _set.position AS indices, _set.value AS `values`)"
+        # Parsing is the one built-in way to give a value the type of a vector.
+        parsed = F.from_json(F.expr(f"to_json(array({parts}))"), T.ArrayType(VectorUDT()))
+        return rows.select(*quote_all(df.columns), parsed[0].alias(name))
+
+
+def one_hot(df: DataFrame, column: str, drop_first: bool = False, sparse: bool = False) -> DataFrame:
+    """Add an indicator for each of the table's own categories: as columns, or `sparse` in `<column>_vector`."""
+    if sparse:
+        return VectorEncoding.fit(df, [], [column], drop_first).with_vector(df, f"{column}_vector")
     return OneHotEncoding.fit(df, column, drop_first).with_indicators(df)
 
 

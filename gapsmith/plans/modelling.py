@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsmith.functions.columns import ROW_ID, named
+from gapsmith.functions.columns import ROW_ID, derive, named, text_literal
 from gapsmith.operators import features, missingness, profiling
 from gapsmith.operators.cleaning import clean_numbers
-from gapsmith.operators.regression import categorical, lines, models, polynomials
+from gapsmith.operators.regression import additive, categorical, lines, models, polynomials
 from gapsmith.operators.regression.points import MIN_TRAINING_ROWS
-from gapsmith.operators.relational import complete_cases
+from gapsmith.operators.relational import complete_cases, constant_rows
 from gapsmith.plans import people
-from gapsmith.scaling.workspace import materialize
+from gapsmith.scaling.workspace import materialize, run_together
 from gapsmith.sources.outputs import OutputFolder
 
 _PAIR = ["target", "predictor"]
@@ -21,11 +24,18 @@ def prepare_model_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Add an indicator per country and the join date as a number of days.
 
     Writes "features", and reports the date of day zero as "origin_date" and the gaps as "missing_features".
+    Countries too many for a column each are written as "country_vector" instead, with its "positions".
     """
     output = OutputFolder(spark, "prepare_model_features", output_dir)
     answers = people.respondents(spark, data_dir).select(ROW_ID, people.KEY, *people.MEASURES, "country", "join_date")
     encoding = features.OneHotEncoding.fit(answers, "country")
-    table = output.write("features", encoding.with_indicators(features.days_since_min(answers, "join_date")))
+    dated = features.days_since_min(answers, "join_date")
+    if encoding.width <= features.MAX_INDICATOR_COLUMNS:
+        table = output.write("features", encoding.with_indicators(dated))
+    else:
+        sparse = features.VectorEncoding([], [encoding])
+        output.write("positions", sparse.positions(spark))
+        table = output.write("features", sparse.with_vector(dated, "country_vector"))
     output.write_all(
         origin_date=table.agg(*named(origin_date="min(join_date)")),
         missing_features=profiling.numeric_features(table.drop(people.KEY)),
@@ -64,6 +74,36 @@ def fit_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorical.fit_categorical(people.respondents(spark, data_dir), "age", "country")
 
 
+def encode_fit_and_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit salary and net worth on age, country and segment together, and fill the gaps that the fit determines.
+
+    Writes every row's predictors as a sparse vector to "encoded", what its places stand for to "positions", and
+    the models to "coefficients". Reports their errors, beside those of guessing the mean, as "fits".
+    """
+    output = OutputFolder(spark, "encode_fit_and_impute", output_dir)
+    answers, targets = people.respondents(spark, data_dir), ("salary", "net_worth")
+    predictors = {"numeric": ["age"], "categorical": ["country", "segment_id"]}
+
+    def encode() -> None:
+        encoding = features.VectorEncoding.fit(answers, **predictors)
+        encoded = encoding.with_vector(answers).select(ROW_ID, "features")
+        output.write_all(encoded=encoded, positions=encoding.positions(spark))
+
+    fits = {target: partial(additive.fit_additive, answers, target, **predictors) for target in targets}
+    fitted = run_together(spark, {**fits, "encoded": encode})
+
+    def per_target(table: Callable[[additive.AdditiveModel], DataFrame]) -> DataFrame:
+        tables = (table(fitted[target]).select(*named(field_name=text_literal(target)), "*") for target in targets)
+        return reduce(DataFrame.union, tables)
+
+    output.write_all(
+        coefficients=per_target(additive.AdditiveModel.coefficients),
+        fits=per_target(lambda model: constant_rows(spark, [model.scores])),
+    )
+    gaps = per_target(lambda model: derive(model.predict(answers.where(f"{model.target} IS NULL")), **model.scores))
+    return gaps.selectExpr(ROW_ID, "field_name", "outcome", "predicted AS imputed_value", "n_train", "r2")
+
+
 def fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the fitted line, quadratic and mean over each predictor's range, for plotting."""
     return models.fit_curves(people.respondents(spark, data_dir), people.MODELS, points=200)

@@ -99,7 +99,7 @@ def normal_model(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fills_of_last_column(values: np.ndarray) -> dict[str, np.ndarray]:
-    """What each method would put in the last of three columns; the rule is a line on the first."""
+    """What each method would put in the third column; the rule is a line on the first."""
     predictor, target = values[:, 0], values[:, 2]
     known = np.isfinite(predictor + target)
     neighbours = nearest_neighbour_fills(values, 3)
@@ -121,3 +121,36 @@ def contest_scores(values: np.ndarray, hidden: np.ndarray) -> list[tuple]:
         figures = (errors.mean(), np.abs(errors).mean(), np.sqrt(np.mean(errors**2)))
         scores.append((method, int(hidden.sum()), len(errors), *map(float, figures)))
     return scores
+
+
+def indicator_fit(y: np.ndarray, numeric: np.ndarray, categories: list[list]) -> tuple[list[tuple], int, float | None]:
+    """Each row's (outcome, prediction), the training rows and R squared, from the whole matrix of indicators."""
+    indicators = [[cell == kind for cell in column] for column in categories for kind in set(column) - {None}]
+    design = np.column_stack([np.ones(len(y)), numeric, *indicators])
+    usable = np.isfinite(design).all(axis=1) & [None not in cells for cells in zip(*categories)]
+    training = usable & np.isfinite(y)
+    inverse = np.linalg.pinv(design[training], rcond=1e-11)
+    predicted = design @ inverse @ y[training]
+    is_unique = (np.abs(design - design @ inverse @ design[training]).max(axis=1) < 1e-6) & (training.sum() >= 4)
+    outcomes = [
+        ("no_predictor", None) if not has_all else ("filled", value) if unique else ("undetermined", None)
+        for has_all, unique, value in zip(usable, is_unique, predicted.tolist())
+    ]
+    varies = training.sum() >= 4 and np.ptp(y[training]) > 0
+    r2 = float(1 - np.mean((predicted - y)[training] ** 2) / y[training].var()) if varies else None
+    return outcomes, int(training.sum()), r2
+
+
+def naive_bayes_labels(row_ids: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Plain Gaussian naive Bayes on the complete labelled rows; a labelled row does not see its own fifth."""
+    is_known, predicted = np.not_equal(labels, None), np.full(len(labels), None)
+    fold = np.where(is_known, row_ids % 5, 5)
+    for own in range(6):
+        training = is_known & (fold != own) & np.isfinite(values).all(axis=1)
+        classes, scores = sorted(set(labels[training])), []
+        for members in (values[training & (labels == label)] for label in classes):
+            variance = members.var(axis=0) + 0.001
+            terms = np.log(variance) + (values[fold == own] - members.mean(axis=0)) ** 2 / variance
+            scores.append(np.log(len(members)) - np.nansum(terms, axis=1) / 2)
+        predicted[fold == own] = np.array(classes)[np.argmax(scores, axis=0)]
+    return predicted

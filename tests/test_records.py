@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -149,6 +151,23 @@ def test_any_number_of_categories_can_be_encoded(spark):
     assert flagged.where(right).count() == 10_500
 
 
+def test_a_hundred_thousand_categories_become_a_vector_but_no_columns(spark):
+    df = spark.range(100_000).selectExpr("id", "format_string('%05d', id) AS code")
+    parts = features.one_hot(df, "code", sparse=True).select("id", F.unwrap_udt("code_vector").alias("v"))
+    assert parts.where("v.size = 100000 AND v.indices = array(int(id)) AND v.values = array(1D)").count() == 100_000
+    with pytest.raises(ValueError, match="100000 categories"):
+        features.one_hot(df, "code")
+
+
+def test_a_vector_holds_numbers_and_then_indicators(spark, any_limits):
+    rows = [(0.1 + 0.2, "b", 7), (None, "a", 8), (0.0, None, 7), (-1e300, "unseen", 8)]
+    df = numbered(spark, "`a.b` double, kind string, shop bigint", rows)
+    encoding = features.VectorEncoding.fit(df.where("row_id < 3"), ["a.b"], ["kind", "shop"], drop_first=True)
+    assert_same_rows(encoding.positions(spark), [(0, "a.b", None), (1, "kind", "b"), (2, "shop", "8")])
+    vectors = [row.features.toArray() for row in encoding.with_vector(df).orderBy("row_id").collect()]
+    np.testing.assert_array_equal(vectors, [[0.1 + 0.2, 1, 0], [np.nan, 0, 1], [0, 0, 0], [-1e300, 0, 1]])
+
+
 def test_days_since_the_earliest_timestamp_have_fractions(spark):
     start = dt.datetime(2020, 2, 28, 6, tzinfo=dt.timezone.utc)
     df = numbered(spark, "at timestamp", [(start + dt.timedelta(hours=60),), (start,), (None,)])
