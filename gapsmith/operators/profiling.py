@@ -55,9 +55,16 @@ def variable_catalog(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     return table_info(df).select("column_name", role, "data_type", "is_numeric", *counts)
 
 
-def labelled_table(df: DataFrame, targets: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a table into its features and its targets. Both keep `row_id`, so they can be aligned again."""
-    return df.drop(*targets), df.select(ROW_ID, *quote_all(targets))
+def labelled_table(df: DataFrame, targets: Sequence[str], number_as: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split a table into its features and its targets. Both keep `row_id`, so they can be aligned again.
+
+    `number_as` names a column in both that counts the records from 0 without gaps, as an array would.
+    """
+    if number_as is None:
+        return df.drop(*targets), df.select(ROW_ID, *quote_all(targets))
+    position = named(**{number_as: "_position - 1"})
+    numbered = number_rows(df, [ROW_ID], "_position").select(*position, *quote_all(df.columns))
+    return numbered.drop(*targets), numbered.select(*quote_all([number_as, ROW_ID, *targets]))
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

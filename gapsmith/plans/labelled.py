@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapsmith.functions.columns import ROW_ID, named, text_literal
 from gapsmith.operators import distributions, duplicates, profiling, statistics
+from gapsmith.operators.imputation.labels import impute_labels, label_recovery
 from gapsmith.operators.joins import align_columns
-from gapsmith.operators.relational import constant_rows, nullify_non_finite
-from gapsmith.scaling.workspace import materialize, run_together
+from gapsmith.operators.relational import constant_rows, melt, nullify_non_finite
+from gapsmith.scaling.workspace import materialize, run_together, store
 from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.tables import read_table
 
@@ -34,6 +35,39 @@ def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.variable_catalog(_specimens(spark, data_dir, "full"), [LABEL])
 
 
+def split_labelled_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the data set out as the tables "features" and "targets", which line up by `record_no`.
+
+    Reports the "variables", and returns every cell of the two tables as it was read back.
+    """
+    specimens = store(_specimens(spark, data_dir, "full"))
+    features, targets = profiling.labelled_table(specimens, [LABEL], number_as="record_no")
+    written = OutputFolder(spark, "split_labelled_table", output_dir).write_all(
+        features=features, targets=targets, variables=profiling.variable_catalog(specimens, [LABEL])
+    )
+
+    def cells(table: str, columns: Sequence[str], as_type: str, value: str) -> DataFrame:
+        melted = melt(written[table], columns, ["record_no", ROW_ID], as_type)
+        return melted.selectExpr("record_no", "column_name", f"'{table}' AS table_name", ROW_ID, f"value AS {value}")
+
+    numbers = cells("features", FEATURES, "double", "number_value")
+    return numbers.unionByName(cells("targets", [LABEL], "string", "text_value"), allowMissingColumns=True)
+
+
+def impute_missing_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the missing classes from the features, and test the classifier on each fifth of the known ones.
+
+    Writes "observed_labels" and "filled_labels" apart, and reports per class the hidden labels' "recovery".
+    """
+    predictions = store(impute_labels(store(_specimens(spark, data_dir, "left")), FEATURES, LABEL, folds=5))
+    OutputFolder(spark, "impute_missing_labels", output_dir).write_all(
+        observed_labels=predictions.where(f"{LABEL} IS NOT NULL").select(ROW_ID, LABEL),
+        filled_labels=predictions.where(f"{LABEL}_is_imputed").select(ROW_ID, *named(**{LABEL: "predicted"})),
+        recovery=label_recovery(predictions, LABEL),
+    )
+    return predictions.drop("most_common")
+
+
 def explore_labelled_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe every feature within every class. Reports "class_sizes", "all_rows" and "overview"."""
     output = OutputFolder(spark, "explore_labelled_table", output_dir)

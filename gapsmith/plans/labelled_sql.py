@@ -23,6 +23,14 @@ VARIABLE_CATALOG = "SELECT * FROM " + sql.union(
     for name, role, kind in [*((name, "feature", "double") for name in _FEATURES), ("species", "target", "string")]
 )
 
+_NUMBERED = f"(SELECT row_number() OVER (ORDER BY row_id) - 1 AS record_no, * FROM ({ALIGN_FEATURES_LABELS}))"
+
+SPLIT_LABELLED_TABLE = f"""
+SELECT record_no, column_name, 'features' AS table_name, row_id, v AS number_value, NULL::VARCHAR AS text_value
+FROM {sql.cells(_NUMBERED, _FEATURES)}
+UNION ALL SELECT record_no, 'species', 'targets', row_id, NULL, species FROM {_NUMBERED}
+"""
+
 EXPLORE_LABELLED_TABLE = f"""
 SELECT species, column_name AS feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
     {sql.QUARTILES}, max(v) AS max_value

@@ -182,3 +182,27 @@ def triage_and_impute_people(rows, data_dir):
         measures = completed[i].tolist() if answered[i] else [None] * 3
         expected.append((row["row_id"], row["person_id"], kind, *measures, *sources, near_mean[i]))
     assert_same_rows([row.values() for row in rows], expected, rel=1e-6)
+
+
+def encode_fit_and_impute(rows, data_dir):
+    answers, values = _answers(data_dir)
+    categories, expected = [[answer[name] for answer in answers] for name in ("country", "segment_id")], []
+    for target in ("salary", "net_worth"):
+        outcomes, *fit = brute_force.indicator_fit(values[:, MEASURES.index(target)], values[:, :1], categories)
+        gaps = ((answer, outcome) for answer, outcome in zip(answers, outcomes) if answer[target] is None)
+        expected += [(answer["row_id"], target, *outcome, *fit) for answer, outcome in gaps]
+    assert_same_rows([row.values() for row in rows], expected)
+
+
+def impute_missing_labels(rows, data_dir):
+    query = f"SELECT * FROM ({expected_sql('align_features_labels')}) WHERE has_features ORDER BY row_id"
+    specimens, rows = run_sql(data_dir, query).to_pandas(), sorted(rows, key=lambda row: row["row_id"])
+    values, labels = specimens.iloc[:, 1:5].to_numpy(), specimens.species.to_numpy()
+    predicted, has_feature = np.array([row["predicted"] for row in rows]), np.isfinite(values).any(axis=1)
+    assert [(row["row_id"], row["species"]) for row in rows] == list(zip(specimens.row_id, labels))
+    assert (np.not_equal(predicted, None) == has_feature).all()
+    assert [row["species_is_imputed"] for row in rows] == list(has_feature & specimens.species.isna())
+
+    plain = brute_force.naive_bayes_labels(specimens.row_id.to_numpy(), values, labels)
+    tested = has_feature & specimens.species.notna()
+    assert (predicted != labels)[tested].sum() <= (plain != labels)[tested].sum() + np.sqrt(tested.sum())
