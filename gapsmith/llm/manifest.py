@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import derive, named, over, quote
-from gapsmith.scaling.numbering import number_rows_by
+from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.skew import lookup, with_group_totals
 from gapsmith.scaling.workspace import fresh_folder, store
 from gapsmith.sources.storage import read_note, write_note
@@ -135,8 +135,10 @@ def fold_proof(leaf: Column, proof: Column | str) -> Column:
 
 
 def _in_order(nodes: DataFrame, *order: str) -> DataFrame:
-    """Give the nodes of each `tree` their `position` from 0, and their number as `width`."""
-    return derive(number_rows_by(nodes, ["tree"], order, "position", size_name="width"), position="position - 1")
+    """Give the nodes of each `tree` their `position` from 0, and their number as `width`, by one range sort."""
+    numbered = number_rows(nodes, ["tree", *order], "position")
+    trees = store(numbered.groupBy("tree").agg(*named(start="min(position)", width="count(*)")))
+    return derive(lookup(numbered, trees, ["tree"], "inner"), position="position - start").drop("start")
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
