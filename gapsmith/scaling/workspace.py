@@ -42,8 +42,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, from which later steps read only the columns they need."""
-    path = fresh_folder(df.sparkSession, "table")
+    """Like `materialize`, but as a Parquet table, from which later steps read only the columns they need.
+
+    All such tables lie under `intermediate/<application id>`, which can be expired once that application has ended.
+    """
+    path = fresh_folder(df.sparkSession, f"intermediate/{df.sparkSession.sparkContext.applicationId}/table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
