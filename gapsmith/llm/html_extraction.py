@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import named
 from gapsmith.llm.batches import slices
-from gapsmith.llm.page_outline import Box, Outline, OutlineReader
+from gapsmith.llm.page_outline import Box, Mark, Outline, OutlineReader
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import store
@@ -27,15 +28,18 @@ _CANDIDATES = pa.list_(pa.struct({"path": pa.string(), "has_prose": pa.bool_()})
 _MIN_VOTES = 2
 _SHARE_TO_PARENT = 0.5
 _PROSE_PER_MENU_LINK = 3
-_LONGEST_PATH = 2000
-"""Deeper containers are not told apart; their text counts for the container around them."""
+_DOUBT = 0.25
+"""The factor on the score of a container that is named like furniture, but shows signs of being the article."""
+_SPELLED_OUT = 200
+"""A longer path goes on from its digest, so paths of any depth stay short and distinct."""
 
 
 def host_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
     """Every `host, path` at which at least `min_votes` of the rows `url, html` have their article.
 
     A path's `sureness` is how often it won where it occurred, so that the article of a rare template
-    comes before a wrapper that all templates share.
+    comes before a wrapper that all templates share. It is `rarely_empty` if it has prose on over nine in ten
+    of its pages, and `mostly_loses` if it won on fewer than half of those.
     """
     return _tally(_ballots(pages), min_votes)
 
@@ -47,10 +51,12 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     sidebars, notices, adverts, forms, scripts, styles and comments. Character references are decoded. Each
     block, which a `br` also ends, becomes one line with single spaces. Of equally good containers the first wins.
 
-    A page is read at the surest of its host's paths that it has, however many the host has. A page without a host,
-    or without any of those paths, uses its own best container. Null or empty html gives an empty text, and html
-    of any length is read whole. Null ids and repeated rows stay as they are, and each row votes. Other columns
-    are ignored, and no rows give no rows.
+    A page is read at the surest of its host's paths at which it has prose; of equally sure ones at its own best,
+    or else the first by name. A page without a host, or without any such path, uses its own best container. An
+    empty container is taken only if it is rarely empty and the page's own best mostly loses, as comments do.
+
+    Null or empty html gives an empty text, and html of any length or depth is read whole. Null ids and repeated
+    rows stay as they are, and each row votes. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,21 +110,26 @@ def _ballots(pages: DataFrame) -> DataFrame:
 
 
 def _tally(ballots: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
-    candidates = ballots.select("host", "vote", F.inline("candidates")).where("has_prose")
-    tally = candidates.groupBy("host", "path").agg(*named(votes="count_if(path = vote)", pages="count(*)"))
-    return tally.where(f"votes >= {min_votes}").select("host", "path", *named(sureness="votes / (pages + 2)"))
+    counts = named(votes="count_if(has_prose AND path = vote)", filled="count_if(has_prose)", pages="count(*)")
+    tally = ballots.select("host", "vote", F.inline("candidates")).groupBy("host", "path").agg(*counts)
+    record = named(
+        sureness="votes / (pages + 2)", rarely_empty="10 * filled > 9 * pages", mostly_loses="2 * votes < filled"
+    )
+    return tally.where(f"votes >= {min_votes}").select("host", "path", *record)
 
 
 def _outvoted(ballots: DataFrame, paths: DataFrame) -> DataFrame:
-    """The surest `path` of each page `host, digest`, where that is not the one that the page would take anyway."""
-    candidates = ballots.select("host", "digest", "vote", F.explode("candidates.path").alias("path"))
-    supported = lookup(candidates, paths, ["host", "path"], "inner")
-    surest = supported.groupBy("host", "digest", "vote").agg(*named(path="min(struct(-sureness, path)).path"))
-    return surest.where("path != vote").drop("vote")
+    """The `path` of each page `host, digest`, where that is not the one that the page would take anyway."""
+    candidates = ballots.select("host", "digest", "vote", F.inline("candidates"))
+    supported, rank = lookup(candidates, paths, ["host", "path"], "inner"), "struct(-sureness, path != vote, path)"
+    with_prose = f"min(if(has_prose, {rank}, NULL))"
+    even_if_empty = f"min(if(has_prose OR rarely_empty, {rank}, NULL))"
+    choice = named(path=f"if(any(path = vote AND mostly_loses), {even_if_empty}, {with_prose}).path")
+    return supported.groupBy("host", "digest", "vote").agg(*choice).where("path != vote").drop("vote")
 
 
 def _main_text(outline: Outline, path: str | None) -> tuple[str, str]:
-    containers, furniture = _score_containers(outline)
+    containers, left_out = _score_containers(outline)
     best = max((container for container in containers if path in (None, container.path)), key=lambda own: own.score)
 
     # An article may be split over several containers that are marked alike.
@@ -126,56 +137,68 @@ def _main_text(outline: Outline, path: str | None) -> tuple[str, str]:
     if best.box.traits.label or best.box.traits.tag == "section":
         chosen |= {box for box, own, _ in containers if own == best.path and box.traits.label == best.box.traits.label}
     for box in outline.boxes:
-        if box.parent in chosen and box not in furniture:
+        if box.parent in chosen and box not in left_out:
             chosen.add(box)
     return "\n".join(text for box, text in outline.blocks if box in chosen), best.path
 
 
 def _score_containers(outline: Outline) -> tuple[list[_Container], set[Box]]:
-    """A container scores the prose in it, half of what the containers in it score, and more for telling marks."""
-    furniture = _furniture(outline)
+    """The containers, and the boxes that are left out of those around them.
+
+    A container scores the prose in it, half of what the containers in it score, and more for telling marks.
+    """
+    furniture, doubtful = _furniture(outline)
     root, *boxes = (box for box in outline.boxes if box not in furniture)
-    paths, n_blocks = {root: root.traits.step}, Counter(box for box, _ in outline.blocks)
+    paths, trust, n_blocks = {root: root.traits.step}, {root: 1.0}, Counter(box for box, _ in outline.blocks)
     for box in boxes:
-        is_shallow = len(paths[box.parent]) < _LONGEST_PATH
-        paths[box] = f"{paths[box.parent]}>{box.traits.step}" if is_shallow else paths[box.parent]
+        path = f"{paths[box.parent]}>{box.traits.step}"
+        paths[box] = path if len(path) <= _SPELLED_OUT else blake2b(path.encode(), digest_size=16).hexdigest()
+        trust[box] = _DOUBT if box in doubtful else trust[box.parent]
 
     prose = {box: float(box.prose_chars) for box in paths}
     for box in reversed(boxes):
         is_paragraph = box.traits.step == "div" and n_blocks[box] == 1
-        prose[box.parent] += prose[box] * (_SHARE_TO_PARENT if box.is_container and not is_paragraph else 1)
+        if box not in doubtful:
+            prose[box.parent] += prose[box] * (_SHARE_TO_PARENT if box.is_container and not is_paragraph else 1)
 
     def bonus(box: Box) -> float:
         if box.traits.tag == "article":
             return 4
         return 1 + 0.4 * (box.traits.content or box.traits.main) + 0.5 * (box.has_headline and box is not root)
 
-    containers = [box for box in paths if box.is_container and paths[box] != paths.get(box.parent)]
-    return [_Container(box, paths[box], prose[box] * bonus(box)) for box in containers], furniture
+    scored = [_Container(box, paths[box], prose[box] * bonus(box) * trust[box]) for box in paths if box.is_container]
+    return scored, furniture | doubtful
 
 
-def _furniture(outline: Outline) -> set[Box]:
-    """The boxes that are marked as not being the article, or are lists of links, and all inside them.
+def _furniture(outline: Outline) -> tuple[set[Box], set[Box]]:
+    """The boxes that are marked as not being the article, or are menus, with all inside them; and the doubtful ones.
 
     A mark does not count on a wrapper: a box around `main`, or a `div` or `form` around the headline and most prose.
+    It is doubtful on a container that is also named as content, and a mere hint is doubtful around an article.
     """
     prose = {box: box.prose_chars for box in outline.boxes}
     links = {box: box.links for box in outline.boxes}
     around_main = {box for box in outline.boxes if box.traits.main}
     around_headline = {box for box in outline.boxes if box.has_headline}
+    around_article = {box for box in outline.boxes if box.traits.tag == "article" and box.mark < Mark.NAME}
     root, *boxes = outline.boxes
     for box in reversed(boxes):
         prose[box.parent] += prose[box]
         links[box.parent] += links[box]
-        for ancestors in (around_main, around_headline):
+        for ancestors in (around_main, around_headline, around_article):
             if box in ancestors:
                 ancestors.add(box.parent)
 
-    furniture = set()
+    furniture, doubtful = set(), set()
     for box in boxes:
         holds_article = box in around_headline and 2 * prose[box] > prose[root]
         is_wrapper = box in around_main or holds_article and box.traits.tag in ("article", "div", "form")
-        is_menu = links[box] >= 3 and prose[box] <= _PROSE_PER_MENU_LINK * box.links
-        if box.parent in furniture or (box.traits.furniture or is_menu) and not is_wrapper:
+        is_list_in_text = box.traits.tag in ("dl", "ol", "table", "ul") and (box.in_article or box.follows_prose)
+        is_menu = links[box] >= 3 and prose[box] <= _PROSE_PER_MENU_LINK * box.links and not is_list_in_text
+        claims_article = box.traits.content or box.mark == Mark.HINT and box in around_article
+        if box.parent in furniture:
             furniture.add(box)
-    return furniture
+        elif (box.mark or is_menu) and not is_wrapper:
+            is_doubtful = claims_article and box.is_container and box.mark < Mark.KIND and not is_menu
+            (doubtful if is_doubtful else furniture).add(box)
+    return furniture, doubtful

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from itertools import batched
 from typing import NamedTuple
@@ -43,7 +44,14 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# The words that only say what shape a thing has, as in "comment-list".
+_SHAPE_WORDS = frozenset(
+    "area articles bar block box buttons container form item links list posts section slot thread wrap wrapper".split()
+)
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]", re.IGNORECASE)
+# In these elements a name like "header" or "comment" describes the article's own matter.
+_TABLE_PARTS = frozenset("caption tbody tfoot th thead tr".split())
+_CODE = ("code", "pre")
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -57,13 +65,26 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _REMEMBERED_TAGS = 10_000
 
 
+class Mark(IntEnum):
+    """How clearly an element says that it is not the article."""
+
+    NONE = 0
+    HINT = 1
+    """A name has a telling word among others, like "related-work"."""
+    NAME = 2
+    """A name says nothing else, like "related-posts"."""
+    KIND = 3
+    """The element is hidden, or of a kind that never holds an article."""
+
+
 class Traits(NamedTuple):
     """What an element's start tag says about it. `step` is `label` without the digits that vary between pages."""
 
     tag: str
     label: str
     step: str
-    furniture: bool
+    mark: Mark
+    id_mark: Mark
     content: bool
     main: bool
 
@@ -74,7 +95,9 @@ class Box:
 
     traits: Traits
     parent: Box | None
+    mark: Mark = Mark.NONE
     in_article: bool = False
+    follows_prose: bool = False
     prose_chars: int = 0
     links: int = 0
     has_headline: bool = False
@@ -142,8 +165,9 @@ class OutlineReader:
 
         traits = self._traits(tag, attributes)
         _, box, muted = self._open[-1]
+        mark = self._mark(traits, box) if traits.mark or traits.id_mark else Mark.NONE
         if tag in _GROUPS:
-            box = Box(traits, box, in_article=box.in_article or tag == "article")
+            box = Box(traits, box, mark, box.in_article or tag == "article", bool(box.parent and box.prose_chars))
             self._outline.boxes.append(box)
         elif tag == "h1":
             # The headline belongs to the article, although the rest of the article's header does not.
@@ -151,11 +175,19 @@ class OutlineReader:
                 box = box.parent
             box.has_headline = True
         else:
-            muted = muted or traits.furniture
+            muted = muted or bool(mark)
             box.links += tag == "a"
         self._open.append(_Open(tag, box, muted))
         self._depths[tag] += 1
 
+    def _mark(self, traits: Traits, parent: Box) -> Mark:
+        """What counts of an element's marks where it stands. A section's id may be just the anchor of its title."""
+        is_table_part = traits.tag in _TABLE_PARTS or traits.tag == "td" and parent.in_article
+        if traits.mark < Mark.KIND and (is_table_part or any(self._depths[tag] for tag in _CODE)):
+            return Mark.NONE
+        is_anchor = traits.id_mark == Mark.HINT and (traits.tag == "section" or parent.in_article)
+        return traits.mark if is_anchor else max(traits.mark, traits.id_mark)
+
     def _end(self, tag: str) -> None:
         """Close `tag` and all that is open inside it. An inline element cannot close a block."""
         if tag in _BLOCKS:
@@ -186,14 +218,24 @@ def _read_traits(tag: str, attributes: str) -> Traits:
     # The id of a heading or an inline element is an anchor named after its text, not after its purpose.
     anchor = f"#{values['id']}" if values.get("id") and (tag in _GROUPS or tag == "p") else ""
     label = "".join(f".{name}" for name in classes) + anchor
-    named = f"{label} {values.get('role', '')} {values.get('itemprop', '')}"
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", re.sub(r"[0-9a-f]*\d[0-9a-f]{4,}", "", named))}
+    names = [_words(name) for name in (*classes, values.get("role", ""), values.get("itemprop", ""))]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     return Traits(
         tag=tag,
         label=label,
         step=tag + re.sub(r"\d+", "", label.lower()),
-        furniture=hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
-        content=not words.isdisjoint(_CONTENT_WORDS),
+        mark=Mark.KIND if hidden or tag in _FURNITURE_TAGS else max(map(_mark_of, names)),
+        id_mark=_mark_of(_words(anchor)),
+        content=any(words & _CONTENT_WORDS and not _mark_of(words) for words in (*names, _words(anchor))),
         main=tag == "main" or values.get("role") == "main",
     )
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", re.sub(r"[0-9a-f]*\d[0-9a-f]{4,}", "", name))}
+
+
+def _mark_of(words: set[str]) -> Mark:
+    if words.isdisjoint(_FURNITURE_WORDS):
+        return Mark.NONE
+    return Mark.HINT if words - _FURNITURE_WORDS - _SHAPE_WORDS - _CONTENT_WORDS else Mark.NAME

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
+
 from gapsmith.llm.html_extraction import extract_main_text, host_paths
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows, keyed, table
 
 SCHEMA = "page_id bigint, url string, html string"
 MENU = "<ul>" + "<li><a href='/x'>Menu entry</a>" * 5 + "</ul>"
+SOURCES = "<ul>" + "<li><a href='/x'>A source</a>" * 3 + "</ul>"
 BODY = "The article goes on for quite a while, and then some more."
 
 PAGES = {
@@ -26,6 +32,17 @@ PAGES = {
     f"<div class=t><p>{BODY}</div><div class=x1>Offer</div><div class=t><p>Rest</div>": f"{BODY}\nRest",
     f"<div class=story><div>{BODY}</div><div>Short</div></div><aside>{BODY * 3}</aside>": f"{BODY}\nShort",
     f"<article><p>{BODY}</p></div></span><script>never closed <p>x</p>": BODY,
+    f"<p>Slogan</p><article class='post comments-open'><h2>Title</h2><p>{BODY}</article>": f"Title\n{BODY}",
+    f"<div class=layout-sidebar-right><article><p>{BODY}</article><div class=sidebar><p>{BODY * 9}</div></div>": BODY,
+    f"<div class=post><p>{BODY}</div><div id=comments><h2>Replies</h2><article class=comment><p>{BODY * 20}": BODY,
+    f"<article><p>{BODY}<section id=related-work>Earlier</section><section id=social-impact>Later</section>"
+    "<section id=related-posts>More posts</section><div id=comment-list>Nice!</div>": f"{BODY}\nEarlier\nLater",
+    f"<article><p>{BODY}<table><tr class=header><th>Year<tr><td class=comment>1999</table><b class=share>Share</b>"
+    "<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>": f"{BODY}\nYear\n1999\nx = 1 # one",
+    f"<article><p>{BODY}</p>{SOURCES}<ul class=share><li>Mail</ul></article>": BODY + "\nA source" * 3,
+    f"{MENU}<div class=entry><p>{BODY}</p>{SOURCES}</div>": BODY + "\nA source" * 3,
+    f"<div class='{'utility-class ' * 30}'>" * 8
+    + f"<div class=k>Slogan</div><div class=q><p>{BODY}</div><div class=z>A reader writes</div>": BODY,
     "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";": "deep �",
     "<article>" + "<p>again</p>" * 50_000: "\n".join(["again"] * 50_000),
 }
@@ -56,7 +73,8 @@ def test_the_host_outvotes_a_misleading_page(spark, any_limits):
 def test_a_rare_template_keeps_its_own_path(spark):
     common, rare = f"<p>{BODY}", f"<p>Slogan</p><div class=q><p>{BODY}</div>"
     pages = table(spark, SCHEMA, [(i, "http://a.example/", rare if i < 8 else common) for i in range(20)])
-    assert_same_rows(host_paths(pages), [("a.example", "body>div.q", 8 / 10), ("a.example", "body", 12 / 22)])
+    expected = [("a.example", "body>div.q", 8 / 10, True, False), ("a.example", "body", 12 / 22, True, False)]
+    assert_same_rows(host_paths(pages), expected)
     texts = extract_main_text(pages, host_paths(pages)).select("page_id", "text", "path")
     assert_same_rows(texts, [(i, BODY, "body>div.q" if i < 8 else "body") for i in range(20)])
 
@@ -71,5 +89,44 @@ def test_every_template_of_a_large_host_has_its_consensus(spark, any_limits):
     assert_same_rows(extract_main_text(table(spark, SCHEMA, rows)).drop("page_id"), expected)
 
 
+@pytest.mark.parametrize(("usual", "others"), [(30, 20), (300, 3), (30, 1)])
+def test_an_empty_box_at_a_winning_path_does_not_replace_the_article(spark, usual, others):
+    pages = [f"<div class=lead><p>{BODY}</div>"] * usual + [f"<div class=lead></div><article><p>{BODY}"] * others
+    texts = extract_main_text(table(spark, SCHEMA, [(i, "http://a.example/", html) for i, html in enumerate(pages)]))
+    assert [row.text for row in texts.collect()] == [BODY] * len(pages)
+
+
+def plain_vote(pages: list[dict[str, int]]) -> list[str]:
+    """The box to read on each page of one host, where a page is the amount of prose in each of its boxes."""
+    own = [max(page, key=page.get) for page in pages]
+    votes, seen = Counter(own), Counter(name for page in pages for name in page)
+    filled = Counter(name for page in pages for name in page if page[name])
+    chosen = []
+    for page, vote in zip(pages, own):
+        is_refuted = 2 <= votes[vote] < filled[vote] / 2
+        usable = [name for name in page if page[name] or is_refuted and 10 * filled[name] > 9 * seen[name]]
+        ranks = {name: (-votes[name] / (seen[name] + 2), name != vote, name) for name in usable if votes[name] >= 2}
+        chosen.append(min(ranks, key=ranks.get, default=vote))
+    return chosen
+
+
+def test_hosts_with_several_templates_match_a_plain_vote(spark):
+    draw, rows, expected, n_outvoted = random.Random(0), [], [], 0
+    # The last page of this host has two equally sure paths, and a best one that no other page has.
+    hosts = [[{"x": 1}, {"x": 1}, {"y": 1}, {"y": 1}, {"y": 1, "x": 1, "z": 9}]]
+    for size in (3, 8, 30, 30, 120, 120):
+        templates = [draw.sample("pqrstu", 3) for _ in range(3)]
+        amounts = draw.choices([(9, 2, 0), (9, 0, 1), (2, 9, 1), (0, 9, 1), (1, 0, 9)], [10, 8, 3, 1, 1], k=size)
+        hosts.append([dict(zip(draw.choice(templates), own)) for own in amounts])
+    for host, pages in enumerate(hosts):
+        for page, name in zip(pages, plain_vote(pages)):
+            html = "".join(f"<div class={box}>{box * 10 * amount}</div>" for box, amount in page.items())
+            rows.append((len(rows), f"http://host{host}.example/", html))
+            expected.append((*rows[-1][:2], name * 10 * page[name], f"body>div.{name}"))
+            n_outvoted += page[name] < 9
+    assert n_outvoted > 30 and expected[4][3] == "body>div.x"
+    assert_same_rows(extract_main_text(table(spark, SCHEMA, rows)), expected)
+
+
 def test_no_rows(spark):
     assert extract_main_text(table(spark, SCHEMA, [])).collect() == []
