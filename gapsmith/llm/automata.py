@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 _END = ""
 _UNSEEN = 1e-4
@@ -22,14 +23,34 @@ class Automaton:
 
     def log_likelihood(self, text: str) -> float:
         """Each state is smoothed by the frequencies of all states. A move that was never seen stays in place."""
-        totals, everything = [counts.total() for counts in self.counts], self.overall.total()
         state, likelihood = 0, 0.0
         for symbol in (*text, _END):
-            prior = (self.overall[symbol] or _UNSEEN) / everything
-            likelihood += math.log((self.counts[state][symbol] + prior) / (totals[state] + 1))
+            likelihood += self._log_chance(state, symbol)
             state = self.moves[state].get(symbol, state)
         return likelihood
 
+    def best_log_likelihoods(self, alphabet: str) -> Iterator[float]:
+        """The most that any text over `alphabet` can have, for the lengths 1, 2, 3 and so on without end."""
+        best_moves = [{} for _ in self.moves]
+        for state, own in enumerate(best_moves):
+            for symbol in alphabet:
+                target = self.moves[state].get(symbol, state)
+                own[target] = max(own.get(target, -math.inf), self._log_chance(state, symbol))
+        best = {0: 0.0}
+        while True:
+            ways = ((so_far + move, to) for state, so_far in best.items() for to, move in best_moves[state].items())
+            best = {state: likelihood for likelihood, state in sorted(ways)}
+            yield max(likelihood + self._log_chance(state, _END) for state, likelihood in best.items())
+
+    @cached_property
+    def _totals(self) -> tuple[list[int], int]:
+        return [counts.total() for counts in self.counts], self.overall.total()
+
+    def _log_chance(self, state: int, symbol: str) -> float:
+        totals, everything = self._totals
+        prior = (self.overall[symbol] or _UNSEEN) / everything
+        return math.log((self.counts[state][symbol] + prior) / (totals[state] + 1))
+
 
 def infer_automaton(examples: Iterable[str], alpha: float = 0.01) -> Automaton:
     """Build the prefix tree of `examples`, then merge the states that a test at level `alpha` cannot tell apart.

@@ -2,6 +2,7 @@
 
 The rules find secrets that give themselves away. A probabilistic automaton is inferred for each format among
 known credentials, and finds more of that format where no rule applies, such as a key without its `token =`.
+A candidate scores how much likelier it is in the format than as random characters or as the corpus's own text.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ import re
 import string
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.llm.automata import Automaton, infer_automaton
-from gapsmith.llm.batches import slices
+from gapsmith.llm.batches import slices, utf8
 from gapsmith.llm.sampling import balanced_sample, random_draw
 from gapsmith.llm.texts import text_of
 
@@ -46,26 +49,85 @@ RULES = (
 )
 
 _SEPARATOR = re.compile(r"[/.]")
-_WORDS_OR_NUMBER = re.compile(r"(?:[A-Z]?[a-z]++[-_./]?)++|[A-Z_]++|[-0-9./]++")
+_KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
+_SYMBOLS = np.array([_KEY_CHARACTERS.find(chr(byte)) + 1 for byte in range(256)], np.int16)
+_N_SYMBOLS = len(_KEY_CHARACTERS) + 1
+_PAIR_PRIOR = 20
+"""Added to the count of every pair of characters, so that a small corpus does not make its own secrets ordinary."""
+_SHORTER, _LONGER = 0.1, 0.25
+"""The standard deviations by which a secret's length falls outside those seen, relative to them."""
 _RE2_MAX_REPEAT = 1000
+_REMEMBERED_SCORES = 2**15
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
 
+@dataclass(frozen=True)
+class OrdinaryText:
+    """A Markov chain over key characters, in which symbol 0 stands for any other."""
+
+    log_chances: np.ndarray
+
+    @classmethod
+    def fit(cls, docs: DataFrame) -> OrdinaryText:
+        """Count the pairs of characters in all of the column `text`."""
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(_N_SYMBOLS**2, np.int64)
+            for batch in slices(batches):
+                symbols = _SYMBOLS[utf8(batch["text"])[0]]
+                counts += np.bincount(symbols[:-1] * _N_SYMBOLS + symbols[1:], minlength=len(counts))
+            yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+        spaced = docs.select(F.concat(F.lit(" "), text_of(), F.lit(" ")).alias("text"))
+        pairs = spaced.mapInArrow(count, "pair bigint, n bigint").where("pair > 0")
+        counts = np.full((_N_SYMBOLS, _N_SYMBOLS), _PAIR_PRIOR)
+        for pair, n in pairs.groupBy("pair").sum("n").collect():
+            counts.flat[pair] += n
+        return cls(np.log(counts / counts.sum(axis=1, keepdims=True)))
+
+    def log_likelihood(self, candidate: str) -> float:
+        symbols = _SYMBOLS[np.frombuffer(f" {candidate} ".encode(), np.uint8)]
+        return float(self.log_chances[symbols[:-1], symbols[1:]].sum())
+
+
 @dataclass(frozen=True)
 class SecretFormat:
     """The grammar of the credentials of one kind that draw on the same classes of characters."""
 
     kind: str
     automaton: Automaton
-    lengths: range
+    shortest: int
+    longest: int
+
+    def score(self, candidate: str, ordinary: OrdinaryText) -> float:
+        """The log of how much likelier `candidate` is in this format than by chance or as `ordinary` text."""
+        otherwise = max(_by_chance(len(candidate), len(_alphabet(candidate))), ordinary.log_likelihood(candidate))
+        return self.automaton.log_likelihood(candidate) - self._length_cost(len(candidate)) - otherwise
+
+    def hopeful_lengths(self, min_score: float) -> range:
+        """The lengths outside which not even the likeliest candidate would reach `min_score`."""
+        hopeful, earlier = [], -math.inf
+        for length, best in enumerate(self.automaton.best_log_likelihoods(_KEY_CHARACTERS), 1):
+            if_certain = -self._length_cost(length) - _by_chance(length, len(_KEY_CHARACTERS))
+            if best + if_certain >= min_score:
+                hopeful.append(length)
+            # This bound is concave, so once it falls it never rises again.
+            if if_certain < min(earlier, min_score):
+                break
+            earlier = if_certain
+        return range(hopeful[0], hopeful[-1] + 1) if hopeful else range(0)
+
+    def _length_cost(self, length: int) -> float:
+        return max(0, (1 - length / self.shortest) / _SHORTER, (length / self.longest - 1) / _LONGER) ** 2 / 2
+
 
-    def score(self, candidate: str) -> float:
-        """The log of how much likelier `candidate` is in this format than as random characters of its classes."""
-        if len(candidate) not in self.lengths:
-            return -math.inf
-        by_chance = -len(candidate) * math.log(len(_alphabet(candidate))) - math.log(len(candidate)) - 1
-        return self.automaton.log_likelihood(candidate) - by_chance
+class _Scorer(NamedTuple):
+    """A format's scoring function, its hopeful lengths, and the characters that its examples have."""
+
+    score: Callable[[str], float]
+    lengths: range
+    characters: frozenset[str]
 
 
 def label_credentials(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -84,7 +146,7 @@ def fit_formats(credentials: DataFrame, max_examples: int = 3000, max_length: in
     """Infer the formats of the rows `kind, secret`, from a sample of the distinct ones.
 
     The sample holds at most `max_examples`, about equally many of each kind, and none longer than `max_length`.
-    A format needs three examples, and takes lengths within a fifth of theirs. Rows with a null are left out.
+    A format needs three examples. Rows with a null are left out.
     """
     usable = credentials.where(F.col("kind").isNotNull() & F.length("secret").between(1, max_length))
     # The rows are computed twice rather than stored, so that no list of secrets is left in the shared folder.
@@ -92,12 +154,8 @@ def fit_formats(credentials: DataFrame, max_examples: int = 3000, max_length: in
     examples = defaultdict(list)
     for row in sample.to_pylist():
         examples[row["kind"], _alphabet(row["secret"])].append(row["secret"])
-
-    def lengths(secrets: list[str]) -> range:
-        return range(math.ceil(0.8 * min(map(len, secrets))), math.floor(1.2 * max(map(len, secrets))) + 1)
-
     return tuple(
-        SecretFormat(kind, infer_automaton(secrets), lengths(secrets))
+        SecretFormat(kind, infer_automaton(secrets), min(map(len, secrets)), max(map(len, secrets)))
         for (kind, _), secrets in examples.items()
         if len(secrets) >= 3
     )
@@ -110,23 +168,30 @@ def scan_secrets(
 
     A secret has its `kind`, and `start` and `end` in code points, end exclusive. Each rule gives its leftmost
     matches that do not overlap, less those that are too short. A run of key characters is a candidate, and so
-    is each stretch of it between slashes or dots, unless it is just words or a number, or the rules cover it.
-    It becomes a secret of kind `inferred` if a format of its length gives it a `score` of `min_score` or more.
-    Of such secrets that overlap, the longest is reported.
+    is each stretch of it between slashes or dots, unless the rules cover it. It becomes a secret of kind
+    `inferred` if a format gives it a `score` of `min_score` or more, against the ordinary text of all `docs`.
+    An unusual length lowers the score. Of such secrets that overlap, the longest is reported.
 
     A null or empty text has no secret, and texts of any length are scanned whole. Every row is scanned on
     its own, so null ids and repeated rows stay as they are. Other columns are ignored; no rows give no rows.
     """
+    hopeful = [(known, lengths) for known in formats if (lengths := known.hopeful_lengths(min_score))]
+    ordinary = OrdinaryText.fit(docs) if hopeful else None
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembering = lru_cache(_REMEMBERED_SCORES)
+        scorers = [
+            _Scorer(remembering(partial(known.score, ordinary=ordinary)), lengths, frozenset(known.automaton.overall))
+            for known, lengths in hopeful
+        ]
         for batch in slices(batches):
             found = [[] for _ in range(len(batch))]
             for rule in rules:
                 for row, match in _matches(batch["text"], rule):
                     found[row].append((rule.kind, *match.span(1), None))
-            runs = _matches(batch["text"], _run_rule(formats)) if formats else ()
+            runs = _matches(batch["text"], _run_rule(scorers)) if scorers else ()
             for row, own in groupby(runs, key=lambda run: run[0]):
-                found[row] += _inferred_secrets((match for _, match in own), found[row], formats, min_score)
+                found[row] += _inferred_secrets((match for _, match in own), found[row], scorers, min_score)
             in_order = [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
             yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": pa.array(in_order, _SECRETS)})
 
@@ -134,30 +199,29 @@ def scan_secrets(
     return docs.select("doc_id", text_of()).mapInArrow(scan, f"{docs.select('doc_id').schema.toDDL()}, {secrets}")
 
 
-def _run_rule(formats: Sequence[SecretFormat]) -> SecretRule:
-    """Finds the runs of key characters that are long enough to hold a secret in any of `formats`."""
-    least = min(known_format.lengths.start for known_format in formats)
+def _run_rule(scorers: Sequence[_Scorer]) -> SecretRule:
+    """Finds the runs of key characters that are long enough to hold a secret for any of `scorers`."""
+    least = min(scorer.lengths.start for scorer in scorers)
     # The first and the last character and up to two of padding make up the rest.
     inner = min(max(least - 4, 0), _RE2_MAX_REPEAT)
     return SecretRule(INFERRED, rf"([A-Za-z0-9][A-Za-z0-9+/_.-]{{{inner},}}[A-Za-z0-9+/_-]={{0,2}})", least)
 
 
 def _inferred_secrets(
-    runs: Iterable[re.Match], ruled: Sequence[tuple], formats: Sequence[SecretFormat], min_score: float
+    runs: Iterable[re.Match], ruled: Sequence[tuple], scorers: Sequence[_Scorer], min_score: float
 ) -> list[tuple]:
-    """The secrets that only `formats` find in the `runs` of one text, where the rules found those in `ruled`."""
+    """The secrets that only formats find in the `runs` of one text, where the rules found those in `ruled`."""
     covered = bytearray(max((end for _, _, end, _ in ruled), default=0))
     for _, start, end, _ in ruled:
         covered[start:end] = b"\1" * (end - start)
 
     fitting = []
     for run in runs:
-        for known_format in formats:
-            for start, end in _stretches(run, known_format):
-                candidate = run.string[start:end]
-                if covered.count(1, start, end) < len(candidate) and not _WORDS_OR_NUMBER.fullmatch(candidate):
-                    if (score := known_format.score(candidate)) >= min_score:
-                        fitting.append((start, end, score))
+        for scorer in scorers:
+            for start, end in _stretches(run, scorer):
+                is_open = covered.count(1, start, end) < end - start
+                if is_open and (score := scorer.score(run.string[start:end])) >= min_score:
+                    fitting.append((start, end, score))
 
     secrets, taken = [], set()
     for start, end, score in sorted(fitting, key=lambda fit: (fit[0] - fit[1], -fit[2])):
@@ -167,9 +231,9 @@ def _inferred_secrets(
     return secrets
 
 
-def _stretches(run: re.Match, known_format: SecretFormat) -> Iterator[tuple[int, int]]:
-    """The spans of the format's lengths: the whole run, and its parts, which may cross separators the format has."""
-    lengths, seen = known_format.lengths, known_format.automaton.overall
+def _stretches(run: re.Match, scorer: _Scorer) -> Iterator[tuple[int, int]]:
+    """The spans of hopeful length: the whole run, and its parts, which may cross separators the format has."""
+    lengths = scorer.lengths
     if len(run[1]) in lengths:
         yield run.span(1)
     cuts = [separator.start() for separator in _SEPARATOR.finditer(run.string, *run.span(1))]
@@ -178,7 +242,7 @@ def _stretches(run: re.Match, known_format: SecretFormat) -> Iterator[tuple[int,
         for end in ends[first : bisect_left(ends, start + lengths.stop)]:
             if end - start in lengths and (start, end) != run.span(1):
                 yield start, end
-            if not seen[run.string[end : end + 1]]:
+            if run.string[end : end + 1] not in scorer.characters:
                 break
 
 
@@ -191,6 +255,11 @@ def _matches(texts: pa.Array, rule: SecretRule) -> Iterator[tuple[int, re.Match]
                 yield row, match
 
 
+def _by_chance(length: int, n_characters: int) -> float:
+    """The log likelihood of one string of random characters, whose length is random too."""
+    return -length * math.log(n_characters) - math.log(length) - 1
+
+
 def _alphabet(secret: str) -> frozenset[str]:
     """The characters of `secret`, and all others of the same classes."""
     own = frozenset(secret)

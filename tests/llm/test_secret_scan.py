@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 import string
+from itertools import islice, product
 
 import pytest
 
 from gapsmith.llm.automata import infer_automaton
-from gapsmith.llm.secret_scan import fit_formats, label_credentials, scan_secrets
+from gapsmith.llm.secret_scan import OrdinaryText, fit_formats, label_credentials, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import keyed, table
 
@@ -112,6 +113,46 @@ def test_other_long_strings_are_left_alone(spark, formats):
     assert scan_secrets(documents(spark, texts), formats).where("size(secrets) > 0").collect() == []
 
 
+def formats_of(spark, secrets: list[str]):
+    return fit_formats(table(spark, "kind string, secret string", [("assign", secret) for secret in secrets]))
+
+
+@pytest.mark.parametrize(
+    ("prefix", "alphabet", "length"),
+    [("zqk_", string.ascii_lowercase, 28), ("ZQK_", string.ascii_uppercase, 28), ("zqk_", ALPHANUMERIC, 36)],
+    ids=["small letters", "capitals", "lengthened"],
+)
+def test_keys_of_letters_alone_or_of_a_new_length_are_found(spark, prefix, alphabet, length):
+    formats = formats_of(spark, [made_up(prefix, alphabet, 28, seed) for seed in range(200)])
+    secrets = [made_up(prefix, alphabet, length, seed) for seed in range(500, 520)]
+    texts = [f"{prose(300, seed=0)} {secret} and so on" for secret in secrets]
+    assert secrets_in(spark, texts, formats) == [[("inferred", secret)] for secret in secrets]
+
+
+def test_passwords_that_are_words_do_not_make_the_language_secret(spark):
+    formats = formats_of(spark, re.findall("[a-z]{8,}", prose(3000, seed=0)))
+    docs = documents(spark, [prose(5000, seed) for seed in range(1, 20)])
+    assert formats and scan_secrets(docs, formats).where("size(secrets) > 0").isEmpty()
+
+
+def test_inferred_spans_match_scoring_every_word(spark, formats):
+    kinds = [("demo_", ALPHANUMERIC), ("dem", ALPHANUMERIC), ("", "0123456789ABCDEF"), ("", string.ascii_lowercase)]
+    texts = [" é ".join(made_up(*kind, length, seed=length) for kind in kinds) for length in range(2, 260)]
+    ordinary = OrdinaryText.fit(documents(spark, texts))
+    expected = [
+        [("inferred", word) for word in text.split(" é ") if max(known.score(word, ordinary) for known in formats) >= 9]
+        for text in texts
+    ]
+    assert 50 < sum(map(len, expected)) < 250
+    assert secrets_in(spark, texts, formats) == expected
+
+
+def test_the_bound_of_a_length_is_its_likeliest_text():
+    automaton = infer_automaton(made_up("ab", "bc", 1 + seed % 5, seed) for seed in range(300))
+    best = [max(automaton.log_likelihood("".join(text)) for text in product("abcd", repeat=n)) for n in range(1, 7)]
+    assert list(islice(automaton.best_log_likelihoods("abcd"), 6)) == pytest.approx(best)
+
+
 def test_no_rows_and_too_few_examples(spark):
     assert scan_secrets(documents(spark, []), fit_formats(label_credentials(documents(spark, [])))).collect() == []
     examples = table(spark, "kind string, secret string", [("a", None), (None, "x1"), *[("a", "x1")] * 5])
