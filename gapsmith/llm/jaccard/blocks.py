@@ -57,6 +57,11 @@ def block_members(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFr
     return members.where(f"probes OR reach > {boundary}").drop("overlap")
 
 
+def are_candidates(other: str) -> str:
+    """The condition under which a member of a block and the one in the struct `other` could be similar."""
+    return f"(probes OR {other}.probes) AND size <= {other}.reach AND {other}.size <= reach"
+
+
 def _openers(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row for each bundle that could be the `first` one that a set has in common with a similar set."""
     bundles = sets.selectExpr("doc_id", "size", "prefix", "posexplode(prefix) AS (place, first)")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.llm.batches import (
-    binary_array,
     list_array,
     offsets_of,
     owners_of,
@@ -31,13 +30,12 @@ from gapsmith.llm.batches import (
     scramble,
     slices,
     split_words,
-    utf8,
     window_hashes,
 )
+from gapsmith.llm.jaccard.packets import Route, unpack
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.settings import compute_partitions, group_rows
 from gapsmith.scaling.skew import heavy_key_sampling
-from gapsmith.scaling.tasks import group_by_bucket
 from gapsmith.scaling.workspace import store
 
 _SETS = (
@@ -62,28 +60,28 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(compute_partitions(spark), text_bytes // _TEXT_BYTES_PER_BUCKET)
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
+    to_shingles = Route.to(spark, n_buckets, "value")
+    to_owners = Route.to(spark, n_buckets, "bundle", "holders", "weight")
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, shingles = _shingles(batch["text"], width)
             ids = batch["doc_id"].to_numpy()
-            route = np.where(common.value.index.get_indexer(shingles) < 0, shingles, scramble(ids)[rows])
-            yield _pack(route % n_buckets, owner=ids[rows], value=shingles)
-            yield _pack(scramble(ids) % n_buckets - n_buckets, owner=ids, value=np.bincount(rows, minlength=len(ids)))
+            address = np.where(common.value.index.get_indexer(shingles) < 0, shingles, scramble(ids)[rows])
+            yield to_shingles.pack(address % n_buckets, owner=ids[rows], value=shingles)
+            sizes = np.bincount(rows, minlength=len(ids))
+            yield to_shingles.pack(scramble(ids) % n_buckets - n_buckets, owner=ids, value=sizes)
 
     def bundle(bucket: pa.Table) -> pa.Table:
-        owners, values = _unpack(bucket, "value")
+        owners, values = unpack(bucket, "owner", "value")
         entries = _sizes(owners, values) if bucket["bucket"][0].as_py() < 0 else _bundle(owners, values, common.value)
-        return pa.table(_pack(scramble(entries["owner"]) % n_buckets, **entries))
+        return pa.table(to_owners.pack(scramble(entries["owner"]) % n_buckets, **entries))
 
     def gather(bucket: pa.Table) -> pa.Table:
-        return _gather(*_unpack(bucket, "bundle", "holders", "weight"), threshold)
+        return _gather(*unpack(bucket, "owner", *to_owners.fields), threshold)
 
-    postings = texts.mapInArrow(post, "bucket int, owner binary, value binary")
-    entries = group_by_bucket(postings, "bucket", n_buckets).applyInArrow(
-        bundle, "bucket int, owner binary, bundle binary, holders binary, weight binary"
-    )
-    return store(group_by_bucket(entries, "bucket", n_buckets).applyInArrow(gather, _SETS))
+    entries = to_shingles.deliver(texts.mapInArrow(post, to_shingles.schema)).applyInArrow(bundle, to_owners.schema)
+    return store(to_owners.deliver(entries).applyInArrow(gather, _SETS))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,26 +106,6 @@ def _common_shingles(texts: DataFrame, width: int) -> pd.Series:
     return pd.Series((commonest["count"].to_numpy() / fraction).astype(np.int64), commonest["shingle"].to_numpy())
 
 
-def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its values of each column as bytes. Owners go as differences, which compress."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, columns = buckets[order], {name: values[order] for name, values in columns.items()}
-    starts = run_starts(buckets)
-    steps = np.diff(columns["owner"], prepend=0)
-    steps[starts] = columns["owner"][starts]
-    offsets = np.append(starts, len(buckets))
-    packed = {name: binary_array(values, offsets) for name, values in {**columns, "owner": steps}.items()}
-    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **packed})
-
-
-def _unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
-    """The owners and the columns `names` of all packets of one bucket."""
-    data, byte_offsets = utf8(packets["owner"].combine_chunks())
-    sums, offsets = offsets_of(data.view(np.int64)), byte_offsets // 8
-    owners = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
-    return [owners, *(utf8(packets[name].combine_chunks())[0].view(np.int64) for name in names)]
-
-
 def _sizes(owners: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     """Entries without holders, which add to the size of their owner's set."""
     return dict(owner=owners, bundle=np.zeros_like(owners), holders=np.zeros_like(owners), weight=sizes)

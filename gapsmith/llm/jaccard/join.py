@@ -2,7 +2,7 @@
 
 Equal sets are joined as one. Within a block, every member is first compared with the block's pivot, which
 connects a family of near copies in linear time. Then the strays, which are outside the block's largest group,
-are compared with all that they are not connected to. So no link that could change a group is left out.
+scan the inverted lists of the other members. So no link that could change a group is left out.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import derive, named
-from gapsmith.llm.components import connected_components
-from gapsmith.llm.jaccard.blocks import block_members, size_boundary
+from gapsmith.llm.jaccard.blocks import are_candidates, block_members, size_boundary
 from gapsmith.llm.jaccard.bundles import shingle_sets
+from gapsmith.llm.jaccard.scans import scanned_links, scanned_pairs
 from gapsmith.llm.texts import whole_row
+from gapsmith.scaling.components import connected_components
 from gapsmith.scaling.skew import lookup, salted_join, totals_by_salting
 from gapsmith.scaling.workspace import store
 
-_MEMBERS_PER_CELL = 256
-"""A larger block is cut into cells, each of which meets the block's strays on its own."""
-
 _PAIRS_PER_MEMBER = 32
-"""With more open pairs than this, further pivots are tried before all of them are compared."""
+"""With more open pairs than this, further pivots are tried before the lists are scanned."""
 
 
 class SimilarPairs(NamedTuple):
@@ -67,9 +65,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None) -> SimilarPairs:
     """Every link behind `near_duplicates`, for inspection. A family of n distinct near copies has up to n²/2."""
     join = _Join.of(docs, width, threshold, boundary)
-    everyone_apart = derive(_followers(join.members), root="doc_id")
-    pairs = _pivot_pairs(join.members).union(_stray_pairs(_contested(everyone_apart, _open_blocks(everyone_apart))))
-    links = join.verified(pairs.select(*named(a="least(a, b)", b="greatest(a, b)")))
+    everyone_apart = derive(join.members.drop("pivot"), root="doc_id")
+    pairs = scanned_pairs(_contested(everyone_apart, _open_blocks(everyone_apart)), join.leaders, join.threshold)
+    links = pairs.select(*named(a="least(a, b)", b="greatest(a, b)"), "similarity").distinct()
     return SimilarPairs(links, join.classes.where("doc_id != leader").select("doc_id", "leader"))
 
 
@@ -92,10 +90,14 @@ class _Join(NamedTuple):
         boundary = size_boundary(leaders, threshold) if boundary is None else boundary
         return cls(sets, classes, _with_pivots(block_members(leaders, threshold, boundary), "skipped"), threshold)
 
+    @property
+    def leaders(self) -> DataFrame:
+        return self.classes.where("doc_id = leader")
+
     def components(self) -> DataFrame:
         """The rows `node, root` of the documents that are linked to a smaller id."""
         members, copies = self.members, self.classes.select(*named(a="leader", b="doc_id"))
-        components = connected_components(copies.union(self.verified(_pivot_pairs(members)).select("a", "b")))
+        components = connected_components(copies.union(self.verified(_pivot_pairs(members))))
         pairs_before = math.inf
         for attempt in count():
             placed = _followers(members).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -106,28 +108,27 @@ class _Join(NamedTuple):
                 return components
             contested = _contested(placed, blocks)
             if not _PAIRS_PER_MEMBER * n_members < n_pairs < pairs_before / 2:
-                return self._extended(components, _stray_pairs(contested))
+                return _extended(components, scanned_links(contested, self.leaders, self.threshold))
             members, pairs_before = _with_pivots(contested, f"xxhash64({attempt}, doc_id)"), n_pairs
-            components = self._extended(components, _pivot_pairs(members))
+            components = _extended(components, self.verified(_pivot_pairs(members)))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct `pairs` whose whole sets are similar enough. One `a` may be in very many pairs."""
 
         def side(name: str) -> DataFrame:
-            leaders = self.classes.where("doc_id = leader")
-            return leaders.selectExpr(f"doc_id AS {name}", f"struct(size, bundles, weights) AS set_{name}")
+            return self.leaders.selectExpr(f"doc_id AS {name}", f"struct(size, bundles, weights) AS set_{name}")
 
         both = salted_join(store(pairs.distinct()), side("a"), ["a"], "inner").join(side("b"), "b")
         weights = "map_from_arrays(set_a.bundles, set_a.weights), map_from_arrays(set_b.bundles, set_b.weights)"
         in_both = f"map_values(map_zip_with({weights}, (bundle, x, y) -> if(x = y, x, 0)))"
         measured = derive(both, common=f"aggregate({in_both}, 0L, (x, y) -> x + y)", sizes="set_a.size + set_b.size")
         part, whole = self.threshold.as_integer_ratio()
-        similar = measured.where(f"common * {part + whole} >= sizes * {part}")
-        return similar.select("a", "b", *named(similarity="common / (sizes - common)"))
+        return measured.where(f"common * {part + whole} >= sizes * {part}").select("a", "b")
 
-    def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = store(self.verified(pairs).select("a", "b"))
-        return connected_components(links.union(components)) if links.count() else components
+
+def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    links = store(links)
+    return connected_components(links.union(components)) if links.count() else components
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -150,12 +151,8 @@ def _with_pivots(members: DataFrame, rank: str) -> DataFrame:
     return store(members.select("block", "doc_id", "size", "reach", "probes", "pivot"))
 
 
-def _are_candidates(other: str) -> str:
-    return f"(probes OR {other}.probes) AND size <= {other}.reach AND {other}.size <= reach"
-
-
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    followers = members.where(f"doc_id != pivot.doc_id AND {_are_candidates('pivot')}")
+    followers = members.where(f"doc_id != pivot.doc_id AND {are_candidates('pivot')}")
     return followers.select(*named(a="pivot.doc_id", b="doc_id"))
 
 
@@ -165,10 +162,11 @@ def _followers(members: DataFrame) -> DataFrame:
 
 
 def _open_blocks(placed: DataFrame) -> DataFrame:
-    """The blocks whose members have more than one `root`, with the commonest root and the pairs across roots."""
+    """The blocks whose members have more than one `root`, with the commonest and least root and the pairs across."""
     groups = placed.groupBy("block", "root").agg(*named(n="count(*)"))
     totals = named(
         main_root="max_by(root, struct(n, root))",
+        anchor="min(root)",
         n_members="sum(n)",
         n_pairs="if(count(*) > 1, (pow(sum(n), 2) - sum(pow(n, 2))) / 2, 0)",
     )
@@ -176,15 +174,6 @@ def _open_blocks(placed: DataFrame) -> DataFrame:
 
 
 def _contested(placed: DataFrame, open_blocks: DataFrame) -> DataFrame:
-    blocks = open_blocks.select("block", "main_root", *named(n_cells=f"n_members DIV {_MEMBERS_PER_CELL} + 1"))
-    return store(salted_join(placed, blocks, ["block"], "inner"))
-
-
-def _stray_pairs(contested: DataFrame) -> DataFrame:
-    """The candidates with different roots. At least one of any such two is a stray."""
-    strays = contested.where("root != main_root").selectExpr(
-        "block", "struct(doc_id, size, reach, probes, root) AS stray", "explode(sequence(0, n_cells - 1)) AS cell"
-    )
-    met = strays.join(derive(contested, cell="pmod(xxhash64(doc_id), n_cells)").hint("merge"), ["block", "cell"])
-    apart = met.where(f"(root = main_root OR root < stray.root) AND {_are_candidates('stray')}")
-    return apart.select(*named(a="stray.doc_id", b="doc_id"))
+    """The members of open blocks. Of any two with different roots, at least one `is_stray`."""
+    members = salted_join(placed, open_blocks.select("block", "main_root", "anchor"), ["block"], "inner")
+    return store(derive(members, is_stray="root != main_root").drop("main_root"))

@@ -8,14 +8,19 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from gapsmith.llm.components import connected_components
-from gapsmith.llm.jaccard import join
+from gapsmith.llm.jaccard import join, scans
 from gapsmith.llm.jaccard.blocks import size_boundary
 from gapsmith.llm.jaccard.join import drop_near_duplicates, near_duplicates, similar_pairs
+from gapsmith.llm.jaccard.packets import Route, unpack
+from gapsmith.scaling.components import connected_components
+from gapsmith.scaling.settings import GROUP_ROWS, MAX_TASKS
+from gapsmith.scaling.workspace import store
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, session_settings, table
 
 
 def smallest_linked(nodes, links) -> dict:
@@ -27,10 +32,11 @@ def smallest_linked(nodes, links) -> dict:
 
 
 def sets_and_links(rows, width: int, percent: int) -> tuple[dict, list[tuple]]:
-    sets = defaultdict(set)
+    sets, numbers = defaultdict(set), {}
     for doc_id, text in rows:
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-        sets[doc_id] |= {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
+        shingles = (tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words)
+        sets[doc_id] |= {numbers.setdefault(shingle, len(numbers)) for shingle in shingles}
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(sets.items(), 2)
@@ -116,6 +122,55 @@ def test_a_large_family_takes_few_comparisons_and_leaves_one_document(spark, mon
     assert sum(compared) < 20 * len(texts)
 
 
+def filled_forms(count: int) -> list[str]:
+    """One template of 450 words, every fifteenth of which is a blank with four answers. Few forms are similar."""
+    draw, template = random.Random(0), prose(450, seed=4).split()
+    answers = [[draw.randrange(4) for _ in range(30)] for _ in range(count)]
+    for form in range(20, count, 20):
+        answers[form] = [draw.randrange(4) if draw.random() < 0.35 else old for old in answers[form - 20]]
+    return [
+        " ".join(f"answer{own[at // 15]}" if at % 15 == 7 else word for at, word in enumerate(template))
+        for own in answers
+    ]
+
+
+def test_forms_that_all_pass_the_filters_are_never_stored_as_pairs(spark, monkeypatch):
+    texts, stored_rows = filled_forms(700), []
+
+    def counting(df):
+        stored = store(df)
+        stored_rows.append(stored.count())
+        return stored
+
+    for module in (join, scans):
+        monkeypatch.setattr(module, "store", counting)
+    expected = expected_groups(enumerate(texts))
+    assert 10 < sum(doc_id != root for doc_id, _, root in expected) < 35
+    # With so few rows to a group, the forms take several cells.
+    with session_settings(spark, {GROUP_ROWS: "1500"}):
+        assert_same_rows(near_duplicates(documents(spark, texts)), expected)
+    assert max(stored_rows) < 20 * len(texts)
+
+
+def test_packets_for_very_many_buckets_are_relayed_and_stay_large(spark):
+    def sent(batches):
+        for batch in batches:
+            values = np.arange(50)[:, None] + 50 * batch["id"].to_numpy()
+            yield route.pack(values.ravel() * 7 % 800 - 400, owner=-values.ravel(), value=values.ravel())
+
+    def received(bucket: pa.Table) -> pa.Table:
+        owners, values = unpack(bucket, "owner", "value")
+        figures = {"bucket": bucket["bucket"][0].as_py(), "n_packets": len(bucket)}
+        return pa.table({"owner": owners, "value": values, **{name: [n] * len(values) for name, n in figures.items()}})
+
+    with session_settings(spark, {MAX_TASKS: "4"}):
+        route = Route.to(spark, 400, "value")
+        packets = spark.range(0, 200, numPartitions=10).mapInArrow(sent, route.schema)
+        assert packets.count() <= 10 * 40
+        entries = route.deliver(packets).applyInArrow(received, "owner long, value long, bucket long, n_packets long")
+        assert_same_rows(entries, [(-value, value, value * 7 % 800 - 400, 1) for value in range(10_000)])
+
+
 def test_the_boundary_falls_where_subsets_stop_paying(spark):
     def common_set(size: int) -> tuple:
         return size, size, [dict(bundle=at, holders=5000, weight=1, rest=size - at) for at in range(size // 5 + 2)]
