@@ -1,6 +1,8 @@
 """Toxic passages, found as the maximal-scoring segments of a text's token log-odds.
 
-Tokens typical of toxic documents score their log-odds, and all others share one slightly negative score.
+Tokens typical of toxic documents score their log-odds. A token too rare to tell, such as an inflected form, scores
+those of its stem if that is typical. All others share one slightly negative score.
+
 In clean text of n tokens, the number of segments that score S or more is then about Poisson with mean
 K·n·exp(-S) (Karlin and Altschul, 1990). That extreme-value law gives each passage a p-value that allows for
 the length of its document, so a toxic passage is neither drowned by a long text nor found in one by chance.
@@ -9,10 +11,8 @@ the length of its document, so a toxic passage is neither drowned by a long text
 from __future__ import annotations
 
 import math
-import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.columns import named
-from gapsmith.llm.batches import offsets_of, owners_of, slices, split_words, window_hashes
+from gapsmith.llm.batches import owners_of, slices
 from gapsmith.llm.segments import maximal_segments
+from gapsmith.llm.terms import STEM_LETTERS, count_contexts, count_occurrences, tokenize, with_entries
 from gapsmith.llm.texts import text_of
-from gapsmith.scaling.skew import lookup
 from gapsmith.scaling.workspace import store
 
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-_CONTEXTS = {"before": range(-3, 1), "after": range(4)}
+_CLASSES = ("clean", "toxic")
 _MIN_LOG_ODDS = 1.0
 _NEWTON_STEPS = 50
-_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`log_odds` of the telling tokens, the `background` score of all others, the constant K of the
-    extreme-value law as `peak_rate`, and the logistic curve from a document's evidence to its score."""
+    """A stored table `term, log_odds` of the `telling` terms, the `background` score of all others, the constant K
+    of the extreme-value law as `peak_rate`, and the logistic curve from a document's evidence to its score."""
 
-    log_odds: Mapping[str, float]
+    telling: DataFrame
     background: float = -1.0
     peak_rate: float = 1.0
     slope: float = 0.0
@@ -48,26 +47,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    examples: DataFrame,
-    prior: float = 1.0,
-    min_deviance: float = 12.0,
-    max_tokens: int = 50_000,
-    significance: float = 0.01,
+    examples: DataFrame, prior: float = 1.0, min_deviance: float = 12.0, significance: float = 0.01
 ) -> ToxicityModel:
     """Learn from all rows `text, toxic`, where the label is 1 or 0 for the document as a whole.
 
-    Each class has a symmetric Dirichlet prior; together they add `prior` occurrences to every token, shared
-    by the sizes of the classes. The model holds the tokens whose excess in toxic documents reaches a G
-    statistic of `min_deviance`, at most `max_tokens` of them. A token counts once per distinct context, so
-    copies and repeated passages teach nothing twice. Passages are reported up to the p-value `significance`.
+    Each class has a symmetric Dirichlet prior; together they add `prior` occurrences to every term, shared by the
+    sizes of the classes. The model holds all words and stems, however many, whose excess in toxic documents
+    reaches a G statistic of `min_deviance`. A term counts once per distinct context, so copies and repeated
+    passages teach nothing twice. Passages are reported up to the p-value `significance`.
 
     Rows without a label are left out, and a null text is empty. Without tokens of both classes, the model
     gives every text the smoothed share of toxic examples, which is a half if there are none.
     """
     labelled = store(examples.where("toxic IS NOT NULL").select(F.col("toxic").cast("boolean"), text_of()))
-    suspects, _ = _telling_tokens(_count_occurrences(labelled), prior, min_deviance)
-    counts = _count_contexts(labelled, store(suspects.select("token")))
-    log_odds, background = _token_scores(counts, prior, min_deviance, max_tokens)
+    suspects, _ = _telling_terms(count_occurrences(labelled), prior, min_deviance)
+    telling, n_words = _telling_terms(count_contexts(labelled, suspects), prior, min_deviance)
+    log_odds = telling.select("term", *named(log_odds="ln(toxic / clean)"))
+    background = _background(telling, prior, n_words)
     model = ToxicityModel(log_odds, background, significance=significance)
 
     scanned = store(_scan(labelled.withColumn("copy_of", F.xxhash64("text")), model).distinct())
@@ -95,53 +91,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-class _Tokens(NamedTuple):
-    words: pa.Array
-    offsets: np.ndarray
-    """Where the tokens of each text begin among `words`."""
-    spans: np.ndarray
-    """The start and end of each token in its text."""
-
-
-def _tokenize(texts: pa.Array) -> _Tokens:
-    points = np.frombuffer(" ".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
-    folding = np.full(points.max() + 1, _SPACE, np.uint32)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        if unicodedata.category(chr(point))[0] in "LMN":
-            folding[point] = ord(chr(point).lower()[0])
-    folded = folding[points]
-
-    words, _ = split_words(pa.array([folded.tobytes().decode("utf-32-le")]))
-    spans = np.flatnonzero(np.diff(folded != _SPACE, prepend=False)).reshape(-1, 2)
-    text_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    offsets = np.searchsorted(spans[:, 0], text_starts)
-    return _Tokens(words, offsets, spans - text_starts[owners_of(offsets), None])
-
-
-def _positions_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
-    """Each word's position in `vocabulary`; an unknown word gets the position after the last."""
-    return pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
-
-
 def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace `text` by `n_tokens` and all maximal-scoring `segments`."""
-    vocabulary = pa.array(list(model.log_odds), pa.string())
-    token_scores = np.array([*model.log_odds.values(), model.background])
+    (rows, entries_for), background = with_entries(rows, model.telling), model.background
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, offsets, spans = _tokenize(batch["text"])
-            scores = token_scores[_positions_in(vocabulary, words)]
+            (_, offsets, spans, terms, term_of), entries = tokenize(batch["text"]), entries_for(batch)
+            log_odds = entries["log_odds"].take(pc.index_in(terms, entries["term"].combine_chunks()))
+            of_word, of_stem = log_odds.fill_null(background).to_numpy()[term_of]
+            scores = np.where(of_word > 0, of_word, of_stem)
             segments = [[] for _ in range(len(batch))]
             for row in np.unique(owners_of(offsets)[scores > 0]):
                 own = slice(offsets[row], offsets[row + 1])
                 for start, stop, score in maximal_segments(scores[own]):
                     segments[row].append((spans[own][start, 0], spans[own][stop - 1, 1], score))
-            batch = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
+            batch = batch.drop_columns(["text", "entries"]).append_column("n_tokens", pa.array(np.diff(offsets)))
             yield batch.append_column("segments", pa.array(segments, _SEGMENTS))
 
     added = "n_tokens bigint, segments array<struct<start:bigint,end:bigint,score:double>>"
-    return rows.mapInArrow(scan, f"{rows.drop('text').schema.toDDL()}, {added}")
+    return rows.mapInArrow(scan, f"{rows.drop('text', 'entries').schema.toDDL()}, {added}")
 
 
 def _surprise(score: Column, model: ToxicityModel) -> Column:
@@ -162,50 +131,12 @@ def _evidence(model: ToxicityModel) -> Column:
     return F.asinh(F.when(F.size(passages) > 0, total).otherwise(best))
 
 
-def _count_occurrences(labelled: DataFrame) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, offsets, _ = _tokenize(batch["text"])
-            encoded, toxic = words.dictionary_encode(), batch["toxic"].to_numpy(False)[owners_of(offsets)]
-            counts = np.bincount(2 * encoded.indices.to_numpy() + toxic, minlength=2 * len(encoded.dictionary))
-            yield pa.record_batch({"token": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]})
-
-    partial = labelled.mapInArrow(count, "token string, clean bigint, toxic bigint")
-    return partial.groupBy("token").agg(*named(clean="sum(clean)", toxic="sum(toxic)"))
-
-
-def _count_contexts(labelled: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The distinct contexts of each `token` of `suspects` per class, and under null those of all other tokens.
-
-    The side that varies less counts, so a word of a template does not gain from the blank beside it.
-    """
-
-    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, offsets, _ = _tokenize(batch["text"])
-            columns = {
-                "token": words,
-                "label": batch["toxic"].take(owners_of(offsets)),
-                **{side: window_hashes(words, offsets, window) for side, window in _CONTEXTS.items()},
-            }
-            yield pa.record_batch(columns)
-
-    occurrences = labelled.mapInArrow(contexts, "token string, label boolean, before bigint, after bigint")
-    return (
-        lookup(occurrences, suspects.withColumn("is_suspect", F.lit(True)), ["token"])
-        .groupBy(*named(token="if(is_suspect, token, NULL)"), "label")
-        .agg(F.least(*map(F.approx_count_distinct, _CONTEXTS)).alias("n"))
-        .groupBy("token")
-        .agg(*named(clean="sum(if(label, 0, n))", toxic="sum(if(label, n, 0))"))
-    )
-
-
-def _telling_tokens(counts: DataFrame, prior: float, min_deviance: float) -> tuple[DataFrame, int]:
-    """All tokens that speak for toxicity, with their `deviance` and their rate in each class; and the total count."""
+def _telling_terms(counts: DataFrame, prior: float, min_deviance: float) -> tuple[DataFrame, int]:
+    """A stored table of all terms that speak for toxicity, with their rate in each class; and the count of words."""
     counts = store(counts)
-    n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    n_clean, n_toxic = counts.where("term IS NULL").agg(*map(F.sum, _CLASSES)).first()
     if not n_clean or not n_toxic:
-        return counts.withColumn("deviance", F.lit(0.0)).limit(0), 0
+        return counts.limit(0), 0
     shares = {"clean": n_clean / (n_clean + n_toxic), "toxic": n_toxic / (n_clean + n_toxic)}
 
     def deviance(name: str) -> Column:
@@ -215,22 +146,25 @@ def _telling_tokens(counts: DataFrame, prior: float, min_deviance: float) -> tup
     telling = (
         counts.withColumn("deviance", deviance("clean") + deviance("toxic"))
         .withColumns({name: (F.col(name) / share + prior) / (n_clean + n_toxic) for name, share in shares.items()})
-        .where(f"token IS NOT NULL AND deviance >= {min_deviance} AND ln(toxic / clean) >= {_MIN_LOG_ODDS}")
+        .where(f"term IS NOT NULL AND deviance >= {min_deviance} AND ln(toxic / clean) >= {_MIN_LOG_ODDS}")
     )
-    return telling, n_clean + n_toxic
+    return store(telling.drop("deviance")), n_clean + n_toxic
+
+
+def _background(telling: DataFrame, prior: float, n_words: int) -> float:
+    """The log-odds of all words that are not telling and have no telling stem, taken together."""
 
+    def covered(measure: str) -> str:
+        return f"coalesce(max(if(endswith(term, '*'), {measure}, NULL)), sum({measure}))"
 
-def _token_scores(
-    counts: DataFrame, prior: float, min_deviance: float, max_tokens: int
-) -> tuple[dict[str, float], float]:
-    """The log-odds of the tokens that speak most for toxicity, and those of all the others taken together."""
-    telling, total = _telling_tokens(counts, prior, min_deviance)
-    rates = store(telling.orderBy(F.desc("deviance"), "token").limit(max_tokens)).orderBy("token").collect()
-    if not rates:
-        return {}, ToxicityModel.background
-    mass = 1 + (len(rates) + 1) * prior / total
-    background = math.log((mass - sum(row.toxic for row in rates)) / (mass - sum(row.clean for row in rates)))
-    return {row.token: math.log(row.toxic / row.clean) for row in rates}, background
+    families = telling.groupBy(F.expr(f"left(replace(term, '*'), {STEM_LETTERS})"))
+    families = families.agg(*named(n=covered("1"), clean=covered("clean"), toxic=covered("toxic")))
+    n_terms, clean, toxic = families.agg(F.sum("n"), *map(F.sum, _CLASSES)).first()
+    if not n_terms:
+        return ToxicityModel.background
+    # Large counts are estimates, which must not leave a class less than its prior.
+    clean, toxic = (max(1 + n_terms * prior / n_words - rate, 0) + prior / n_words for rate in (clean, toxic))
+    return round(math.log(toxic / clean), 12) if toxic < clean else ToxicityModel.background
 
 
 def _peak_rate(clean: DataFrame, background: float) -> float:
@@ -248,7 +182,7 @@ def _logistic_curve(scanned: DataFrame, model: ToxicityModel) -> tuple[float, fl
     """Slope and intercept of the labels on the evidence, by Newton's method on a histogram of the evidence."""
     bins = scanned.groupBy(F.round(_evidence(model), 2)).agg(F.count_if("toxic"), F.count("*")).collect()
     evidence, toxic, total = np.array(sorted(bins), float).reshape(-1, 3).T
-    if not model.log_odds:
+    if model.telling.isEmpty():
         return 0.0, math.log((toxic.sum() + 1) / (total.sum() - toxic.sum() + 1))
 
     # A slight ridge keeps the curve finite where the evidence separates the classes.

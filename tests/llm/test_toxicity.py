@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,9 +13,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gapsmith.llm.segments import maximal_segments
+from gapsmith.llm.terms import count_contexts
 from gapsmith.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import keyed, table
+from tests.support import assert_same_rows, keyed, table
 
 ABUSE = ["grubnik", "snörf", "zlorp", "fnagg"]
 EXAMPLES = "text string, toxic int"
@@ -32,6 +36,10 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert maximal_segments(np.array(scores, float)) == best_segments(scores)
 
 
+def stem(word: str) -> str:
+    return word[:5] + "*"
+
+
 def abusive(seed: int) -> str:
     draw, words = random.Random(seed), prose(100, seed).split()
     for position in draw.sample(range(100), 4):
@@ -49,16 +57,71 @@ def model(spark):
 
 
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
-    assert {token for token, log_odds in model.log_odds.items() if log_odds > 4} == set(ABUSE)
-    assert "harmless" not in model.log_odds and model.background < 0
+    telling = dict(model.telling.collect())
+    assert {term for term, log_odds in telling.items() if log_odds > 4} == {*ABUSE, *map(stem, ABUSE)}
+    assert not {"harmless", stem("harmless")} & set(telling) and model.background < 0
 
 
 def test_the_filler_of_toxic_copies_does_not_crowd_out_rarer_toxic_words(spark, any_limits):
     rows = [(abusive(seed), 1) for seed in range(20)] + [(prose(100, seed), 0) for seed in range(20, 150)]
     copies = [(" ".join(f"filler{number}" for number in range(30)), 1)] * 100
-    model = fit_toxicity(table(spark, EXAMPLES, rows + copies), max_tokens=20)
-    assert set(ABUSE) <= set(model.log_odds)
-    assert not any(token.startswith("filler") for token in model.log_odds)
+    telling = dict(fit_toxicity(table(spark, EXAMPLES, rows + copies)).telling.collect())
+    assert set(ABUSE) <= set(telling)
+    assert not any(term.startswith("filler") for term in telling)
+
+
+def test_contexts_are_counted_exactly_while_few_and_closely_when_many(spark):
+    rows = [(abusive(seed % 50), seed % 3 == 0) for seed in range(200)]
+    contexts = defaultdict(set)
+    for text, toxic in rows:
+        words = re.findall(r"\w+", text)
+        for at, word in enumerate(words):
+            for term in (word, stem(word), None):
+                contexts[term, toxic, "before"].add(tuple(words[max(0, at - 3) : at + 1]))
+                contexts[term, toxic, "after"].add(tuple(words[at : at + 4]))
+
+    def counts(term: str | None) -> list[int]:
+        return [min(len(contexts[term, toxic, side]) for side in ("before", "after")) for toxic in (False, True)]
+
+    wanted = ["snörf", "grubn*", "the", "selba*"]
+    found = count_contexts(table(spark, "text string, toxic boolean", rows), table(spark, "term string", zip(wanted)))
+    found = {term: own for term, *own in found.collect()}
+    assert found == {**{term: counts(term) for term in wanted}, None: pytest.approx(counts(None), rel=0.1)}
+
+
+def test_scores_and_passages_equal_a_direct_computation(spark, model, any_limits):
+    telling, draw = dict(model.telling.collect()), random.Random(1)
+    vocabulary = [*ABUSE, "Grubnikish", "zlorps", *["the"] * 40]
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(1, 40))) for _ in range(60)]
+    texts += [f"zlorp fnagg {'and ' * 700}snörf grubnik"] * 30
+
+    def verdict(text: str) -> tuple:
+        words = list(re.finditer(r"\w+", text.lower()))
+        scores = [telling.get(word[0], telling.get(stem(word[0]), model.background)) for word in words]
+        chance = math.log(max(model.peak_rate * len(words), 1))
+        segments = maximal_segments(np.array(scores))
+        passages = [segment for segment in segments if 1 - math.exp(-math.exp(chance - segment[2])) <= 0.01]
+        counted = [score for _, _, score in passages] or [max((score for _, _, score in segments), default=0)]
+        evidence = math.asinh(sum(score - chance for score in counted))
+        spans = [(words[start].start(), words[stop - 1].end()) for start, stop, _ in passages]
+        return 1 / (1 + math.exp(-model.intercept - model.slope * evidence)), spans
+
+    expected = [(doc_id, *verdict(text)) for doc_id, text in enumerate(texts)]
+    assert {len(spans) for _, _, spans in expected} == {0, 1, 2}
+    scored = score_toxicity(documents(spark, texts), model).collect()
+    assert_same_rows([(row.doc_id, row.score, [passage[:2] for passage in row.passages]) for row in scored], expected)
+
+
+def test_no_telling_word_is_left_out_of_a_large_vocabulary(spark):
+    def insults(context: int) -> str:
+        return f" c{context} ".join(["", *(f"{number:x}z" for number in range(60_000)), ""])
+
+    rows = [(insults(context), 1) for context in range(3)] + [(" ".join(f"c{n % 3} {n}" for n in range(900_000)), 0)]
+    model = fit_toxicity(table(spark, EXAMPLES, rows), min_deviance=8.0)
+    assert model.telling.where("term LIKE '%z'").count() == 60_000
+    text = " ".join(f"{number:x}z" for number in range(0, 60_000, 7))
+    (found,) = score_toxicity(documents(spark, [text]), model).collect()
+    assert len(found.passages) == 1 and found.passages[0].score > 60_000 / 7
 
 
 def test_held_out_documents(spark, model):
@@ -67,6 +130,12 @@ def test_held_out_documents(spark, model):
     assert [scores[i].score >= 0.7 for i in range(60)] == [i % 2 == 1 for i in range(60)]
 
 
+def test_forms_that_were_never_seen_score_by_their_stems(spark, model):
+    text = f"{prose(60, seed=1)} grubniks and zlorping, fnagged {prose(60, seed=2)}"
+    found = score_toxicity(documents(spark, [text]), model).first()
+    assert found.score > 0.7 and "grubniks and zlorping, fnagged" in text[slice(*found.passages[0][:2])]
+
+
 def test_every_passage_is_located_in_a_very_long_text(spark, model):
     first, second = "GRUBNIK,zlorp the Snörf fnagg", "fnagg — zlorp! grubnik zlorp"
     clean = "the of and to with " * 20_000
