@@ -10,6 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+PADDING = np.uint8(0xFF)
+"""A byte that UTF-8 never has. It shuts the update gate, so a state passes it unchanged."""
+
+LANES_PER_UPDATE = 96
+
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _ADAM_DECAYS = (0.9, 0.99)
@@ -30,6 +35,7 @@ def new_network(n_labels: int, units: int, random: np.random.Generator) -> Netwo
     inputs = random.normal(0, 0.3, (2, 3, 256, units))
     # Update gates start nearly shut, so that the state remembers about a word.
     inputs[:, _UPDATE] -= 2
+    inputs[:, _UPDATE, PADDING] = -1e30
     recurrent = random.normal(0, units**-0.5, (2, 3, units, units))
     output = random.normal(0, units**-0.5, (2, n_labels, units))
     return Network(*(part.astype(np.float32) for part in (inputs, recurrent, output, np.zeros((n_labels, 1)))))
@@ -63,25 +69,19 @@ def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray, weights
 
 
 def train(
-    symbols: np.ndarray,
-    is_text: np.ndarray,
-    labels: np.ndarray,
-    units: int,
-    updates: int,
-    seed: int,
-    lanes: int = 96,
-    learning_rate: float = 0.08,
+    symbols: np.ndarray, labels: np.ndarray, units: int, updates: int, seed: int, learning_rate: float = 0.08
 ) -> Network:
     """Fit a network with Adam to one label per window. Every label is drawn equally often."""
     random = np.random.default_rng(seed)
     sizes = np.bincount(labels)
     network = new_network(len(sizes), units, random)
     means, squares = ([np.zeros_like(part) for part in network] for _ in _ADAM_DECAYS)
-    draws = random.choice(len(labels), (updates, lanes), p=1 / (np.count_nonzero(sizes) * sizes[labels]))
+    draws = random.choice(len(labels), (updates, LANES_PER_UPDATE), p=1 / (np.count_nonzero(sizes) * sizes[labels]))
 
     fast, slow = _ADAM_DECAYS
     for done, drawn in enumerate(draws, 1):
-        weights = (is_text[:, drawn] / is_text[:, drawn].sum()).astype(np.float32)
+        is_text = symbols[:, drawn] != PADDING
+        weights = (is_text / is_text.sum()).astype(np.float32)
         changes = gradients(network, symbols[:, drawn], labels[drawn], weights)
         step = learning_rate * (1 - (done - 1) / updates) * (1 - slow**done) ** 0.5 / (1 - fast**done)
         for part, change, mean, square in zip(network, changes, means, squares):

@@ -1,11 +1,13 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network reads a text in consecutive windows and gives every byte a probability of each language.
-A document's probabilities are the mean over all its bytes.
+The network gives every byte a probability of each language, and a document's probabilities are the mean over all
+its bytes. So that even one long text runs in many lanes, it is read in overlapping windows: both directions have
+read into the neighbouring windows before they label their own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,19 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import array_literal
+from gapsmith.functions.columns import array_literal, derive
 from gapsmith.llm import gru
 from gapsmith.llm.batches import list_array, offsets_of, owners_of, run_starts, slices, utf8
 from gapsmith.llm.sampling import balanced_sample, random_draw
 from gapsmith.llm.texts import text_of
+from gapsmith.scaling.workspace import store
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_WINDOW_BYTES = 64
+_TRAINING_BYTES = 64
+"""How far gradients flow back through time."""
+
+_WINDOW_BYTES = 256
+_OVERLAP = 48
 _LANES = 1024
-_EXCERPT_CHARS = 256
-_PADDING = np.uint8(ord(" "))
 
 
 @dataclass(frozen=True)
@@ -38,24 +43,27 @@ class LanguageModel:
 
 
 def fit_languages(
-    examples: DataFrame, max_examples: int = 8000, units: int = 8, updates: int = 300, seed: int = 0
+    examples: DataFrame, max_examples: int = 8000, units: int | None = None, updates: int | None = None, seed: int = 0
 ) -> LanguageModel:
     """Train a network with `units` per direction on the rows `text, lang`.
 
-    It sees at most `max_examples` excerpts of 256 characters, from random places in distinct texts and
-    about equally many per language. More than a handful of languages need more `units` and `updates`.
+    It learns from at most `max_examples` distinct texts, about equally many per language, by windows drawn from
+    anywhere in them. By default `units` and `updates` grow with the square root of the number of languages.
     Rows without a language or without a letter are left out; with none left, the model knows no language.
     """
     labelled = examples.select(F.col("lang").cast("string"), text_of(), random_draw("text", seed))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    start = F.col("draw") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
-    excerpts = labelled.withColumn("text", F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)))
-    sample = balanced_sample(excerpts, "lang", max_examples)
-    if not len(sample):
+    chosen = balanced_sample(store(labelled.drop("text")), "lang", max_examples)
+    if not len(chosen):
         return LanguageModel((), None)
-    languages = sample["lang"].combine_chunks().dictionary_encode()
-    rows, symbols, is_text = (np.concatenate(part, axis=-1) for part in zip(*_windows(sample["text"].combine_chunks())))
-    network = gru.train(symbols, is_text, languages.indices.to_numpy()[rows], units, updates, seed)
+    scale = math.sqrt(max(4, len(chosen["lang"].unique())))
+    units, updates = units or 4 * math.ceil(scale), updates or round(150 * scale)
+
+    windows = _training_windows(labelled, chosen, updates * gru.LANES_PER_UPDATE)
+    languages = windows["lang"].combine_chunks().dictionary_encode()
+    data, offsets = utf8(windows["window"].combine_chunks())
+    symbols = _read(data, offsets, np.arange(len(windows)), np.arange(_TRAINING_BYTES)[:, None])
+    network = gru.train(symbols, languages.indices.to_numpy(), units, updates, seed)
     return LanguageModel(tuple(languages.dictionary.to_pylist()), network)
 
 
@@ -72,8 +80,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sums = np.zeros((len(batch), width))
-            for rows, symbols, is_text in _windows(batch["text"]):
-                np.add.at(sums, rows, (gru.predict(model.network, symbols) * is_text).sum(axis=1).T)
+            for rows, chances, is_text in _labelled_windows(batch["text"], model.network):
+                np.add.at(sums, rows, (chances * is_text).sum(axis=1).T)
             was_read = sums.any(axis=1)
             means = sums[was_read] / sums[was_read].sum(axis=1, keepdims=True)
             pooled = list_array(means.ravel(), offsets_of(width * was_read))
@@ -99,9 +107,8 @@ def language_runs(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            labels = np.concatenate(
-                [gru.predict(model.network, text).argmax(axis=0).T[at.T] for _, text, at in _windows(batch["text"])]
-            )
+            windows = _labelled_windows(batch["text"], model.network)
+            labels = np.concatenate([chances.argmax(axis=0).T[is_text.T] for _, chances, is_text in windows])
             offsets = utf8(batch["text"])[1]
             starts = np.union1d(run_starts(labels), offsets[:-1])
             rows = np.searchsorted(offsets, starts, "right") - 1
@@ -123,14 +130,32 @@ def _readable(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", F.when(can_judge, text_of()).otherwise("").alias("text"))
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All bytes of `texts`, some lanes at a time: the text of each lane, its bytes, and which are not padding."""
+def _training_windows(labelled: DataFrame, chosen: pa.Table, count: int) -> pa.Table:
+    """About `count` rows `lang, window`, equally many per language, from all over the `chosen` texts."""
+    language = chosen["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    n_texts = np.bincount(language)
+    chosen = chosen.append_column("n_windows", pa.array(-(-count // (len(n_texts) * n_texts[language]))))
+    texts = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(chosen)), ["lang", "draw"])
+    start = f"int(pmod(xxhash64(draw, i), greatest(length(text) - {_TRAINING_BYTES} + 1, 1))) + 1"
+    cut = f"posexplode(transform(sequence(1, n_windows), i -> substring(text, {start}, {_TRAINING_BYTES})))"
+    windows = derive(texts, text="binary(text)").distinct().selectExpr("lang", "draw", f"{cut} AS (number, window)")
+    return windows.toArrow().sort_by([(name, "ascending") for name in ("lang", "draw", "number")])
+
+
+def _labelled_windows(texts: pa.Array, network: gru.Network) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All bytes of `texts`, some lanes at a time: the text of each lane, the probabilities, and which count."""
     data, offsets = utf8(texts)
     first_windows = offsets_of(-(-np.diff(offsets) // _WINDOW_BYTES))
     owners = owners_of(first_windows)
-    starts = offsets[owners] + (np.arange(len(owners)) - first_windows[owners]) * _WINDOW_BYTES
+    starts = (np.arange(len(owners)) - first_windows[owners]) * _WINDOW_BYTES
+    steps, own = np.arange(-_OVERLAP, _WINDOW_BYTES + _OVERLAP)[:, None], slice(_OVERLAP, -_OVERLAP)
     for lane in range(0, len(owners), _LANES):
         rows = owners[lane : lane + _LANES]
-        positions = starts[lane : lane + _LANES] + np.arange(_WINDOW_BYTES)[:, None]
-        is_text = positions < offsets[rows + 1]
-        yield rows, np.where(is_text, data.take(positions, mode="clip"), _PADDING), is_text
+        symbols = _read(data, offsets, rows, starts[lane : lane + _LANES] + steps)
+        yield rows, gru.predict(network, symbols)[:, own], symbols[own] != gru.PADDING
+
+
+def _read(data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes at `places` of the text of each lane, with padding beyond its ends."""
+    positions = offsets[rows] + places
+    return np.where((places >= 0) & (positions < offsets[rows + 1]), data.take(positions, mode="clip"), gru.PADDING)

@@ -1,12 +1,14 @@
-"""Language identification: gradients against finite differences, and accuracy on made-up languages."""
+"""Language identification: against finite differences, a plain forward pass, and accuracy on made-up languages."""
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pytest
 
 from gapsmith.llm import gru
-from gapsmith.llm.language import fit_languages, identify_languages, language_runs
+from gapsmith.llm.language import LanguageModel, fit_languages, identify_languages, language_runs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import keyed, table
 
@@ -46,6 +48,59 @@ def test_held_out_texts(spark, model):
     assert all(sum(row.probabilities.values()) == pytest.approx(1) and row.score > 0.5 for row in found.values())
 
 
+def plain_probabilities(network: gru.Network, text: str) -> np.ndarray:
+    """Both directions run once over the whole text, a byte at a time."""
+
+    def softsign(x):
+        return x / (1 + abs(x))
+
+    def logits(side: int, symbols: bytes):
+        state = np.zeros(network.recurrent.shape[-1])
+        for symbol in symbols:
+            signal, echo = network.inputs[side, :, symbol], state @ network.recurrent[side]
+            reset, update = (softsign(signal[:2] + echo[:2]) + 1) / 2
+            state = (1 - update) * state + update * softsign(signal[2] + reset * echo[2])
+            yield network.output[side] @ state
+
+    odds = np.exp(np.add([*logits(0, text.encode())], [*logits(1, text.encode()[::-1])][::-1]) + network.bias.T)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_pooled_probabilities_equal_one_plain_pass_over_the_text(spark, model):
+    short = ["k", "takmos да", *(prose(20, 7, syllables) for syllables in SYLLABLES.values())]
+    long = [prose(500, 8, SYLLABLES["ab"]), " ".join(prose(90, 9, syllables) for syllables in SYLLABLES.values())]
+    found = keyed(identify_languages(documents(spark, short + long), model), "doc_id")
+    for doc_id, text in enumerate(short + long):
+        pooled = [found[doc_id].probabilities[lang] for lang in model.languages]
+        assert pooled == pytest.approx(plain_probabilities(model.network, text), abs=1e-5 if text in short else 0.01)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = model.network._replace(output=0 * model.network.output, bias=0 * model.network.bias)
+    found = identify_languages(documents(spark, ["да"]), LanguageModel(model.languages, undecided)).first()
+    assert (found.lang_pred, found.score) == ("ab", pytest.approx(1 / 3))
+
+
+def test_training_sees_all_of_a_long_text(spark):
+    """A language's only text has four stretches that share no syllable."""
+    stretches = {"a": ["kat mos", "ΚΑΤ ΜΟΣ", "да не", "PIL RUN"], "b": ["zuy qex", "λιπ νυρ", "ЛИ МУ", "ZUY QEX"]}
+    rows = [(" ".join(prose(400, 0, own) for own in stretches[lang]), lang) for lang in stretches]
+    model = fit_languages(table(spark, EXAMPLES, rows), updates=100)
+    texts = [prose(20, 1, own) for lang in stretches for own in stretches[lang]]
+    found = sorted(identify_languages(documents(spark, texts), model).collect())
+    assert "".join(row.lang_pred for row in found) == "aaaabbbb"
+
+
+def test_the_network_grows_to_tell_twenty_languages_apart(spark):
+    syllables = [onset + vowel + coda for onset in "bdfgklmnprstvz" for vowel in "aeiou" for coda in ("", *"nrs")]
+    languages = {f"l{number}": " ".join(Random(number).sample(syllables, 40)) for number in range(20)}
+    rows = [(prose(200, seed, own), lang) for lang, own in languages.items() for seed in range(20)]
+    truth = list(languages) * 10
+    texts = [prose(20, 1000 + doc_id, languages[lang]) for doc_id, lang in enumerate(truth)]
+    found = identify_languages(documents(spark, texts), fit_languages(table(spark, EXAMPLES, rows))).collect()
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found]) >= 0.95
+
+
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     opening, rest = prose(10_000, 0, SYLLABLES["ab"]), prose(20_000, 0, SYLLABLES["ba"])
     docs = documents(spark, [None, f"{opening} {rest}", "kat"])
@@ -54,8 +109,8 @@ def test_a_very_long_text_is_read_to_its_end(spark, model):
 
     runs = sorted(language_runs(docs, model).where("doc_id = 1").collect())
     assert [run.start for run in runs] + [len(opening) + len(rest) + 1] == [0] + [run.end for run in runs]
-    right = sum(run.end - run.start for run in runs if run.lang == ("ab" if run.start < len(opening) else "ba"))
-    assert right > 0.9 * runs[-1].end
+    labels = np.repeat([run.lang for run in runs], [run.end - run.start for run in runs])
+    assert np.mean(labels == np.repeat(["ab", "ba"], [len(opening), len(rest) + 1])) > 0.98
 
 
 def test_odd_rows(spark, model):
