@@ -13,18 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gapsmith.llm.batches import list_array, offsets_of, slices, utf8
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.numbering import number_rows_by
-from gapsmith.scaling.skew import route_by_group_size
+from gapsmith.scaling.skew import AddTotals, route_by_group_size, totals_by_broadcast, totals_by_window
+from gapsmith.scaling.workspace import store
 
 _PARTS = (
     "conv_id bigint, part bigint, n_parts bigint, formatted string, loss_spans array<struct<start:bigint,end:bigint>>"
 )
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-)
+_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _SCATTERED_BYTES = 2**20
 _DIGESTS_PER_BATCH = 4096
 
@@ -70,12 +71,15 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 1024, bytes_per_part: int = 2**28
+) -> DataFrame:
     """Format the rows `conv_id, turn, role, text` as `conv_id, part, n_parts, formatted, loss_spans`.
 
-    A conversation is one row, unless it has more than `turns_per_part` turns: then its text is that of its
-    parts in order, from 0, and different tasks may make them. `loss_spans` holds the texts of the trained
-    roles as code point ranges of `formatted`, end exclusive.
+    A conversation is one row, unless it has more than `turns_per_part` turns, or more than its longest turn
+    fits in `bytes_per_part`. Then its text is that of its parts in order, from 0, each of at least one turn, and
+    different tasks may make them. `loss_spans` holds the texts of the trained roles as code point ranges of
+    `formatted`, end exclusive.
 
     Turns go by `turn`, null last; ties go by role, then text. A repeated row is a further turn. A null role
     or text is empty, and a null `conv_id` is a conversation like any other. Texts of any length are kept
@@ -83,12 +87,14 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
     """
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
 
-    def in_parts(numbered: DataFrame) -> DataFrame:
-        return numbered.selectExpr(
+    def in_parts(numbered: DataFrame, add_totals: AddTotals) -> DataFrame:
+        longest = "max(bigint(octet_length(role)) + octet_length(text))"
+        per_part = f"greatest(1, least({turns_per_part}, {bytes_per_part} DIV greatest(1, longest)))"
+        return add_totals(numbered, ["conv_id"], n_turns="count(*)", longest=longest).selectExpr(
             *("conv_id", "position", "role", "text"),
-            f"(position - 1) DIV {turns_per_part} AS part",
-            f"(n_turns - 1) DIV {turns_per_part} + 1 AS n_parts",
-            f"position = n_turns OR position % {turns_per_part} = 0 AS ends_part",
+            f"(position - 1) DIV {per_part} AS part",
+            f"(n_turns - 1) DIV {per_part} + 1 AS n_parts",
+            f"position = n_turns OR position % {per_part} = 0 AS ends_part",
         )
 
     def assembled(rows: DataFrame) -> DataFrame:
@@ -97,13 +103,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
         )
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        conversation = Window.partitionBy("conv_id")
-        position = F.row_number().over(conversation.orderBy(*order))
-        return assembled(in_parts(rows.withColumns({"position": position, "n_turns": F.count("*").over(conversation)})))
+        position = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        return assembled(in_parts(rows.withColumn("position", position), totals_by_window))
 
     def heavy(rows: DataFrame) -> DataFrame:
-        numbered = number_rows_by(rows, ["conv_id"], order, "position", "n_turns")
-        return assembled(in_parts(numbered).repartition("conv_id", "part"))
+        numbered = number_rows_by(rows, ["conv_id"], order, "position")
+        return assembled(in_parts(numbered, totals_by_broadcast).repartition("conv_id", "part"))
 
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", text_of("role"), text_of("text"))
     return route_by_group_size(rows, ["conv_id"], ordinary, heavy)
@@ -114,8 +119,17 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
     `turns_sha256` covers role, line break, text, line break of each turn. `loss_chars` and `loss_sha256`
     cover the unescaped text under the loss mask. A hash cannot be split, so the parts of a long
-    conversation stream through one task, a part at a time.
+    conversation stream through one task, a part at a time. `parts` is computed once.
     """
+    schema = StructType.fromDDL(f"{_PARTS}, digest struct<{_DIGEST}>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest_if_whole(row: dict) -> dict:
+        return {"conv_id": row["conv_id"], "digest": _digest([row], template)} if row["n_parts"] == 1 else row
+
+    def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "formatted"):
+            yield pa.RecordBatch.from_pylist(list(map(digest_if_whole, batch.to_pylist())), arrow_schema)
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches, "formatted") for row in batch.to_pylist())
@@ -124,9 +138,10 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
             ids, values = zip(*batch)
             yield pa.RecordBatch.from_pylist(list(values)).add_column(0, "conv_id", pa.array(ids, pa.int64()))
 
-    whole = parts.where("n_parts = 1")
-    split = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.mapInArrow(digests, _DIGESTS).unionByName(split.mapInArrow(digests, _DIGESTS))
+    read = store(parts.mapInArrow(first_pass, schema))
+    whole = read.where("digest IS NOT NULL").select("conv_id", "digest.*")
+    split = read.where("digest IS NULL").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(split.mapInArrow(digests, f"conv_id bigint, {_DIGEST}"))
 
 
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,13 @@ def test_every_conversation_reads_back(spark, any_limits):
         assert row.loss_sha256 == sha256(trained.encode()).hexdigest()
 
 
+def test_long_turns_make_shorter_parts(spark, any_limits):
+    turns = [(1, turn, "user", "x" * (96 if turn == 7 else 5)) for turn in range(30)] + [(2, 0, "user", "y" * 500)]
+    parts = sorted(format_chats(table(spark, SCHEMA, turns), bytes_per_part=400).collect())
+    assert [len(CHATML.parse(part.formatted)) for part in parts] == [4] * 7 + [2, 1]
+    assert CHATML.parse("".join(part.formatted for part in parts)) == [turn[2:] for turn in turns]
+
+
 def test_text_and_mask(spark):
     parts = keyed(format_chats(table(spark, SCHEMA, TURNS[:4])), "conv_id")
     assert parts[1].formatted == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHéllo 😀<|im_end|>\n"
