@@ -109,14 +109,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens."""
-    return packing_manifest(read_texts(spark, data_dir, "documents"))
+    """Pack all documents into sequences of 2,048 tokens, and list where each piece lies, with a checksum of its ids."""
+    pieces = cut_pieces(read_texts(spark, data_dir, "documents"), tokenizer_file())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` is packed, with a checksum of its ids. The folder defaults to `$TOKENIZER_DIR`."""
-    pieces = cut_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def tokenizer_file(folder: str | None = None) -> str:
+    """The vocabulary that the jobs pack with. The folder defaults to `$TOKENIZER_DIR`."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def pack_pieces(
     sequence of room between them, or no longer need fewer pools. No pass adds a sequence.
 
     Rows need `doc_id, piece` and a `length` from 1 to `capacity`, and keep all other columns but the two
-    that are added. Pieces of equal length go by `doc_id, piece`. Repeated rows are each packed.
+    that are added. Pieces of equal length go by `doc_id, piece`. Repeated rows are each packed, and no
+    rows give no rows.
     """
     pieces = store(pieces.select("doc_id", "piece", "length", whole_row(pieces.drop("sequence_id", "offset"))))
     n_pools = max(1, -(-pieces.count() // pool_size))
@@ -96,11 +97,16 @@ def pack_pieces(
     return reduce(DataFrame.unionByName, full, packed).select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One training row per sequence of packed pieces: its `ids`, and the `offsets` and `doc_ids` of its pieces."""
-    sequences = packed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list(struct(offset, doc_id, ids)))"))
+def assemble_sequences(packed: DataFrame, **listed: str) -> DataFrame:
+    """One training row per sequence of packed pieces: its `ids`, and the `offsets` and `doc_ids` of its pieces.
+
+    Each keyword names a further array, with that column of the pieces.
+    """
+    listed = {"offsets": "offset", "doc_ids": "doc_id", **listed}
+    part = F.struct(*(F.col(column).alias(name) for name, column in listed.items()), "ids")
+    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     ids = "aggregate(parts.ids, binary(''), (so_far, more) -> concat(so_far, more))"
-    return sequences.select("sequence_id", *named(ids=ids, offsets="parts.offset", doc_ids="parts.doc_id"))
+    return sequences.select("sequence_id", *named(ids=ids), *(f"parts.{name}" for name in listed))
 
 
 def _pack_pools(pooled: DataFrame, pools: range, capacity: int, max_fillings: int) -> DataFrame:

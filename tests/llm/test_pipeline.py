@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gapsmith.llm.jobs import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
+def unpacked(sequences) -> dict[tuple, tuple]:
+    """The ids of each `doc_id, repeat`, put together from its pieces."""
+    pieces = defaultdict(dict)
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4")
+        assert row.offsets[0] == 0 and len(ids) <= 2048
+        for doc_id, repeat, piece, own in zip(row.doc_ids, row.repeats, row.pieces, np.split(ids, row.offsets[1:])):
+            assert pieces[doc_id, repeat].setdefault(piece, own) is own
+    return {key: tuple(np.concatenate([own[piece] for piece in range(len(own))])) for key, own in pieces.items()}
+
+
+def test_the_decisions_of_each_stage_take_effect(spark, tmp_path, any_limits):
     good = [(i, prose(300, seed=i), None, (None, "a", "b")[i % 3], None) for i in range(30)]
     good.append((30, prose(8000, seed=30), "en", "a", 1))
     junk = [(100 + i, text, "en", "a", 0) for i, text in enumerate([*ODD_TEXTS, "spam " * 500])]
@@ -20,7 +35,7 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     docs = with_clashes(table(spark, SCHEMA, [*good, *junk, *exact_copies, near_copy, unnamed]))
     docs.write.parquet(f"{tmp_path}/data/documents.parquet")
 
-    pieces = corpus_pipeline.run(spark, f"{tmp_path}/data", f"{tmp_path}/out").collect()
+    sequences = corpus_pipeline.run(spark, f"{tmp_path}/data", f"{tmp_path}/out").collect()
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     filtered, distinct, unrelated, mixed = (stage.collect() for stage in stages)
@@ -34,7 +49,12 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
         words[row.source] += len(row.text.split())
         assert row.n_chars == len(row.text)
     assert words == {source: round(17_300 * weight / 6) for source, weight in {"a": 1, "b": 2, None: 3}.items()}
-    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
+
+    tokenizer, repeats, expected = Tokenizer.from_file(tokenizer_file()), Counter(), {}
+    for row in sorted(mixed, key=lambda row: -row.n_chars):
+        expected[row.doc_id, repeats[row.doc_id]] = (*tokenizer.encode(row.text, add_special_tokens=False).ids, 0)
+        repeats[row.doc_id] += 1
+    assert max(repeats.values()) == 3 and unpacked(sequences) == expected
 
 
 def test_no_rows(spark, tmp_path):
