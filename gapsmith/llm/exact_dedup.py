@@ -37,6 +37,7 @@ def exact_duplicates(docs: DataFrame, phrases_per_chunk: int = 32, fingerprint_b
 def drop_exact_duplicates(docs: DataFrame, phrases_per_chunk: int = 32, fingerprint_bits: int = 64) -> DataFrame:
     """One row, with all its columns, for each document that `exact_duplicates` keeps.
 
+    Of a document's several rows, which may differ in other columns, that with the smallest hash of them all stays.
     Only the documents that go or have several rows are looked up, so while those are few the other rows never move.
     """
     groups = _groups(docs, phrases_per_chunk, fingerprint_bits)

@@ -45,7 +45,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: each row of `docs`, with all its columns, once per epoch that takes it.
 
-    In at most one row per source, `text` is cut after the word that meets the budget.
+    In at most one row per source, `text` is cut after the word that meets the budget. Rows without a word add
+    nothing to a mix and are left out.
     """
     plan = _plan(docs, weights, share, max_epochs, seed)
     ends = named(epochs="max(epochs)", cut="max(if(wanted > 0, struct(key, wanted), NULL))")

@@ -77,7 +77,7 @@ def assess_quality(
     `stop_words` are in lower case, and must cover the languages that are to be kept.
 
     A null or empty text has counts of 0 and is too short. No text is too long. Every row is judged by its
-    text alone, so null ids and repeated rows stay as they are. Other columns are ignored.
+    text alone, so null ids and repeated rows stay as they are. Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _verdict(rules, stop_words).alias("verdict")).select("doc_id", "verdict.*")
 
