@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from gapsmith.llm.exact_dedup import drop_exact_duplicates
 from gapsmith.llm.jaccard.join import drop_near_duplicates
-from gapsmith.llm.jobs import SOURCE_WEIGHTS, packing_manifest, read_texts
+from gapsmith.llm.jobs import SOURCE_WEIGHTS, read_texts, tokenizer_file
 from gapsmith.llm.mixing import cyclic_weights, mix_sources
 from gapsmith.llm.quality import drop_low_quality
+from gapsmith.llm.sequences import training_sequences
 from gapsmith.scaling.workspace import fresh_folder
 
 
@@ -25,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows that differ in white space at most, keep the longest, then the one with the smallest id."""
+    """Of the rows that differ in white space at most, keep the longest, then the one with the smallest id.
+
+    Of rows that agree in id and text, the one with the smallest hash of all its columns stays.
+    """
     return drop_exact_duplicates(docs)
 
 
@@ -35,7 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id."""
+    """Thin out or repeat each source's documents until it has its share of the words.
+
+    Repeats keep their id, and rows without a word go.
+    """
     mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     if "n_chars" not in docs.columns:
         return mixed
@@ -43,8 +50,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Turn all rows into training sequences of up to 2,048 token ids, in which each repeat has its own number."""
+    return training_sequences(docs, tokenizer_file())
 
 
 STAGES = [
