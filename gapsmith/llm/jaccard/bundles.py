@@ -32,7 +32,7 @@ from gapsmith.llm.batches import (
     split_words,
     window_hashes,
 )
-from gapsmith.llm.jaccard.packets import Route, unpack
+from gapsmith.llm.jaccard.packets import deliver, route_to, unpack
 from gapsmith.llm.texts import text_of
 from gapsmith.scaling.settings import compute_partitions, group_rows
 from gapsmith.scaling.skew import heavy_key_sampling
@@ -60,8 +60,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(compute_partitions(spark), text_bytes // _TEXT_BYTES_PER_BUCKET)
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
-    to_shingles = Route.to(spark, n_buckets, "value")
-    to_owners = Route.to(spark, n_buckets, "bundle", "holders", "weight")
+    to_shingles = route_to(spark, n_buckets, "value")
+    to_owners = route_to(spark, n_buckets, "bundle", "holders", "weight")
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -80,8 +80,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def gather(bucket: pa.Table) -> pa.Table:
         return _gather(*unpack(bucket, "owner", *to_owners.fields), threshold)
 
-    entries = to_shingles.deliver(texts.mapInArrow(post, to_shingles.schema)).applyInArrow(bundle, to_owners.schema)
-    return store(to_owners.deliver(entries).applyInArrow(gather, _SETS))
+    entries = deliver(texts.mapInArrow(post, to_shingles.schema), to_shingles).applyInArrow(bundle, to_owners.schema)
+    return store(deliver(entries, to_owners).applyInArrow(gather, _SETS))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

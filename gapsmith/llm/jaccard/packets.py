@@ -31,11 +31,6 @@ class Route:
     n_buckets: int
     buckets_per_region: int = 1
 
-    @classmethod
-    def to(cls, spark: SparkSession, n_buckets: int, *fields: str) -> Route:
-        is_direct = n_buckets <= min(_MOST_DIRECT_BUCKETS, max_tasks(spark))
-        return cls(fields, n_buckets, 1 if is_direct else math.isqrt(n_buckets) + 1)
-
     @property
     def schema(self) -> str:
         carried = ("owner", *self.fields, *["destination"] * (self.buckets_per_region > 1))
@@ -55,24 +50,16 @@ class Route:
         packed = {name: binary_array(values, offsets) for name, values in {**columns, "owner": steps}.items()}
         return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **packed})
 
-    def deliver(self, packets: DataFrame) -> GroupedData:
-        """The results of `pack`, grouped by their `bucket`."""
-        return group_by_bucket(self._relayed(packets), "bucket", self.n_buckets)
 
-    def _relayed(self, packets: DataFrame) -> DataFrame:
-        if self.buckets_per_region == 1:
-            return packets
-        last_hop = Route(self.fields, self.n_buckets)
+def route_to(spark: SparkSession, n_buckets: int, *fields: str) -> Route:
+    is_direct = n_buckets <= min(_MOST_DIRECT_BUCKETS, max_tasks(spark))
+    return Route(fields, n_buckets, 1 if is_direct else math.isqrt(n_buckets) + 1)
 
-        def relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrived in _gathered(batches):
-                destinations, *values = unpack(arrived, "destination", "owner", *last_hop.fields)
-                yield last_hop.pack(destinations, **dict(zip(("owner", *last_hop.fields), values)))
 
-        n_tasks = min(self.n_buckets, max_tasks(packets.sparkSession))
-        lanes = max(1, n_tasks * self.buckets_per_region // self.n_buckets)
-        placed = derive(packets, task=f"bucket * {lanes} + spark_partition_id() % {lanes}")
-        return placed.repartitionById(n_tasks, "task").mapInArrow(relay, last_hop.schema)
+def deliver(packets: DataFrame, route: Route) -> GroupedData:
+    """The packets that `route` has packed, grouped by their `bucket`."""
+    arriving = _relayed(packets, route) if route.buckets_per_region > 1 else packets
+    return group_by_bucket(arriving, "bucket", route.n_buckets)
 
 
 def unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
@@ -88,6 +75,20 @@ def unpack(packets: pa.Table, *names: str) -> list[np.ndarray]:
     return list(map(column, names))
 
 
+def _relayed(packets: DataFrame, route: Route) -> DataFrame:
+    last_hop, columns = Route(route.fields, route.n_buckets), ("owner", *route.fields)
+
+    def relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrived in _gathered(batches):
+            destinations, *values = unpack(arrived, "destination", *columns)
+            yield last_hop.pack(destinations, **dict(zip(columns, values)))
+
+    n_tasks = min(route.n_buckets, max_tasks(packets.sparkSession))
+    lanes = max(1, n_tasks * route.buckets_per_region // route.n_buckets)
+    placed = derive(packets, task=f"bucket * {lanes} + spark_partition_id() % {lanes}")
+    return placed.repartitionById(n_tasks, "task").mapInArrow(relay, last_hop.schema)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, n_bytes = [], 0
     for batch in batches:

@@ -15,7 +15,7 @@ import pytest
 from gapsmith.llm.jaccard import join, scans
 from gapsmith.llm.jaccard.blocks import size_boundary
 from gapsmith.llm.jaccard.join import drop_near_duplicates, near_duplicates, similar_pairs
-from gapsmith.llm.jaccard.packets import Route, unpack
+from gapsmith.llm.jaccard.packets import deliver, route_to, unpack
 from gapsmith.scaling.components import connected_components
 from gapsmith.scaling.settings import GROUP_ROWS, MAX_TASKS
 from gapsmith.scaling.workspace import store
@@ -164,10 +164,10 @@ def test_packets_for_very_many_buckets_are_relayed_and_stay_large(spark):
         return pa.table({"owner": owners, "value": values, **{name: [n] * len(values) for name, n in figures.items()}})
 
     with session_settings(spark, {MAX_TASKS: "4"}):
-        route = Route.to(spark, 400, "value")
+        route = route_to(spark, 400, "value")
         packets = spark.range(0, 200, numPartitions=10).mapInArrow(sent, route.schema)
         assert packets.count() <= 10 * 40
-        entries = route.deliver(packets).applyInArrow(received, "owner long, value long, bucket long, n_packets long")
+        entries = deliver(packets, route).applyInArrow(received, "owner long, value long, bucket long, n_packets long")
         assert_same_rows(entries, [(-value, value, value * 7 % 800 - 400, 1) for value in range(10_000)])
 
 
