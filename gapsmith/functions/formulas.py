@@ -59,9 +59,12 @@ def evenly_spaced(step: str, low: str, high: str, points: int) -> str:
     return f"if({step} = {points - 1}, {high}, {low} + {step} * (({high} - {low}) / {max(points - 1, 1)}D))"
 
 
+def standard_uniform(*keys: str) -> str:
+    """A draw strictly between 0 and 1 that is fixed by its keys, so a retried task draws the same."""
+    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52}D)"
+
+
 def standard_normal(*keys: str) -> str:
-    """A normal draw fixed by its keys (Box-Muller on two hashes), so a retried task draws the same."""
-    radius, angle = (
-        f"((shiftrightunsigned(xxhash64({stream}, {', '.join(keys)}), 12) + 0.5D) / {2**52}D)" for stream in (1, 2)
-    )
+    """A normal draw fixed by its keys, by Box-Muller on two uniform ones."""
+    radius, angle = (standard_uniform(stream, *keys) for stream in ("1", "2"))
     return f"(sqrt(-2D * ln({radius})) * cos(2D * pi() * {angle}))"

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from gapsmith.functions.columns import ROW_ID, array_literal, derive, named, number_literal, quote, text_literal
 from gapsmith.functions.formulas import squared_deviations, standard_normal, steady_mean
 from gapsmith.operators.imputation.chain import Chain, PatternMoments
-from gapsmith.operators.imputation.patterns import pattern_of
+from gapsmith.operators.imputation.normal import draw_gaps, fit_normal
+from gapsmith.operators.imputation.patterns import MAX_COLUMNS, pattern_of
 from gapsmith.operators.regression.points import MIN_TRAINING_ROWS
 from gapsmith.operators.relational import aggregate_long, incomplete_rows, unfold
 
+_RESAMPLE_TOLERANCE = 0.02
+"""Resampled models differ by about a standard error, so they need not settle to much less."""
+
 
 def draw_completions(
     df: DataFrame, columns: Sequence[str], completions: int = 20, sweeps: int = 30, seed: int = 0
@@ -24,7 +28,14 @@ def draw_completions(
     Each completion is its own chain of linear regressions with residual noise, whose parameters are
     drawn from their posterior at every step. A row's noise is a hash of the seed, the completion and
     the row, so it does not depend on partitioning. With too few complete rows nothing is drawn.
+
+    Such chains settle on a joint normal model. With many columns each completion is drawn from that directly,
+    fitted to its own resample of the rows (Honaker and King 2010), and `sweeps` does not apply. A wide table
+    seldom has complete rows, so there it is enough that every column has a few values.
     """
+    if len(columns) > MAX_COLUMNS:
+        usable = df.where(F.lit(df.selectExpr(_has_enough_rows(columns)).first()[0]))
+        return draw_gaps(usable, fit_normal(usable, columns, completions, seed, _RESAMPLE_TOLERANCE), seed)
     table = PatternMoments.measure(df, columns)
     chains = []
     if table.counts[table.observed.all(axis=1)].sum() >= MIN_TRAINING_ROWS:
@@ -44,6 +55,13 @@ def draw_completions(
     return unfold(derive(rows, **draws), cells, ["completion", ROW_ID]).where("drawn_value IS NOT NULL")
 
 
+def _has_enough_rows(columns: Sequence[str]) -> str:
+    """Aggregate: whether there is enough to fit the models on."""
+    if len(columns) > MAX_COLUMNS:
+        return f"least({', '.join(f'count({quote(name)})' for name in columns)}) >= {MIN_TRAINING_ROWS}"
+    return f"count_if({pattern_of(columns)} = {(1 << len(columns)) - 1}) >= {MIN_TRAINING_ROWS}"
+
+
 def _recipes(spark: SparkSession, chains: Sequence[Chain]) -> DataFrame:
     """One row per pattern and completion: each column's weights for a row's terms and for its normal draws."""
     recipes = [
@@ -81,9 +99,8 @@ def pool_means(df: DataFrame, draws: DataFrame, columns: Sequence[str]) -> DataF
     """Each column's mean over the completions in `draws`, with its variance by Rubin's rules (Rubin 1987).
 
     `within_var` is the usual variance of a mean, `between_var` that between the completions' means,
-    and `total_var` combines them. The estimates are null with too few complete rows.
+    and `total_var` combines them. The estimates are null where there are too few rows to draw from.
     """
-    complete = f"count_if({pattern_of(columns)} = {(1 << len(columns)) - 1})"
     observed = aggregate_long(
         df,
         [
@@ -91,7 +108,7 @@ def pool_means(df: DataFrame, draws: DataFrame, columns: Sequence[str]) -> DataF
                 "field_name": text_literal(name),
                 "n": "count(*)",
                 "n_missing": f"count(*) - count({quote(name)})",
-                "_usable": f"{complete} >= {MIN_TRAINING_ROWS}",
+                "_usable": _has_enough_rows(columns),
                 "_mean": steady_mean(f"double({quote(name)})"),
                 "_squares": squared_deviations(f"double({quote(name)})"),
             }

@@ -9,8 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import array_literal, derive, number_literal, quote_all
+from gapsmith.functions.columns import array_literal, derive, named, number_literal
 from gapsmith.operators.imputation.chain import PatternMoments
+from gapsmith.operators.imputation.normal import fit_normal, with_distance
+from gapsmith.operators.imputation.patterns import MAX_COLUMNS
+from gapsmith.operators.relational import count_missing
+from gapsmith.scaling.workspace import store
 
 _NEGLIGIBLE = 1e-12
 _MAX_STEPS = 100_000
@@ -21,24 +25,17 @@ def diagnose_missingness(df: DataFrame, columns: Sequence[str], alpha: float = 0
 
     A pattern's `contribution` is its `n_rows` times the squared Mahalanobis distance of its means from those of
     the maximum-likelihood normal model. Their sum, the `statistic`, is chi-square with `dof` degrees of freedom
-    if the gaps are random; a `p_value` under 1e-12 is 0. The table is scanned once, for each pattern's moments.
-    There are no rows unless the complete rows vary in every direction.
+    if the gaps are random; a `p_value` under 1e-12 is 0.
+
+    A few columns take one scan, for each pattern's moments, and give no rows unless the complete rows vary in every
+    direction. Many columns take a scan per step of the model, and may have any number of patterns. Such a table
+    seldom has complete rows, so there it is enough that every column varies.
     """
-    table = PatternMoments.measure(df.where(" OR ".join(f"{name} IS NOT NULL" for name in quote_all(columns))), columns)
-    contributions = _contributions(table)
-    rows = [
-        {
-            "missing_fields": ", ".join(name for name, has in zip(columns, observed) if not has) or "-",
-            "n_rows": int(n),
-            "contribution": contribution,
-        }
-        for observed, n, contribution in zip(table.observed, table.counts, contributions)
-    ]
-    listed = array_literal(rows, "struct<missing_fields: string, n_rows: bigint, contribution: double>")
-    statistic, dof = sum(contributions), int(table.observed.sum()) - len(columns)
+    rows = df.where(f"{count_missing(columns)} < {len(columns)}")
+    patterns, statistic, dof = (_from_rows if len(columns) > MAX_COLUMNS else _from_moments)(rows, columns)
     p_value = chi_square_tail(statistic, dof)
     return derive(
-        df.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed)),
+        patterns,
         statistic=number_literal(statistic),
         dof=str(dof),
         p_value=number_literal(p_value if p_value >= _NEGLIGIBLE else 0),
@@ -48,14 +45,51 @@ def diagnose_missingness(df: DataFrame, columns: Sequence[str], alpha: float = 0
 
 def chi_square_tail(statistic: float, dof: int) -> float:
     """The chance of `statistic` or more, as the finite series that whole degrees of freedom allow."""
-    if statistic <= 0:
+    if statistic <= 0 or dof <= 0:
         return 1.0
     half = statistic / 2
-    orders = np.arange(dof % 2, dof, 2) / 2
+    # The terms are Poisson probabilities, which vanish this far from their mean.
+    reach = 10 * math.sqrt(half) + 50
+    orders = np.arange(dof % 2 / 2 + max(0, math.floor(half - reach)), min(dof / 2, half + reach))
     series = sum(math.exp(order * math.log(half) - half - math.lgamma(order + 1)) for order in orders)
     return min(1.0, series + dof % 2 * math.erfc(math.sqrt(half)))
 
 
+def _from_moments(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, float, int]:
+    """The patterns, the statistic and its degrees of freedom, where the patterns are too few to matter in size."""
+    table = PatternMoments.measure(df, columns)
+    contributions = _contributions(table)
+    rows = [
+        {
+            "missing_fields": ", ".join(name for name, has in zip(columns, observed) if not has) or "-",
+            "n_rows": int(n),
+            "contribution": contribution,
+        }
+        for observed, n, contribution in zip(table.observed, table.counts, contributions)
+    ]
+    listed = array_literal(rows, "struct<missing_fields: string, n_rows: bigint, contribution: double>")
+    patterns = df.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed))
+    return patterns, sum(contributions), int(table.observed.sum()) - len(columns)
+
+
+def _from_rows(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, float, int]:
+    """Like `_from_moments`, with the patterns as a table that may grow with the rows."""
+    model = fit_normal(df, columns)
+    rows = df.where(F.lit(bool(model.scales.all()))).select(model.values)
+    means = f"array({', '.join(f'avg(_values[{i}])' for i in range(len(columns)))})"
+    patterns = rows.groupBy(*named(_lacks="transform(_values, value -> isnan(value))"))
+    patterns = with_distance(patterns.agg(*named(n_rows="count(*)", _values=means)), model)
+    missing = F.filter(array_literal(list(columns), "string"), lambda _, place: F.get("_lacks", place))
+    patterns = store(
+        patterns.withColumn("_missing", missing).selectExpr(
+            "if(size(_missing) = 0, '-', array_join(_missing, ', ')) AS missing_fields",
+            *("n_rows", "n_rows * _distance AS contribution", f"{len(columns)} - size(_missing) AS _n_observed"),
+        )
+    )
+    statistic, n_observed = patterns.selectExpr("nvl(sum(contribution), 0)", "nvl(sum(_n_observed), 0)").first()
+    return patterns.drop("_n_observed"), statistic, n_observed - len(columns)
+
+
 def _contributions(table: PatternMoments) -> list[float]:
     complete = table.covariances[table.observed.all(axis=1) & (table.counts > len(table.columns))]
     if not len(complete) or not complete[0].diagonal().all():

@@ -94,7 +94,9 @@ def normal_model(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             expected[np.ix_(rows, lacking)] = mean[lacking] + (values[np.ix_(rows, has)] - mean[has]) @ slopes
             residual = covariance[np.ix_(lacking, lacking)] - covariance[np.ix_(lacking, has)] @ slopes
             uncertainty[np.ix_(lacking, lacking)] += rows.mean() * residual
-        mean, covariance = expected.mean(axis=0), np.cov(expected.T, ddof=0) + uncertainty
+        earlier, mean, covariance = covariance, expected.mean(axis=0), np.cov(expected.T, ddof=0) + uncertainty
+        if ((covariance - earlier) ** 2 < 1e-26 * np.outer(earlier.diagonal(), earlier.diagonal())).all():
+            break
     return mean, covariance
 
 
@@ -154,3 +156,13 @@ def naive_bayes_labels(row_ids: np.ndarray, values: np.ndarray, labels: np.ndarr
             scores.append(np.log(len(members)) - np.nansum(terms, axis=1) / 2)
         predicted[fold == own] = np.array(classes)[np.argmax(scores, axis=0)]
     return predicted
+
+
+def pattern_contributions(values: np.ndarray, names: list[str]) -> list[tuple]:
+    """Each pattern's missing fields, its rows, and its share in the test of whether gaps are random."""
+    (mean, covariance), observed, found = normal_model(values), ~np.isnan(values), []
+    for has in np.unique(observed[observed.any(axis=1)], axis=0):
+        own = values[(observed == has).all(axis=1)][:, has]
+        gap, fields = own.mean(axis=0) - mean[has], ", ".join(np.array(names)[~has]) or "-"
+        found.append((fields, len(own), float(len(own) * gap @ np.linalg.solve(covariance[np.ix_(has, has)], gap))))
+    return found

@@ -80,12 +80,6 @@ def test_wide_tables_without_gaps_or_without_values(spark):
     assert impute_iterative(from_array(spark, whole * np.nan, names), names).first()[1:] == (*[None] * 30, 0, 0)
 
 
-def test_too_many_columns_are_refused_for_random_draws(spark):
-    names = [f"c{i}" for i in range(11)]
-    with pytest.raises(ValueError, match="between 1 and 10"):
-        draw_completions(from_array(spark, np.ones((1, 11)), names), names)
-
-
 def pooled(df, **options) -> dict:
     return keyed(pool_means(df, draw_completions(df, COLUMNS, **options), COLUMNS), "column_name")
 
