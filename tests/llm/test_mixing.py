@@ -52,6 +52,18 @@ def test_every_source_meets_its_target_however_it_is_partitioned(spark, docs, we
     assert_same_rows(again, plan)
 
 
+def test_each_document_gives_what_walking_its_source_in_key_order_takes(docs, weights, any_limits):
+    rows, expected = docs.selectExpr("xxhash64(0, doc_id, nvl(text, '')) AS key", "doc_id", "text", "source"), []
+    rows = sorted(rows.collect(), key=lambda row: row.key)
+    for source, budget in TARGETS.items():
+        own = [[row.doc_id, len((row.text or "").split()), 0] for row in rows if row.source == source]
+        for document in own * 3:
+            words = min(document[1], budget)
+            document[2], budget = document[2] + words, budget - words
+        expected += own
+    assert_same_rows(plan_mix(docs, weights).select("doc_id", "size", "taken"), expected)
+
+
 def test_the_mix_holds_the_planned_words(docs, weights):
     mixed = mix_sources(docs, weights)
     assert mixed.columns == docs.columns
