@@ -27,7 +27,8 @@ from gapsmith.scaling.workspace import store
 STEM_LETTERS = 5
 
 _CONTEXTS = {"before": range(-3, 1), "after": range(4)}
-_SKETCH_SIZE = 1000
+_STRATA = 64
+_HASHES_PER_STRATUM = 16
 _MOST_SIEVE_WORDS = 2**21
 """Bounds the broadcast to 16 MiB. A fuller sieve lets more terms through, and the join after it drops them."""
 
@@ -85,9 +86,9 @@ def count_occurrences(labelled: DataFrame) -> DataFrame:
 def count_contexts(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
     """Like `count_occurrences` for each `term` of `wanted`, but equal runs of four words count once.
 
-    The side that varies less counts, so a word of a template does not gain from the blank beside it. Tasks send
-    the smallest hashes of a term's contexts (Bar-Yossef et al., 2002), which give counts below 1,000 exactly and
-    larger ones within a few percent.
+    The side that varies less counts, so a word of a template does not gain from the blank beside it. A term's
+    contexts fall into strata by hash, so that no task gets them all, and tasks send only the smallest hashes of each
+    (Bar-Yossef et al., 2002). That gives counts up to a few hundred exactly, and larger ones within a few percent.
     """
     sieve = _sieve(wanted)
 
@@ -99,17 +100,22 @@ def count_contexts(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
             at = np.append(at, np.arange(len(tokens.words)))
             groups = 2 * term + batch["toxic"].to_numpy(False)[owners_of(tokens.offsets)[at]]
             for side, window in _CONTEXTS.items():
-                group, context = _smallest(groups, window_hashes(tokens.words, tokens.offsets, window)[at])
+                contexts = window_hashes(tokens.words, tokens.offsets, window)[at]
+                sent = _smallest(groups * _STRATA + contexts % _STRATA, contexts)
+                group, context = groups[sent], contexts[sent]
                 keys = {"term": _and_null(tokens.terms).take(group // 2), "label": group % 2 == 1}
                 yield pa.record_batch({**keys, "side": pa.repeat(side, len(group)), "context": context})
 
     keys = ["term", "label", "side"]
     hashes = labelled.mapInArrow(sketch, "term string, label boolean, side string, context bigint").distinct()
-    estimate = f"bigint({_SKETCH_SIZE - 1} / (max(context) / pow(2, 64) + 0.5))"
+    hashes = hashes.withColumn("stratum", F.pmod("context", F.lit(_STRATA)))
+    estimate = f"bigint(round({_HASHES_PER_STRATUM - 1} / (max(context) / pow(2, 64) + 0.5)))"
     return (
-        first_per_group(hashes, keys, "context", _SKETCH_SIZE, "rank")
+        first_per_group(hashes, [*keys, "stratum"], "context", _HASHES_PER_STRATUM, "rank")
+        .groupBy(*keys, "stratum")
+        .agg(*named(n=f"if(count(*) < {_HASHES_PER_STRATUM}, count(*), {estimate})"))
         .groupBy(*keys)
-        .agg(*named(n=f"if(count(*) < {_SKETCH_SIZE}, count(*), {estimate})"))
+        .agg(*named(n="sum(n)"))
         .groupBy("term")
         .agg(*named(clean="nvl(min(if(label, NULL, n)), 0)", toxic="nvl(min(if(label, n, NULL)), 0)"))
         .join(wanted.selectExpr("term", "true AS is_wanted"), "term", "left")
@@ -148,12 +154,11 @@ def _and_null(terms: pa.Array) -> pa.Array:
     return pa.concat_arrays([terms, pa.nulls(1, terms.type)])
 
 
-def _smallest(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest distinct values of each group, as many as a sketch holds."""
+def _smallest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The positions of the smallest distinct values of each group, as many as a stratum keeps."""
     order = np.lexsort((values, groups))
     order = order[run_starts(groups[order], values[order])]
-    order = order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < _SKETCH_SIZE]
-    return groups[order], values[order]
+    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < _HASHES_PER_STRATUM]
 
 
 def _sieve(table: DataFrame) -> Broadcast[np.ndarray]:
