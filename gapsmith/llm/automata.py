@@ -23,10 +23,12 @@ class Automaton:
 
     def log_likelihood(self, text: str) -> float:
         """Each state is smoothed by the frequencies of all states. A move that was never seen stays in place."""
-        state, likelihood = 0, 0.0
+        state, likelihood, steps = 0, 0.0, self._steps_taken
         for symbol in (*text, _END):
-            likelihood += self._log_chance(state, symbol)
-            state = self.moves[state].get(symbol, state)
+            if (step := steps[state].get(symbol)) is None:
+                step = steps[state][symbol] = self._log_chance(state, symbol), self.moves[state].get(symbol, state)
+            log_chance, state = step
+            likelihood += log_chance
         return likelihood
 
     def best_log_likelihoods(self, alphabet: str) -> Iterator[float]:
@@ -42,6 +44,11 @@ class Automaton:
             best = {state: likelihood for likelihood, state in sorted(ways)}
             yield max(likelihood + self._log_chance(state, _END) for state, likelihood in best.items())
 
+    @cached_property
+    def _steps_taken(self) -> list[dict[str, tuple[float, int]]]:
+        """Per state, the log chance and the next state of each symbol that has been asked for."""
+        return [{} for _ in self.moves]
+
     @cached_property
     def _totals(self) -> tuple[list[int], int]:
         return [counts.total() for counts in self.counts], self.overall.total()

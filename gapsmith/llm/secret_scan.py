@@ -100,10 +100,16 @@ class SecretFormat:
     shortest: int
     longest: int
 
-    def score(self, candidate: str, ordinary: OrdinaryText) -> float:
-        """The log of how much likelier `candidate` is in this format than by chance or as `ordinary` text."""
-        otherwise = max(_by_chance(len(candidate), len(_alphabet(candidate))), ordinary.log_likelihood(candidate))
-        return self.automaton.log_likelihood(candidate) - self._length_cost(len(candidate)) - otherwise
+    def score(self, candidate: str, ordinary: OrdinaryText, floor: float = -math.inf) -> float:
+        """The log of how much likelier `candidate` is in this format than by chance or as `ordinary` text.
+
+        A score that is below `floor` even against the widest alphabet is not worked out any further.
+        """
+        in_format = self.automaton.log_likelihood(candidate) - self._length_cost(len(candidate))
+        if (at_most := in_format - _by_chance(len(candidate), len(_KEY_CHARACTERS))) < floor:
+            return at_most
+        by_chance = _by_chance(len(candidate), len(_alphabet(candidate)))
+        return in_format - max(by_chance, ordinary.log_likelihood(candidate))
 
     def hopeful_lengths(self, min_score: float) -> range:
         """The lengths outside which not even the likeliest candidate would reach `min_score`."""
@@ -178,12 +184,12 @@ def scan_secrets(
     hopeful = [(known, lengths) for known in formats if (lengths := known.hopeful_lengths(min_score))]
     ordinary = OrdinaryText.fit(docs) if hopeful else None
 
+    def scorer(known: SecretFormat, lengths: range) -> _Scorer:
+        score = lru_cache(_REMEMBERED_SCORES)(partial(known.score, ordinary=ordinary, floor=min_score))
+        return _Scorer(score, lengths, frozenset(known.automaton.overall))
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembering = lru_cache(_REMEMBERED_SCORES)
-        scorers = [
-            _Scorer(remembering(partial(known.score, ordinary=ordinary)), lengths, frozenset(known.automaton.overall))
-            for known, lengths in hopeful
-        ]
+        scorers = [scorer(known, lengths) for known, lengths in hopeful]
         for batch in slices(batches):
             found = [[] for _ in range(len(batch))]
             for rule in rules:
@@ -217,8 +223,9 @@ def _inferred_secrets(
 
     fitting = []
     for run in runs:
+        cuts = [separator.start() for separator in _SEPARATOR.finditer(run.string, *run.span(1))]
         for scorer in scorers:
-            for start, end in _stretches(run, scorer):
+            for start, end in _stretches(run, cuts, scorer):
                 is_open = covered.count(1, start, end) < end - start
                 if is_open and (score := scorer.score(run.string[start:end])) >= min_score:
                     fitting.append((start, end, score))
@@ -231,12 +238,13 @@ def _inferred_secrets(
     return secrets
 
 
-def _stretches(run: re.Match, scorer: _Scorer) -> Iterator[tuple[int, int]]:
-    """The spans of hopeful length: the whole run, and its parts, which may cross separators the format has."""
+def _stretches(run: re.Match, cuts: Sequence[int], scorer: _Scorer) -> Iterator[tuple[int, int]]:
+    """The spans of hopeful length: the whole run, and its parts, which may cross `cuts` that the format has."""
     lengths = scorer.lengths
     if len(run[1]) in lengths:
         yield run.span(1)
-    cuts = [separator.start() for separator in _SEPARATOR.finditer(run.string, *run.span(1))]
+    if not cuts:
+        return
     ends = [*cuts, run.end(1)]
     for first, start in enumerate([run.start(1), *(cut + 1 for cut in cuts)]):
         for end in ends[first : bisect_left(ends, start + lengths.stop)]:
