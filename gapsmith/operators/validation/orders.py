@@ -63,6 +63,18 @@ def meet(first: Block, second: Block, n_rows: int, shuffles: int, seed: Sequence
     return Meeting(met[-1], first_starts, (met[:-1] - met[1:])[passed_over].sum(axis=0))
 
 
+def deal(repeats: np.ndarray, block: Block, shuffles: int, seed: Sequence[int]) -> np.ndarray:
+    """Per shuffle, how many items of each kind `block` gets when `repeats` of each are dealt to all blocks at random.
+
+    Each halving splits the items by one draw, whose seed all blocks below it share.
+    """
+    held = np.repeat(repeats[:, None], shuffles, axis=1)
+    for halving, rows, is_upper in block.halvings():
+        lower = _draw(np.random.default_rng([*seed, halving]), held, np.full(shuffles, rows))
+        held = held - lower if is_upper else lower
+    return held.T
+
+
 def keyed_order(places: np.ndarray, size: int, keys: np.ndarray) -> np.ndarray:
     """Which of `size` rows stand at `places` in a random order. Each row of `places` has its own row of `keys`.
 
@@ -98,7 +110,9 @@ def _mix(values: np.ndarray) -> np.ndarray:
 def _draw(random: np.random.Generator, kinds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Hypergeometric draws of any size, one per column. Every correction treats all items alike, so they are fair."""
     taken = np.zeros_like(kinds)
-    while (missing := wanted - taken.sum(axis=0)).any():
-        pool = np.where(missing > 0, kinds - taken, taken)
-        taken += np.sign(missing) * random.binomial(pool, np.abs(missing) / np.maximum(pool.sum(axis=0), 1))
+    while len(uneven := np.flatnonzero(wanted != taken.sum(axis=0))):
+        so_far = taken[:, uneven]
+        missing = wanted[uneven] - so_far.sum(axis=0)
+        pool = np.where(missing > 0, kinds[:, uneven] - so_far, so_far)
+        taken[:, uneven] += np.sign(missing) * random.binomial(pool, np.abs(missing) / pool.sum(axis=0))
     return taken

@@ -6,7 +6,8 @@ rows, but no row moves for it: a task gets its rows once, and goes through the s
 
 A group that fits a task is copied to a few, which take turns at the shuffles. A larger one is cut into blocks
 of targets and blocks of distinct predictor values, and a task works out which rows of two such blocks
-each shuffle brings together. A predictor like age is one small block, however many rows there are.
+each shuffle brings together. A predictor like age is one small block, however many rows there are, and
+all that a block of targets needs to know is how often it meets each age.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from gapsmith.scaling.workspace import materialize
 
 _MOST_TURNS = 8
 _ROWS_PER_TURN = 4096
+_N_TURNS = f"least({_MOST_TURNS}, ceil(n / {_ROWS_PER_TURN}))"
+"""The tasks that share a group of `n` rows even where memory asks for fewer."""
 
 
 def shuffled_gains(
@@ -90,13 +93,13 @@ def _points(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFram
 
 def _gains_of_whole_groups(points: DataFrame, keys: Sequence[str], shuffles: int, stream: str) -> DataFrame:
     """Per group, the array `_gains`: that of the data, then those of the shuffles."""
-    partitions, n_turns = compute_partitions(points.sparkSession), f"least({_MOST_TURNS}, ceil(n / {_ROWS_PER_TURN}))"
+    partitions = compute_partitions(points.sparkSession)
     groups = points.groupBy(*quote_all(keys), "n", *named(_sxx="sxx", _syy="syy")).agg(
         *named(_points="flatten(sort_array(collect_list(array(_x, _y, _weight, _pull))))")
     )
     turns = derive(
-        derive(groups, _turn=f"explode(sequence(0, {n_turns} - 1))"),
-        _shuffles=f"({shuffles} + _turn) DIV {n_turns}",
+        derive(groups, _turn=f"explode(sequence(0, {_N_TURNS} - 1))"),
+        _shuffles=f"({shuffles} + _turn) DIV {_N_TURNS}",
         _stream=f"shiftrightunsigned(xxhash64({stream}, _turn), 1)",
         _task=f"int(pmod(shiftright({stream}, 1) + _turn, {partitions}))",
     )
@@ -117,7 +120,7 @@ def _gains_of_large_groups(
         _real_sums="array(sum(_x * _y), sum(_weight * _x * _y), sum(_pull * _y), sum(_weight * _yy))",
         _weighted_xx="sum(_rows * _weight * _x * _x)",
         _x_blocks=f"ceil(count(*) / {block_rows})",
-        _y_blocks=f"ceil(n / {block_rows})",
+        _y_blocks=f"greatest(ceil(n / {block_rows}), {_N_TURNS})",
     )
     fits = materialize(values.groupBy(*group, "n", *named(_size="n", _sxx="sxx", _syy="syy")).agg(*totals))
     layout = fits.select(*group, "_x_blocks", "_y_blocks")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, keyed_order, meet
+from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, deal, keyed_order, meet
 from gapsmith.scaling.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 _ROWS_PER_BATCH = 128
 _PAIRS_AT_ONCE = 2**15
 _GUIDE_BITS = 18
+_COUNTS_AT_ONCE = 2**18
+_PAIRS_PER_DRAW = 5
+"""Splitting one predictor value at one halving costs about as much as finding this many pairs in a keyed order."""
 _MEETING, _PREDICTOR_ORDER, _TARGET_ORDER = range(3)
 
 
@@ -61,9 +64,35 @@ def sums_of_blocks(
 
     `predictors` is a flat array of (x, weight, pull, number of rows), and `size` is that of the whole group.
     """
-    x, weight, pull, repeats = predictors.reshape(-1, 4).T.copy()
+    values, x_block, y_block = predictors.reshape(-1, 4), Block(**x_place), Block(**y_place)
+    # The choice rests only on what all blocks of a group have in common, so they all make the same one.
+    n_halvings = len(y_block.lower_halves)
+    if values[:, 3].sum() == size and _PAIRS_PER_DRAW * len(values) * n_halvings <= size >> n_halvings:
+        return _sums_by_dealing(values, targets, y_block, shuffles, stream).ravel()
+    return _sums_by_keyed_orders(values, x_block, targets, y_block, size, shuffles, stream).ravel()
+
+
+def _sums_by_dealing(values: np.ndarray, targets: np.ndarray, block: Block, shuffles: int, stream: int) -> np.ndarray:
+    """For a predictor of few values: the block is dealt its share of each, and cuts its shuffled targets to match."""
+    x, weight, pull, repeats = values.T.copy()
+    factors, y, sums = np.column_stack([x, weight * x, pull]), targets.copy(), np.zeros((shuffles, 4))
+    random, at_once = np.random.default_rng([stream, _TARGET_ORDER, block.number]), max(1, _COUNTS_AT_ONCE // len(x))
+    for first in range(0, shuffles, at_once):
+        hands = deal(repeats.astype(np.int64), block, min(at_once, shuffles - first), [stream, _MEETING, first])
+        for shuffle, counts in enumerate(hands, first):
+            random.shuffle(y)
+            held = np.flatnonzero(counts)
+            starts = (counts.cumsum() - counts)[held]
+            sums[shuffle] = *np.add.reduceat(y, starts) @ factors[held], np.add.reduceat(y * y, starts) @ weight[held]
+    return sums
+
+
+def _sums_by_keyed_orders(
+    values: np.ndarray, x_block: Block, targets: np.ndarray, y_block: Block, size: int, shuffles: int, stream: int
+) -> np.ndarray:
+    """For any predictor: the rows that the two blocks have in common are looked up in a keyed order of each."""
+    x, weight, pull, repeats = values.T.copy()
     n_predictors, value_of = int(repeats.sum()), _run_finder(repeats.astype(np.int64))
-    x_block, y_block = Block(**x_place), Block(**y_place)
     counts, x_starts, y_starts = meet(x_block, y_block, size, shuffles, [stream, _MEETING])
     x_keys, y_keys = (
         np.random.default_rng([stream, side, block.number]).integers(2**64, size=(shuffles, KEYS_PER_ORDER), dtype="u8")
@@ -82,7 +111,7 @@ def sums_of_blocks(
             own_x, weighted_y = x[value], weight[value] * y
             products = (own_x, y), (own_x, weighted_y), (pull[value], y), (weighted_y, y)
             sums[some] += np.column_stack([np.einsum("ij,ij->i", *factors) for factors in products])
-    return sums.ravel()
+    return sums
 
 
 def gains_from_sums(sums: np.ndarray, size: int, sxx: float, syy: float, weighted_xx: float) -> np.ndarray:

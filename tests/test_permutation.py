@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from gapsmith.operators.validation import permutation
-from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, keyed_order, meet
+from gapsmith.operators.validation import shuffles as task_steps
+from gapsmith.operators.validation.orders import KEYS_PER_ORDER, Block, deal, keyed_order, meet
 from gapsmith.operators.validation.permutation import judge_gains, permutation_test, shuffled_gains
 from tests import brute_force
 from tests.support import from_array, keyed, numbered
@@ -108,6 +109,19 @@ def test_a_heavy_tailed_target_meets_every_row(spark, rows, block_rows, seed):
     assert np.mean(gains.null_gains) == pytest.approx(null.mean(), abs=4 * null.std() / np.sqrt(1500))
 
 
+@pytest.mark.parametrize("n_values", [2, 12])
+def test_dealing_few_values_gives_the_distribution_of_whole_shuffles(spark, n_values):
+    rng = np.random.default_rng(n_values)
+    x = np.sort(rng.geometric(0.4, 3000).clip(max=n_values)).astype(float)
+    y = 0.02 * x + rng.lognormal(0, 1, 3000)
+    null = np.concatenate([plain_gains(x, rng.permuted(np.tile(y, (2000, 1)), axis=1)) for _ in range(10)])
+
+    gains = shuffled_gains(from_array(spark, np.column_stack([x, y]), ["x", "y"]), PAIR, block_rows=600).first()
+    assert gains.real_gain == pytest.approx(plain_gains(x, y[None])[0]) and len(set(gains.null_gains)) == 2000
+    ranks = np.searchsorted(np.sort(null), np.sort(gains.null_gains)) / len(null)
+    assert np.abs(ranks - np.linspace(0, 1, 2000)).max() < 0.05
+
+
 def test_blocks_of_two_rows_reach_all_permutations_equally_often(spark):
     x, y = map(np.array, ([21.0, 25, 32, 38, 44], [40.1, 38.2, 52.9, 47.3, 66.0]))
     gains = shuffled_gains(from_array(spark, np.column_stack([x, y]), ["x", "y"]), PAIR, shuffles=6000, block_rows=2)
@@ -172,3 +186,30 @@ def test_tasks_agree_on_one_pairing_without_talking(scale):
     variance = mean * np.outer(1 - first / n, n - second) / (n - 1)
     assert (np.abs(counts.mean(axis=2) - mean) <= 4 * np.sqrt(variance / 4000)).all()
     assert counts.var(axis=2) == pytest.approx(variance, rel=0.1)
+
+
+@pytest.mark.parametrize("scale", [1, 10**11])
+def test_tasks_agree_on_one_deal_without_talking(scale):
+    sizes, repeats, n = np.array([7, 0, 30, 1, 22]) * scale, np.array([25, 1, 14, 20]) * scale, 60.0 * scale
+    hands = np.array([deal(repeats, block, 4000, [1]) for block in blocks_of(list(sizes))])
+    assert (hands >= 0).all() and (hands.sum(axis=0) == repeats).all() and (hands.sum(axis=2).T == sizes).all()
+
+    mean = np.outer(sizes / n, repeats)
+    variance = mean * np.outer(1 - sizes / n, n - repeats) / (n - 1)
+    assert (np.abs(hands.mean(axis=1) - mean) <= 4 * np.sqrt(variance / 4000)).all()
+    assert hands.var(axis=1) == pytest.approx(variance, rel=0.1, abs=0.02)
+
+
+def test_a_deal_uses_every_target_and_every_predictor_once(monkeypatch):
+    monkeypatch.setattr(task_steps, "_sums_by_keyed_orders", None)
+    monkeypatch.setattr(task_steps, "_COUNTS_AT_ONCE", 21)
+    sizes, predictors = [300, 450, 250], np.array([[-2.0, 1, 1, 600], [3, 1, 1, 399], [50, 1, 1, 1]])
+
+    def totals(targets: np.ndarray) -> np.ndarray:
+        blocks, whole = zip(np.split(targets, np.cumsum(sizes)), blocks_of(sizes)), blocks_of([1000])[0]._asdict()
+        sums = (task_steps.sums_of_blocks(predictors, whole, own, at._asdict(), 1000, 30, 0) for own, at in blocks)
+        return sum(sums).reshape(30, 4)
+
+    assert (totals(np.ones(1000)) == [47, 47, 1000, 1000]).all()
+    sums = totals(targets := np.arange(1000.0) ** 1.5)
+    assert len(set(sums[:, 0])) == 30 and np.allclose(sums[:, 2:], [targets.sum(), targets @ targets], rtol=1e-12)
