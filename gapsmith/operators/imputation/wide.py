@@ -5,7 +5,8 @@ known without seeing the rows again. The columns are therefore visited in sweeps
 up the products for each pattern of gaps within a sweep, and all of the sweep's fits follow from those.
 
 The first sweep of a round scans every row. A later one takes only the rows that it will change, because the
-products of the others are what is left of the total. No fill is stored; a scan replays the steps so far.
+products of the others are what is left of the total. A scan replays the latest steps, and the fills are stored
+only once in several rounds, so that a late round costs no more than an early one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ ship_with_tasks(__name__)
 _SWEEP_BYTES = 32 * 2**20
 """The most that the matrices of all patterns of a sweep may take. It decides how many columns a sweep has."""
 
+_ROUNDS_REPLAYED = 6
+
 _TOTALS = "pattern bigint, products binary, change double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -85,11 +88,14 @@ def settle_by_sweeps(
 
     first, *later = batched(order, max(1, (_SWEEP_BYTES // (8 * (len(columns) + 1) ** 2)).bit_length() - 1))
     rows = materialize(df.select(_deviations(columns, means))).coalesce(compute_partitions(df.sparkSession))
+    stored: list[_Step] = []
     steps: list[_Step] = []
     for n_rounds in range(max_rounds):
         products, change = _measure(rows, first, steps, len(order))
         if n_rounds and change < tolerance * magnitudes.max():
-            return WideChain(columns, means, steps), n_rounds
+            return WideChain(columns, means, stored + steps), n_rounds
+        if len(steps) >= _ROUNDS_REPLAYED * len(order):
+            rows, stored, steps = materialize(_with_fills(rows, steps)), stored + steps, []
         taken, total = _sweep(products, first, order, fit)
         steps = steps + taken
         for sweep in later:
@@ -97,7 +103,7 @@ def settle_by_sweeps(
             products, _ = _measure(changing, sweep, steps, 0)
             taken, total = _sweep({0: total - sum(products.values()), **products}, sweep, order, fit)
             steps = steps + taken
-    return WideChain(columns, means, steps), max_rounds
+    return WideChain(columns, means, stored + steps), max_rounds
 
 
 def _sweep(
@@ -145,6 +151,19 @@ def _measure(
     return _add_up(totals.toArrow().to_batches())
 
 
+def _with_fills(rows: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+    """`rows` with the array `_fills`: what each of a row's gaps holds after `steps`."""
+
+    def replay(batches: Batches) -> Batches:
+        for batch in batches:
+            values, gaps = _start(batch)
+            offsets = np.append(0, gaps.sum(axis=1).cumsum())
+            fills = pa.ListArray.from_arrays(offsets, _take_steps(values, gaps, steps)[:, :-1][gaps])
+            yield batch.select(["_values"]).append_column("_fills", fills)
+
+    return rows.mapInArrow(replay, rows.select("_values", *named(_fills="array(double(NULL))")).schema)
+
+
 def _pack(products: dict[int, np.ndarray], change: float) -> Batches:
     if products:
         matrices = [matrix.tobytes() for matrix in products.values()]
@@ -168,10 +187,11 @@ def _deviations(columns: Sequence[str], means: Sequence[float | None]) -> Column
 
 
 def _start(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with each gap at its column's mean and a constant 1 at the end; and where the gaps are."""
+    """The rows with their `_fills`, or else each gap at its column's mean, and then a 1; and where the gaps are."""
     values = batch["_values"].flatten().to_numpy().reshape(len(batch), -1)
-    gaps = np.isnan(values)
-    return np.column_stack([np.where(gaps, 0.0, values), np.ones(len(batch))]), gaps
+    gaps, values = np.isnan(values), np.column_stack([values, np.ones(len(batch))])
+    values[:, :-1][gaps] = batch["_fills"].flatten().to_numpy() if "_fills" in batch.column_names else 0.0
+    return values, gaps
 
 
 def _take_steps(values: np.ndarray, gaps: np.ndarray, steps: Sequence[_Step]) -> np.ndarray:

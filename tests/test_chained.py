@@ -74,6 +74,22 @@ def test_a_round_of_a_wide_table_takes_one_full_scan(spark, monkeypatch, n_rows,
     assert (scanned.count(n_rows), len(scanned)) == (passes + 1, sweeps * passes + 1)
 
 
+def test_late_rounds_of_a_wide_table_replay_only_recent_steps(spark, monkeypatch):
+    values, names = np.hstack([related_values(300, 0.3, seed) for seed in range(4)]), [f"c{i}" for i in range(12)]
+    values[:40] = np.where(np.isnan(values[:40]), np.nanmean(values, axis=0), values[:40])
+    replayed, measure = [], wide._measure
+
+    def counting(rows, sweep, steps, n_recent):
+        replayed.append(len(steps))
+        return measure(rows, sweep, steps, n_recent)
+
+    monkeypatch.setattr(wide, "_measure", counting)
+    completed, passes = brute_force.chained_equations(values, 1e-6)
+    expected = [(i, *completed[i].tolist(), int(np.isnan(values[i]).sum()), passes) for i in range(300)]
+    assert_same_rows(impute_iterative(from_array(spark, values, names), names, tolerance=1e-6), expected, rel=1e-6)
+    assert passes > 2 * wide._ROUNDS_REPLAYED and max(replayed) == wide._ROUNDS_REPLAYED * len(names)
+
+
 def test_wide_tables_without_gaps_or_without_values(spark):
     names, whole = [f"c{i}" for i in range(30)], np.arange(60.0).reshape(2, 30)
     assert_same_rows(impute_iterative(from_array(spark, whole, names), names), [(i, *whole[i], 0, 1) for i in (0, 1)])
