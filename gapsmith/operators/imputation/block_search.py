@@ -32,8 +32,11 @@ _FOUND = f"{ROW_ID} bigint, _field bigint, distance double, donor_id bigint, val
 _NOTHING_FOUND = (np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int))
 
 
-def donor_means(df: DataFrame, columns: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per gap (`row_id`, position `_field`) that has donors: the `_n_donors` of its nearest `k`, and `_donor_mean`."""
+def donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k: int, by: Sequence[str]) -> DataFrame:
+    """Per gap (`row_id`, position `_field`) that has donors: the `_n_donors` of its nearest `k`, and `_donor_mean`.
+
+    `wanted` has a condition for each column, which says whether a row has a gap there that is to be filled.
+    """
     spark, width = df.sparkSession, len(columns)
     partitions, block_rows = compute_partitions(spark), min(group_rows(spark), _CELLS_PER_BLOCK // width)
     rows = df.select(
@@ -42,11 +45,13 @@ def donor_means(df: DataFrame, columns: Sequence[str], k: int, by: Sequence[str]
             _group=f"struct({', '.join(quote_all(by))})" if by else "0",
             _values=f"""array({", ".join(f"nvl(double({name}), double('NaN'))" for name in quote_all(columns))})""",
             _gaps=count_missing(columns),
+            _wanted=f"array({', '.join(wanted)})",
         )
     ).where(f"_gaps < {width}")
 
     # Receivers are cut finer than memory asks, as long as that puts idle cores to work.
-    n_receivers = "count_if(_gaps > 0)"
+    is_receiver = "array_contains(_wanted, true)"
+    n_receivers = f"count_if({is_receiver})"
     for_cores = f"least({partitions}, {n_receivers} DIV {_RECEIVERS_AT_ONCE})"
     for_memory = f"ceil({n_receivers} / {block_rows})"
     grid = named(_down=f"greatest({for_memory}, {for_cores})", _across=f"ceil(count(*) / {block_rows})")
@@ -58,18 +63,19 @@ def donor_means(df: DataFrame, columns: Sequence[str], k: int, by: Sequence[str]
     def every(blocks: str) -> str:
         return f"explode(sequence(0, {blocks} - 1))"
 
-    receivers = derive(rows.where("_gaps > 0"), _is_donor="false", _line=own("_down"), _column=every("_across"))
+    receivers = derive(rows.where(is_receiver), _is_donor="false", _line=own("_down"), _column=every("_across"))
     # Of equal rows, only the first k can ever be chosen.
-    donors = first_per_group(rows, ["_group", "_values"], ROW_ID, k, "_arrival").drop("_arrival")
+    donors = first_per_group(rows.drop("_wanted"), ["_group", "_values"], ROW_ID, k, "_arrival").drop("_arrival")
     donors = derive(donors, _is_donor="true", _line=every("_down"), _column=own("_across"))
-    placed = derive(receivers.unionByName(donors), _cell="_line * _across + _column")
+    placed = derive(receivers.unionByName(donors, allowMissingColumns=True), _cell="_line * _across + _column")
     placed = derive(placed, _task=f"int(pmod(shiftright(xxhash64(_group), 1) + _cell, {partitions}))")
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, width, k)
 
     cell = ["_task", "_group", "_cell"]
-    cells = placed.select(*cell, ROW_ID, "_is_donor", "_values").repartitionById(partitions, "_task").groupBy(*cell)
+    placed = placed.select(*cell, ROW_ID, "_is_donor", "_values", "_wanted")
+    cells = placed.repartitionById(partitions, "_task").groupBy(*cell)
     nearest = first_per_group(cells.applyInArrow(search, _FOUND), [ROW_ID, "_field"], "distance, donor_id", k, "_rank")
     return nearest.groupBy(ROW_ID, "_field").agg(*named(_n_donors="int(count(*))", _donor_mean="avg(value)"))
 
@@ -78,28 +84,32 @@ def _search_cell(cell: pa.Table, width: int, k: int) -> pa.Table:
     cell = cell.sort_by(ROW_ID)
     ids, is_donor = cell[ROW_ID].to_numpy(), cell["_is_donor"].to_numpy()
     values = cell["_values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    receivers, donors = values[~is_donor], values[is_donor]
-    receiver, field, distance, donor = map(np.concatenate, zip(_NOTHING_FOUND, *nearest_in_block(receivers, donors, k)))
+    wanted = cell["_wanted"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    donors = values[is_donor]
+    parts = nearest_in_block(values[~is_donor], wanted, donors, k)
+    receiver, field, distance, donor = map(np.concatenate, zip(_NOTHING_FOUND, *parts))
     found = [ids[~is_donor][receiver], field, distance, ids[is_donor][donor], donors[donor, field]]
     return pa.table(found, [ROW_ID, "_field", "distance", "donor_id", "value"])
 
 
-def nearest_in_block(receivers: np.ndarray, donors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of (receiver, field, distance, donor) with the `k` nearest donors of each NaN; ties go to earlier ones.
+def nearest_in_block(
+    receivers: np.ndarray, wanted: np.ndarray, donors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays of (receiver, field, distance, donor): the `k` nearest donors of each `wanted` gap, ties to earlier ones.
 
     A receiver looks as far as the farthest of its gaps needs. So the columns that most donors have are searched
     together, and each rarer one by itself among the donors that have it.
     """
-    has, lacks = ~np.isnan(donors), np.isnan(receivers)
+    has = ~np.isnan(donors)
     is_common = 2 * has.sum(axis=0) > len(donors)
     rare = np.flatnonzero(~is_common & has.any(axis=0))
     for fields in (is_common, *(np.arange(len(is_common)) == field for field in rare)):
-        asking, offering = np.flatnonzero(lacks[:, fields].any(axis=1)), np.flatnonzero(has[:, fields].any(axis=1))
+        asking, offering = np.flatnonzero(wanted[:, fields].any(axis=1)), np.flatnonzero(has[:, fields].any(axis=1))
         if not len(asking):
             continue
         pool = _DonorPool(donors[offering])
         for some in np.split(asking, range(_RECEIVERS_AT_ONCE, len(asking), _RECEIVERS_AT_ONCE)):
-            receiver, field, distance, donor = pool.nearest(receivers[some], lacks[some] & fields, k)
+            receiver, field, distance, donor = pool.nearest(receivers[some], wanted[some] & fields, k)
             yield some[receiver], field, distance, offering[donor]
 
 

@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gapsmith.functions.columns import ROW_ID, named, number_literal, quote, quote_all, text_literal
+from gapsmith.functions.columns import ROW_ID, named, number_literal, quote_all, text_literal
 from gapsmith.operators.imputation.iterative import settle_chain
 from gapsmith.operators.imputation.neighbours import impute_knn
+from gapsmith.operators.imputation.patterns import wanted_gaps
 from gapsmith.operators.imputation.rules import Rule, impute_plan
 from gapsmith.operators.relational import incomplete_rows, unfold
 from gapsmith.scaling.workspace import run_together
@@ -20,42 +21,47 @@ NEAR_MEAN = 0.02
 """A chained-equations fill this close to the column mean, relatively, has learned nothing about its row."""
 
 
-def compare_imputers(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def compare_imputers(
+    df: DataFrame, columns: Sequence[str], rules: Sequence[Rule], asked: str | None = None
+) -> DataFrame:
     """One row per gap with the value `<method>_value` of each method, all started from the observed table.
 
     `refused` marks the gaps that no rule reaches, `near_mean` those where chained equations just return
-    the mean, and `spread` is the distance between the lowest and the highest value.
+    the mean, and `spread` is the distance between the lowest and the highest value. `asked` is as in `impute_knn`.
     """
-    return _judge(_side_by_side(df, columns, rules))
+    return _judge(_side_by_side(df, columns, rules, asked))
 
 
-def compare_with_ledger(df: DataFrame, columns: Sequence[str], ledger: DataFrame) -> DataFrame:
+def compare_with_ledger(
+    df: DataFrame, columns: Sequence[str], ledger: DataFrame, asked: str | None = None
+) -> DataFrame:
     """Like `compare_imputers`, for rules that were applied elsewhere: a `ledger` of at most one value per cell."""
     by_rule = ledger.select(ROW_ID, "field_name", *named(rule_value="imputed_value"))
-    return _judge(_side_by_side(df, columns, ()).drop("rule_value").join(by_rule, [ROW_ID, "field_name"], "left"))
+    by_others = _side_by_side(df, columns, (), asked).drop("rule_value")
+    return _judge(by_others.join(by_rule, [ROW_ID, "field_name"], "left"))
 
 
-def _side_by_side(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def _side_by_side(df: DataFrame, columns: Sequence[str], rules: Sequence[Rule], asked: str | None) -> DataFrame:
     fitted = run_together(
         df.sparkSession,
         {
             "rule": partial(impute_plan, df, rules),
             "iterative": partial(settle_chain, df, columns),
-            "knn": partial(impute_knn, df, columns),
+            "knn": partial(impute_knn, df, columns, asked=asked),
         },
     )
     by_rule, (chain, _) = fitted["rule"], fitted["iterative"]
-    needed = quote_all([ROW_ID, *columns, *by_rule.predictions.values()])
+    needed = quote_all([ROW_ID, *columns, *by_rule.predictions.values(), *([asked] if asked else [])])
     rows = chain.complete(incomplete_rows(by_rule.scored, columns).select(*needed))
     cells = [
         {
             "field_name": text_literal(name),
-            "_is_gap": f"{quote(name)} IS NULL",
+            "_is_gap": is_wanted,
             "rule_value": by_rule.predictions.get(name, "double(NULL)"),
             "iterative_value": f"_completed[{i}]",
             "mean_value": number_literal(mean),
         }
-        for i, (name, mean) in enumerate(zip(columns, chain.means))
+        for i, (name, mean, is_wanted) in enumerate(zip(columns, chain.means, wanted_gaps(columns, asked)))
     ]
     nearest = fitted["knn"].select(ROW_ID, "field_name", *named(knn_value="imputed_value"))
     return unfold(rows, cells, [ROW_ID]).where("_is_gap").join(nearest, [ROW_ID, "field_name"])

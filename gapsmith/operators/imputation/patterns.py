@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from gapsmith.functions.columns import quote
+from gapsmith.functions.columns import quote, text_literal
 
 MAX_COLUMNS = 10
 """The most columns for methods that keep a small summary per pattern: p columns can form 2^p patterns."""
@@ -15,3 +15,9 @@ def pattern_of(columns: Sequence[str]) -> str:
     if not 1 <= len(columns) <= MAX_COLUMNS:
         raise ValueError(f"give between 1 and {MAX_COLUMNS} columns")
     return "(" + " + ".join(f"if({quote(name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns)) + ")"
+
+
+def wanted_gaps(columns: Sequence[str], asked: str | None) -> list[str]:
+    """A formula per column: whether a row lacks it and, if there is an array column `asked`, lists it there."""
+    listed = (f"nvl(array_contains({quote(asked)}, {text_literal(c)}), false)" if asked else "true" for c in columns)
+    return [f"({quote(name)} IS NULL AND {is_listed})" for name, is_listed in zip(columns, listed)]

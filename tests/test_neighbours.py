@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from gapsmith.operators.imputation import block_search, donor_search
+from gapsmith.operators.imputation.comparison import compare_imputers
 from gapsmith.operators.imputation.neighbours import approx_impute_knn, impute_knn
 from gapsmith.operators.imputation.tiles import cut_tiles, place
 from gapsmith.scaling.settings import BROADCAST_BYTES, GROUP_ROWS
@@ -118,6 +119,19 @@ def test_wide_groups_across_many_blocks(spark):
         assert_same_rows(impute_knn(df, WIDE, by=["the group"]).drop("the group"), expected)
 
 
+@pytest.mark.parametrize("width", [4, 24])
+def test_only_gaps_that_were_asked_are_filled(spark, width):
+    values, columns = wide_values("mixed scales", rows=600)[:, :width], WIDE[:width]
+    listed = f"filter(array({str(columns)[1:-1]}, NULL, 'unknown'), (name, i) -> (row_id + i) % 3 = 0)"
+    df = from_array(spark, values, columns).selectExpr("*", f"if(row_id % 7 > 0, {listed}, NULL) AS `was asked`")
+    every_fill = expected_wide_fills(values, 3, range(len(values)))
+    expected = [fill for fill in every_fill if fill[0] % 7 and (fill[0] + WIDE.index(fill[1])) % 3 == 0]
+    with session_settings(spark, {GROUP_ROWS: "200"}):
+        assert_same_rows(impute_knn(df, columns, asked="was asked"), expected)
+    compared = compare_imputers(df, columns, [], asked="was asked").select("row_id", "field_name", "knn_value")
+    assert_same_rows(compared, [(row, name, value) for row, name, _, value in expected])
+
+
 def test_few_pairs_of_a_wide_block_are_measured_directly(monkeypatch):
     measured, within = [], block_search._DonorPool._within
 
@@ -128,7 +142,7 @@ def test_few_pairs_of_a_wide_block_are_measured_directly(monkeypatch):
 
     monkeypatch.setattr(block_search._DonorPool, "_within", counting)
     donors = wide_values("trend", rows=20_000)
-    assert list(block_search.nearest_in_block(donors[-500:], donors, k=3))
+    assert list(block_search.nearest_in_block(donors[-500:], np.isnan(donors[-500:]), donors, k=3))
     assert sum(measured) < 0.02 * 500 * len(donors)
 
 
