@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
 from itertools import groupby
@@ -31,14 +31,9 @@ _HEADERS = (
     "archive string, record_id string, record_type string, page_id bigint, url string, date string, "
     "stated_digest string, payload_digest string, payload_bytes bigint"
 )
+_CONTENTS = "fields map<string, string>, http_header binary, payload binary"
 _OF_THE_PAYLOAD = ("payload_digest", "payload_bytes", "payload")
 
-# A name-based UUID of version 8, so that a revisit can name its original before either is written.
-_RECORD_ID = """regexp_replace(
-    sha2(concat(to_json(struct(page_id, url, payload_digest)), '{date}'), 256),
-    '^(.{{8}})(.{{4}})(.{{3}})(.{{3}})(.{{12}}).*', '<urn:uuid:$1-$2-8$3-8$4-$5>'
-)"""
-
 
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 100, captured_at: datetime | None = None, level: int = 4
@@ -55,23 +50,35 @@ def write_archives(
 
     Payloads are shuffled, once, only if the list of repeated digests is too large to broadcast.
     """
-    spark, date = pages.sparkSession, f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    date = _header_date(captured_at)
     rows = pages.select(
         *named(page_id="bigint(page_id)", url="make_valid_utf8(url)", payload="binary(coalesce(html, ''))")
     )
     rows = derive(rows, payload_digest="sha2(payload, 256)", payload_bytes="length(payload)")
-    rows = derive(rows, record_id=_RECORD_ID.format(date=date))
+    rows = derive(rows, record_id=record_id_of("page_id", "url", "payload_digest", f"'{date}'"))
 
     first = named(original="min(struct(page_id IS NULL AS unnamed, page_id, url, record_id))", n_pages="count(*)")
     digests = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest").agg(*first)
     rows = lookup(rows, store(digests.where("n_pages > 1").drop("n_pages")), ["payload_digest"])
     rows = derive(rows, original="if(original.record_id != record_id, original, NULL)")
     rows = derive(rows, payload="if(original IS NULL, payload, NULL)")
+    write_records(rows, lambda page: page_record(page, date), folder, level)
+
+
+def record_id_of(*formulas: str) -> str:
+    """Formula: a name-based UUID of version 8, so that a revisit can name its original before either is written."""
+    digest = f"sha2(to_json(struct({', '.join(formulas)})), 256)"
+    return f"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{3}})(.{{3}})(.{{12}}).*', '<urn:uuid:$1-$2-8$3-8$4-$5>')"
+
+
+def write_records(rows: DataFrame, to_record: Callable[[dict], bytes], folder: str, level: int) -> None:
+    """Write the record of each row, whose size is about that of its `payload`, to archives in the new `folder`."""
+    spark, date = rows.sparkSession, _header_date(None)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opening = [info_record(f"<{uuid.uuid4().urn}>", date)]
         for batch in slices(batches, "payload"):
-            records, opening = [*opening, *(page_record(page, date) for page in batch.to_pylist())], []
+            records, opening = [*opening, *map(to_record, batch.to_pylist())], []
             yield pa.record_batch({"member": [_member_but_last_byte(record, level) for record in records]})
 
     writer = rows.mapInArrow(members, "member binary").select(F.col("member").cast("string")).write
@@ -87,11 +94,12 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     Returns `archive, record_id, record_type, page_id, url, date`, the `stated_digest` of the payload, and what
     was really read: its SHA-256 `payload_digest`, its `payload_bytes` and, with `payloads`, the `payload` itself.
-    The last three are null in a revisit. Other records are skipped, and a damaged one is an error.
+    The last three are null in a revisit. With `payloads` also come all `fields`, by lower-case name, and the
+    `http_header`. Other records are skipped, and a damaged one is an error.
 
     A file is streamed by one task, about a record at a time, so it may have any size.
     """
-    schema = StructType.fromDDL(f"{_HEADERS}, payload binary" if payloads else _HEADERS)
+    schema = StructType.fromDDL(f"{_HEADERS}, {_CONTENTS}" if payloads else _HEADERS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +135,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _header_date(moment: datetime | None) -> str:
+    return f"{(moment or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
+
 def _member_but_last_byte(record: bytes, level: int) -> bytes:
     """A gzip member, less the zero byte with which the text writer ends each row.
 
@@ -153,8 +165,11 @@ def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
                 "url": fields.get("warc-target-uri"),
                 "date": fields.get("warc-date"),
                 "stated_digest": fields.get("warc-payload-digest"),
+                "fields": fields,
+                "http_header": block,
             }
             if kind == "response":
                 row["payload"] = payload = payload_of(fields, block)
+                row["http_header"] = block[: len(block) - len(payload)]
                 row |= {"payload_digest": sha256(payload).hexdigest(), "payload_bytes": len(payload)}
             yield row, len(block) + sum(map(len, fields.values()))

@@ -13,6 +13,9 @@ _BLANK_LINE = b"\r\n\r\n"
 # The standard's name for a revisit that leaves its payload out because an earlier record has the same digest.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# The fields that describe a record's own bytes, or name others of its file. None of them holds for a copy.
+_NOT_COPIED = {"content-length", "warc-block-digest", "warc-concurrent-to", "warc-warcinfo-id"}
+
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those `fields` that are not None, and with the length and digest of its `block`."""
@@ -31,7 +34,7 @@ def page_record(page: Mapping, date: str) -> bytes:
     """The response that holds a page, or only its HTTP header as a revisit if the page has an `original`."""
     original = page["original"]
     fields = {
-        "WARC-Type": "revisit" if original else "response",
+        "WARC-Type": "response",
         "WARC-Record-ID": page["record_id"],
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(page["url"]),
@@ -40,17 +43,23 @@ def page_record(page: Mapping, date: str) -> bytes:
         "Content-Type": "application/http;msgtype=response",
     }
     if original:
-        fields |= {
-            "WARC-Profile": _SAME_PAYLOAD,
-            "WARC-Refers-To": original["record_id"],
-            "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
-            "WARC-Refers-To-Date": date,
-            "WARC-Truncated": "length",
-        }
+        fields |= _revisit_fields(original["record_id"], _target_uri(original["url"]), date)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['payload_bytes']}"
     return format_record(fields, http.encode() + _BLANK_LINE + (b"" if original else page["payload"]))
 
 
+def copied_record(capture: Mapping) -> bytes:
+    """A response or revisit that was read, under a new `record_id`, and as a revisit if it has an `original`."""
+    original, fresh = capture["original"], {"WARC-Type": capture["record_type"], "WARC-Record-ID": capture["record_id"]}
+    if digest := (original or capture)["payload_digest"]:
+        fresh["WARC-Payload-Digest"] = f"sha256:{digest}"
+    if original:
+        fresh |= _revisit_fields(original["record_id"], original["url"], original["date"])
+    replaced = _NOT_COPIED | {name.lower() for name in fresh}
+    kept = {_spelled(name): value for name, value in capture["fields"] if name not in replaced}
+    return format_record(fresh | kept, capture["http_header"] + (capture["payload"] or b""))
+
+
 def parse_records(chunks: Iterable[bytes], archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record in a stream that may be cut anywhere.
 
@@ -87,6 +96,22 @@ def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
     return block.partition(_BLANK_LINE)[2] if fields.get("content-type", "").startswith("application/http") else block
 
 
+def _revisit_fields(record_id: str, url: str | None, date: str | None) -> dict[str, str | None]:
+    return {
+        "WARC-Type": "revisit",
+        "WARC-Profile": _SAME_PAYLOAD,
+        "WARC-Refers-To": record_id,
+        "WARC-Refers-To-Target-URI": url,
+        "WARC-Refers-To-Date": date,
+        "WARC-Truncated": "length",
+    }
+
+
+def _spelled(name: str) -> str:
+    """A lower-case field name as the standard prints it, for readers that do not ignore case as they should."""
+    return "-".join(word.upper() if word in ("warc", "id", "ip", "uri") else word.title() for word in name.split("-"))
+
+
 def _parse_fields(header: bytes) -> dict[str, str]:
     unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     lines = (line.partition(":") for line in unfolded.split("\r\n")[1:])
