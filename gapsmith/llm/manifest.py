@@ -67,6 +67,28 @@ class Manifest:
         every_row = folded.drop("change").unionByName(added, allowMissingColumns=True)
         return derive(every_row, verified="coalesce(folded_root = root, false)")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ from those in `earlier`, found without either data set.
+
+        Returns the `n_lost` and `n_gained` rows of the id, repeats counted, and the `change`: "removed" if it only
+        lost some, "added" if it only gained some, else "changed". Null is an id like any other, and a row that moves
+        to another source is changed. The leaves of a source whose subroot is the same in both are not shuffled.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("manifests of different fields cannot be compared")
+
+        def signed(level: int) -> DataFrame:
+            return derive(self.row_levels[level], sign="1").unionByName(derive(earlier.row_levels[level], sign="-1"))
+
+        def unmatched(nodes: DataFrame, key: str) -> DataFrame:
+            return nodes.groupBy(key, "digest").agg(*named(surplus="sum(sign)")).where("surplus != 0")
+
+        altered = store(unmatched(signed(-1), "tree").select("tree").distinct())
+        leaves = unmatched(lookup(signed(0), altered, ["tree"], "left_semi"), "doc_id")
+        counts = named(n_lost="sum(greatest(-surplus, 0))", n_gained="sum(greatest(surplus, 0))")
+        change = "CASE WHEN n_gained = 0 THEN 'removed' WHEN n_lost = 0 THEN 'added' ELSE 'changed' END"
+        return derive(leaves.groupBy("doc_id").agg(*counts), change=change)
+
     def _with_proofs(self, leaves: DataFrame, *carried: str) -> DataFrame:
         root = derive(self.source_levels[-1], above=_NO_STEPS)
         subroots = _hand_down(root, self.source_levels[:-1], self.fanout).selectExpr(

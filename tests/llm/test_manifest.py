@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched
 
@@ -101,6 +102,24 @@ def test_rows_that_share_an_id_are_verified_one_by_one(spark):
     assert_same_rows(checked.select("leaf", "verified"), [(leaf_of(row), row[4] == "x") for row in rows])
 
 
+def test_two_manifests_show_what_changed_between_them(spark, tmp_path, any_limits):
+    same, rows, twice = rows_of({"still": 30}), [(100 + i, None, "en", 1, f"t{i}") for i in range(20)], (None,) * 5
+    later = [(100, None, "en", 1, "other"), (101, "new", "en", 1, "t1"), *rows[3:], rows[3], (900, "new", "de", 0, "")]
+    build_manifest(table(spark, SCHEMA, [*same, *rows, twice, twice]), f"{tmp_path}/old")
+    new = build_manifest(table(spark, SCHEMA, [*same, *later, twice]))
+    expected = [(100, 1, 1, "changed"), (101, 1, 1, "changed"), (102, 1, 0, "removed"), (None, 1, 0, "removed")]
+    expected += [(103, 0, 1, "added"), (900, 0, 1, "added")]
+    assert_same_rows(new.changes_since(read_manifest(spark, f"{tmp_path}/old")), expected)
+    assert new.changes_since(new).isEmpty()
+
+
+def test_changes_from_nothing_and_between_other_fields(spark):
+    nothing, one = (build_manifest(table(spark, SCHEMA, rows)) for rows in ([], [(1, "a", "en", 1, "x")]))
+    assert one.changes_since(nothing).collect() == [(1, 0, 1, "added")]
+    with pytest.raises(ValueError, match="different fields"):
+        one.changes_since(replace(one, fields=["doc_id"]))
+
+
 def test_no_rows(spark):
     nothing = table(spark, SCHEMA, [])
     manifest = build_manifest(nothing)
