@@ -2,7 +2,8 @@
 
 A text is cut into chunks at points that its own content chooses. Each distinct chunk crosses the network
 once, to verify that its fingerprint stands for no other chunk. From then on a document is its recipe, the
-ordered list of its chunks' identifiers, and equal recipes prove equal texts.
+ordered list of its chunks' identifiers, and equal recipes prove equal texts. Only a text with an ambiguous
+fingerprint is cut a second time, to spell those chunks out.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.columns import named
+from gapsmith.functions.columns import derive, named
 from gapsmith.llm.texts import WHITE_SPACE, text_of, whole_row
 from gapsmith.scaling.numbering import first_per_group
 from gapsmith.scaling.skew import lookup, totals_by_salting
@@ -79,20 +80,31 @@ def _recipes(docs: DataFrame, phrases_per_chunk: int, fingerprint_bits: int) ->
     """Each document's recipe and `n_rows`. A chunk is known by its fingerprint, plus its text if that is ambiguous."""
     if phrases_per_chunk < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("a chunk needs at least one phrase, and a fingerprint 1 to 64 bits")
-    chunks = (
-        docs.select(_document(), F.regexp_replace(text_of(), WHITE_SPACE, "").alias("compact"))
-        .withColumn("text_sha256", F.sha2("compact", 256))
-        .select("document", "text_sha256", F.posexplode_outer(content_chunks(F.col("compact"), phrases_per_chunk)))
-        .withColumnRenamed("col", "chunk")
-        .withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - fingerprint_bits))
-    )
-    distinct_chunks = chunks.select("fingerprint", "chunk").distinct()
-    ambiguous = store(distinct_chunks.groupBy("fingerprint").agg(F.count("*").alias("meanings")).where("meanings > 1"))
-
-    identifier = F.struct("pos", "fingerprint", F.when(F.col("meanings") > 1, F.col("chunk")).alias("chunk"))
-    return store(
-        lookup(chunks, ambiguous, ["fingerprint"])
-        .select("document", "text_sha256", identifier.alias("identifier"))
-        .groupBy("document", "text_sha256")
-        .agg(*named(recipe="sort_array(collect_set(identifier))", n_rows="count_if(coalesce(identifier.pos, 0) = 0)"))
-    )
+
+    def fingerprint(chunk: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(chunk), 64 - fingerprint_bits)
+
+    def cut(texts: DataFrame) -> DataFrame:
+        compact = texts.select("document", F.regexp_replace("text", WHITE_SPACE, "").alias("compact"))
+        chunks = content_chunks(F.col("compact"), phrases_per_chunk).alias("chunks")
+        return compact.select("document", F.sha2("compact", 256).alias("text_sha256"), chunks)
+
+    # One pass gives a row per document and one per chunk. Equal rows of either kind collapse before the shuffle.
+    texts = docs.select(_document(), text_of())
+    summary = F.struct("document", "text_sha256", F.transform("chunks", fingerprint).alias("recipe"))
+    staggered = F.arrays_zip(F.array(summary), F.expr("array_prepend(chunks, string(NULL))"))
+    entries = cut(texts).select(F.inline(staggered).alias("summary", "chunk"))
+    entries = entries.groupBy("summary", "chunk").agg(*named(n_rows="count(*)"))
+    entries = store(entries.withColumn("fingerprint", fingerprint(F.col("chunk"))).drop("chunk"))
+    recipes = entries.where("summary IS NOT NULL").select("summary.*", "n_rows")
+    ambiguous = store(entries.where("summary IS NULL").groupBy("fingerprint").count().where("count > 1"))
+    if ambiguous.isEmpty():
+        return recipes
+
+    uses = recipes.select("document", F.explode("recipe").alias("fingerprint"))
+    doubtful = store(lookup(uses, ambiguous, ["fingerprint"], "semi").select("document").distinct())
+    keys = ["document", "text_sha256"]
+    chunks = cut(lookup(texts, doubtful, ["document"], "semi")).select(*keys, F.posexplode_outer("chunks"))
+    chunks = lookup(chunks.withColumn("fingerprint", fingerprint(F.col("col"))), ambiguous, ["fingerprint"], "semi")
+    spelled = chunks.groupBy(*keys).agg(*named(spelled="sort_array(collect_set(struct(pos, col)))"))
+    return store(derive(recipes.join(spelled, keys, "left"), recipe="struct(recipe, spelled)").drop("spelled"))

@@ -42,6 +42,12 @@ def test_colliding_fingerprints_are_told_apart(spark, any_limits):
     assert_same_rows(groups, expected_groups())
 
 
+def test_a_few_collisions_among_many_clear_fingerprints(spark):
+    texts = [f"text {i % 300}" + " " * (i // 300) for i in range(450)]
+    groups = exact_duplicates(documents(spark, texts), fingerprint_bits=10).select("doc_id", "keep_id", "group_size")
+    assert_same_rows(groups, [(i, i % 300 + 300, 2) if i % 300 < 150 else (i, i, 1) for i in range(450)])
+
+
 def test_one_whole_row_stays_of_each_group(spark):
     docs = documents(spark, TEXTS, *MORE_ROWS)
     kept = drop_exact_duplicates(docs)
