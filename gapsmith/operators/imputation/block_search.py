@@ -37,9 +37,12 @@ def donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k:
 
     `wanted` has a condition for each column, which says whether a row has a gap there that is to be filled.
     """
-    spark, width = df.sparkSession, len(columns)
-    partitions, block_rows = compute_partitions(spark), min(group_rows(spark), _CELLS_PER_BLOCK // width)
-    rows = df.select(
+    return means_of_nearest(search_all_blocks(searchable_rows(df, columns, wanted, by), len(columns), k), k)
+
+
+def searchable_rows(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The rows that have any value, with their `_group`, their `_values` with NaN in gaps, and which are `_wanted`."""
+    return df.select(
         *named(
             row_id=f"bigint({ROW_ID})",
             _group=f"struct({', '.join(quote_all(by))})" if by else "0",
@@ -47,15 +50,22 @@ def donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k:
             _gaps=count_missing(columns),
             _wanted=f"array({', '.join(wanted)})",
         )
-    ).where(f"_gaps < {width}")
+    ).where(f"_gaps < {len(columns)}")
+
+
+def search_all_blocks(rows: DataFrame, width: int, k: int, is_donor: str = "true") -> DataFrame:
+    """`search_cells` for every block of receivers with every block of donors in their group."""
+    spark = rows.sparkSession
+    partitions, block_rows = compute_partitions(spark), min(group_rows(spark), _CELLS_PER_BLOCK // width)
 
     # Receivers are cut finer than memory asks, as long as that puts idle cores to work.
     is_receiver = "array_contains(_wanted, true)"
     n_receivers = f"count_if({is_receiver})"
     for_cores = f"least({partitions}, {n_receivers} DIV {_RECEIVERS_AT_ONCE})"
     for_memory = f"ceil({n_receivers} / {block_rows})"
-    grid = named(_down=f"greatest({for_memory}, {for_cores})", _across=f"ceil(count(*) / {block_rows})")
-    rows = lookup(rows, materialize(rows.groupBy("_group").agg(*grid).where("_down > 0")), ["_group"], "inner")
+    grid = named(_down=f"greatest({for_memory}, {for_cores})", _across=f"ceil(count_if({is_donor}) / {block_rows})")
+    grids = materialize(rows.groupBy("_group").agg(*grid).where("_down > 0 AND _across > 0"))
+    rows = lookup(rows, grids, ["_group"], "inner")
 
     def own(blocks: str) -> str:
         return f"pmod(xxhash64({ROW_ID}), {blocks})"
@@ -64,20 +74,32 @@ def donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k:
         return f"explode(sequence(0, {blocks} - 1))"
 
     receivers = derive(rows.where(is_receiver), _is_donor="false", _line=own("_down"), _column=every("_across"))
+    donors = rows.where(is_donor).drop("_wanted")
     # Of equal rows, only the first k can ever be chosen.
-    donors = first_per_group(rows.drop("_wanted"), ["_group", "_values"], ROW_ID, k, "_arrival").drop("_arrival")
+    donors = first_per_group(donors, ["_group", "_values"], ROW_ID, k, "_arrival").drop("_arrival")
     donors = derive(donors, _is_donor="true", _line=every("_down"), _column=own("_across"))
     placed = derive(receivers.unionByName(donors, allowMissingColumns=True), _cell="_line * _across + _column")
+    return search_cells(placed, width, k)
+
+
+def search_cells(placed: DataFrame, width: int, k: int) -> DataFrame:
+    """Each gap's nearest `k` donors in every `_group, _cell` that holds its row: `distance, donor_id, value`."""
+    partitions = compute_partitions(placed.sparkSession)
     placed = derive(placed, _task=f"int(pmod(shiftright(xxhash64(_group), 1) + _cell, {partitions}))")
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, width, k)
 
     cell = ["_task", "_group", "_cell"]
-    placed = placed.select(*cell, ROW_ID, "_is_donor", "_values", "_wanted")
-    cells = placed.repartitionById(partitions, "_task").groupBy(*cell)
-    nearest = first_per_group(cells.applyInArrow(search, _FOUND), [ROW_ID, "_field"], "distance, donor_id", k, "_rank")
-    return nearest.groupBy(ROW_ID, "_field").agg(*named(_n_donors="int(count(*))", _donor_mean="avg(value)"))
+    placed = placed.select(*cell, ROW_ID, "_is_donor", "_values", *named(_wanted="if(_is_donor, NULL, _wanted)"))
+    return placed.repartitionById(partitions, "_task").groupBy(*cell).applyInArrow(search, _FOUND)
+
+
+def means_of_nearest(found: DataFrame, k: int) -> DataFrame:
+    """Per gap, from the nearest `k` of the donors `found`: `_n_donors`, `_donor_mean` and the `_farthest` distance."""
+    nearest = first_per_group(found, [ROW_ID, "_field"], "distance, donor_id", k, "_rank")
+    summary = named(_n_donors="int(count(*))", _donor_mean="avg(value)", _farthest="sqrt(max(distance))")
+    return nearest.groupBy(ROW_ID, "_field").agg(*summary)
 
 
 def _search_cell(cell: pa.Table, width: int, k: int) -> pa.Table:
