@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapsmith.functions.columns import ROW_ID, derive
 from gapsmith.operators.joins import mark_listed, split_by_keys
 from gapsmith.operators.relational import complete_cases
-from gapsmith.operators.validation import holdout, masking, permutation
+from gapsmith.operators.validation import holdout, masking, permutation, significance
 from gapsmith.plans import people
 from gapsmith.scaling.workspace import materialize
 from gapsmith.sources.outputs import OutputFolder
@@ -75,8 +75,25 @@ def permutation_test(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def permutation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each line's gains on 2,000 shuffled targets in 40 bins, to show where its real gain lies among them."""
+    gains = permutation.shuffled_gains(people.respondents(spark, data_dir), people.MODELS, shuffles=2000)
+    return significance.null_histogram(gains, bins=40).select(
+        "target", "predictor", "real_gain", "bin_no", "bin_low", "bin_high", "n_shuffles"
+    )
+
+
+def _segment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    answers = complete_cases(people.respondents(spark, data_dir), ["segment_id"])
+    return permutation.permutation_test(answers, [("salary", "age")], ["segment_id"], shuffles=2000)
+
+
 def permutation_test_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test in every segment whether age predicts salary better than chance."""
-    answers = complete_cases(people.respondents(spark, data_dir), ["segment_id"])
-    tests = permutation.permutation_test(answers, [("salary", "age")], ["segment_id"], shuffles=2000)
-    return tests.select("segment_id", "n", "real_gain", "p_value", "significant")
+    return _segment_tests(spark, data_dir).select("segment_id", "n", "real_gain", "p_value", "significant")
+
+
+def segment_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say in which segments age predicts salary, allowing for the luck that testing every one of them brings."""
+    tests = significance.control_false_discoveries(_segment_tests(spark, data_dir), rate=0.05)
+    return tests.select("segment_id", "n", "real_gain", "p_value", "significant", "q_value", "is_discovery")

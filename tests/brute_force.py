@@ -166,3 +166,10 @@ def pattern_contributions(values: np.ndarray, names: list[str]) -> list[tuple]:
         gap, fields = own.mean(axis=0) - mean[has], ", ".join(np.array(names)[~has]) or "-"
         found.append((fields, len(own), float(len(own) * gap @ np.linalg.solve(covariance[np.ix_(has, has)], gap))))
     return found
+
+
+def q_values(p_values: list[float], shuffles: int) -> list[float]:
+    """For each test, the lowest false discovery rate of any cut-off that it passes. The data counts as a shuffle."""
+    valid = (np.round(np.array(p_values) * shuffles) + 1) / (shuffles + 1)
+    rates = np.array([cut * len(valid) / (valid <= cut).sum() for cut in valid])
+    return [float(rates[valid >= own].min()) for own in valid]

@@ -143,6 +143,24 @@ def permutation_test_by_segment(rows, data_dir):
         _check_significance(row, *_shuffled_gains(*points[row["segment_id"]]))
 
 
+def segment_discoveries(rows, data_dir):
+    permutation_test_by_segment(rows, data_dir)
+    expected = brute_force.q_values([row["p_value"] for row in rows], shuffles=2000)
+    assert [row["q_value"] for row in rows] == pytest.approx(expected)
+    assert all(row["is_discovery"] == (row["q_value"] <= 0.05) for row in rows)
+
+
+def permutation_histogram(rows, data_dir):
+    _, values = _answers(data_dir)
+    assert len(rows) == 3 * 40
+    for pair in {(row["target"], row["predictor"]) for row in rows}:
+        bins = sorted((row for row in rows if (row["target"], row["predictor"]) == pair), key=lambda row: row["bin_no"])
+        real, null = _shuffled_gains(*_points(values, *pair))
+        shares = np.cumsum([row["n_shuffles"] for row in bins]) / 2000
+        assert shares[-1] == 1 and bins[0]["real_gain"] == pytest.approx(real, abs=1e-6)
+        assert shares == pytest.approx([np.mean(null <= row["bin_high"]) for row in bins], abs=0.05)
+
+
 def full_people_analysis(rows, data_dir):
     flags = ["age_is_low_confidence_imputation", "networth_is_imputed", "salary_is_imputed"]
     gaps = " + ".join([sql.n_null(MEASURES), *(f"{flag}::INT" for flag in flags)])
