@@ -89,10 +89,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find secrets by the fixed rules, infer their formats, and find more secrets in those formats."""
+    """Find secrets by the fixed rules, infer their formats, and find more secrets in those formats.
+
+    A span is a rule's whole match, so that of an assignment begins with its name. Spans go by start, then by kind.
+    """
+
+    def span(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        place = F.array_position(F.lit([*ruled, secret_scan.INFERRED]), kind)
+        return F.struct(start, place, F.concat_ws(":", kind, start, secret["match_end"]).alias("label"))
 
     def listing(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["label"], ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -59,7 +59,8 @@ _SHORTER, _LONGER = 0.1, 0.25
 _RE2_MAX_REPEAT = 1000
 _REMEMBERED_SCORES = 2**15
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
+_SPAN, _MATCH = (dict.fromkeys(names, pa.int64()) for names in (("start", "end"), ("match_start", "match_end")))
+_SECRETS = pa.list_(pa.struct({"kind": pa.string(), **_SPAN, "score": pa.float64(), **_MATCH}))
 
 
 @dataclass(frozen=True)
@@ -178,6 +179,9 @@ def scan_secrets(
     `inferred` if a format gives it a `score` of `min_score` or more, against the ordinary text of all `docs`.
     An unusual length lowers the score. Of such secrets that overlap, the longest is reported.
 
+    `match_start` and `match_end` span all that a rule matched, which for an assignment begins with its name.
+    For an inferred secret they are its own start and end.
+
     A null or empty text has no secret, and texts of any length are scanned whole. Every row is scanned on
     its own, so null ids and repeated rows stay as they are. Other columns are ignored; no rows give no rows.
     """
@@ -194,14 +198,15 @@ def scan_secrets(
             found = [[] for _ in range(len(batch))]
             for rule in rules:
                 for row, match in _matches(batch["text"], rule):
-                    found[row].append((rule.kind, *match.span(1), None))
+                    found[row].append((rule.kind, *match.span(1), None, *match.span()))
             runs = _matches(batch["text"], _run_rule(scorers)) if scorers else ()
             for row, own in groupby(runs, key=lambda run: run[0]):
                 found[row] += _inferred_secrets((match for _, match in own), found[row], scorers, min_score)
             in_order = [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
             yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": pa.array(in_order, _SECRETS)})
 
-    secrets = "secrets array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+    fields = "kind:string,start:bigint,end:bigint,score:double,match_start:bigint,match_end:bigint"
+    secrets = f"secrets array<struct<{fields}>>"
     return docs.select("doc_id", text_of()).mapInArrow(scan, f"{docs.select('doc_id').schema.toDDL()}, {secrets}")
 
 
@@ -217,8 +222,8 @@ def _inferred_secrets(
     runs: Iterable[re.Match], ruled: Sequence[tuple], scorers: Sequence[_Scorer], min_score: float
 ) -> list[tuple]:
     """The secrets that only formats find in the `runs` of one text, where the rules found those in `ruled`."""
-    covered = bytearray(max((end for _, _, end, _ in ruled), default=0))
-    for _, start, end, _ in ruled:
+    covered = bytearray(max((end for _, _, end, *_ in ruled), default=0))
+    for _, start, end, *_ in ruled:
         covered[start:end] = b"\1" * (end - start)
 
     fitting = []
@@ -234,7 +239,7 @@ def _inferred_secrets(
     for start, end, score in sorted(fitting, key=lambda fit: (fit[0] - fit[1], -fit[2])):
         if taken.isdisjoint(range(start, end)):
             taken.update(range(start, end))
-            secrets.append((INFERRED, start, end, score))
+            secrets.append((INFERRED, start, end, score, start, end))
     return secrets
 
 

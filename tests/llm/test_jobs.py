@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from gapsmith.llm import jobs, jobs_sql
 from gapsmith.llm.mixing import cyclic_weights, mix_sources
 from gapsmith.sources.tables import read_table
+from tests.llm.corpus import documents
 from tests.llm.test_resampling import plain_draw
 from tests.llm.test_secret_scan import ruled_spans
 from tests.support import assert_same_rows, keyed, run_sql
@@ -84,12 +85,29 @@ def test_the_mix_takes_of_each_document_what_the_plan_says(spark, data_dir):
 def test_secret_findings(spark, data_dir):
     found = keyed(jobs.secret_findings(spark, data_dir), "doc_id")
     for doc_id, text in column(data_dir, "documents", "doc_id", "text").items():
-        spans = [":".join(map(str, span)) for span in ruled_spans(text)]
+        spans = [":".join(map(str, span)) for span in ruled_spans(text, group=0)]
         row = found[doc_id]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(spans) <= set(row.spans.split(","))
 
 
+def test_secret_findings_span_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    digits, access = "0123abcd" * 4, "AKIA" + "Z" * 12
+    expected = {
+        f'é😀 Token = "{digits}"': "assign:3:44,hex:12:44",
+        f"{access} passwd:{access}": "access:0:16,assign:17:40,access:24:40",
+        f"{digits}api_key=12345678": "hex:0:33,assign:32:48",
+        "secret=1234567": "",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = keyed(jobs.secret_findings(spark, str(tmp_path)), "doc_id")
+    for doc_id, spans in enumerate(expected.values()):
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert found[doc_id][1:] == (*counts, sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_packed_pieces(spark, data_dir):
     tokenizer, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)), []
     for doc_id, text in column(data_dir, "documents", "doc_id", "text").items():

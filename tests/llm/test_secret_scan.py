@@ -21,11 +21,12 @@ def made_up(prefix: str, alphabet: str, length: int, seed: int) -> str:
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def ruled_spans(text: str) -> list[tuple]:
+def ruled_spans(text: str, group: int = 1) -> list[tuple]:
+    """The spans of the secrets, or with `group` 0 those of the whole matches."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {"assign": (assign, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in rules.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
