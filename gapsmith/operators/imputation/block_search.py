@@ -1,8 +1,12 @@
 """The nearest donors of every gap in a table with many columns, and so with too many patterns to search each.
 
-A task takes one block of receivers and one of donors, of any patterns. A masked matrix product tells which donors
-could be as near as a receiver's k-th so far. Only those few are measured directly, so the result is exact, and
-nothing but k donors per gap ever leaves the task.
+A task takes one block of receivers and one of donors, of any patterns. A receiver's reach is the distance to its
+k-th donor so far. A tree sets aside most donors as out of reach, and a masked matrix product tells which of the
+others could be within it. Only those few are measured directly, so the result is exact, and nothing but k donors
+per gap ever leaves the task.
+
+Rows with many gaps have few columns to differ in, and so are often the nearest. They are searched first, along
+with a random share of the others, so that all further donors are met with a short reach.
 """
 
 from __future__ import annotations
@@ -14,23 +18,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gapsmith.functions.columns import ROW_ID, derive, named, quote_all
+from gapsmith.operators.imputation.donor_tree import Tree, grow, leaves_in_reach
 from gapsmith.operators.relational import count_missing
 from gapsmith.scaling.numbering import first_per_group
-from gapsmith.scaling.settings import compute_partitions, group_rows
+from gapsmith.scaling.settings import compute_partitions, group_rows, max_tasks
 from gapsmith.scaling.shipping import ship_with_tasks
 from gapsmith.scaling.skew import lookup
-from gapsmith.scaling.workspace import materialize
+from gapsmith.scaling.workspace import materialize, store
 
 ship_with_tasks(__name__)
 
-_CELLS_PER_BLOCK = 2**21
-_RECEIVERS_AT_ONCE = 256
-_FIRST_DONORS = 16
-_DONORS_AT_ONCE = 2048
-
+_CELLS_PER_BLOCK = 2**23
+_LEAST_RECEIVERS = 256
+_DONORS_FOR_CENTRE = 256
+_CELLS_AT_ONCE = 2**20
+_PRODUCTS_AT_ONCE = 2**16
+_PAIRS_AT_ONCE = 2**12
+_FIRST_DONORS = 8
+_TIER_GROWTH = 4
+_LAST_GROWTH = 8
+
+IS_RECEIVER = "array_contains(_wanted, true)"
 _FOUND = f"{ROW_ID} bigint, _field bigint, distance double, donor_id bigint, value double"
 _NOTHING_FOUND = (np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int))
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k: int, by: Sequence[str]) -> DataFrame:
     """Per gap (`row_id`, position `_field`) that has donors: the `_n_donors` of its nearest `k`, and `_donor_mean`.
@@ -54,143 +67,258 @@ def searchable_rows(df: DataFrame, columns: Sequence[str], wanted: Sequence[str]
 
 
 def search_all_blocks(rows: DataFrame, width: int, k: int, is_donor: str = "true") -> DataFrame:
-    """`search_cells` for every block of receivers with every block of donors in their group."""
-    spark = rows.sparkSession
-    partitions, block_rows = compute_partitions(spark), min(group_rows(spark), _CELLS_PER_BLOCK // width)
+    """`search_cells` for every block of receivers with every block of donors in their group.
 
-    # Receivers are cut finer than memory asks, as long as that puts idle cores to work.
-    is_receiver = "array_contains(_wanted, true)"
-    n_receivers = f"count_if({is_receiver})"
-    for_cores = f"least({partitions}, {n_receivers} DIV {_RECEIVERS_AT_ONCE})"
-    for_memory = f"ceil({n_receivers} / {block_rows})"
-    grid = named(_down=f"greatest({for_memory}, {for_cores})", _across=f"ceil(count_if({is_donor}) / {block_rows})")
-    grids = materialize(rows.groupBy("_group").agg(*grid).where("_down > 0 AND _across > 0"))
+    A tree sets aside more of a large block, so a block holds up to seven times the rows of a heavy group.
+    """
+    block_rows = min(7 * group_rows(rows.sparkSession), _CELLS_PER_BLOCK // width)
+    grids = materialize(_grids(rows, block_rows, is_donor))
+    full_cells = (f"nvl(sum(_n_receivers * {blocks}) DIV {block_rows}, 0)" for blocks in ("1", "(_across - 1)"))
+    first_cells, later_cells, has_later = grids.selectExpr(*full_cells, "any(_across > 1)").first()
     rows = lookup(rows, grids, ["_group"], "inner")
 
     def own(blocks: str) -> str:
         return f"pmod(xxhash64({ROW_ID}), {blocks})"
 
-    def every(blocks: str) -> str:
-        return f"explode(sequence(0, {blocks} - 1))"
-
-    receivers = derive(rows.where(is_receiver), _is_donor="false", _line=own("_down"), _column=every("_across"))
-    donors = rows.where(is_donor).drop("_wanted")
-    # Of equal rows, only the first k can ever be chosen.
-    donors = first_per_group(donors, ["_group", "_values"], ROW_ID, k, "_arrival").drop("_arrival")
-    donors = derive(donors, _is_donor="true", _line=every("_down"), _column=own("_across"))
-    placed = derive(receivers.unionByName(donors, allowMissingColumns=True), _cell="_line * _across + _column")
-    return search_cells(placed, width, k)
+    def search(receivers: DataFrame, donors: DataFrame, n_cells: int) -> DataFrame:
+        receivers = derive(receivers, _is_donor="false", _line=own("_down"))
+        # Of equal rows, only the first k can ever be chosen.
+        donors = first_per_group(donors.drop("_wanted"), ["_group", "_values"], ROW_ID, k, "_arrival")
+        donors = derive(donors, _is_donor="true", _line="explode(sequence(0, _down - 1))")
+        placed = derive(receivers.unionByName(donors, allowMissingColumns=True), _cell="_column * _down + _line")
+        return search_cells(placed, width, k, n_cells)
+
+    receivers = rows.where(IS_RECEIVER)
+    donors = derive(rows.where(is_donor), _column=f"if(_gaps >= _many_gaps, 0, {own('_across')})")
+    found = search(derive(receivers, _column="0L"), donors.where("_column = 0"), first_cells)
+    if not has_later:
+        return found
+    found = store(found)
+    receivers = with_reach(receivers.where("_across > 1"), found, k)
+    receivers = derive(receivers, _column="explode(sequence(1, _across - 1))")
+    return found.union(search(receivers, donors.where("_column > 0"), later_cells))
+
+
+def _grids(rows: DataFrame, block_rows: int, is_donor: str) -> DataFrame:
+    """Per group, its blocks of receivers `_down` and of donors `_across`; half a block at most has `_many_gaps`."""
+    counts = named(_receivers=f"count_if({IS_RECEIVER})", _donors=f"count_if({is_donor})")
+    as_sparse = "sum(_donors) OVER (PARTITION BY _group ORDER BY _gaps DESC)"
+    by_gaps = derive(rows.groupBy("_group", "_gaps").agg(*counts), _as_sparse=as_sparse)
 
-
-def search_cells(placed: DataFrame, width: int, k: int) -> DataFrame:
-    """Each gap's nearest `k` donors in every `_group, _cell` that holds its row: `distance, donor_id, value`."""
-    partitions = compute_partitions(placed.sparkSession)
+    # Receivers are cut finer than memory asks, as long as that puts idle cores to work.
+    cores = min(compute_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    for_cores = f"least({cores}, sum(_receivers) DIV {_LEAST_RECEIVERS})"
+    grid = named(
+        _n_receivers="sum(_receivers)",
+        _down=f"greatest(ceil(sum(_receivers) / {block_rows}), {for_cores})",
+        _across=f"ceil(sum(_donors) / {block_rows})",
+        _many_gaps=f"min(if(2 * _as_sparse <= {block_rows}, _gaps, NULL))",
+    )
+    return by_gaps.groupBy("_group").agg(*grid).where("_down > 0 AND _across > 0")
+
+
+def with_reach(rows: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add which of a row's gaps are `_short` of `k` donors `found`, and if none is, the `_reach` of the farthest."""
+    gaps = found.groupBy(ROW_ID, "_field").agg(*named(_n_donors="count(*)", _reach="max(distance)"))
+    per_row = named(_served="collect_list(_field)", _reach="max(_reach)")
+    served = gaps.where(f"_n_donors >= {k}").groupBy(ROW_ID).agg(*per_row)
+    is_short = "transform(_wanted, (is_wanted, field) -> is_wanted AND NOT nvl(array_contains(_served, field), false))"
+    rows = derive(rows.join(served.hint("merge"), ROW_ID, "left"), _short=is_short)
+    return derive(rows, _reach="if(array_contains(_short, true), NULL, _reach)").drop("_served")
+
+
+def search_cells(placed: DataFrame, width: int, k: int, least_tasks: int = 1) -> DataFrame:
+    """Each gap's nearest `k` donors in every `_group, _cell` that holds its row: `distance, donor_id, value`.
+
+    A receiver that has a `_reach` gets no donor from beyond it.
+    """
+    spark = placed.sparkSession
+    partitions = max(compute_partitions(spark), min(least_tasks, max_tasks(spark)))
     placed = derive(placed, _task=f"int(pmod(shiftright(xxhash64(_group), 1) + _cell, {partitions}))")
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, width, k)
 
-    cell = ["_task", "_group", "_cell"]
-    placed = placed.select(*cell, ROW_ID, "_is_donor", "_values", *named(_wanted="if(_is_donor, NULL, _wanted)"))
+    cell, reach = ["_task", "_group", "_cell"], "_reach" if "_reach" in placed.columns else "NULL"
+    asking = named(_wanted="if(_is_donor, NULL, _wanted)", _reach=f"nvl({reach}, double('Infinity'))")
+    placed = placed.select(*cell, ROW_ID, "_is_donor", "_values", *asking)
     return placed.repartitionById(partitions, "_task").groupBy(*cell).applyInArrow(search, _FOUND)
 
 
+def nearest_found(found: DataFrame, k: int) -> DataFrame:
+    """Each gap's nearest `k` of the donors `found`."""
+    return first_per_group(found, [ROW_ID, "_field"], "distance, donor_id", k, "_rank").drop("_rank")
+
+
 def means_of_nearest(found: DataFrame, k: int) -> DataFrame:
     """Per gap, from the nearest `k` of the donors `found`: `_n_donors`, `_donor_mean` and the `_farthest` distance."""
-    nearest = first_per_group(found, [ROW_ID, "_field"], "distance, donor_id", k, "_rank")
     summary = named(_n_donors="int(count(*))", _donor_mean="avg(value)", _farthest="sqrt(max(distance))")
-    return nearest.groupBy(ROW_ID, "_field").agg(*summary)
+    return nearest_found(found, k).groupBy(ROW_ID, "_field").agg(*summary)
 
 
 def _search_cell(cell: pa.Table, width: int, k: int) -> pa.Table:
-    cell = cell.sort_by(ROW_ID)
+    def matrix(lists: pa.ChunkedArray) -> np.ndarray:
+        return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
     ids, is_donor = cell[ROW_ID].to_numpy(), cell["_is_donor"].to_numpy()
-    values = cell["_values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    wanted = cell["_wanted"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    donors = values[is_donor]
-    parts = nearest_in_block(values[~is_donor], wanted, donors, k)
+    asking, giving = np.flatnonzero(~is_donor), np.flatnonzero(is_donor)[np.argsort(ids[is_donor], kind="stable")]
+    receivers, donors = (matrix(cell["_values"].take(rows)) for rows in (asking, giving))
+    parts = nearest_in_block(receivers, matrix(cell["_wanted"]), donors, k, cell["_reach"].to_numpy()[asking])
     receiver, field, distance, donor = map(np.concatenate, zip(_NOTHING_FOUND, *parts))
-    found = [ids[~is_donor][receiver], field, distance, ids[is_donor][donor], donors[donor, field]]
+    found = [ids[asking][receiver], field, distance, ids[giving][donor], donors[donor, field]]
     return pa.table(found, [ROW_ID, "_field", "distance", "donor_id", "value"])
 
 
 def nearest_in_block(
-    receivers: np.ndarray, wanted: np.ndarray, donors: np.ndarray, k: int
+    receivers: np.ndarray, wanted: np.ndarray, donors: np.ndarray, k: int, reach: np.ndarray | float = np.inf
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays of (receiver, field, distance, donor): the `k` nearest donors of each `wanted` gap, ties to earlier ones.
 
-    A receiver looks as far as the farthest of its gaps needs. So the columns that most donors have are searched
-    together, and each rarer one by itself among the donors that have it.
+    A receiver looks as far as the farthest of its gaps needs, up to its `reach`. So the columns that most donors
+    have are searched together, and each rarer one by itself among the donors that have it.
     """
-    has = ~np.isnan(donors)
+    has, reach = ~np.isnan(donors), np.broadcast_to(reach, len(receivers))
     is_common = 2 * has.sum(axis=0) > len(donors)
     rare = np.flatnonzero(~is_common & has.any(axis=0))
     for fields in (is_common, *(np.arange(len(is_common)) == field for field in rare)):
         asking, offering = np.flatnonzero(wanted[:, fields].any(axis=1)), np.flatnonzero(has[:, fields].any(axis=1))
         if not len(asking):
             continue
-        pool = _DonorPool(donors[offering])
-        for some in np.split(asking, range(_RECEIVERS_AT_ONCE, len(asking), _RECEIVERS_AT_ONCE)):
-            receiver, field, distance, donor = pool.nearest(receivers[some], wanted[some] & fields, k)
-            yield some[receiver], field, distance, offering[donor]
+        pool = _DonorPool(donors, has, offering)
+        for some in np.array_split(asking, -(-len(asking) * max(len(fields), k) // _CELLS_AT_ONCE)):
+            receiver, *found = pool.nearest(receivers[some], wanted[some] & fields, k, reach[some])
+            yield some[receiver], *found
 
 
 class _DonorPool:
-    """Donors, visited in random order so that ever fewer of them come near, whatever trend their ids follow."""
+    """The donors `offering`, in tiers of growing size so that ever fewer of them come near.
 
-    def __init__(self, values: np.ndarray):
-        self.values, self.has = values, ~np.isnan(values)
-        self.order = np.random.default_rng(0).permutation(len(values))
-        self.centre = np.ma.median(np.ma.masked_invalid(values[self.order[:_DONORS_AT_ONCE]]), axis=0).filled(0.0)
-        centred = np.where(self.has, values - self.centre, 0.0)
-        self.terms = np.hstack([self.has, centred**2, centred])[self.order]
+    A tier takes the next of those with most gaps, and as many at random, in case the former are all far away.
+    """
 
-    def nearest(self, receivers: np.ndarray, wanted: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """(receiver, field, distance, donor) for the nearest `k` donors of each `wanted` cell."""
+    def __init__(self, values: np.ndarray, has: np.ndarray, offering: np.ndarray):
+        self.values, self.has = values, has
+        drawn = np.random.default_rng(0).permutation(offering)
+        sample = np.sort(values[drawn[:_DONORS_FOR_CENTRE]], axis=0)
+        middle = np.take_along_axis(sample, (~np.isnan(sample)).sum(axis=0, keepdims=True) // 2, axis=0)
+        self.centre = np.where(np.isfinite(middle), middle, 0.0)
+
+        turn, sparsest = np.arange(len(drawn)), np.argsort(has.sum(axis=1)[drawn], kind="stable")
+        turn[sparsest] = np.minimum(sparsest, np.arange(len(drawn)))
+        ends, end = [], len(drawn) // _LAST_GROWTH
+        while end >= _FIRST_DONORS:
+            ends, end = [end, *ends], end // _TIER_GROWTH
+        self.tiers = [grow(values, rows, {}) for rows in np.split(drawn[np.argsort(turn)], ends)]
+
+    def nearest(self, receivers: np.ndarray, wanted: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(receiver, field, distance, donor) for the nearest `k` donors of each `wanted` cell, within `reach`."""
         owners, fields = np.nonzero(wanted)
         gap_at = wanted.cumsum().reshape(wanted.shape) - 1
         first_gaps = np.searchsorted(owners, np.arange(len(receivers)))
-        distances, donors = np.full((len(owners), k), np.inf), np.full((len(owners), k), len(self.values))
+        distances, donors = np.repeat(reach[owners, None], k, axis=1), np.full((len(owners), k), len(self.values))
 
-        start = 0
-        while start < len(self.values):
-            stop = start + min(max(start, _FIRST_DONORS), _DONORS_AT_ONCE)
+        screen = _Screen(receivers, self.centre, np.float32)
+        for tier in self.tiers:
             reach, last_donor = (np.maximum.reduceat(best[:, -1], first_gaps) for best in (distances, donors))
-            receiver, donor = self._within(receivers, reach, slice(start, stop))
-            could_win = (reach[receiver] > 0) | (donor < last_donor[receiver])
-            receiver, donor = receiver[could_win], donor[could_win]
+            for receiver, donor in _in_even_parts(self._candidates(tier, screen, reach)):
+                could_win = (reach[receiver] > 0) | (donor < last_donor[receiver])
+                receiver, donor = receiver[could_win], donor[could_win]
 
-            squares = (receivers[receiver] - self.values[donor]) ** 2
-            shared = (~np.isnan(squares)).sum(axis=1)
-            distance = squares.shape[1] / np.maximum(shared, 1) * np.nansum(squares, axis=1)
-            pair, field = np.nonzero(wanted[receiver] & self.has[donor] & (shared > 0)[:, None])
-            _keep_nearest(distances, donors, gap_at[receiver[pair], field], distance[pair], donor[pair])
-            start = stop
+                squares = (receivers.take(receiver, axis=0) - self.values.take(donor, axis=0)) ** 2
+                shared = (~np.isnan(squares)).sum(axis=1)
+                distance = squares.shape[1] / np.maximum(shared, 1) * np.fmax(squares, 0, out=squares).sum(axis=1)
+                serves = wanted.take(receiver, axis=0) & self.has.take(donor, axis=0) & (shared > 0)[:, None]
+                pair, field = np.divmod(np.flatnonzero(serves), serves.shape[1])
+                _keep_nearest(distances, donors, gap_at[receiver[pair], field], distance[pair], donor[pair])
 
         gap, rank = np.nonzero(donors < len(self.values))
         return owners[gap], fields[gap], distances[gap, rank], donors[gap, rank]
 
-    def _within(self, receivers: np.ndarray, reach: np.ndarray, tile: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that may be no farther apart than the receiver's `reach`, allowing for all rounding.
+    def _candidates(self, tier: Tree, screen: _Screen, reach: np.ndarray) -> Iterator[Pairs]:
+        """The pairs that may be no farther apart than the receiver's `reach`.
 
-        Over their shared columns, those have a sum of r*r + d*d - 2*r*d - reach / width that is not positive.
+        Single precision is twice as fast. Receivers whose reach its rounding would widen are screened in double.
         """
-        has, width = ~np.isnan(receivers), receivers.shape[1]
-        centred, slack = np.where(has, receivers - self.centre, 0.0), 16 * width * np.finfo(float).eps
-        allowance = np.clip(reach, 1e-300, 1e300)[:, None] / width * (1 + slack)
-        terms = np.hstack([centred**2 * (1 - slack) - has * allowance, has * (1 - slack), -2 * centred])
-        is_beyond = terms @ self.terms[tile].T >= 0
-        receiver, place = np.divmod(np.flatnonzero(~is_beyond), is_beyond.shape[1])
-        return receiver, self.order[tile][place]
+        allowance = reach / self.values.shape[1] * (1 + 1e-9) + 1e-300
+        budgets = allowance * np.maximum(screen.n_known, 1)
+        is_sharp = (budgets > 10 * screen.rounding) & (screen.rounding < screen.limits.max**0.5)
+        shares = [(screen, np.arange(len(reach)), np.flatnonzero(is_sharp))]
+        if len(blurred := np.flatnonzero(~is_sharp)):
+            finer = _Screen(screen.columns.T[blurred], self.centre, np.float64)
+            shares.append((finer, blurred, np.arange(len(blurred))))
+
+        for own, members, some in shares:
+            terms = own.allowing(allowance[members])
+            for near, leaf in leaves_in_reach(tier, own.columns, some, budgets[members[some]]):
+                leaf_terms, at_once = own.donor_terms(self.values[leaf]), _PRODUCTS_AT_ONCE // len(leaf)
+                for start in range(0, len(near), at_once):
+                    receiver, donor = self._within(terms, near[start : start + at_once], leaf_terms, leaf)
+                    yield members[receiver], donor
+
+    def _within(self, terms: np.ndarray, receivers: np.ndarray, leaf_terms: np.ndarray, leaf: np.ndarray) -> Pairs:
+        """The pairs of one of `receivers` and a donor of `leaf` whose terms have a negative product."""
+        is_near = terms.take(receivers, axis=0) @ leaf_terms < 0
+        served = np.flatnonzero(is_near.any(axis=1))
+        receiver, place = np.divmod(np.flatnonzero(is_near[served]), len(leaf))
+        return receivers[served[receiver]], leaf[place]
+
+
+class _Screen:
+    """Terms of receivers and donors whose product is negative if the pair is within reach, despite all rounding.
+
+    The product is the sum, over their shared columns, of r*r + d*d - 2*r*d less an allowance of reach / width.
+    """
+
+    def __init__(self, receivers: np.ndarray, centre: np.ndarray, precision: type):
+        self.columns, self.centre, self.limits = receivers.T.copy(), centre, np.finfo(precision)
+        self.slack = 16 * receivers.shape[1] * self.limits.eps
+        self.has, centred = self._centred(receivers)
+        self.squares, self.n_known = centred**2 * (1 - self.slack), self.has.sum(axis=1)
+        self.rounding = self.slack * self.squares.sum(axis=1) + self.limits.tiny**0.5
+        self.terms = np.hstack([self.squares, self.has * (1 - self.slack), -2 * centred])
+
+    def allowing(self, allowance: np.ndarray) -> np.ndarray:
+        """The terms of the receivers, each with its own `allowance`."""
+        allowed = np.clip(allowance * (1 + self.slack), self.limits.tiny**0.9, self.limits.max**0.9)
+        self.terms[:, : len(self.columns)] = self.squares - self.has * allowed.astype(self.limits.dtype)[:, None]
+        return self.terms
+
+    def donor_terms(self, donors: np.ndarray) -> np.ndarray:
+        has, centred = self._centred(donors)
+        return np.hstack([has, centred**2, centred]).T.copy()
+
+    def _centred(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Clipping keeps the products finite, and brings no two rows farther apart.
+        has, most = ~np.isnan(values), float(self.limits.max) ** 0.4
+        return has, np.where(has, values - self.centre, 0.0).clip(-most, most).astype(self.limits.dtype)
+
+
+def _in_even_parts(pairs: Iterator[Pairs]) -> Iterator[np.ndarray]:
+    """The same pairs, in parts that are neither so small that calls dominate, nor so large that memory does."""
+    held, n_held = [], 0
+    for some in pairs:
+        if len(some[0]):
+            held.append(some)
+            n_held += len(some[0])
+        if n_held >= _PAIRS_AT_ONCE:
+            yield from np.array_split(np.hstack(held), n_held // _PAIRS_AT_ONCE, axis=1)
+            held, n_held = [], 0
+    if held:
+        yield np.hstack(held)
 
 
 def _keep_nearest(distances: np.ndarray, donors: np.ndarray, gap: np.ndarray, distance: np.ndarray, donor: np.ndarray):
     """Merge candidates into the running lists, which have one row per gap, ordered by distance and donor."""
-    is_near, k = distance <= distances[gap, -1], distances.shape[1]
-    touched = np.unique(gap[is_near])
-    gap = np.concatenate([np.repeat(touched, k), gap[is_near]])
-    distance = np.concatenate([distances[touched].ravel(), distance[is_near]])
-    donor = np.concatenate([donors[touched].ravel(), donor[is_near]])
-    order = np.lexsort((donor, distance, gap))
-    kept = order[np.searchsorted(gap[order], touched)[:, None] + np.arange(k)]
+    last, k = distances[gap, -1], distances.shape[1]
+    near = np.flatnonzero((distance < last) | (distance == last) & (donor < donors[gap, -1]))
+    touched = np.sort(gap[near])
+    touched = touched[np.diff(touched, prepend=-1) > 0]
+    gap = np.concatenate([np.repeat(touched, k), gap[near]])
+    distance = np.concatenate([distances.take(touched, axis=0).ravel(), distance[near]])
+    donor = np.concatenate([donors.take(touched, axis=0).ravel(), donor[near]])
+
+    # Three plain sorts are several times as fast as `np.lexsort((donor, distance, gap))`.
+    by_nearness = np.argsort(np.unique(distance, return_inverse=True)[1] << 32 | donor)
+    keys = np.sort(gap[by_nearness] << 32 | np.arange(len(gap)))
+    kept = by_nearness[keys[np.searchsorted(keys, touched << 32)[:, None] + np.arange(k)] & 0xFFFFFFFF]
     distances[touched], donors[touched] = distance[kept], donor[kept]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from gapsmith.operators.imputation import block_search, donor_search
+from gapsmith.operators.imputation import block_search, donor_search, donor_tree
 from gapsmith.operators.imputation.comparison import compare_imputers
 from gapsmith.operators.imputation.neighbours import approx_impute_knn, impute_knn
 from gapsmith.operators.imputation.tiles import cut_tiles, place
@@ -146,6 +146,38 @@ def test_few_pairs_of_a_wide_block_are_measured_directly(monkeypatch):
     assert sum(measured) < 0.02 * 500 * len(donors)
 
 
+def test_most_pairs_of_a_large_block_are_never_compared(monkeypatch):
+    screened, within, rng = [], block_search._DonorPool._within, np.random.default_rng(0)
+
+    def counting(pool, terms, receivers, leaf_terms, leaf):
+        screened.append(len(receivers) * len(leaf))
+        return within(pool, terms, receivers, leaf_terms, leaf)
+
+    monkeypatch.setattr(block_search._DonorPool, "_within", counting)
+    donors = rng.lognormal(0, 1, (100_000, 24)) * np.tile([1, 2e4, 1e5], 8)
+    donors[rng.random(donors.shape) < 0.15] = np.nan
+    assert list(block_search.nearest_in_block(donors[:300], np.isnan(donors[:300]), donors, k=3))
+    assert 0 < sum(screened) < 0.35 * 300 * len(donors)
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1e-21, 1, 1e14, 1e130])
+@pytest.mark.parametrize("kind", ["mixed scales", "ties", "far from zero", "trend"])
+def test_a_deep_tree_loses_no_donor_at_any_scale(monkeypatch, kind, scale):
+    monkeypatch.setattr(donor_tree, "_LEAF_ROWS", 8)
+    donors = wide_values(kind, rows=1500) * scale
+    receivers, expected = donors[::25], []
+    for receiver, values in enumerate(receivers):
+        shared = (~np.isnan(squares := (values - donors) ** 2)).sum(axis=1)
+        order = np.argsort(24 / np.maximum(shared, 1) * np.nansum(squares, axis=1), kind="stable")
+        for field in np.flatnonzero(np.isnan(values)):
+            serves = (shared > 0) & ~np.isnan(donors[:, field])
+            expected += [(receiver, field, donor) for donor in order[serves[order]][:3]]
+
+    parts = block_search.nearest_in_block(receivers, np.isnan(receivers), donors, k=3)
+    receiver, field, _, donor = map(np.concatenate, zip(*parts))
+    assert sorted(zip(receiver, field, donor)) == sorted(expected)
+
+
 def test_a_table_without_gaps_needs_nothing(spark):
     assert impute_knn(from_array(spark, np.ones((5, 2)), ["a", "b"]), ["a", "b"]).isEmpty()
 
