@@ -178,6 +178,14 @@ def test_a_deep_tree_loses_no_donor_at_any_scale(monkeypatch, kind, scale):
     assert sorted(zip(receiver, field, donor)) == sorted(expected)
 
 
+@pytest.mark.parametrize("kind", ["mixed scales", "ties"])
+def test_the_reach_from_the_first_block_loses_no_donor_of_later_ones(spark, kind):
+    values = wide_values(kind, rows=400)
+    with session_settings(spark, {GROUP_ROWS: "8", BROADCAST_BYTES: "0"}):
+        fills = impute_knn(from_array(spark, values[:, 3:], WIDE[:21]), WIDE[:21])
+        assert_same_rows(fills, expected_wide_fills(values[:, 3:], 3, range(400)))
+
+
 def test_a_table_without_gaps_needs_nothing(spark):
     assert impute_knn(from_array(spark, np.ones((5, 2)), ["a", "b"]), ["a", "b"]).isEmpty()
 
