@@ -25,7 +25,12 @@ _GUIDE_BITS = 18
 _COUNTS_AT_ONCE = 2**18
 _PAIRS_PER_DRAW = 5
 """Splitting one predictor value at one halving costs about as much as finding this many pairs in a keyed order."""
-_MEETING, _PREDICTOR_ORDER, _TARGET_ORDER = range(3)
+_TARGETS_AT_ONCE = 2**16
+_MOST_ARRANGEMENTS = 40
+_ROWS_PER_ARRANGEMENT = 1024
+_ARRANGED_PER_PAIR = 8
+"""Finding one pair in a keyed order costs about as much as arranging this many targets."""
+_MEETING, _PREDICTOR_ORDER, _TARGET_ORDER, _ARRANGEMENT = range(4)
 
 
 def apply_step(rows: DataFrame, step: Callable[..., np.ndarray], output: str) -> DataFrame:
@@ -63,57 +68,90 @@ def sums_of_blocks(
     """Each shuffle's four sums over the pairs that it makes between a block of predictors and a block of targets.
 
     `predictors` is a flat array of (x, weight, pull, number of rows), and `size` is that of the whole group.
+
+    Drawing a pairing costs far more than its sums. So a large block arranges its targets in several random orders,
+    and each draw makes one shuffle with every arrangement. Each is a uniform permutation of the whole group. Two
+    of different draws are independent. Two of one draw have in common only which predictors a block meets. Rows
+    must therefore be hashed to the blocks: the sums then correlate by about one over a block's rows, which adds
+    some 0.1% at most to the variance of a mean over the shuffles.
     """
     values, x_block, y_block = predictors.reshape(-1, 4), Block(**x_place), Block(**y_place)
-    # The choice rests only on what all blocks of a group have in common, so they all make the same one.
+    x, weight, pull, repeats = values.T
+    factors, repeats = np.column_stack([x, weight * x, pull, weight]), repeats.astype(np.int64)
+
+    # The choices rest only on what all blocks of a group have in common, so they all make the same ones.
     n_halvings = len(y_block.lower_halves)
-    if values[:, 3].sum() == size and _PAIRS_PER_DRAW * len(values) * n_halvings <= size >> n_halvings:
-        return _sums_by_dealing(values, targets, y_block, shuffles, stream).ravel()
-    return _sums_by_keyed_orders(values, x_block, targets, y_block, size, shuffles, stream).ravel()
-
-
-def _sums_by_dealing(values: np.ndarray, targets: np.ndarray, block: Block, shuffles: int, stream: int) -> np.ndarray:
-    """For a predictor of few values: the block is dealt its share of each, and cuts its shuffled targets to match."""
-    x, weight, pull, repeats = values.T.copy()
-    factors, y, sums = np.column_stack([x, weight * x, pull]), targets.copy(), np.zeros((shuffles, 4))
-    random, at_once = np.random.default_rng([stream, _TARGET_ORDER, block.number]), max(1, _COUNTS_AT_ONCE // len(x))
-    for first in range(0, shuffles, at_once):
-        hands = deal(repeats.astype(np.int64), block, min(at_once, shuffles - first), [stream, _MEETING, first])
-        for shuffle, counts in enumerate(hands, first):
-            random.shuffle(y)
-            held = np.flatnonzero(counts)
-            starts = (counts.cumsum() - counts)[held]
-            sums[shuffle] = *np.add.reduceat(y, starts) @ factors[held], np.add.reduceat(y * y, starts) @ weight[held]
+    worthwhile = math.isqrt(_ARRANGED_PER_PAIR * int(shuffles) >> len(x_block.lower_halves))
+    n_arrangements = max(1, min(_MOST_ARRANGEMENTS, worthwhile, (size >> n_halvings) // _ROWS_PER_ARRANGEMENT))
+    random, n_draws = np.random.default_rng([stream, _ARRANGEMENT, y_block.number]), -(-shuffles // n_arrangements)
+    arranged = np.array([targets, *(random.permutation(targets) for _ in range(n_arrangements - 1))]).T.copy()
+
+    if repeats.sum() == size and _PAIRS_PER_DRAW * len(values) * n_halvings <= size >> n_halvings:
+        sums = _sums_by_dealing(factors, repeats, arranged, y_block, n_draws, stream)
+    else:
+        sums = _sums_by_keyed_orders(factors, repeats, x_block, arranged, y_block, size, n_draws, stream)
+    return sums.ravel()[: 4 * shuffles]
+
+
+def _sums_by_dealing(
+    factors: np.ndarray, repeats: np.ndarray, arranged: np.ndarray, block: Block, n_draws: int, stream: int
+) -> np.ndarray:
+    """For a predictor of few values: the block is dealt its share of each, and hands them to its rows at random."""
+    rows, value_at = np.arange(len(arranged)), np.empty(len(arranged), np.min_scalar_type(len(factors)))
+    sums, n_pairs = np.zeros((n_draws, arranged.shape[1], 4)), _TARGETS_AT_ONCE // arranged.shape[1]
+    random = np.random.default_rng([stream, _TARGET_ORDER, block.number])
+    at_once = max(1, _COUNTS_AT_ONCE // len(factors))
+    for first in range(0, n_draws, at_once):
+        hands = deal(repeats, block, min(at_once, n_draws - first), [stream, _MEETING, first])
+        for draw, counts in enumerate(hands, first):
+            random.shuffle(rows)
+            value_at[rows] = np.repeat(np.arange(len(factors), dtype=value_at.dtype), counts)
+            for some in (slice(done, done + n_pairs) for done in range(0, len(rows), n_pairs)):
+                sums[draw] += _sums_of_pairs(factors.take(value_at[some], axis=0), arranged[some])
     return sums
 
 
 def _sums_by_keyed_orders(
-    values: np.ndarray, x_block: Block, targets: np.ndarray, y_block: Block, size: int, shuffles: int, stream: int
+    factors: np.ndarray,
+    repeats: np.ndarray,
+    x_block: Block,
+    arranged: np.ndarray,
+    y_block: Block,
+    size: int,
+    n_draws: int,
+    stream: int,
 ) -> np.ndarray:
     """For any predictor: the rows that the two blocks have in common are looked up in a keyed order of each."""
-    x, weight, pull, repeats = values.T.copy()
-    n_predictors, value_of = int(repeats.sum()), _run_finder(repeats.astype(np.int64))
-    counts, x_starts, y_starts = meet(x_block, y_block, size, shuffles, [stream, _MEETING])
+    n_predictors, value_of = int(repeats.sum()), _run_finder(repeats)
+    counts, x_starts, y_starts = meet(x_block, y_block, size, n_draws, [stream, _MEETING])
     x_keys, y_keys = (
-        np.random.default_rng([stream, side, block.number]).integers(2**64, size=(shuffles, KEYS_PER_ORDER), dtype="u8")
+        np.random.default_rng([stream, side, block.number]).integers(2**64, size=(n_draws, KEYS_PER_ORDER), dtype="u8")
         for side, block in ((_PREDICTOR_ORDER, x_block), (_TARGET_ORDER, y_block))
     )
 
-    sums, at_once = np.zeros((shuffles, 4)), max(1, _PAIRS_AT_ONCE // max(counts.max(), 1))
-    for some in (slice(first, first + at_once) for first in range(0, shuffles, at_once)):
+    n_pairs = min(_PAIRS_AT_ONCE, _TARGETS_AT_ONCE // arranged.shape[1])
+    sums, at_once = np.zeros((n_draws, arranged.shape[1], 4)), max(1, n_pairs // max(counts.max(), 1))
+    for some in (slice(first, first + at_once) for first in range(0, n_draws, at_once)):
         for done in range(0, most := counts[some].max(), _PAIRS_AT_ONCE):
             steps = np.arange(done, min(done + _PAIRS_AT_ONCE, most))
             is_pair = steps < counts[some, None]
             value = value_of(keyed_order((x_starts[some, None] + steps) * is_pair, n_predictors, x_keys[some]))
             row = (y_starts[some, None] + steps) * is_pair
             # Targets that all meet the same block of predictors need no order of their own.
-            y = targets[row if n_predictors == size else keyed_order(row, len(targets), y_keys[some])] * is_pair
-            own_x, weighted_y = x[value], weight[value] * y
-            products = (own_x, y), (own_x, weighted_y), (pull[value], y), (weighted_y, y)
-            sums[some] += np.column_stack([np.einsum("ij,ij->i", *factors) for factors in products])
+            row = row if n_predictors == size else keyed_order(row, len(arranged), y_keys[some])
+            met = factors.take(value, axis=0)
+            met[~is_pair] = 0.0
+            for few in (slice(start, start + n_pairs) for start in range(0, len(steps), n_pairs)):
+                sums[some] += _sums_of_pairs(met[:, few], arranged.take(row[:, few], axis=0))
     return sums
 
 
+def _sums_of_pairs(factors: np.ndarray, arranged: np.ndarray) -> np.ndarray:
+    """The four sums of each arrangement, from pairs that are a row of `factors` and the same row of `arranged`."""
+    y = arranged.swapaxes(-1, -2)
+    return np.concatenate([y @ factors[..., :3], np.square(y) @ factors[..., 3:]], axis=-1)
+
+
 def gains_from_sums(sums: np.ndarray, size: int, sxx: float, syy: float, weighted_xx: float) -> np.ndarray:
     """The leave-one-out RMSE of the mean minus that of the line, from each pairing's sums over a whole group."""
     xy, weighted_xy, pivot_error, weighted_yy = sums.reshape(-1, 4).T

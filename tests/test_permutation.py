@@ -213,3 +213,42 @@ def test_a_deal_uses_every_target_and_every_predictor_once(monkeypatch):
     assert (totals(np.ones(1000)) == [47, 47, 1000, 1000]).all()
     sums = totals(targets := np.arange(1000.0) ** 1.5)
     assert len(set(sums[:, 0])) == 30 and np.allclose(sums[:, 2:], [targets.sum(), targets @ targets], rtol=1e-12)
+
+
+def test_shuffles_of_one_draw_are_unrelated_even_if_the_table_is_sorted(spark):
+    rng = np.random.default_rng(0)
+    x, y = rng.integers(20, 70, 20_000).astype(float), np.sort(rng.lognormal(0, 1, 20_000))
+    null = np.concatenate([plain_gains(x, rng.permuted(np.tile(y, (100, 1)), axis=1)) for _ in range(40)])
+
+    gains = shuffled_gains(from_array(spark, np.column_stack([x, y]), ["x", "y"]), PAIR, block_rows=10_000).first()
+    ranks = np.searchsorted(np.sort(null), gains.null_gains) / len(null)
+    assert len(set(gains.null_gains)) == 2000 and np.abs(np.sort(ranks) - np.linspace(0, 1, 2000)).max() < 0.05
+    assert abs(np.corrcoef(ranks[::2], ranks[1::2])[0, 1]) < 0.12
+
+
+def sums_over_large_blocks(x: np.ndarray, y: np.ndarray, n_x_blocks: int, shuffles: int) -> np.ndarray:
+    """Each shuffle's sums of x*y, x*y, y and y*y, with the targets in two blocks."""
+    values, repeats = np.unique(x, return_counts=True)
+    predictors = np.array_split(np.column_stack([values, values**0, values**0, repeats]), n_x_blocks)
+    return sum(
+        task_steps.sums_of_blocks(own_x, x_at._asdict(), own_y, y_at._asdict(), len(y), shuffles, 0)
+        for own_x, x_at in zip(predictors, blocks_of([int(own[:, 3].sum()) for own in predictors]))
+        for own_y, y_at in zip(np.split(y, 2), blocks_of([len(y) // 2] * 2))
+    ).reshape(shuffles, 4)
+
+
+@pytest.mark.parametrize(("n_values", "n_x_blocks"), [(50, 1), (30_000, 1), (30_000, 3)])
+def test_large_blocks_make_many_fair_shuffles_of_each_draw(monkeypatch, n_values, n_x_blocks):
+    drawn = []
+    monkeypatch.setattr(task_steps, "deal", lambda *arguments: drawn.append(arguments[2]) or deal(*arguments))
+    monkeypatch.setattr(task_steps, "meet", lambda *arguments: drawn.append(arguments[3]) or meet(*arguments))
+    rng = np.random.default_rng(0)
+    x, y = rng.integers(n_values, size=90_000).astype(float), rng.lognormal(0, 1, 90_000)
+    sums = sums_over_large_blocks(x - x.mean(), y, n_x_blocks, shuffles=1990)
+    assert set(drawn) == {50}
+    assert len(set(sums[:, 0])) == 1990 and np.allclose(sums[:, 2:], [y.sum(), y @ y], rtol=1e-12)
+
+    scores = sums[:, 0] / (x.std() * y.std() * len(y) / np.sqrt(len(y) - 1))
+    assert abs(scores.mean()) < 0.09 and scores.std() == pytest.approx(1, abs=0.06)
+    assert np.mean(abs(scores) > 1.96) == pytest.approx(0.05, abs=0.02)
+    assert all(abs(np.corrcoef(scores[:-lag], scores[lag:])[0, 1]) < 0.09 for lag in (1, 2, 40, 41))
