@@ -2,6 +2,7 @@
 
 A distance is a mean over the shared columns, so a near donor is near in at least one of them. The rows are
 therefore sorted by each column that they have, and a gap looks only at the rows around its own in those orders.
+A few orders are searched first, so that the others need report only donors that are at least as near.
 The gaps that this leaves short of donors, such as those of a rare column, get the exact search.
 """
 
@@ -16,11 +17,22 @@ from gapsmith.operators.imputation import block_search
 from gapsmith.scaling.numbering import number_rows
 from gapsmith.scaling.workspace import store
 
+_IS_EARLY = "_group % 8 = 0"
+
 
 def nearby_donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[str], k: int, window: int) -> DataFrame:
     """Like `block_search.donor_means`, among at least the `window` rows on either side in each column's order."""
     width, rows = len(columns), store(block_search.searchable_rows(df, columns, wanted))
-    found = store(block_search.search_cells(_in_slabs(rows, window), width, k).distinct())
+
+    def search(ranked: DataFrame, in_columns: str) -> DataFrame:
+        return block_search.search_cells(_in_slabs(ranked, window).where(in_columns), width, k)
+
+    def keep_nearest(found: DataFrame) -> DataFrame:
+        return store(block_search.nearest_found(found.repartition(ROW_ID, "_field").distinct(), k))
+
+    ranked = store(_with_places(rows))
+    found = keep_nearest(search(ranked, _IS_EARLY))
+    found = keep_nearest(found.union(search(block_search.with_reach(ranked, found, k), f"NOT ({_IS_EARLY})")))
     short = _with_short_gaps(rows, found, k)
     open_gaps = short.selectExpr("posexplode(_wanted) AS (_field, _is_open)").where("_is_open")
     if fields := [field for (field,) in open_gaps.select("_field").distinct().collect()]:
@@ -28,8 +40,8 @@ def nearby_donor_means(df: DataFrame, columns: Sequence[str], wanted: Sequence[s
     return block_search.means_of_nearest(found, k)
 
 
-def _in_slabs(rows: DataFrame, window: int) -> DataFrame:
-    """Cut each column's order into slabs. A row receives in its own, and gives there and in the nearer one beside it.
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add a row's `_places`: for each column `_group` that it has, its `_position` in the order of that column.
 
     Equal values are ordered by a hash, so they spread over slabs, and meet other rows in every column.
     """
@@ -37,22 +49,24 @@ def _in_slabs(rows: DataFrame, window: int) -> DataFrame:
     cells = derive(cells, _draw=f"xxhash64({ROW_ID}, _group)")
     cells = number_rows(cells, ["_group", "_value", "_draw", ROW_ID], "_position")
     places = cells.groupBy(ROW_ID).agg(*named(_places="collect_list(struct(_group, _position))"))
-    placed = rows.join(places.hint("merge"), ROW_ID).selectExpr(ROW_ID, "_values", "_wanted", "inline(_places)")
+    return rows.drop("_group").join(places.hint("merge"), ROW_ID)
+
+
+def _in_slabs(ranked: DataFrame, window: int) -> DataFrame:
+    """Cut each column's order into slabs. A row receives in its own, and gives there and in the nearer one beside."""
+    placed = ranked.selectExpr("*", "inline(_places)").drop("_places")
     roles = (
         f"struct({is_donor} AS _is_donor, (_position + {2 * window + shift}) DIV {2 * window} AS _cell)"
         for is_donor, shift in (("false", 0), ("true", -window), ("true", window))
     )
     placed = placed.selectExpr("*", f"inline(array({', '.join(roles)}))")
-    return placed.where("_is_donor OR array_contains(_wanted, true)")
+    return placed.where(f"_is_donor OR {block_search.IS_RECEIVER}")
 
 
 def _with_short_gaps(rows: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """The rows that have gaps with fewer than `k` donors `found`, of which only those gaps are still `_wanted`."""
-    served = found.groupBy(ROW_ID, "_field").count().where(f"count >= {k}")
-    served = served.groupBy(ROW_ID).agg(*named(_served="collect_list(_field)"))
-    is_open = "transform(_wanted, (is_wanted, field) -> is_wanted AND NOT nvl(array_contains(_served, field), false))"
-    receivers = rows.where("array_contains(_wanted, true)").join(served.hint("merge"), ROW_ID, "left")
-    return store(derive(receivers, _wanted=is_open).where("array_contains(_wanted, true)").drop("_served"))
+    receivers = block_search.with_reach(rows.where(block_search.IS_RECEIVER), found, k)
+    return store(derive(receivers, _wanted="_short").where(block_search.IS_RECEIVER).select(*rows.columns))
 
 
 def _search_by_field(rows: DataFrame, short: DataFrame, fields: Sequence[int], width: int, k: int) -> DataFrame:
