@@ -66,12 +66,20 @@ def refresh_published_people(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = OutputFolder(spark, "refresh_published_people", output_dir)
     register, releases = people.stored_register(data_dir, output), output.releases
-    changed = people.with_feed(register.read(), data_dir).where("outcome != 'kept'")
-    if register.versions() == [0] or not (changed := store(changed)).isEmpty():
+    merged = store(people.with_feed(register.read(), data_dir))
+    changed = merged.where("outcome != 'kept'")
+    if register.versions() == [0] or not changed.isEmpty():
         register.upsert(changed, version=register.versions()[-1] + 1)
-    for version in register.versions()[releases.latest() :]:
+    for version in (versions := register.versions())[releases.latest() :]:
         observed = register.read(before=version + 1)
-        publish_artifacts(store(observed) if version else observed, people.RULES, ["origin", *people.LABELS], releases)
+        if version == versions[-1]:
+            # The merge already holds the raw rows, which reading them back would shuffle again. Only the register
+            # knows which rows of earlier feeds were replaced by a later one with the same row id.
+            from_feeds = store(observed.where("origin != 'raw'"))
+            observed = merged.where("origin = 'raw'").drop("outcome").unionByName(from_feeds)
+        elif version:
+            observed = store(observed)
+        publish_artifacts(observed, people.RULES, ["origin", *people.LABELS], releases)
 
     old, new = (read_publication(releases, releases.latest() - back).filled for back in (1, 0))
     return output.write("changed_cells", cell_changes(old, new, flags_of(people.RULES), people.IDENTITY, [people.KEY]))

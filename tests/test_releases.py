@@ -8,8 +8,12 @@ import pytest
 
 from gapsmith.operators.imputation.rules import RegressionRule
 from gapsmith.operators.publishing import apply_answers, cell_changes, publish_artifacts, read_publication, republish
+from gapsmith.plans import people
+from gapsmith.plans import publishing as publishing_jobs
 from gapsmith.plans.publishing import refresh_published_people
+from gapsmith.scaling.workspace import store
 from gapsmith.sources import releases as releases_module
+from gapsmith.sources.outputs import OutputFolder
 from gapsmith.sources.releases import Releases
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, numbered, table
@@ -113,3 +117,20 @@ def test_a_stopped_refresh_is_finished_without_the_raw_records(spark, awkward_di
         changes = refresh_published_people(spark, feed_only, str(tmp_path))
         assert_matches_sql(changes, "refresh_published_people", awkward_dir)
     assert Releases(spark, f"{tmp_path}/releases").latest() == 2
+
+
+def test_a_refresh_releases_the_register_without_joining_its_raw_rows_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    raw_rows_read_back = []
+
+    def watched(df):
+        if "LeftAnti" in df._jdf.queryExecution().optimizedPlan().toString():
+            raw_rows_read_back.append(df.where("origin = 'raw'").count())
+        return store(df)
+
+    monkeypatch.setattr(publishing_jobs, "store", watched)
+    output = OutputFolder(spark, "refresh", str(tmp_path))
+    refresh_published_people(spark, awkward_dir, output.path)
+    register = people.stored_register(awkward_dir, output).read()
+    assert raw_rows_read_back == [0]
+    columns = [*people.IDENTITY, people.KEY, *people.MEASURES]
+    assert_same_rows(read_publication(output.releases).observed.select(columns), register.select(columns))
